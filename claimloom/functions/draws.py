@@ -1,0 +1,42 @@
+"""Random-looking values that depend only on a row's key, not on partitioning or retries."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+@dataclass(frozen=True)
+class Draws:
+    """Draws for the rows identified by column ``key``. Each ``name`` is an independent draw."""
+
+    key: str
+    seed: int
+
+    def integer(self, name: str, low: int, high: int) -> Column:
+        """Uniform from ``low`` to ``high``, both included."""
+        mixed = F.xxhash64(F.lit(self.seed), F.lit(name), self.key)
+        return (F.pmod(mixed, F.lit(high - low + 1)) + low).cast("int")
+
+    def share(self, name: str, low_percent: int, high_percent: int) -> Column:
+        """A decimal fraction, uniform in hundredths of a percent."""
+        steps = self.integer(name, low_percent * 100, high_percent * 100)
+        return steps.cast("decimal(8,0)") / 10_000
+
+    def day(self, name: str, first: date, last: date) -> Column:
+        return F.date_add(F.lit(first), self.integer(name, 0, (last - first).days))
+
+    def one_of(self, name: str, options: Sequence) -> Column:
+        return F.lit(list(options))[self.integer(name, 0, len(options) - 1)]
+
+    def weighted(self, name: str, weights: Mapping[str, int]) -> Column:
+        """Each key with a probability in proportion to its weight."""
+        ticket, choices, limit = self.integer(name, 1, sum(weights.values())), [], 0
+        for option, weight in weights.items():
+            limit += weight
+            choices.append(F.when(ticket <= limit, option))
+        return F.coalesce(*choices)

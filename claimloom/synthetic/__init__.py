@@ -1,0 +1 @@
+"""Made-up claims data of any size, for demonstrations and load tests."""

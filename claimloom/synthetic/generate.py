@@ -1,0 +1,170 @@
+"""Generating a delivery that meets every constraint.
+
+Every value is a hash of the row's number, so generation needs no shuffle, and gives the same rows
+on any cluster.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from claimloom.functions.draws import Draws
+from claimloom.functions.terms import is_approved, is_denied
+from claimloom.schema import (
+    CLAIMS,
+    DELIVERED_TABLES,
+    DISPENSING_EVENTS,
+    MONEY,
+    PAYERS,
+    SMALLINT,
+    SUPPLY_DAYS,
+    Table,
+)
+from claimloom.session import literal_rows, run_concurrently
+from claimloom.sources.csv_files import write_csv
+from claimloom.sources.tables import Tables
+from claimloom.synthetic import catalogue
+
+_FIRST_DAY = date(2022, 1, 1)
+_LAST_ENROLLMENT = date(2023, 1, 1)
+_LAST_SERVICE = date(2024, 12, 31)
+
+_ID_FORMATS = {
+    "payer_id": "PAY%03d",
+    "drug_id": "DRG%03d",
+    "prescriber_id": "PRX%04d",
+    "patient_id": "PT%05d",
+    "claim_id": "CLM%06d",
+}
+
+
+@dataclass(frozen=True)
+class Sizes:
+    """How many rows to generate, up to what the width of each id column allows."""
+
+    patients: int = 500
+    prescribers: int = 80
+    claims: int = 2000
+
+    def __post_init__(self) -> None:
+        for name, digits in (("patients", 8), ("prescribers", 7), ("claims", 9)):
+            if not 0 < getattr(self, name) < 10**digits:
+                raise ValueError(f"{name} must be from 1 to {10**digits - 1:,}")
+
+
+def generate_dimensions(spark: SparkSession, sizes: Sizes = Sizes(), seed: int = 42) -> Tables:
+    """Payers and drugs from the catalogue, and as many prescribers and patients as asked for."""
+    draw = Draws("id", seed)
+
+    def listed(entries: tuple[tuple, ...], key: str, ddl: str) -> DataFrame:
+        rows = ((_ID_FORMATS[key] % number, *entry) for number, entry in enumerate(entries, 1))
+        return literal_rows(spark, rows, ddl)
+
+    drug_ddl = f"""drug_id string, brand_name string, generic_name string, therapy_area string,
+        manufacturer string, avg_monthly_cost_usd {MONEY}"""
+    # Multiplying by a number coprime to the modulus scatters the provider numbers without a clash.
+    npi = F.expr("string(1000000000 + pmod(id * 2654435761, 9000000000))")
+    return Tables.of(
+        payers=listed(catalogue.PAYERS, "payer_id", PAYERS.ddl),
+        drugs=listed(catalogue.DRUGS, "drug_id", drug_ddl),
+        prescribers=spark.range(1, sizes.prescribers + 1).select(
+            _id("prescriber_id", F.col("id")),
+            draw.one_of("specialty", catalogue.SPECIALTIES).alias("specialty"),
+            draw.one_of("practice state", catalogue.STATES).alias("state"),
+            npi.alias("npi"),
+        ),
+        patients=spark.range(1, sizes.patients + 1).select(
+            _id("patient_id", F.col("id")),
+            draw.weighted("gender", catalogue.GENDER_WEIGHTS).alias("gender"),
+            draw.integer("age", 18, 84).cast(SMALLINT).alias("age"),
+            draw.one_of("home state", catalogue.STATES).alias("state"),
+            draw.weighted("insurance", catalogue.INSURANCE_WEIGHTS).alias("insurance_type"),
+            draw.day("enrollment", _FIRST_DAY, _LAST_ENROLLMENT).alias("enrollment_date"),
+        ),
+    )
+
+
+def generate_claims(dimensions: Tables, sizes: Sizes = Sizes(), seed: int = 42) -> DataFrame:
+    """Claims against generated dimensions, billed near the drug's cost and paid if approved."""
+    draw = Draws("id", seed)
+
+    def part_of(amount: str, low_percent: int, high_percent: int) -> Column:
+        return (F.col(amount) * draw.share(amount, low_percent, high_percent)).cast(MONEY)
+
+    diagnoses = (
+        F.when(F.col("therapy_area") == area, draw.one_of("diagnosis", codes))
+        for area, codes in catalogue.DIAGNOSES.items()
+    )
+    paid = F.when(is_approved(), part_of("billed_amount_usd", 70, 95)).otherwise(0).cast(MONEY)
+    reason = F.when(is_denied(), draw.one_of("reason", catalogue.DENIAL_REASONS))
+    return (
+        dimensions.drugs.sparkSession.range(1, sizes.claims + 1)
+        .select(
+            "id",
+            _id("claim_id", F.col("id")),
+            _id("patient_id", draw.integer("patient", 1, sizes.patients)),
+            _id("drug_id", draw.integer("drug", 1, len(catalogue.DRUGS))),
+            _id("prescriber_id", draw.integer("prescriber", 1, sizes.prescribers)),
+            _id("payer_id", draw.integer("payer", 1, len(catalogue.PAYERS))),
+            draw.day("service", _FIRST_DAY, _LAST_SERVICE).alias("service_date"),
+            draw.weighted("status", catalogue.STATUS_WEIGHTS).alias("claim_status"),
+            draw.one_of("supply", SUPPLY_DAYS).cast(SMALLINT).alias("days_supply"),
+            draw.integer("quantity", 1, 4).cast(SMALLINT).alias("quantity_dispensed"),
+        )
+        .join(dimensions.drugs, "drug_id")
+        .withColumn("billed_amount_usd", part_of("avg_monthly_cost_usd", 90, 110))
+        .withColumn("paid_amount_usd", paid)
+        .withColumn("patient_copay_usd", part_of("paid_amount_usd", 5, 20))
+        .withColumns({"diagnosis_code": F.coalesce(*diagnoses), "denial_reason": reason})
+        .select(*CLAIMS.file_columns)
+    )
+
+
+def derive_dispensing(claims: DataFrame, seed: int = 42) -> DataFrame:
+    """One plausible shipment for each approved claim, whether the claims are generated or real.
+
+    It is dispensed on the service date, ships 1 to 5 days later and arrives 1 to 4 days after that.
+    """
+    draw = Draws("claim_id", seed)
+    to_ship = draw.integer("packing", 1, 5)
+    to_deliver = to_ship + draw.integer("transit", 1, 4)
+    shipment = {
+        # Swapping letters turns CLM000001 into DSP000001, and keeps any ids distinct and as long.
+        "dispense_id": F.translate("claim_id", "CLMDSP", "DSPCLM"),
+        "dispense_date": F.col("service_date"),
+        "ship_date": F.date_add("service_date", to_ship),
+        "delivery_date": F.date_add("service_date", to_deliver),
+        "delivery_method": draw.one_of("method", catalogue.DELIVERY_METHODS),
+        "pharmacist_notes": draw.one_of("notes", catalogue.NOTES),
+        "refill_number": draw.integer("refill", 0, 5).cast(SMALLINT),
+        "days_to_ship": to_ship.cast(SMALLINT),
+        "days_to_deliver": to_deliver.cast(SMALLINT),
+    }
+    return claims.where(is_approved()).withColumns(shipment).select(*DISPENSING_EVENTS.file_columns)
+
+
+def generate_tables(spark: SparkSession, sizes: Sizes = Sizes(), seed: int = 42) -> Tables:
+    """All six tables, with the columns of their files."""
+    dimensions = generate_dimensions(spark, sizes, seed)
+    claims = generate_claims(dimensions, sizes, seed)
+    return dimensions.replace(claims=claims, dispensing_events=derive_dispensing(claims, seed))
+
+
+def write_delivery(
+    spark: SparkSession, files_dir: str, sizes: Sizes = Sizes(), seed: int = 42
+) -> None:
+    """Generate the six tables and write them as a CSV delivery. None of the files may exist."""
+    tables = generate_tables(spark, sizes, seed)
+
+    def write(table: Table) -> None:
+        write_csv(tables[table], f"{files_dir}/{table.name}.csv")
+
+    run_concurrently(spark, write, DELIVERED_TABLES)
+
+
+def _id(name: str, number: Column) -> Column:
+    return F.format_string(_ID_FORMATS[name], number).alias(name)

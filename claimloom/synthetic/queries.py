@@ -1,0 +1,13 @@
+"""Test data derived from the stored tables of a data folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from claimloom.sources.tables import stored_tables
+from claimloom.synthetic import generate
+
+
+def derive_dispensing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A made-up shipment for each approved claim, to rehearse a load or a stream at full size."""
+    return generate.derive_dispensing(stored_tables(spark, data_dir).claims)
