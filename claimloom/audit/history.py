@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.images import read_image
 from claimloom.functions.terms import wall_time
 from claimloom.operators.cleaning import dedup_first
-from claimloom.operators.joins import lookup_join
+from claimloom.operators.joins import lookup_join, measured
 from claimloom.operators.reshape import explode_findings
 from claimloom.schema import CLAIMS
 from claimloom.sources.scratch import materialize
@@ -42,7 +42,8 @@ def claims_as_of(tables: Tables, moment: datetime) -> DataFrame:
         .transform(read_image, "old_values", "old", CLAIMS.fields[1:])
         .select("claim_id", "old.*")
     )
-    unchanged = tables.claims.join(later.select("claim_id").distinct(), "claim_id", "left_anti")
+    changed_ids = measured(later.select("claim_id").distinct())
+    unchanged = tables.claims.join(changed_ids, "claim_id", "left_anti")
     created = F.col("created_at")
     return unchanged.unionByName(restored).where(created.isNull() | (created <= wall_time(moment)))
 

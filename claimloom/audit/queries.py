@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.audit import history
 from claimloom.defaults import AS_OF
-from claimloom.sources.tables import stored_tables
+from claimloom.sources.folders import stored_tables
 
 
 def claims_as_of(spark: SparkSession, data_dir: str, moment: datetime = AS_OF) -> DataFrame:

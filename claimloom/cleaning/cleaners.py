@@ -28,9 +28,10 @@ RAW = "raw"
 # The brands that ship chilled, unless the caller names others.
 STANDARD_COLD_CHAIN_BRANDS = ("Humira", "Enbrel", "Stelara")
 
-# What stands in for a claim's numbers where they are missing or unreadable.
+# What stands in for a claim's values where they are missing or unreadable.
 CLAIM_AMOUNT_DEFAULTS = {"billed_amount_usd": 0, "paid_amount_usd": 0, "patient_copay_usd": 0}
 CLAIM_COUNT_DEFAULTS = {"days_supply": DEFAULT_SUPPLY_DAYS, "quantity_dispensed": 1}
+UNSPECIFIED_REASON = "Unspecified"
 
 
 def clean_payers(raw: DataFrame) -> DataFrame:
@@ -175,7 +176,7 @@ def _screen_claims(records: DataFrame) -> DataFrame:
         .transform(steps.coerce_numeric, MONEY, CLAIM_AMOUNT_DEFAULTS)
         .transform(steps.coerce_numeric, SMALLINT, CLAIM_COUNT_DEFAULTS)
         .transform(steps.default_invalid, "days_supply", schema.SUPPLY_DAYS, DEFAULT_SUPPLY_DAYS)
-        .transform(steps.impute_when, "denial_reason", is_denied(), "Unspecified")
+        .transform(steps.impute_when, "denial_reason", is_denied(), UNSPECIFIED_REASON)
     )
 
 

@@ -13,7 +13,7 @@ from claimloom.cleaning.cleaners import RAW, first_records, screen
 from claimloom.functions.terms import is_denied
 from claimloom.functions.values import is_number, present, read_date, read_number
 from claimloom.operators import cleaning as steps
-from claimloom.operators.joins import lookup_join
+from claimloom.operators.joins import lookup_join, measured
 from claimloom.operators.reshape import explode_findings, union_all
 from claimloom.schema import CLAIMS, DRUGS, PATIENTS, PAYERS, ROW_NO, SMALLINT, SUPPLY_DAYS, Table
 from claimloom.sources.tables import Tables
@@ -69,7 +69,7 @@ def dropped_claim_rows(raw_claims: DataFrame) -> DataFrame:
         .transform(cleaners.with_raw_text, CLAIMS)
         .transform(steps.normalize_nulls, CLAIMS.file_columns)
     )
-    firsts = (
+    firsts = measured(
         steps.dedup_counting(records.drop(RAW), ["claim_id"], ROW_NO, "copies")
         .withColumn("claim_lost", cleaners.has_invalid_status())
         .where("copies > 1 OR claim_lost")

@@ -11,13 +11,8 @@ from claimloom.cleaning import cleaners, diagnostics
 from claimloom.defaults import COLD_CHAIN_BRANDS
 from claimloom.operators.reshape import union_all
 from claimloom.schema import CLAIMS, PATIENTS
+from claimloom.sources.folders import raw_tables
 from claimloom.sources.store import output_store
-from claimloom.sources.tables import Tables, raw_tables, stored_tables
-
-
-def stored_with_payers(spark: SparkSession, data_dir: str) -> Tables:
-    """All stored tables of a data folder. It stores no payers, so its cleaned file stands in."""
-    return stored_tables(spark, data_dir).replace(payers=clean_payers(spark, data_dir))
 
 
 def clean_payers(spark: SparkSession, data_dir: str) -> DataFrame:

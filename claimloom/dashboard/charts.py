@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.functions.measures import sum_or_zero, total, total_or_zero
+from claimloom.functions.measures import sum_or_zero, total_or_zero
 from claimloom.functions.terms import is_approved, is_denied
 
-_FACETS = ("year", "therapy_area", "payer_type", "claim_status")
-
 
 def kpi_cards(facts: DataFrame) -> DataFrame:
     """The six headline figures in one row, as numbers and as labels (1,234, 66.7%, $1.2M).
@@ -45,32 +43,6 @@ def kpi_cards(facts: DataFrame) -> DataFrame:
     )
 
 
-def filter_totals(facts: DataFrame) -> DataFrame:
-    """Headline figures for every choice of one value, or all values, in each of the four filters.
-
-    ``rolled_up`` adds 8, 4, 2 and 1 where year, therapy area, payer type and status stand for all
-    values. Facts are summed per patient first, so the cube's sixteen copies are of fewer rows.
-    """
-    return (
-        facts.withColumn("year", F.year("month"))
-        .groupBy(*_FACETS, "patient_id")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            total("billed").alias("billed"),
-            total("paid").alias("paid"),
-        )
-        .cube(*_FACETS)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            F.sum("row_count").alias("total"),
-            F.count_distinct("patient_id").alias("unique_patients"),
-            total_or_zero("billed").alias("total_billed"),
-            total_or_zero("paid").alias("total_paid"),
-        )
-        .select("rolled_up", *_FACETS, "total", "unique_patients", "total_billed", "total_paid")
-    )
-
-
 def monthly_status_volume(facts: DataFrame) -> DataFrame:
     """Claim rows per month and status."""
     return (
@@ -193,11 +165,11 @@ def _denial_rates(facts: DataFrame, key: str) -> DataFrame:
 
 
 def _pie(facts: DataFrame, key: str, label: str, count: str) -> DataFrame:
-    """Rows and their share per value of ``key``. The grand total reuses the slices' shuffle."""
-    slices = (
+    """Rows and their share per value of ``key``. The window sees one row per slice of the pie."""
+    return (
         facts.where(F.isnotnull(key))
         .groupBy(F.col(key).alias(label))
         .agg(F.sum("row_count").alias(count))
+        .withColumn("share_pct", 100.0 * F.col(count) / F.sum(count).over(Window.partitionBy()))
+        .orderBy(F.desc(count), label)
     )
-    share = 100.0 * F.col(count) / slices.agg(F.sum(count)).scalar()
-    return slices.withColumn("share_pct", share).orderBy(F.desc(count), label)

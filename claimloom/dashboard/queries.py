@@ -7,9 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.dashboard import charts, explore, quality, views
+from claimloom.dashboard import charts, cube, explore, quality, views
 from claimloom.dashboard.selection import Selection
-from claimloom.sources.tables import Tables, raw_tables, typed_tables
+from claimloom.sources.folders import raw_tables
+from claimloom.sources.tables import Tables, typed_tables
 
 # Recent, decided claims in three high-cost therapy areas.
 RECENT_DECIDED = Selection(
@@ -59,7 +60,7 @@ def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_filter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures computed ahead for every single-value choice of the filters."""
-    return charts.filter_totals(_claim_facts(spark, data_dir))
+    return cube.filter_totals(_claim_facts(spark, data_dir))
 
 
 def monthly_status_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from claimloom.dashboard.selection import Selection
 from claimloom.functions.measures import TOTAL, total
-from claimloom.operators.joins import lookup_join
+from claimloom.operators.joins import lookup_join, measured
 from claimloom.schema import CLAIMS, DISPENSING_EVENTS, DRUGS, PATIENTS, PAYERS, PRESCRIBERS, ROW_NO
 from claimloom.sources.tables import Tables
 from claimloom.validation.constraints import repeated_values
@@ -79,7 +79,7 @@ def with_copies(rows: DataFrame, file: DataFrame, key: str, name: str) -> DataFr
     Only repeated ids are looked up, so the lookup is normally tiny whatever the file's size.
     """
     repeated = repeated_values(file, key).withColumnRenamed("occurrences", name)
-    return lookup_join(rows, repeated, [key]).fillna({name: 1})
+    return lookup_join(rows, measured(repeated), [key]).fillna({name: 1})
 
 
 def claim_facts(files: Tables, selection: Selection) -> DataFrame:
@@ -114,13 +114,18 @@ def claim_facts(files: Tables, selection: Selection) -> DataFrame:
     )
 
 
-def roll_up(facts: DataFrame) -> DataFrame:
-    """Sum claim facts over patients: a small table that serves every chart of claims."""
-    return facts.groupBy(*_CLAIM_FACT_KEYS).agg(
+def fact_sums() -> list[Column]:
+    """The aggregates that turn claim facts into coarser claim facts."""
+    return [
         F.sum("row_count").alias("row_count"),
         total("billed").alias("billed"),
         total("paid").alias("paid"),
-    )
+    ]
+
+
+def roll_up(facts: DataFrame) -> DataFrame:
+    """Sum claim facts over patients: a small table that serves every chart of claims."""
+    return facts.groupBy(*_CLAIM_FACT_KEYS).agg(*fact_sums())
 
 
 def dispensing_facts(files: Tables) -> DataFrame:

@@ -32,7 +32,9 @@ def read_image(entries: DataFrame, source: str, name: str, fields: Sequence[Fiel
     or if the image is null or not a JSON object.
     """
     loose = ", ".join(f"{f.name} {'double' if f.is_number else 'string'}" for f in fields)
-    closed = F.expr(f"CASE WHEN endswith(btrim({source}, ' \t\r\n'), '}}') THEN {source} END")
+    # from_json would overlook anything that follows the closing brace.
+    image = F.col(source)
+    closed = F.when(image.endswith("}") | image.rlike(r"\}\s+\z"), image)
     # Exploding a one-element array keeps Spark from copying the costly parse into later filters.
     parsed = F.explode(F.array(F.from_json(closed, loose, _READ_OPTIONS)))
     typed = ", ".join(f"{_typed(field, source)} AS {field.name}" for field in fields)
@@ -43,11 +45,15 @@ def read_image(entries: DataFrame, source: str, name: str, fields: Sequence[Fiel
 def _typed(field: Field, source: str) -> str:
     """SQL that narrows a loosely parsed field to its column's type."""
     value = f"_parsed.{field.name}"
-    # from_json reads 5 and "5" alike as text. Only text that could have been such a literal pays
-    # for the slower parse that tells them apart.
-    json_type = f"schema_of_variant(variant_get(try_parse_json({source}), '$.{field.name}'))"
+    if field.type == TEXT:
+        # from_json reads 5 and "5" alike. Only text that could have been such a literal pays for
+        # the slower parse that tells them apart.
+        member = f"variant_get(try_parse_json({source}), '$.{field.name}')"
+        return f"""CASE
+            WHEN {value} IS NULL OR {value} NOT RLIKE r'{_JSON_LITERAL_PATTERN}' THEN {value}
+            WHEN schema_of_variant({member}) = 'STRING' THEN {value}
+        END"""
     fits = {
-        TEXT: f"{value} NOT RLIKE r'{_JSON_LITERAL_PATTERN}' OR {json_type} = 'STRING'",
         MONEY: "true",
         SMALLINT: f"{value} = rint({value})",
         DATE: f"{value} RLIKE r'{DATE_PATTERN}'",

@@ -71,6 +71,28 @@ def days_covered(tables: Tables) -> DataFrame:
     )
 
 
+def refills_due(tables: Tables, ahead_days: int = 7, lapsed_after_days: int = 60) -> DataFrame:
+    """An outreach list of the patients whose supply of a drug is about to run out, or just has.
+
+    ``days_left`` counts from the latest service date of any claim, and is negative once the supply
+    is gone. Patients more than ``lapsed_after_days`` overdue are taken to have stopped.
+    """
+    today = tables.claims.agg(F.unix_date(F.max("service_date"))).scalar()
+    return (
+        supply_histories(tables.claims)
+        .withColumn("days_left", F.col("runs_out") - today)
+        .where(F.col("days_left").between(-lapsed_after_days, ahead_days))
+        .selectExpr(
+            "patient_id",
+            "drug_id",
+            "fill_count",
+            "last_fill_date",
+            "date_from_unix_date(int(runs_out)) AS runs_out_date",
+            "int(days_left) AS days_left",
+        )
+    )
+
+
 def refill_cohort_retention(tables: Tables) -> DataFrame:
     """For each month's new patients in a therapy area, how many still fill in each later month."""
     months_since = F.months_between("month", "cohort_month").cast("int").alias("months_since")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.terms import is_approved
-from claimloom.operators.joins import lookup_join
+from claimloom.operators.joins import lookup_join, measured
 from claimloom.sources.tables import Tables
 
 
@@ -18,7 +18,7 @@ def duplicate_billing(tables: Tables) -> DataFrame:
     fill = ["patient_id", "drug_id", "service_date"]
     approved = tables.claims.where(is_approved())
     oldest_first = F.struct(F.isnull("created_at"), "created_at", "claim_id")
-    repeated_fills = (
+    repeated_fills = measured(
         approved.groupBy(*fill)
         .agg(
             F.min(oldest_first)["claim_id"].alias("original_claim_id"),

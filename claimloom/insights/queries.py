@@ -4,9 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.insights import adherence, billing, delivery, denials, networks, sketches, spend
+from claimloom.insights import (
+    adherence,
+    backlog,
+    billing,
+    delivery,
+    denials,
+    networks,
+    sketches,
+    spend,
+)
+from claimloom.sources.folders import stored_tables
 from claimloom.sources.store import output_store
-from claimloom.sources.tables import stored_tables
 
 
 def yoy_therapy_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +58,21 @@ def days_covered(spark: SparkSession, data_dir: str) -> DataFrame:
     return adherence.days_covered(stored_tables(spark, data_dir))
 
 
+def refills_due(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The patients to call because their supply is running out or has just run out."""
+    return adherence.refills_due(stored_tables(spark, data_dir))
+
+
+def pending_claim_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payer's pending claims and their billed value, by age."""
+    return backlog.pending_claim_aging(stored_tables(spark, data_dir))
+
+
+def claim_lag_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each service month's spend built up as its claims arrived."""
+    return backlog.claim_lag_triangle(stored_tables(spark, data_dir))
+
+
 def refill_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's new patients still fill in later months."""
     return adherence.refill_cohort_retention(stored_tables(spark, data_dir))

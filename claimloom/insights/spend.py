@@ -9,6 +9,7 @@ from claimloom.functions.measures import TOTAL, percentage, total
 from claimloom.operators.joins import lookup_join
 from claimloom.operators.ranking import rank_rows, running_total
 from claimloom.reports.spend import monthly_therapy_totals
+from claimloom.sources.scratch import materialize
 from claimloom.sources.tables import Tables
 
 
@@ -44,13 +45,11 @@ def high_cost_patients(tables: Tables, top_percent: int = 1) -> DataFrame:
     per_patient = tables.claims.groupBy(F.year("service_date").alias("year"), "patient_id").agg(
         F.count("*").alias("total_claims"), total("paid_amount_usd").alias("total_paid_usd")
     )
-    per_year = tables.claims.groupBy(F.year("service_date").alias("year")).agg(
-        total("paid_amount_usd").alias("year_paid")
-    )
-    costliest = (
-        rank_rows(per_patient, ["year"], [F.desc("total_paid_usd"), "patient_id"])
-        .where((F.col("position") - 1) * 100 < F.col("group_size") * top_percent)
-        .transform(running_total, ["year"], "total_paid_usd", "paid_so_far")
+    ranked = rank_rows(per_patient, ["year"], [F.desc("total_paid_usd"), "patient_id"])
+    per_year = ranked.groupBy("year").agg(total("total_paid_usd").alias("year_paid"))
+    in_top = (F.col("position") - 1) * 100 < F.col("group_size") * top_percent
+    costliest = running_total(
+        materialize(ranked.where(in_top), "costliest"), ["year"], "total_paid_usd", "paid_so_far"
     )
     return lookup_join(costliest, per_year, ["year"]).select(
         "year",

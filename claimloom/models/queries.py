@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.defaults import SCORE_FROM
 from claimloom.models import anomalies, outcomes, segments
+from claimloom.sources.folders import stored_tables
 from claimloom.sources.store import output_store
-from claimloom.sources.tables import stored_tables
 
 
 def denial_risk_model(

@@ -61,6 +61,7 @@ def train(examples: DataFrame, features: Sequence[str], store: TableStore) -> No
             weightCol="weight",
             regParam=_PRIOR_PRECISION / rows,
             standardization=False,
+            maxIter=25,
             tol=1e-4,
             probabilityCol="probabilities",
         )

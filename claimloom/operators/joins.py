@@ -1,4 +1,8 @@
-"""Joining rows with hot keys to a lookup that was itself computed."""
+"""Joining large tables, with hot keys, to lookups that are themselves computed.
+
+No join in this library carries a broadcast hint. Spark broadcasts a side only if its size is under
+``spark.sql.autoBroadcastJoinThreshold``, and these helpers see to it that Spark knows the size.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.sources.scratch import materialize
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's estimate for ``rows``, made from file sizes, allows broadcasting them."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def measured(lookup: DataFrame) -> DataFrame:
+    """Find out the true size of a lookup that is likely to be far smaller than its input.
+
+    Spark takes an aggregate to be as large as what it reads. It would shuffle the whole other side
+    of a join before noticing that the lookup is tiny. Once stored, the lookup has a real size.
+    """
+    return lookup if is_small(lookup) else materialize(lookup, "lookup")
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.operators.joins import lookup_join
+from claimloom.operators.joins import lookup_join, measured
 from claimloom.sources.scratch import materialize
 
 BLOCK_ROWS = 1_000_000
@@ -38,7 +38,7 @@ def number_blocks(
         )
     )
     return (
-        lookup_join(rows, offsets, keys, "inner")
+        lookup_join(rows, measured(offsets), keys, "inner")
         .withColumn("position", F.col(sequence) + F.col("_shift"))
         .drop("_shift")
     )
@@ -76,7 +76,7 @@ def running_total(
     )
     within_block = F.sum(value).over(Window.partitionBy(*keys).orderBy("position"))
     return (
-        lookup_join(rows, offsets, keys, "inner")
+        lookup_join(rows, measured(offsets), keys, "inner")
         .withColumn(name, F.coalesce("_before", F.lit(0)) + F.coalesce(within_block, F.lit(0)))
         .drop("_block", "_before")
     )

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.audit.entries import audit_changes
+from claimloom.operators.joins import measured
 from claimloom.operators.merge import ACTION, BEFORE, apply_defaults, touch_updated_at, upsert
 from claimloom.schema import AUDIT_LOG, CLAIMS, Table
 from claimloom.sources.scratch import materialize
-from claimloom.sources.store import Change
+from claimloom.sources.store import Change, Snapshot
 from claimloom.sources.warehouse import Warehouse, lay_out
 
 
@@ -26,33 +27,48 @@ class Stamp:
 
 @dataclass(frozen=True)
 class Merge:
-    """A planned upsert: the rewritten rows with ``action`` and ``before``, and what to commit."""
+    """An upsert that is written but not yet visible.
 
-    rows: DataFrame
-    changes: list[Change]
+    Attributes:
+        changed: The batch's rows as merged, with ``action`` and, in an audited table, ``before``.
+        snapshots: What to commit.
+    """
+
+    changed: DataFrame
+    snapshots: dict[str, Snapshot]
+
+
+def upsert_table(warehouse: Warehouse, table: Table, batch: DataFrame, stamp: Stamp) -> None:
+    """Merge ``batch`` into a table, whole or not at all. Constraints are the caller's to check.
+
+    The batch has one row per key; rows without a key are ignored. Columns that it omits get their
+    defaults in new rows and keep their values in stored ones.
+    """
+    warehouse.commit(prepare_upsert(warehouse, table, materialize(batch, "batch"), stamp).snapshots)
 
 
-def plan_upsert(warehouse: Warehouse, table: Table, batch: DataFrame, stamp: Stamp) -> Merge:
-    """Plan the merge of ``batch`` into a table. Constraints are the caller's to check.
+def prepare_upsert(warehouse: Warehouse, table: Table, batch: DataFrame, stamp: Stamp) -> Merge:
+    """Do all of :func:`upsert_table` but the commit. The batch is read more than once.
 
-    The batch has one row per key, and is read more than once. Its rows without a key are ignored.
-    Columns that it omits get their defaults in new rows and keep their values in stored ones.
+    The new files carry ``action`` and ``before`` beside the table's own columns, where readers do
+    not see them. Audit entries are made from those, so the join runs once and the log records
+    exactly what was stored.
     """
     sent_columns = [name for name in table.data_columns if name in batch.columns]
     sent = batch.where(F.isnotnull(table.key)).select(*sent_columns)
-    stored, untouched_files = warehouse.locate(table.name, sent.select(table.key))
-    merged = upsert(stored, apply_defaults(sent, table, stamp.at), table.key, sent_columns)
+    found = warehouse.locate(table.name, sent.select(table.key))
+    merged = upsert(found.rows, apply_defaults(sent, table, stamp.at), table.key, sent_columns)
     if "updated_at" in table.columns:
         merged = touch_updated_at(merged, stamp.at)
-    changes = [Change(table.name, lay_out(merged.drop(ACTION, BEFORE), table), untouched_files)]
-    if table.audited:
-        changes.append(_log(warehouse, table, merged, stamp))
-    return Merge(merged, changes)
-
+    if not table.audited:
+        merged = merged.drop(BEFORE)
 
-def upsert_table(warehouse: Warehouse, table: Table, batch: DataFrame, stamp: Stamp) -> None:
-    """Merge ``batch`` into a table, whole or not at all; see :func:`plan_upsert`."""
-    warehouse.apply(*plan_upsert(warehouse, table, materialize(batch, "batch"), stamp).changes)
+    written = warehouse.write(found.replaced_by(lay_out(merged, table)))[table.name]
+    changed = warehouse.scan(written.last_write()).where(F.isnotnull(ACTION))
+    snapshots = {table.name: Snapshot(table.ddl, written.paths)}
+    if table.audited:
+        snapshots |= warehouse.write(_log(warehouse, table, changed, stamp))
+    return Merge(changed, snapshots)
 
 
 def delete_claims(warehouse: Warehouse, requests: DataFrame, stamp: Stamp) -> DataFrame:
@@ -62,30 +78,33 @@ def delete_claims(warehouse: Warehouse, requests: DataFrame, stamp: Stamp) -> Da
     dispensing event refers to the claim, ``not_found`` if it is not stored, else ``deleted``.
     """
     tables = warehouse.tables()
-    requested = requests.select("claim_id").dropna().distinct()
-    events = tables.dispensing_events.groupBy("claim_id").agg(F.count("*").alias("event_count"))
+    requested = measured(requests.select("claim_id").dropna().distinct())
+
+    def count_requested(rows: DataFrame, name: str) -> DataFrame:
+        matches = rows.join(requested, "claim_id", "left_semi")
+        return matches.groupBy("claim_id").agg(F.count("*").alias(name))
+
     outcome = (
-        F.when(F.isnull("is_stored"), "not_found")
+        F.when(F.col("stored") == 0, "not_found")
         .when(F.col("event_count") > 0, "refused")
         .otherwise("deleted")
     )
     outcomes = materialize(
-        requested.join(events, "claim_id", "left")
-        .join(tables.claims.selectExpr("claim_id", "true AS is_stored"), "claim_id", "left")
-        .fillna({"event_count": 0})
+        requested.join(count_requested(tables.claims, "stored"), "claim_id", "left")
+        .join(count_requested(tables.dispensing_events, "event_count"), "claim_id", "left")
+        .fillna(0)
         .select("claim_id", "event_count", outcome.alias("outcome")),
         "deletions",
     )
 
     doomed = outcomes.where("outcome = 'deleted'").select("claim_id")
-    stored, untouched_files = warehouse.locate(CLAIMS.name, doomed)
-    remaining = stored.join(doomed, "claim_id", "left_anti")
-    removed = stored.join(doomed, "claim_id", "left_semi").withColumns(
+    found = warehouse.locate(CLAIMS.name, doomed)
+    remaining = found.rows.join(doomed, "claim_id", "left_anti")
+    removed = found.rows.join(doomed, "claim_id", "left_semi").withColumns(
         {ACTION: F.lit("DELETE"), BEFORE: F.struct(*CLAIMS.columns)}
     )
     warehouse.apply(
-        Change(CLAIMS.name, lay_out(remaining, CLAIMS), untouched_files),
-        _log(warehouse, CLAIMS, removed, stamp),
+        found.replaced_by(lay_out(remaining, CLAIMS)), _log(warehouse, CLAIMS, removed, stamp)
     )
     return outcomes
 

@@ -8,34 +8,33 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.cleaning.cleaners import RAW, STANDARD_COLD_CHAIN_BRANDS, first_records, screen
+from claimloom.cleaning.cleaners import RAW, STANDARD_COLD_CHAIN_BRANDS, first_records
 from claimloom.functions.terms import wall_time
 from claimloom.operators.cleaning import REJECTION
-from claimloom.plans.changes import Stamp, plan_upsert
+from claimloom.operators.merge import ACTION
+from claimloom.plans.changes import Stamp, prepare_upsert
 from claimloom.schema import ROW_NO, Table
 from claimloom.sources.scratch import materialize
 from claimloom.sources.store import Snapshot
 from claimloom.sources.tables import Tables
 from claimloom.sources.warehouse import Warehouse
-from claimloom.validation.constraints import FAULTS, describe, unreadable_checks, with_faults
+from claimloom.validation.gate import BAD_DATES, FAULTS, judge
 
 LOADED, FAILED, SKIPPED = "loaded", "failed", "skipped"
 
 
 @dataclass(frozen=True)
 class LoadPolicy:
-    """How files are read and judged.
+    """How files are judged.
 
     Attributes:
         quarantine: Set faulty rows aside and load the rest. Otherwise one faulty row, or one
             unreadable service or enrollment date, fails the whole file.
         cold_chain_brands: The brands that ship chilled.
-        multiline: Whether CSV fields may hold line breaks.
     """
 
     quarantine: bool = False
     cold_chain_brands: Sequence[str] = STANDARD_COLD_CHAIN_BRANDS
-    multiline: bool = True
 
 
 @dataclass
@@ -76,6 +75,7 @@ def load_table(
     fails, only the quarantine is written, to show why. Foreign keys are looked up in ``parents``,
     by default the warehouse itself.
     """
+    parents = parents or warehouse.tables()
     result, snapshots = prepare_load(warehouse, table, raw, stamp, policy, parents)
     warehouse.commit(snapshots)
     return result
@@ -87,44 +87,32 @@ def prepare_load(
     raw: DataFrame,
     stamp: Stamp,
     policy: LoadPolicy,
-    parents: Tables | None = None,
+    parents: Tables,
 ) -> tuple[LoadResult, dict[str, Snapshot]]:
     """Do all of :func:`load_table` but the commit, and return the snapshots to commit."""
-    staged = materialize(_judge(raw, table, parents or warehouse.tables(), policy), "staged")
+    judged = judge(first_records(raw, table, "copies"), table, parents, policy.cold_chain_brands)
+    # The delivered text and position are staged only for the records that will be reported.
+    unsound = F.expr(f"{REJECTION} IS NOT NULL OR {FAULTS} IS NOT NULL")
+    reported = {RAW: F.when(unsound, F.col(RAW)), ROW_NO: F.when(unsound, F.col(ROW_NO))}
+    staged = materialize(judged.withColumns(reported), "staged")
+
     result = _tally(staged, table, policy)
-    rows_loaded = result.rows_cleaned - result.rows_faulty if result.status == LOADED else 0
-
-    changes = [warehouse.appending(quarantine_name(table), _set_aside(staged, stamp))]
-    if rows_loaded:
-        sound = staged.where(f"{REJECTION} IS NULL AND {FAULTS} IS NULL")
-        changes += plan_upsert(warehouse, table, sound, stamp).changes
-    snapshots = warehouse.write(*changes)
-
-    result.rows_stored = rows_before = warehouse.read(table.name).count()
-    if rows_loaded:
-        result.rows_stored = warehouse.scan(snapshots[table.name]).count()
-        result.rows_inserted = result.rows_stored - rows_before
-        result.rows_updated = rows_loaded - result.rows_inserted
+    result.rows_stored = warehouse.count(table.name)
+    snapshots = {}
+    if result.rows_rejected or result.rows_faulty:
+        set_aside = _as_delivered(staged.where(unsound), stamp)
+        snapshots |= warehouse.write(warehouse.appending(quarantine_name(table), set_aside))
+
+    rows_sound = result.rows_cleaned - result.rows_faulty
+    if result.status == LOADED and rows_sound:
+        merge = prepare_upsert(warehouse, table, staged.where(~unsound), stamp)
+        snapshots |= merge.snapshots
+        result.rows_inserted = merge.changed.where(f"{ACTION} = 'INSERT'").count()
+        result.rows_updated = rows_sound - result.rows_inserted
+        result.rows_stored += result.rows_inserted
     return result, snapshots
 
 
-def _judge(raw: DataFrame, table: Table, stored: Tables, policy: LoadPolicy) -> DataFrame:
-    """Each id's first record, cleaned, with everything that is wrong with it.
-
-    This is the only pass over the file. The delivered text is kept only where it will be reported.
-    """
-    screened = screen(first_records(raw, table, "copies"), table, policy.cold_chain_brands)
-    bad_dates = describe(unreadable_checks(field for field in table.fields if field.strict))
-    unsound = F.expr(f"{REJECTION} IS NOT NULL OR {FAULTS} IS NOT NULL")
-    return with_faults(screened, table, stored).withColumns(
-        {
-            "bad_dates": bad_dates,
-            RAW: F.when(unsound, F.col(RAW)),
-            ROW_NO: F.when(unsound, F.col(ROW_NO).cast("string")),
-        }
-    )
-
-
 def _tally(staged: DataFrame, table: Table, policy: LoadPolicy) -> LoadResult:
     """Count the judged records, one group per cleaning rule, and decide whether the file loads."""
     groups = (
@@ -133,7 +121,7 @@ def _tally(staged: DataFrame, table: Table, policy: LoadPolicy) -> LoadResult:
             F.count("*").alias("ids"),
             F.sum("copies").alias("records"),
             F.count(FAULTS).alias("faulty"),
-            F.count("bad_dates").alias("bad_dates"),
+            F.count(BAD_DATES).alias("bad_dates"),
         )
         .collect()
     )
@@ -158,12 +146,12 @@ def _tally(staged: DataFrame, table: Table, policy: LoadPolicy) -> LoadResult:
     return result
 
 
-def _set_aside(staged: DataFrame, stamp: Stamp) -> DataFrame:
-    """The unsound records as they were delivered, ready to be corrected and sent again."""
-    return staged.where(F.isnotnull(ROW_NO)).select(
+def _as_delivered(unsound: DataFrame, stamp: Stamp) -> DataFrame:
+    """Unsound records with their reasons and their own text, ready to be corrected and resent."""
+    return unsound.select(
         wall_time(stamp.at).alias("loaded_at"),
-        ROW_NO,
+        F.col(ROW_NO).cast("string"),
         F.expr(f"IF({REJECTION} IS NULL, 'faulty', 'rejected')").alias("verdict"),
-        F.split(F.concat_ws("; ", REJECTION, FAULTS, "bad_dates"), "; ").alias("reasons"),
+        F.split(F.concat_ws("; ", REJECTION, FAULTS, BAD_DATES), "; ").alias("reasons"),
         f"{RAW}.*",
     )

@@ -61,13 +61,13 @@ def publish_reports(spark: SparkSession, warehouse_dir: str, out_dir: str) -> Da
 
 
 def refresh_dashboard(
-    spark: SparkSession, files_dir: str, selection: Selection, out_dir: str, multiline: bool = True
+    spark: SparkSession, files_dir: str, selection: Selection, out_dir: str
 ) -> DataFrame:
     """Write the nineteen dashboard datasets from the six uncleaned CSV files.
 
     Returns each dataset's ``row_count`` as written, and whether ``selection`` applied to it.
     """
-    delivery = read_typed_csv(spark, files_dir, multiline)
+    delivery = read_typed_csv(spark, files_dir)
 
     def parse_once(table: Table) -> tuple[str, DataFrame]:
         return table.name, materialize(delivery[table], table.raw_name)

@@ -12,12 +12,22 @@ from pyspark.sql import functions as F
 from claimloom.cleaning.cleaners import clean
 from claimloom.defaults import COLD_CHAIN_BRANDS, LOADED_AT
 from claimloom.functions.images import read_image
+from claimloom.operators import merge
 from claimloom.plans import changes, load, publish, restate
 from claimloom.plans.changes import Stamp
-from claimloom.schema import AUDIT_LOG, CLAIMS, DISPENSING_EVENTS, PATIENTS, PAYERS, Table
+from claimloom.schema import (
+    AUDIT_LOG,
+    CLAIMS,
+    DISPENSING_EVENTS,
+    PATIENTS,
+    PAYERS,
+    PRESCRIBERS,
+    Table,
+)
+from claimloom.sources.folders import adopt_tables, raw_tables
 from claimloom.sources.scratch import scratch_folder
-from claimloom.sources.tables import raw_tables
-from claimloom.sources.warehouse import Warehouse, adopt_tables
+from claimloom.sources.tables import with_stored_types
+from claimloom.sources.warehouse import Warehouse
 
 STAMP = Stamp(LOADED_AT)
 STRICT = load.LoadPolicy(cold_chain_brands=COLD_CHAIN_BRANDS)
@@ -47,12 +57,25 @@ def upsert_dispensing(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(DISPENSING_EVENTS.name)
 
 
+def load_table(spark: SparkSession, data_dir: str, table: Table = PRESCRIBERS) -> DataFrame:
+    """One table as stored after its file alone is cleaned, validated and loaded with quarantine."""
+    warehouse = adopt_tables(spark, data_dir)
+    load.load_table(warehouse, table, raw_tables(spark, data_dir)[table], STAMP, LENIENT)
+    return warehouse.read(table.name)
+
+
+def apply_defaults(spark: SparkSession, data_dir: str, table: Table = PATIENTS) -> DataFrame:
+    """A file's typed, uncleaned records with the defaults that inserting them would add."""
+    records = with_stored_types(raw_tables(spark, data_dir)[table], table)
+    return merge.apply_defaults(records, table, LOADED_AT)
+
+
 def audit_claim_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log entries that merging the claims file appends, with their key fields spelled out."""
     warehouse = _merge_cleaned_file(spark, data_dir, CLAIMS)
     shown = [CLAIMS.field(name) for name in ("claim_status", "paid_amount_usd", "created_at")]
     return (
-        warehouse.read_last_written(AUDIT_LOG.name)
+        _new_entries(warehouse)
         .transform(read_image, "old_values", "old", shown)
         .transform(read_image, "new_values", "new", shown)
         .selectExpr(
@@ -74,7 +97,7 @@ def delete_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
     remaining = warehouse.read(CLAIMS.name).selectExpr("claim_id", "true AS still_stored")
     logged = (
-        warehouse.read_last_written(AUDIT_LOG.name)
+        _new_entries(warehouse)
         .groupBy(F.col("record_id").alias("claim_id"))
         .agg(F.count("*").alias("log_entries"))
     )
@@ -98,6 +121,10 @@ def publish_reports(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return publish.publish_reports(spark, warehouse.root, out_dir)
 
 
+def _new_entries(warehouse: Warehouse) -> DataFrame:
+    return warehouse.scan(warehouse.snapshots[AUDIT_LOG.name].last_write())
+
+
 def _merge_cleaned_file(spark: SparkSession, data_dir: str, table: Table) -> Warehouse:
     warehouse = adopt_tables(spark, data_dir)
     cleaned = clean(raw_tables(spark, data_dir)[table], table, COLD_CHAIN_BRANDS)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from claimloom.cleaning.cleaners import clean_claims
 from claimloom.functions.measures import TOTAL, total_or_zero
-from claimloom.operators.merge import ACTION, BEFORE
-from claimloom.plans.changes import Stamp, plan_upsert
+from claimloom.operators.merge import BEFORE
+from claimloom.plans.changes import Stamp, prepare_upsert
 from claimloom.schema import CLAIMS
 from claimloom.sources.scratch import materialize
 from claimloom.sources.store import Change
@@ -38,15 +38,15 @@ def load_and_restate_quarters(
         warehouse.save(QUARTERLY_TOTALS, quarterly_totals(warehouse.read(CLAIMS.name)))
     before = warehouse.read(QUARTERLY_TOTALS)
 
-    merge = plan_upsert(warehouse, CLAIMS, materialize(clean_claims(raw_claims), "batch"), stamp)
-    movements = merge.rows.where(F.isnotnull(ACTION)).selectExpr(
+    merge = prepare_upsert(warehouse, CLAIMS, materialize(clean_claims(raw_claims), "batch"), stamp)
+    movements = merge.changed.selectExpr(
         f"""stack(2,
             1, service_date, paid_amount_usd,
             -1, {BEFORE}.service_date, {BEFORE}.paid_amount_usd
         ) AS (sign, service_date, paid_amount_usd)"""
     )
     restated = _add_up(before.unionByName(_by_quarter(movements))).where("claims > 0")
-    warehouse.apply(*merge.changes, Change(QUARTERLY_TOTALS, restated))
+    warehouse.commit(merge.snapshots | warehouse.write(Change(QUARTERLY_TOTALS, restated)))
 
     after = warehouse.read(QUARTERLY_TOTALS)
     return (

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.cleaning.queries import stored_with_payers
 from claimloom.reports import dispensing, quality, spend
-from claimloom.sources.tables import stored_tables
+from claimloom.sources.folders import stored_tables
 
 
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +30,7 @@ def denial_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payer_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, spend and denials per payer."""
-    return spend.payer_mix(stored_with_payers(spark, data_dir))
+    return spend.payer_mix(stored_tables(spark, data_dir))
 
 
 def dispensing_performance(spark: SparkSession, data_dir: str) -> DataFrame:

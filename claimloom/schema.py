@@ -94,6 +94,11 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
+    @property
+    def raw_ddl(self) -> str:
+        """The schema of the delivered form: ``row_no``, and the file's columns as text."""
+        return ", ".join([f"{ROW_NO} {BIGINT}", *(f"{name} {TEXT}" for name in self.file_columns)])
+
     def field(self, name: str) -> Field:
         return self.fields[self.columns.index(name)]
 

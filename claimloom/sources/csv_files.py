@@ -7,72 +7,73 @@ header whose names sort in record order.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.operators.cleaning import normalize_headers, normalize_nulls
+from claimloom.operators.joins import is_small
 from claimloom.operators.ranking import number_blocks
 from claimloom.schema import ROW_NO, Table
+from claimloom.sources.csv_records import file_position, has_quoted_line_breaks, whole_records
 from claimloom.sources.scratch import materialize
 from claimloom.sources.tables import Tables, typed_tables
 
+logger = logging.getLogger(__name__)
+
+# A file up to this size is read by one task. Larger ones are split.
+ONE_TASK_BYTES = 256 * 2**20
+
 # Quotes are doubled, backslashes mean nothing, and white space is part of the value.
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+_ORDER = "_order"
 
 
 class DeliveryError(ValueError):
     """A delivered file is absent, or its header does not fit its table."""
 
 
-def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, split: bool | None = None) -> DataFrame:
     """Read every field as the text that was sent, under its stripped, lower-cased header name.
 
-    Adds ``row_no``, a struct of file name, byte offset of the split and a counter. It sorts in file
-    order and costs no extra pass; :func:`number_records` turns it into 1, 2, 3.
+    Adds ``row_no``, a struct that sorts in file order and costs no extra pass;
+    :func:`number_records` turns it into 1, 2, 3. Quoted line breaks stay inside their field.
 
-    ``multiline`` keeps quoted line breaks inside their field, but gives each file to one task. Turn
-    it off to split very large files that are known to have none.
+    ``split`` says whether several tasks share a file. By default they do if any file is large.
     """
     try:
-        # Without enforceSchema=False, a part with another column order would be read by position.
-        records = spark.read.csv(path, multiLine=multiline, enforceSchema=False, **_DIALECT)
+        records = _parse_files(spark, path, whole_files=True)
     except AnalysisException as error:
         raise DeliveryError(f"cannot read {path}: {error.getCondition()}") from error
-    row_no = F.struct(
-        F.col("_metadata.file_name").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("record"),
-    )
-    tidy = normalize_headers(records.withColumn("_order", row_no))
-    return tidy.drop(ROW_NO).withColumnRenamed("_order", ROW_NO)
+    if split is None:
+        split = not is_small(records) and _largest_file_bytes(spark, path) > ONE_TASK_BYTES
+    if split:
+        records = _parse_in_splits(spark, path, records)
+    return normalize_headers(records).drop(ROW_NO).withColumnRenamed(_ORDER, ROW_NO)
 
 
-def read_raw_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, split: bool | None = None) -> DataFrame:
     """Like :func:`read_csv_text`, with the missing markers turned into null."""
-    records = read_csv_text(spark, path, multiline)
+    records = read_csv_text(spark, path, split)
     return normalize_nulls(records, (name for name in records.columns if name != ROW_NO))
 
 
 def number_records(records: DataFrame) -> DataFrame:
     """Replace the ``row_no`` of CSV records by ``position``, counting 1, 2, 3 in file order."""
-    columns = [name for name in records.columns if name != ROW_NO]
     parts = {f"_{part}": F.col(ROW_NO)[part] for part in ("file", "split", "record")}
     fixed = materialize(records.withColumns(parts).drop(ROW_NO), "records")
-    return number_blocks(fixed, [], ["_file", "_split"], "_record").select("position", *columns)
+    return number_blocks(fixed, [], ["_file", "_split"], "_record").drop("group_size", *parts)
 
 
-def read_delivery(spark: SparkSession, files_dir: str, multiline: bool = True) -> Tables:
+def read_delivery(spark: SparkSession, files_dir: str) -> Tables:
     """The six files as text. Columns bind by header name, and extra ones are ignored."""
 
     def open_file(table: Table) -> DataFrame:
         path = f"{files_dir}/{table.name}.csv"
-        records = read_csv_text(spark, path, multiline)
+        records = read_csv_text(spark, path)
         unusable = [name for name in table.file_columns if records.columns.count(name) != 1]
         if unusable:
             raise DeliveryError(f"{path} needs exactly one column named {', '.join(unusable)}")
@@ -81,11 +82,47 @@ def read_delivery(spark: SparkSession, files_dir: str, multiline: bool = True) -
     return Tables(open_file)
 
 
-def read_typed_csv(spark: SparkSession, files_dir: str, multiline: bool = True) -> Tables:
+def read_typed_csv(spark: SparkSession, files_dir: str) -> Tables:
     """The six files with their stored types, uncleaned. Bad values are null; their rows stay."""
-    return typed_tables(read_delivery(spark, files_dir, multiline))
+    return typed_tables(read_delivery(spark, files_dir))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of headed files, one per partition, in the dialect that is read here."""
-    rows.write.csv(path, **_DIALECT)
+    rows.write.options(**_DIALECT).csv(path, header=True)
+
+
+def _largest_file_bytes(spark: SparkSession, path: str) -> int:
+    return spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0] or 0
+
+
+def _parse_files(spark: SparkSession, path: str, whole_files: bool) -> DataFrame:
+    # Without enforceSchema=False, a part with another column order would be read by position.
+    reader = spark.read.options(**_DIALECT, header=True, multiLine=whole_files, enforceSchema=False)
+    return reader.csv(path).withColumn(_ORDER, file_position())
+
+
+def _parse_in_splits(spark: SparkSession, path: str, unsplit: DataFrame) -> DataFrame:
+    """The same rows as ``unsplit``, with several tasks per file wherever that is safe."""
+    if not has_quoted_line_breaks(spark, path):
+        return _parse_files(spark, path, whole_files=False)
+    records = whole_records(spark, path)
+    if records is None:
+        logger.warning("%s has unbalanced quotes, so each of its files is read by one task", path)
+        return unsplit
+
+    header = unsplit.columns[:-1]
+    ddl = ", ".join(f"c{index} string" for index in range(len(header)))
+
+    def fields(text: str) -> Column:
+        return F.from_csv(F.expr(text), ddl, _DIALECT)
+
+    expected = F.struct(*(F.lit(name).alias(f"c{index}") for index, name in enumerate(header)))
+    other_header = fields("trim(LEADING '\N{BYTE ORDER MARK}' FROM text)") != expected
+    complaint = F.raise_error(F.concat(F.lit("different header in "), F.col("position.file")))
+    return (
+        records.where(F.when(~F.col("is_header"), True).when(other_header, complaint))
+        .select(fields("text").alias("fields"), "position")
+        .select("fields.*", "position")
+        .toDF(*header, _ORDER)
+    )

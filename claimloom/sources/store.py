@@ -18,10 +18,13 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimloom.operators.joins import is_small, lookup_join
 from claimloom.session import run_concurrently
 from claimloom.sources.filesystem import Folder
 from claimloom.sources.scratch import scratch_folder
 
+COMMITS = "_commits"
+
 
 class StaleStoreError(RuntimeError):
     """Another writer committed after this one opened the store."""
@@ -43,6 +46,10 @@ class Snapshot:
     def with_paths(self, paths: Iterable[str]) -> Snapshot:
         return replace(self, paths=tuple(paths))
 
+    def last_write(self) -> Snapshot:
+        """Only the rows that the latest change wrote, such as the last append."""
+        return self.with_paths(self.paths[-1:])
+
 
 @dataclass(frozen=True)
 class Change:
@@ -53,6 +60,27 @@ class Change:
     keep: Sequence[str] = ()
 
 
+@dataclass(frozen=True)
+class Located:
+    """A table, split around some keys.
+
+    Attributes:
+        rows: Every row with one of the keys, and possibly others from the same files.
+        bystanders: The rest of those files' rows.
+        other_files: The files that hold none of the keys.
+    """
+
+    table: str
+    rows: DataFrame
+    bystanders: DataFrame
+    other_files: Sequence[str]
+
+    def replaced_by(self, rows: DataFrame) -> Change:
+        """The change that swaps the located rows for ``rows`` and keeps everything else."""
+        rewritten = rows.unionByName(self.bystanders, allowMissingColumns=True)
+        return Change(self.table, rewritten, self.other_files)
+
+
 class TableStore:
     """The tables under ``root``, as of the newest commit at the time of opening.
 
@@ -63,8 +91,8 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self._commits = Folder(spark, f"{root}/_commits")
-        self.root = self._commits.location.removesuffix("/_commits")
+        self._commits = Folder(spark, f"{root}/{COMMITS}")
+        self.root = self._commits.location.removesuffix(f"/{COMMITS}")
         self.version = self._newest_version()
         self.last_batch_id = -1
         self.snapshots: dict[str, Snapshot] = {}
@@ -82,35 +110,29 @@ class TableStore:
             raise KeyError(f"{self.root} has no table named {table}")
         return self.scan(self.snapshots[table])
 
-    def read_last_written(self, table: str) -> DataFrame:
-        """Return only the rows that the table's latest change wrote, such as the last append."""
-        snapshot = self.snapshots[table]
-        return self.scan(snapshot.with_paths(snapshot.paths[-1:]))
+    def count(self, table: str) -> int:
+        """Return the number of a table's committed rows, from the Parquet footers."""
+        return self.read(table).count() if self.snapshots[table].paths else 0
 
     def scan(self, snapshot: Snapshot) -> DataFrame:
         """Return the rows of a snapshot, committed or not."""
         return self.spark.read.schema(snapshot.ddl).parquet(*snapshot.paths)
 
-    def locate(self, table: str, keys: DataFrame) -> tuple[DataFrame, list[str]]:
-        """Split a table into the rows of the files that hold any of ``keys``, and the other files.
+    def locate(self, table: str, keys: DataFrame) -> Located:
+        """Find the part of a table that a change to ``keys`` has to rewrite.
 
-        A change rewrites only the first part, so its cost follows the files that it touches. Only
-        the key columns are scanned to find them, and only file names leave the cluster.
+        Files without any of the keys stay as they are, so the cost follows the change and not the
+        table. If the keys are few enough to broadcast, the other rows of the touched files are
+        copied through without a shuffle.
         """
-        stored = self.read(table)
-        files = [unquote(uri).replace(":///", ":/", 1) for uri in stored.inputFiles()]
-        if len(files) <= 1:
-            return stored, []
-        hits = (
-            stored.select(*keys.columns, "_metadata.file_name")
-            .join(keys, keys.columns, "left_semi")
-            .select("file_name")
-            .distinct()
-        )
-        names = {unquote(row.file_name) for row in hits.collect()}
-        touched = {path for path in files if path.rpartition("/")[2] in names}
+        files = {_path_of(uri) for uri in self.read(table).inputFiles()}
+        touched = self._files_holding(table, keys) if len(files) > 1 else files
         rows = self.scan(self.snapshots[table].with_paths(sorted(touched)))
-        return rows, sorted(set(files) - touched)
+        other_files = sorted(files - touched)
+        if is_small(rows) or not is_small(keys):
+            return Located(table, rows, rows.limit(0), other_files)
+        matches, bystanders = (rows.join(keys, keys.columns, how) for how in ("semi", "anti"))
+        return Located(table, matches, bystanders, other_files)
 
     def appending(self, table: str, rows: DataFrame) -> Change:
         """The change that adds ``rows`` to a table, creating the table if need be."""
@@ -146,9 +168,9 @@ class TableStore:
             raise StaleStoreError(f"{self.root} changed after it was opened") from error
         self.version, self.snapshots, self.last_batch_id = version, current, last_batch_id
 
-    def apply(self, *changes: Change, batch_id: int | None = None) -> None:
+    def apply(self, *changes: Change) -> None:
         """Write the changes and commit them together."""
-        self.commit(self.write(*changes), batch_id)
+        self.commit(self.write(*changes))
 
     def save(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace one table with ``rows`` and return it as stored."""
@@ -170,6 +192,12 @@ class TableStore:
         )
         return [folder for folder in written if folder not in in_use]
 
+    def _files_holding(self, table: str, keys: DataFrame) -> set[str]:
+        """Only the key columns are scanned, and only file names leave the cluster."""
+        stored = self.read(table).select(*keys.columns, "_metadata.file_path")
+        hits = lookup_join(stored, keys.distinct(), keys.columns, "left_semi")
+        return {_path_of(row.file_path) for row in hits.select("file_path").distinct().collect()}
+
     def _newest_version(self) -> int:
         """Find the last manifest by doubling and halving, as a long history is slow to list."""
         newest, step = 0, 1
@@ -193,5 +221,10 @@ def output_store(spark: SparkSession, out_dir: str | None) -> TableStore:
     return TableStore(spark, out_dir or scratch_folder(spark, "output"))
 
 
+def _path_of(uri: str) -> str:
+    """A file's URI, in either of the ways that Spark spells them, as a plain path."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
 def _manifest_name(version: int) -> str:
     return f"{version:010d}.json"

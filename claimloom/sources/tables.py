@@ -1,19 +1,15 @@
-"""A bundle of the claims tables, and its source in a plain folder of Parquet tables.
-
-A *data folder* holds the stored tables as ``claims.parquet``, ``drugs.parquet`` and so on, and a
-delivery as ``raw_claims.parquet`` and so on: ``row_no`` followed by the file's columns as text.
-"""
+"""A bundle of the claims tables, whatever their source."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from claimloom import schema
 from claimloom.functions.values import read_field
-from claimloom.schema import ROW_NO, Table
+from claimloom.schema import Table
 
 
 class Tables:
@@ -71,27 +67,6 @@ class Tables:
         return self[schema.AUDIT_LOG]
 
 
-def raw_ddl(table: Table) -> str:
-    """The schema of a table's delivered form."""
-    return ", ".join([f"{ROW_NO} bigint", *(f"{name} string" for name in table.file_columns)])
-
-
-def stored_tables(spark: SparkSession, data_dir: str) -> Tables:
-    """The stored tables of a data folder, read with their fixed schemas."""
-    return Tables(
-        lambda table: spark.read.schema(table.ddl).parquet(f"{data_dir}/{table.name}.parquet")
-    )
-
-
-def raw_tables(spark: SparkSession, data_dir: str) -> Tables:
-    """The delivery of a data folder, as text."""
-    return Tables(
-        lambda table: spark.read.schema(raw_ddl(table)).parquet(
-            f"{data_dir}/{table.raw_name}.parquet"
-        )
-    )
-
-
 def with_stored_types(raw: DataFrame, table: Table) -> DataFrame:
     """Give a delivered file's columns their stored types without cleaning anything.
 

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.schema import TABLES, Table
-from claimloom.sources.filesystem import Folder
-from claimloom.sources.scratch import scratch_folder
 from claimloom.sources.store import Snapshot, TableStore
 from claimloom.sources.tables import Tables
 
@@ -36,23 +34,6 @@ def init_warehouse(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse(spark, root)
 
 
-def adopt_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> Warehouse:
-    """Start a warehouse from the stored tables of a data folder, without copying them.
-
-    Tables that the folder lacks start empty. Changes go to ``root``, by default scratch space, and
-    never to the folder, which makes this the way to try out a load.
-    """
-    folder = Folder(spark, data_dir)
-    snapshots = {}
-    for name, table in TABLES.items():
-        file_name = f"{name}.parquet"
-        paths = (f"{folder.location}/{file_name}",) if folder.holds(file_name) else ()
-        snapshots[name] = Snapshot(table.ddl, paths)
-    root = root or scratch_folder(spark, "warehouse")
-    TableStore(spark, root).commit(snapshots)
-    return Warehouse(spark, root)
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table of a warehouse, or of any other folder that these jobs have written."""
     return TableStore(spark, root).read(name)

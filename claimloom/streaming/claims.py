@@ -20,7 +20,7 @@ from claimloom.functions.terms import is_approved
 from claimloom.operators.cleaning import REJECTION, dedup_first
 from claimloom.reports.spend import monthly_therapy_totals
 from claimloom.schema import CLAIMS, ROW_NO
-from claimloom.sources.store import Change, Snapshot, TableStore
+from claimloom.sources.store import Snapshot, TableStore
 from claimloom.sources.warehouse import lay_out
 from claimloom.streaming.runner import keep_aggregate, start_stream
 
@@ -53,16 +53,15 @@ def start_claim_upserts(
         )
         return accepted, judged.where("reason IS NOT NULL").select(ROW_NO, "reason", f"{RAW}.*")
 
-    def merge(batch: DataFrame, store: TableStore) -> list[Change]:
+    def merge(batch: DataFrame, store: TableStore) -> dict[str, Snapshot]:
         accepted, rejected = judge(batch)
-        stored, untouched_files = store.locate(CURRENT_CLAIMS, accepted.select("claim_id").distinct())
+        found = store.locate(CURRENT_CLAIMS, accepted.select("claim_id"))
         newest = dedup_first(
-            stored.unionByName(accepted), ["claim_id"], F.desc_nulls_last("source_row_no")
+            found.rows.unionByName(accepted), ["claim_id"], F.desc_nulls_last("source_row_no")
+        )
+        return store.write(
+            found.replaced_by(lay_out(newest, CLAIMS)), store.appending(REJECTED_RECORDS, rejected)
         )
-        return [
-            Change(CURRENT_CLAIMS, lay_out(newest, CLAIMS), untouched_files),
-            store.appending(REJECTED_RECORDS, rejected),
-        ]
 
     claims, rejects = map(Snapshot.like, judge(records))
     initial = {CURRENT_CLAIMS: claims.with_paths(start_from), REJECTED_RECORDS: rejects}

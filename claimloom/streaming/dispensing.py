@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from claimloom.functions.terms import ADHERENT_FILLS, LATE_AFTER_DAYS
 from claimloom.operators.joins import lookup_join
 from claimloom.reports.dispensing import filled_claims
-from claimloom.sources.store import Change, Snapshot, TableStore
+from claimloom.sources.store import Snapshot, TableStore
 from claimloom.sources.tables import Tables
 from claimloom.streaming.runner import start_stream
 
@@ -58,8 +58,9 @@ def start_late_deliveries(
 ) -> StreamingQuery:
     """Append one alert to ``late_deliveries`` for each late event, exactly once."""
 
-    def alert(batch: DataFrame, store: TableStore) -> list[Change]:
-        return [store.appending(LATE_DELIVERIES, late_deliveries(batch, lookups(), late_after))]
+    def alert(batch: DataFrame, store: TableStore) -> dict[str, Snapshot]:
+        alerts = late_deliveries(batch, lookups(), late_after)
+        return store.write(store.appending(LATE_DELIVERIES, alerts))
 
     no_alerts = Snapshot.like(late_deliveries(events, lookups(), late_after))
     return start_stream(events, root, {LATE_DELIVERIES: no_alerts}, alert, every)
@@ -103,11 +104,14 @@ def start_patient_adherence(
             .withColumn("adherent_since", F.get("earliest_dates", min_fills - 1))
         )
 
-    def merge(batch: DataFrame, store: TableStore) -> list[Change]:
-        fills = daily_fills(batch)
-        stored, untouched_files = store.locate(PATIENT_ADHERENCE, fills.select(*_PATIENT_AREA))
-        merged = add_up(stored.select(*fills.columns).unionByName(fills))
-        return [Change(PATIENT_ADHERENCE, merged, untouched_files)]
+    def merge(batch: DataFrame, store: TableStore) -> dict[str, Snapshot]:
+        fills = daily_fills(batch).persist()
+        try:
+            found = store.locate(PATIENT_ADHERENCE, fills.select(*_PATIENT_AREA))
+            merged = add_up(found.rows.select(*fills.columns).unionByName(fills))
+            return store.write(found.replaced_by(merged))
+        finally:
+            fills.unpersist()
 
     nobody = Snapshot.like(add_up(daily_fills(events)))
     return start_stream(events, root, {PATIENT_ADHERENCE: nobody}, merge, every)

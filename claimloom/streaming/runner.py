@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from claimloom.sources.store import Change, Snapshot, TableStore
 
-BatchHandler = Callable[[DataFrame, TableStore], Iterable[Change]]
+BatchHandler = Callable[[DataFrame, TableStore], Mapping[str, Snapshot]]
 
 
 def read_feed(
@@ -38,7 +38,7 @@ def start_stream(
         stream: The streaming rows.
         root: The store's folder, on storage that the whole cluster shares.
         initial: The tables with which a new store starts.
-        handle: Gives the changes for a batch.
+        handle: Writes a batch's changes and returns the snapshots to commit.
         every: A trigger interval such as ``"5 minutes"``. Without one, the stream works off what
             has arrived and stops.
         output_mode: ``complete`` for an aggregated stream.
@@ -52,7 +52,7 @@ def start_stream(
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         current = TableStore(stream.sparkSession, root)
         if batch_id > current.last_batch_id:
-            current.apply(*handle(batch, current), batch_id=batch_id)
+            current.commit(handle(batch, current), batch_id)
         else:
             # Spark saves an aggregation's state only when the batch is read to its end.
             batch.write.format("noop").mode("append").save()
@@ -71,8 +71,8 @@ def keep_aggregate(
 ) -> StreamingQuery:
     """Store a small streaming aggregate whole after every batch."""
 
-    def replace_table(batch: DataFrame, _: TableStore) -> list[Change]:
-        return [Change(table, batch)]
+    def replace_table(batch: DataFrame, store: TableStore) -> dict[str, Snapshot]:
+        return store.write(Change(table, batch))
 
     initial = {table: Snapshot.like(aggregated)}
     return start_stream(aggregated, root, initial, replace_table, every, "complete")

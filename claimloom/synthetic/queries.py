@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.sources.tables import stored_tables
+from claimloom.sources.folders import stored_tables
 from claimloom.synthetic import generate
 
 

@@ -14,13 +14,10 @@ from pyspark.sql import functions as F
 
 from claimloom.cleaning.cleaners import RAW
 from claimloom.functions.values import is_number, present
-from claimloom.operators.cleaning import REJECTION, reject_rows
 from claimloom.operators.joins import lookup_join
 from claimloom.schema import DATE, TABLES, Field, Table
 from claimloom.sources.tables import Tables
 
-FAULTS = "faults"
-
 
 class Check(NamedTuple):
     """One constraint on one column. ``failed`` is true for the rows that break it."""
@@ -37,12 +34,6 @@ class Check(NamedTuple):
         )
 
 
-def describe(checks: Iterable[Check]) -> Column:
-    """The failed checks as text, such as ``age: breaks_rule; state: missing``, or null if none."""
-    failed = (F.when(check.failed, f"{check.column}: {check.problem}") for check in checks)
-    return F.nullif(F.concat_ws("; ", *failed), F.lit(""))
-
-
 def required_checks(fields: Iterable[Field]) -> list[Check]:
     return [Check(f.name, "missing", F.isnull(f.name)) for f in fields if f.required]
 
@@ -63,7 +54,7 @@ def length_checks(fields: Iterable[Field]) -> list[Check]:
 def oversize_checks(fields: Iterable[Field]) -> list[Check]:
     """A delivered number that reads as null did not fit its type."""
     return [
-        Check(f.name, "oversized", F.isnull(f.name) & is_number(f"{RAW}.{f.name}"))
+        Check(f.name, "oversized", F.when(F.isnull(f.name), is_number(f"{RAW}.{f.name}")))
         for f in fields
         if f.is_number
     ]
@@ -74,8 +65,9 @@ def unreadable_checks(fields: Iterable[Field]) -> list[Check]:
 
     def failed(field: Field) -> Column:
         text = f"{RAW}.{field.name}"
-        lost = F.isnull(field.name) & present(text).isNotNull()
-        return lost & ~is_number(text) if field.is_number else lost
+        was_sent = present(text).isNotNull()
+        unreadable = was_sent & ~is_number(text) if field.is_number else was_sent
+        return F.when(F.isnull(field.name), unreadable)
 
     return [Check(f.name, "unreadable", failed(f)) for f in fields if f.is_number or f.type == DATE]
 
@@ -104,25 +96,3 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
         .agg(F.count("*").alias("occurrences"))
         .where("occurrences > 1")
     )
-
-
-def with_faults(screened: DataFrame, table: Table, stored: Tables) -> DataFrame:
-    """Add ``faults``: the constraints that a cleaned row would break in the warehouse, or null.
-
-    ``screened`` has one row per id, as :func:`~claimloom.cleaning.cleaners.screen` returns it.
-    Rows that cleaning rejects are not judged. Unique columns are judged as if all cleaned rows had
-    been merged, so two prescribers may swap their provider numbers in one file.
-    """
-    rows, checks = parent_checks(screened, table, stored)
-    for field in table.fields:
-        if field.unique:
-            sent = reject_rows(screened).select(table.key, field.name)
-            staying = stored[table].select(*sent.columns).join(sent, table.key, "left_anti")
-            shared = repeated_values(sent.unionByName(staying), field.name)
-            holders = f"_holders_{field.name}"
-            rows = lookup_join(rows, shared.withColumnRenamed("occurrences", holders), [field.name])
-            checks.append(Check(field.name, "not_unique", F.isnotnull(holders)))
-    for row_checks in (required_checks, length_checks, oversize_checks, rule_checks):
-        checks += row_checks(table.file_fields)
-    faults = F.when(F.isnull(REJECTION), describe(checks))
-    return rows.select(*screened.columns, faults.alias(FAULTS))

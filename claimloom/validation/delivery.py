@@ -20,6 +20,17 @@ from claimloom.sources.tables import Tables, with_stored_types
 from claimloom.validation import constraints
 
 
+def check_delivery(raw: Tables, stored: Tables) -> dict[str, DataFrame]:
+    """The findings of all five checks, by name."""
+    return {
+        "check_not_null": check_not_null(raw),
+        "check_rules": check_rules(raw),
+        "check_type_bounds": check_type_bounds(raw),
+        "check_foreign_keys": check_foreign_keys(raw, stored),
+        "check_unique": check_unique(raw, stored),
+    }
+
+
 def check_not_null(raw: Tables) -> DataFrame:
     """Every required value that is missing. Blank or unreadable text is not missing."""
 

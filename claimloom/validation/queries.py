@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.cleaning.queries import stored_with_payers
-from claimloom.sources.tables import raw_tables, stored_tables
-from claimloom.validation import delivery
+from claimloom.sources.folders import raw_tables, stored_tables
+from claimloom.validation import delivery, stored
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,11 +25,14 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered claims and events that name a record which exists nowhere."""
-    return delivery.check_foreign_keys(
-        raw_tables(spark, data_dir), stored_with_payers(spark, data_dir)
-    )
+    return delivery.check_foreign_keys(raw_tables(spark, data_dir), stored_tables(spark, data_dir))
 
 
 def check_type_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered values that are too long, too large or unreadable for their column."""
     return delivery.check_type_bounds(raw_tables(spark, data_dir))
+
+
+def check_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows that break a constraint. A sound warehouse gives none."""
+    return stored.check_warehouse(stored_tables(spark, data_dir))
