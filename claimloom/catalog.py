@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,24 +21,17 @@ from claimloom.validation import queries as validation
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (
-    reports,
-    dashboard,
-    cleaning,
-    previews,
-    validation,
-    plans,
-    audit,
-    insights,
-    models,
-    synthetic,
-)
 
-QUERIES: dict[str, Query] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith("_")
-}
+def queries_of(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions that the modules define, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = queries_of(
+    reports, dashboard, cleaning, previews, validation, plans, audit, insights, models, synthetic
+)

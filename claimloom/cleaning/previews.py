@@ -98,9 +98,9 @@ def _changes(
     after = step(cleaners.with_raw_text(_records(spark, data_dir, table), table), *arguments)
     differences = (
         F.expr(
-            f"""CASE WHEN NOT string({name}) <=> {RAW}.{name} THEN
-                struct('{name}' AS column_name, {RAW}.{name} AS delivered, string({name}) AS cleaned)
-            END"""
+            f"""CASE WHEN NOT string({name}) <=> {RAW}.{name} THEN struct(
+                '{name}' AS column_name, {RAW}.{name} AS delivered, string({name}) AS cleaned
+            ) END"""
         )
         for name in table.file_columns
     )

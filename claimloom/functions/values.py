@@ -93,7 +93,8 @@ def read_number(name: str, number_type: str, default: int | None = None) -> Colu
     if number_type == SMALLINT:
         # Parsing rounds at the 32nd decimal. Breaking up runs of nines keeps that rounding from
         # carrying into the units before the cut.
-        number = f"try_cast(replace({number}, '{'9' * 16}', '{'9' * 15}0') AS decimal(38,32))"
+        number = f"replace({number}, '{'9' * 16}', '{'9' * 15}0')"
+        number = f"try_cast({number} AS decimal(38,32)) DIV 1"
     return F.expr(
         f"""CASE
             WHEN {text} RLIKE r'{_PLAIN_PATTERNS[number_type]}'

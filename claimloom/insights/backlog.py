@@ -12,7 +12,9 @@ from claimloom.functions.terms import is_pending
 from claimloom.sources.tables import Tables
 
 
-def pending_claim_aging(tables: Tables, band_starts: Sequence[int] = (31, 61, 91, 181)) -> DataFrame:
+def pending_claim_aging(
+    tables: Tables, band_starts: Sequence[int] = (31, 61, 91, 181)
+) -> DataFrame:
     """Each payer's pending claims and their billed value by age, to show whom to chase.
 
     Age runs from the service date to the latest service date of any claim. ``min_age_days`` is the
@@ -43,12 +45,13 @@ def claim_lag_triangle(tables: Tables) -> DataFrame:
     time are left out.
     """
     month = Window.partitionBy("service_month")
+    so_far = month.orderBy("lag_months")
     lag = F.months_between(F.trunc(F.col("created_at").cast("date"), "month"), "service_month")
     return (
         tables.claims.where("created_at IS NOT NULL")
         .withColumn("service_month", F.trunc("service_date", "month"))
         .groupBy("service_month", lag.cast("int").alias("lag_months"))
         .agg(F.count("*").alias("claim_count"), total("paid_amount_usd").alias("paid_usd"))
-        .withColumn("paid_so_far_usd", F.sum("paid_usd").over(month.orderBy("lag_months")).cast(TOTAL))
+        .withColumn("paid_so_far_usd", F.sum("paid_usd").over(so_far).cast(TOTAL))
         .withColumn("completion_pct", percentage("paid_so_far_usd", F.sum("paid_usd").over(month)))
     )

@@ -18,9 +18,8 @@ def yoy_therapy_spend(tables: Tables) -> DataFrame:
 
     The comparison is null where that earlier quarter has no claims.
     """
-    a_year_earlier = (
-        Window.partitionBy("therapy_area").orderBy(F.expr("year * 4 + quarter")).rangeBetween(-4, -4)
-    )
+    quarter_no = F.col("year") * 4 + F.col("quarter")
+    a_year_earlier = Window.partitionBy("therapy_area").orderBy(quarter_no).rangeBetween(-4, -4)
     year_to_date = Window.partitionBy("therapy_area", "year").orderBy("quarter")
     return (
         tables.claims.join(tables.drugs.select("drug_id", "therapy_area"), "drug_id")

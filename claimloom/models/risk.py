@@ -68,9 +68,8 @@ def train(examples: DataFrame, features: Sequence[str], store: TableStore) -> No
         pipeline_path = f"pipelines/{uuid.uuid4().hex}"
         Pipeline(stages=[hasher, regression]).fit(folded).save(f"{store.root}/{pipeline_path}")
     summary = [(rows, positives / rows if rows else 0.0, pipeline_path)]
-    store.save(
-        "model", literal_rows(store.spark, summary, "examples bigint, share double, pipeline string")
-    )
+    ddl = "examples bigint, share double, pipeline string"
+    store.save("model", literal_rows(store.spark, summary, ddl))
 
 
 def score(examples: DataFrame, store: TableStore) -> DataFrame:
@@ -79,7 +78,8 @@ def score(examples: DataFrame, store: TableStore) -> DataFrame:
     if model.pipeline is None:
         return examples.withColumn("probability", F.lit(model.share))
     scored = PipelineModel.load(f"{store.root}/{model.pipeline}").transform(examples)
-    return scored.select(*examples.columns, vector_to_array("probabilities")[1].alias("probability"))
+    probability = vector_to_array("probabilities")[1]
+    return scored.select(*examples.columns, probability.alias("probability"))
 
 
 def quality(scores: DataFrame) -> DataFrame:

@@ -44,21 +44,19 @@ def fit_segments(usage: DataFrame, store: TableStore, segments: int = 5, seed: i
         factor = f"IF(min({sql}) < max({sql}), 1 / stddev_pop({sql}), 0)"
         return F.expr(f"array(coalesce(avg({sql}), 0), {factor})")
 
-    patients, *stats = usage.agg(F.count("*"), *map(moments, COORDINATES.values())).first()
+    stats = usage.agg(*map(moments, COORDINATES.values())).first()
     scaling = [(name, *stat) for name, stat in zip(COORDINATES, stats, strict=True)]
+    points = usage.select(_standardized(scaling).alias("point"))
     means = [[0.0] * len(COORDINATES)]
-    if patients:
-        kmeans = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3, featuresCol="point")
-        model = kmeans.fit(usage.select(array_to_vector(_standardized(scaling)).alias("point")))
+    if (k := points.distinct().limit(segments).count()) > 1:
+        # The fit fails if seeding finds fewer than k centres. Each seeding step finds another.
+        kmeans = KMeans(k=k, seed=seed, initSteps=k - 1, maxIter=100, tol=5e-3)
+        model = kmeans.fit(points.select(array_to_vector("point").alias("features")))
         means = sorted(mean.tolist() for mean in model.clusterCenters())
 
-    spark = store.spark
-    store.apply(
-        Change("scaling", literal_rows(spark, scaling, "name string, mean double, factor double")),
-        Change(
-            "segment_means", literal_rows(spark, enumerate(means), "segment int, mean array<double>")
-        ),
-    )
+    scaling_rows = literal_rows(store.spark, scaling, "name string, mean double, factor double")
+    mean_rows = literal_rows(store.spark, enumerate(means), "segment int, mean array<double>")
+    store.apply(Change("scaling", scaling_rows), Change("segment_means", mean_rows))
 
 
 def assign_segments(usage: DataFrame, store: TableStore) -> DataFrame:

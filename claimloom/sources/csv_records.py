@@ -47,23 +47,34 @@ def whole_records(spark: SparkSession, path: str) -> DataFrame | None:
     stray = ~F.col("value").rlike(_ENDS_IN_OPEN_FIELD)
     if not odd_lines.where((F.col("odd_so_far") % 2 == 1) & (unclosed | stray)).isEmpty():
         return None
-
-    # Odd lines pair up: the first and second enclose one record, the third and fourth the next.
-    counted = _count_odd_lines(lines).withColumn("position", F.struct("file", "split", "record"))
-    is_fragment = F.col("is_odd") | (F.col("odd_so_far") % 2 == 1)
-    fragments = F.sort_array(F.collect_list(F.struct("split", "record", "value")))
+    return _stitch(_count_odd_lines(lines))
+
+
+def _stitch(lines: DataFrame) -> DataFrame:
+    """Odd lines pair up: the first and second enclose one record, the third and fourth the next."""
+    ends_in_quotes = F.col("odd_so_far") % 2 == 1
+    is_fragment = F.col("is_odd") | ends_in_quotes
+    in_split = Window.partitionBy("file", "split").orderBy("record")
+    record_no = F.count_if(F.col("is_odd") == ends_in_quotes).over(in_split)
+    placed = (
+        lines.where(is_fragment | ~F.col("value").isin("", "\r"))
+        .withColumn("position", F.struct("file", "split", record_no.alias("record")))
+        .withColumn("line", F.struct("split", "record", "value"))
+    )
     stitched = (
-        counted.where(is_fragment)
+        placed.where(is_fragment)
         .groupBy("file", F.ceil(F.col("odd_so_far") / 2))
         .agg(
-            F.array_join(fragments["value"], "\n").alias("value"),
+            F.array_join(F.sort_array(F.collect_list("line"))["value"], "\n").alias("value"),
             F.min("position").alias("position"),
-            F.bool_or("is_header").alias("is_header"),
         )
     )
-    columns = [F.regexp_replace("value", r"\r\z", "").alias("text"), "position", "is_header"]
-    records = counted.where(~is_fragment).select(*columns).union(stitched.select(*columns))
-    return records.where("text <> ''")
+    columns = [
+        F.regexp_replace("value", r"\r\z", "").alias("text"),
+        "position",
+        F.expr("position.split = 0 AND position.record = 1").alias("is_header"),
+    ]
+    return placed.where(~is_fragment).select(*columns).union(stitched.select(*columns))
 
 
 def _has_odd_quotes() -> Column:
@@ -79,9 +90,6 @@ def _count_odd_lines(lines: DataFrame) -> DataFrame:
         .withColumn("odd_before", F.sum("odd").over(file.orderBy("split")) - F.col("odd"))
         .withColumn("odd_in_file", F.sum("odd").over(file))
     )
-    return lookup_join(lines, measured(per_split), ["file", "split"]).withColumns(
-        {
-            "odd_so_far": F.col("odd_before") + F.count_if("is_odd").over(split),
-            "is_header": (F.col("split") == 0) & (F.row_number().over(split) == 1),
-        }
+    return lookup_join(lines, measured(per_split), ["file", "split"]).withColumn(
+        "odd_so_far", F.col("odd_before") + F.count_if("is_odd").over(split)
     )

@@ -29,7 +29,7 @@ _PATIENT_AREA = ["patient_id", "therapy_area"]
 def late_deliveries(events: DataFrame, tables: Tables, late_after: int) -> DataFrame:
     """One alert per late event. An unknown claim or drug leaves nulls but keeps the alert."""
     late = events.where(F.col("days_to_deliver") > late_after)
-    # An outer join cannot broadcast its small side. Narrowing the claims first spares their shuffle.
+    # An outer join cannot broadcast its small side. Narrowing the claims spares their shuffle.
     claims = tables.claims.select("claim_id", "patient_id", "drug_id").join(
         late.select("claim_id").distinct(), "claim_id", "left_semi"
     )

@@ -35,7 +35,8 @@ def _violations(tables: Tables, table: Table) -> DataFrame:
             record_id, F.lit(column).alias("column_name"), F.lit("not_unique").alias("problem")
         )
 
-    rows, checks = constraints.parent_checks(tables[table], table, tables)
+    parents = Tables(lambda parent: tables[parent].select(parent.key).dropna().distinct())
+    rows, checks = constraints.parent_checks(tables[table], table, parents)
     checks += constraints.required_checks(table.fields)
     checks += constraints.length_checks(table.fields)
     checks += constraints.rule_checks(table.fields)

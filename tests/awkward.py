@@ -30,7 +30,9 @@ NUMBER_DIRT = [
     *("32768", "-32769", "99999999.994", "99999999.995", "-4e15", "1e400", "1,5", "$3", "inf"),
     *("12d", "٣٠", "1e", ".", "0x1e"),
 ]
-DATE_DIRT = ["2023-02-29", "2024-02-29", "0000-01-01", "0001-01-01", "9999-12-31", "2024-1-5", "2024"]
+DATE_DIRT = ["2023-02-29", "2024-02-29", "0000-01-01", "0001-01-01", "9999-12-31"]
+DATE_DIRT += ["2024-1-5", "2024"]
+STATUSES = [*schema.CLAIM_STATUSES, *["Approved"] * 4, "Denied", "denied"]
 PADDING = [" ", "\t", "\n", "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}", " " * 12]
 
 
@@ -89,7 +91,8 @@ class _Maker(random.Random):
         return date(2024, 11, 30) - timedelta(days=15 * self.hot(50) + self.hot(2))
 
     def moment(self):
-        return self.maybe(datetime(2024, 11, 15) + timedelta(days=self.randint(-9, 4), microseconds=self.hot(2)))
+        offset = timedelta(days=self.randint(-9, 4), microseconds=self.hot(2))
+        return self.maybe(datetime(2024, 11, 15) + offset)
 
     def money(self):
         return Decimal(self.choice([0, 0, 1, 10000, 10000, -250, self.randrange(10**7)])).scaleb(-2)
@@ -144,7 +147,7 @@ class _Maker(random.Random):
             "prescriber_id": self.parent("R", "prescribers"),
             "payer_id": self.parent("Y", "payers"),
             "service_date": self.day(),
-            "claim_status": self.choice([*schema.CLAIM_STATUSES, *["Approved"] * 4, "Denied", "denied"]),
+            "claim_status": self.choice(STATUSES),
             "billed_amount_usd": self.money(),
             "paid_amount_usd": self.money(),
             "patient_copay_usd": self.money(),

@@ -20,6 +20,9 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "4g",
+            # Thousands of tiny jobs never repay the optimizing compiler's effort.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC"
+            " -XX:ReservedCodeCacheSize=256m -Xms2g",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -1,0 +1,62 @@
+"""Generated data is sound, repeatable and distributed as described."""
+
+from collections import Counter
+from datetime import datetime
+from decimal import Decimal
+
+import pytest
+
+from claimloom.functions.terms import is_approved
+from claimloom.operators.merge import apply_defaults
+from claimloom.schema import AUDIT_LOG
+from claimloom.sources.folders import stored_tables
+from claimloom.sources.tables import Tables
+from claimloom.synthetic.generate import Sizes, derive_dispensing, generate_tables
+from claimloom.validation.stored import check_warehouse
+from tests.support import bag, settings, stored
+
+
+def test_generated_tables_meet_every_constraint(spark):
+    generated = generate_tables(spark).replace(audit_log=stored(spark, AUDIT_LOG, []))
+    as_stored = Tables(lambda table: apply_defaults(generated[table], table, datetime(2025, 1, 1)))
+    assert check_warehouse(as_stored).isEmpty()
+    assert (generated.patients.count(), generated.prescribers.count()) == (500, 80)
+
+
+def test_claims_follow_the_stated_shares_and_are_paid_only_if_approved(spark):
+    claims = generate_tables(spark, Sizes(claims=6000)).claims.collect()
+    statuses = Counter(claim.claim_status for claim in claims)
+    assert statuses == pytest.approx({"Approved": 4000, "Denied": 1000, "Pending": 1000}, rel=0.1)
+    for claim in claims:
+        paid_share = round(claim.paid_amount_usd / claim.billed_amount_usd, 4)
+        if claim.claim_status == "Approved":
+            assert Decimal("0.7") <= paid_share <= Decimal("0.95")
+        else:
+            assert paid_share == claim.patient_copay_usd == 0
+        assert (claim.denial_reason is not None) == (claim.claim_status == "Denied")
+        assert claim.diagnosis_code
+
+
+def test_the_rows_depend_on_the_seed_and_not_on_the_partitioning(spark):
+    claims = bag(generate_tables(spark).claims.collect())
+    with settings(spark, {"spark.sql.leafNodeDefaultParallelism": "3"}):
+        assert bag(generate_tables(spark).claims.collect()) == claims
+    assert bag(generate_tables(spark, seed=1).claims.collect()) != claims
+
+
+def test_each_approved_claim_gets_one_shipment_with_consistent_dates(spark, awkward_dir):
+    claims = stored_tables(spark, awkward_dir).claims
+    approved = dict(claims.where(is_approved()).select("claim_id", "service_date").collect())
+    events = derive_dispensing(claims).collect()
+    assert {event.claim_id: event.dispense_date for event in events} == approved
+    assert len({event.dispense_id for event in events}) == len(events) == len(approved)
+    for event in events:
+        assert (event.ship_date - event.dispense_date).days == event.days_to_ship
+        assert (event.delivery_date - event.dispense_date).days == event.days_to_deliver
+    assert {event.days_to_ship for event in events} == {1, 2, 3, 4, 5}
+    assert {event.days_to_deliver - event.days_to_ship for event in events} == {1, 2, 3, 4}
+
+
+def test_sizes_that_would_overflow_an_id_column_are_refused():
+    with pytest.raises(ValueError, match="patients"):
+        Sizes(patients=10**8)
