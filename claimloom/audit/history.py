@@ -16,7 +16,7 @@ from claimloom.functions.images import read_image
 from claimloom.functions.terms import wall_time
 from claimloom.operators.cleaning import dedup_first
 from claimloom.operators.joins import lookup_join, measured
-from claimloom.operators.reshape import explode_findings
+from claimloom.operators.reshape import Finding, explode_findings
 from claimloom.schema import CLAIMS
 from claimloom.sources.scratch import materialize
 from claimloom.sources.tables import Tables
@@ -53,7 +53,8 @@ def field_changes(audit_log: DataFrame) -> DataFrame:
 
     Images compare as typed values, so key order, spacing and ``5.0`` against ``5.00`` do not count.
     """
-    fields = [CLAIMS.field(name) for name in CLAIMS.data_columns if name != CLAIMS.key]
+    compared = [name for name in CLAIMS.data_columns if name != CLAIMS.key]
+    fields = [CLAIMS.field(name) for name in compared]
     updates = (
         claim_entries(audit_log)
         .where("action = 'UPDATE'")
@@ -61,14 +62,12 @@ def field_changes(audit_log: DataFrame) -> DataFrame:
         .transform(read_image, "new_values", "new", fields)
     )
     differences = (
-        F.expr(
-            f"""CASE WHEN NOT old.{field.name} <=> new.{field.name} THEN struct(
-                '{field.name}' AS column_name,
-                string(old.{field.name}) AS old_value,
-                string(new.{field.name}) AS new_value
-            ) END"""
+        Finding(
+            name,
+            f"NOT old.{name} <=> new.{name}",
+            {"old_value": f"string(old.{name})", "new_value": f"string(new.{name})"},
         )
-        for field in fields
+        for name in compared
     )
     who_and_when = ["claim_id", "changed_by", "changed_at"]
     return explode_findings(updates, ["log_id", *who_and_when], differences).select(

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +10,10 @@ from pyspark.sql import functions as F
 from claimloom.cleaning import cleaners
 from claimloom.cleaning.cleaners import RAW, first_records, screen
 from claimloom.functions.terms import is_denied
-from claimloom.functions.values import is_number, present, read_date, read_number
+from claimloom.functions.values import is_number_sql, present, read_number
 from claimloom.operators import cleaning as steps
 from claimloom.operators.joins import lookup_join, measured
-from claimloom.operators.reshape import explode_findings, union_all
+from claimloom.operators.reshape import Finding, explode_findings, union_all
 from claimloom.schema import CLAIMS, DRUGS, PATIENTS, PAYERS, ROW_NO, SMALLINT, SUPPLY_DAYS, Table
 from claimloom.sources.tables import Tables
 
@@ -43,17 +42,24 @@ def unreadable_dates(raw: DataFrame, table: Table) -> DataFrame:
     These are unreadable service and enrollment dates on an id's first record, whether or not
     cleaning rejects that record for something else.
     """
-    findings = [
-        F.when(
-            present(field.name).isNotNull() & read_date(field.name).isNull(),
-            F.struct(F.lit(field.name).alias("column_name"), F.col(field.name).alias("raw_value")),
-        )
-        for field in table.fields
-        if field.strict
-    ]
-    record = [F.lit(table.raw_name).alias("table_name"), ROW_NO]
-    record.append(present(table.key).alias("record_id"))
-    return explode_findings(first_records(raw, table), record, findings)
+    dates = [field.name for field in table.fields if field.strict]
+    records = (
+        first_records(raw, table)
+        .transform(steps.normalize_nulls, [table.key, *dates])
+        .transform(cleaners.with_raw_text, table)
+        .transform(steps.parse_dates, dates)
+    )
+    findings = (
+        Finding(day, f"{day} IS NULL AND {RAW}.{day} IS NOT NULL", {"raw_value": f"{RAW}.{day}"})
+        for day in dates
+    )
+    return report_on_records(records, table, findings)
+
+
+def report_on_records(records: DataFrame, table: Table, findings: Iterable[Finding]) -> DataFrame:
+    """One row per finding, naming the file, the record's place in it and the record's own id."""
+    record = [f"'{table.raw_name}' AS table_name", ROW_NO, f"{table.key} AS record_id"]
+    return explode_findings(records, record, findings)
 
 
 def dropped_claim_rows(raw_claims: DataFrame) -> DataFrame:
@@ -75,7 +81,7 @@ def dropped_claim_rows(raw_claims: DataFrame) -> DataFrame:
         .where("copies > 1 OR claim_lost")
         .select("claim_id", "claim_lost", F.struct(ROW_NO, *compared).alias("original"))
     )
-    differences = reduce(add, (F.expr(f"int(NOT {name} <=> original.{name})") for name in compared))
+    differences = F.expr(" + ".join(f"int(NOT {name} <=> original.{name})" for name in compared))
     is_first = F.col(ROW_NO) == F.col("original")[ROW_NO]
     reason = (
         F.when(is_first, "invalid_status")
@@ -121,4 +127,5 @@ def claim_repair_counts(raw_claims: DataFrame) -> DataFrame:
 
 
 def _why_not_a_number(name: str) -> Column:
-    return F.when(present(name).isNull(), "missing").when(~is_number(name), "unreadable")
+    unreadable = ~F.expr(is_number_sql(name))
+    return F.when(present(name).isNull(), "missing").when(unreadable, "unreadable")

@@ -10,13 +10,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimloom.cleaning import cleaners
 from claimloom.cleaning.cleaners import RAW
 from claimloom.functions.terms import DEFAULT_SUPPLY_DAYS, is_denied
 from claimloom.operators import cleaning as steps
-from claimloom.operators.reshape import explode_findings
+from claimloom.operators.reshape import Finding, explode_findings
 from claimloom.schema import (
     CLAIMS,
     DISPENSING_EVENTS,
@@ -97,10 +96,10 @@ def _changes(
 ) -> DataFrame:
     after = step(cleaners.with_raw_text(_records(spark, data_dir, table), table), *arguments)
     differences = (
-        F.expr(
-            f"""CASE WHEN NOT string({name}) <=> {RAW}.{name} THEN struct(
-                '{name}' AS column_name, {RAW}.{name} AS delivered, string({name}) AS cleaned
-            ) END"""
+        Finding(
+            name,
+            f"NOT string({name}) <=> {RAW}.{name}",
+            {"delivered": f"{RAW}.{name}", "cleaned": f"string({name})"},
         )
         for name in table.file_columns
     )

@@ -11,6 +11,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimloom.audit.history import claims_as_of
 from claimloom.catalog import QUERIES
 from claimloom.cleaning.cleaners import STANDARD_COLD_CHAIN_BRANDS
 from claimloom.dashboard.selection import Selection
@@ -19,9 +20,11 @@ from claimloom.plans.changes import Stamp
 from claimloom.plans.load import FAILED, LoadPolicy
 from claimloom.schema import TABLES
 from claimloom.session import build_session
-from claimloom.sources.csv_files import read_delivery, read_raw_csv
+from claimloom.sources.csv_files import read_raw_csv
+from claimloom.sources.folders import raw_tables
 from claimloom.sources.store import Change, TableStore
 from claimloom.sources.warehouse import Warehouse, init_warehouse, read_table
+from claimloom.streaming.jobs import FEED_SCHEMAS, start_job
 from claimloom.synthetic.generate import Sizes, write_delivery
 from claimloom.validation.delivery import check_delivery
 
@@ -50,7 +53,7 @@ def _init(spark: SparkSession, args: Namespace) -> None:
 def _check(spark: SparkSession, args: Namespace) -> bool:
     """Write everything that is wrong with a delivery, without loading it."""
     stored = Warehouse(spark, args.warehouse).tables()
-    findings = check_delivery(read_delivery(spark, args.files), stored)
+    findings = check_delivery(raw_tables(spark, args.files), stored)
     store = TableStore(spark, args.out)
     store.apply(*(Change(name, rows) for name, rows in findings.items()))
     counts = {name: store.count(name) for name in findings}
@@ -95,11 +98,24 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a named query on a warehouse or a folder of Parquet tables."""
-    rows = QUERIES[args.name](spark, args.data)
+    """Run a named query on a warehouse, a delivery or a folder of Parquet tables."""
+    query = QUERIES[args.name]
+    writes_more = "out_dir" in inspect.signature(query).parameters
+    rows = query(spark, args.data, **({"out_dir": args.out} if writes_more else {}))
     _print(TableStore(spark, args.out).save(args.name, rows) if args.out else rows)
 
 
+def _as_of(spark: SparkSession, args: Namespace) -> None:
+    """Write the claims table as it stood at a past moment."""
+    past = claims_as_of(Warehouse(spark, args.warehouse).tables(), args.moment)
+    _print(TableStore(spark, args.out).save("claims_as_of", past))
+
+
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table current from the Parquet files that appear in a feed folder."""
+    start_job(spark, args.job, args.feed, args.warehouse, args.out, args.every).awaitTermination()
+
+
 def _show(spark: SparkSession, args: Namespace) -> None:
     """Print the first rows of a table in a warehouse or an output folder."""
     _print(read_table(spark, args.folder, args.table))
@@ -114,7 +130,7 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Command, *positionals: str, **options) -> ArgumentParser:
-        name, summary = command.__name__.lstrip("_"), command.__doc__
+        name, summary = command.__name__.lstrip("_").replace("_", "-"), command.__doc__
         subparser = commands.add_parser(name, help=summary, description=summary, **options)
         subparser.set_defaults(command=command)
         for positional in positionals:
@@ -159,7 +175,13 @@ def _parser() -> ArgumentParser:
     )
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("data")
-    query.add_argument("--out", help="folder in which to store the whole result")
+    query.add_argument("--out", help="folder for the whole result, and any model or summary")
+
+    add(_as_of, "warehouse", "out").add_argument("moment", type=datetime.fromisoformat)
+
+    stream = add(_stream, "feed", "warehouse", "out")
+    stream.add_argument("--job", choices=FEED_SCHEMAS, required=True)
+    stream.add_argument("--every", help='such as "5 minutes" (default: stop when caught up)')
 
     add(_show, "folder", "table")
     return parser

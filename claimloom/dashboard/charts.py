@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.measures import sum_or_zero, total_or_zero
 from claimloom.functions.terms import is_approved, is_denied
+from claimloom.operators.joins import measured
 
 
 def kpi_cards(facts: DataFrame) -> DataFrame:
@@ -165,11 +166,11 @@ def _denial_rates(facts: DataFrame, key: str) -> DataFrame:
 
 
 def _pie(facts: DataFrame, key: str, label: str, count: str) -> DataFrame:
-    """Rows and their share per value of ``key``. The window sees one row per slice of the pie."""
-    return (
+    """Rows and their share per value of ``key``, which as free text may have any number."""
+    slices = measured(
         facts.where(F.isnotnull(key))
         .groupBy(F.col(key).alias(label))
         .agg(F.sum("row_count").alias(count))
-        .withColumn("share_pct", 100.0 * F.col(count) / F.sum(count).over(Window.partitionBy()))
-        .orderBy(F.desc(count), label)
     )
+    share = 100.0 * F.col(count) / slices.agg(F.sum(count)).scalar()
+    return slices.withColumn("share_pct", share).orderBy(F.desc(count), label)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from claimloom.dashboard.selection import Selection
 from claimloom.functions.measures import TOTAL, total
-from claimloom.operators.joins import lookup_join, measured
+from claimloom.operators.joins import left_join_copies, lookup_join, measured
 from claimloom.schema import CLAIMS, DISPENSING_EVENTS, DRUGS, PATIENTS, PAYERS, PRESCRIBERS, ROW_NO
 from claimloom.sources.tables import Tables
 from claimloom.validation.constraints import repeated_values
@@ -38,21 +38,19 @@ def enrich_claims(files: Tables) -> DataFrame:
     A claim without a match stays, with nulls. ``state`` is the patient's and ``state_pr`` the
     prescriber's.
     """
-    prescribers = files.prescribers.select(*PRESCRIBERS.file_columns)
     dimensions = {
-        "drug_id": files.drugs.select(*DRUGS.file_columns),
-        "patient_id": files.patients.select(*PATIENTS.file_columns),
-        "payer_id": files.payers.select(*PAYERS.file_columns),
-        "prescriber_id": prescribers.withColumnRenamed("state", "state_pr"),
+        table.key: files[table].select(ROW_NO, *table.file_columns)
+        for table in (DRUGS, PATIENTS, PAYERS, PRESCRIBERS)
     }
+    dimensions["prescriber_id"] = dimensions["prescriber_id"].withColumnRenamed("state", "state_pr")
     wide = files.claims.select(ROW_NO, *CLAIMS.file_columns)
-    # The two files that grow with the claims may need a shuffle, so they go first, on narrow rows.
-    for key in ("prescriber_id", "patient_id", "drug_id", "payer_id"):
-        wide = wide.join(dimensions[key], key, "left")
+    # The small catalogues go first, so that filters on them thin the claims before any shuffle.
+    for key in ("drug_id", "payer_id", "prescriber_id", "patient_id"):
+        wide = left_join_copies(wide, dimensions[key], key, ROW_NO)
     return wide.select(
         ROW_NO,
         *CLAIMS.file_columns,
-        *(name for dimension in dimensions.values() for name in dimension.columns[1:]),
+        *(name for key, file in dimensions.items() for name in file.drop(ROW_NO, key).columns),
         F.trunc("service_date", "month").alias("month"),
         F.trunc("service_date", "quarter").alias("quarter"),
         F.year("service_date").alias("year"),

@@ -58,10 +58,20 @@ def _stripped(name: str) -> str:
     return f"btrim({_quoted(name)}, '{WHITE_SPACE}')"
 
 
+def is_sent_sql(name: str) -> str:
+    """SQL for whether there is text that is not a missing marker. Null gives unknown."""
+    return f"{_quoted(name)} NOT IN {MISSING_MARKERS}"
+
+
+def is_number_sql(name: str) -> str:
+    """SQL for whether the stripped text is a decimal number, of any size. Null gives unknown."""
+    matches = f"RLIKE r'{_NUMBER_PATTERN}'"
+    return f"({_quoted(name)} {matches} OR {_stripped(name)} {matches})"
+
+
 def present(name: str) -> Column:
     """The text as it is, or null if it is exactly one of the missing markers."""
-    text = _quoted(name)
-    return F.expr(f"CASE WHEN {text} NOT IN {MISSING_MARKERS} THEN {text} END")
+    return F.expr(f"CASE WHEN {is_sent_sql(name)} THEN {_quoted(name)} END")
 
 
 def stripped(name: str) -> Column:
@@ -75,12 +85,6 @@ def zero_padded(name: str, width: int) -> Column:
     return F.lpad(text, F.greatest(F.length(text), F.lit(width)), F.lit("0"))
 
 
-def is_number(name: str) -> Column:
-    """Whether the stripped text is a decimal number, of any size."""
-    matches = f"RLIKE r'{_NUMBER_PATTERN}'"
-    return F.expr(f"{_quoted(name)} {matches} OR {_stripped(name)} {matches}")
-
-
 def read_number(name: str, number_type: str, default: int | None = None) -> Column:
     """Read text as money (rounded to cents) or as a smallint (cut toward zero).
 

@@ -82,7 +82,7 @@ def _links_with_hubs(visits: DataFrame, hubs: DataFrame, min_shared: int) -> _Li
     hub_visits = visits.join(hubs, "patient_id", "left_semi")
     circles = materialize(_circles(hub_visits), "circles")
     pairs = materialize(
-        _pair_up(visits.join(hubs, "patient_id", "left_anti"))
+        _pair_up(lookup_join(visits, hubs, ["patient_id"], "left_anti"))
         .join(circles.toDF("one", "one_circle"), "one", "left")
         .join(circles.toDF("other", "other_circle"), "other", "left")
         .withColumn("circles", F.sort_array(F.array("one_circle", "other_circle")))

@@ -1,6 +1,6 @@
 """The models, run on the stored tables of a data folder.
 
-Models are saved under ``model_dir``, by default in scratch space.
+Models are saved under ``out_dir``, by default in scratch space.
 """
 
 from __future__ import annotations
@@ -13,25 +13,23 @@ from claimloom.sources.folders import stored_tables
 from claimloom.sources.store import output_store
 
 
-def denial_risk_model(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
-) -> DataFrame:
+def denial_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The probability of denial for recent and pending claims, learned from earlier ones."""
-    store = output_store(spark, model_dir)
+    store = output_store(spark, out_dir)
     return outcomes.denial_risk_model(stored_tables(spark, data_dir), SCORE_FROM, store)
 
 
 def late_delivery_model(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The probability of a late arrival for recent shipments, learned from earlier ones."""
-    store = output_store(spark, model_dir)
+    store = output_store(spark, out_dir)
     return outcomes.late_delivery_model(stored_tables(spark, data_dir), SCORE_FROM, store)
 
 
-def patient_segments(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def patient_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every patient with a claim, in one of five segments."""
-    return segments.patient_segments(stored_tables(spark, data_dir), output_store(spark, model_dir))
+    return segments.patient_segments(stored_tables(spark, data_dir), output_store(spark, out_dir))
 
 
 def claim_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.measures import total
 from claimloom.functions.terms import is_denied
-from claimloom.session import literal_rows
+from claimloom.session import literal_rows, run_concurrently
 from claimloom.sources.scratch import materialize
 from claimloom.sources.store import Change, TableStore
 from claimloom.sources.tables import Tables
@@ -22,6 +22,10 @@ COORDINATES = {
     "denials": "denied_share",
 }
 
+# The width of a grid cell, in standard deviations.
+_GRID_STEP = 0.05
+_RUNS = 5
+
 
 def patient_usage(claims: DataFrame) -> DataFrame:
     """Each patient's claims, distinct drugs, paid total and share of denied claims."""
@@ -46,13 +50,7 @@ def fit_segments(usage: DataFrame, store: TableStore, segments: int = 5, seed: i
 
     stats = usage.agg(*map(moments, COORDINATES.values())).first()
     scaling = [(name, *stat) for name, stat in zip(COORDINATES, stats, strict=True)]
-    points = usage.select(_standardized(scaling).alias("point"))
-    means = [[0.0] * len(COORDINATES)]
-    if (k := points.distinct().limit(segments).count()) > 1:
-        # The fit fails if seeding finds fewer than k centres. Each seeding step finds another.
-        kmeans = KMeans(k=k, seed=seed, initSteps=k - 1, maxIter=100, tol=5e-3)
-        model = kmeans.fit(points.select(array_to_vector("point").alias("features")))
-        means = sorted(mean.tolist() for mean in model.clusterCenters())
+    means = _cluster(usage.select(_standardized(scaling).alias("point")), segments, seed)
 
     scaling_rows = literal_rows(store.spark, scaling, "name string, mean double, factor double")
     mean_rows = literal_rows(store.spark, enumerate(means), "segment int, mean array<double>")
@@ -83,6 +81,33 @@ def patient_segments(tables: Tables, store: TableStore, segments: int = 5) -> Da
     return assign_segments(usage, store)
 
 
+def _cluster(points: DataFrame, segments: int, seed: int) -> list[list[float]]:
+    """The sorted centres of the best of several k-means runs. One run can settle in a poor spot.
+
+    Points that fall into one cell of a fine grid are first folded into their weighted mean, so the
+    many passes cost the same however many patients there are.
+    """
+    axes = [F.col("point")[axis] for axis in range(len(COORDINATES))]
+    cells = materialize(
+        points.groupBy(*(F.floor(axis / _GRID_STEP) for axis in axes))
+        .agg(F.array(*map(F.avg, axes)).alias("mean"), F.count("*").alias("weight"))
+        .select(array_to_vector("mean").alias("features"), "weight"),
+        "patient-cells",
+    )
+    k = min(segments, cells.count())
+    if k < 2:
+        return [[0.0] * len(axes)]
+
+    def run(run_seed: int) -> KMeansModel:
+        # The fit fails if seeding finds fewer than k centres. Each seeding step finds another.
+        kmeans = KMeans(k=k, seed=run_seed, initSteps=k - 1, maxIter=100, tol=5e-3)
+        return kmeans.setWeightCol("weight").fit(cells)
+
+    models = run_concurrently(points.sparkSession, run, range(seed, seed + _RUNS))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return sorted(centre.tolist() for centre in best.clusterCenters())
+
+
 def _standardized(scaling: list[tuple[str, float, float]]) -> Column:
     scaled = {name: (F.expr(COORDINATES[name]) - mean) * factor for name, mean, factor in scaling}
     return F.array(*(scaled[name] for name in COORDINATES))

@@ -45,3 +45,33 @@ def lookup_join(
     same_keys = " AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items())
     joined = rows.join(lookup.withColumnsRenamed(aliases), F.expr(same_keys), how)
     return joined.drop(*aliases.values())
+
+
+def left_join_copies(
+    rows: DataFrame, records: DataFrame, key: str, salt: str, block_rows: int = 10_000
+) -> DataFrame:
+    """Left-join ``records`` in which one key may be repeated without limit.
+
+    Adaptive execution cannot split the right side of a left join. So a heavily repeated key's
+    records are dealt into blocks by their unique ``salt`` column, which is then dropped, and a row
+    with that key visits every block. All other keys have a single block.
+    """
+    if is_small(records):
+        return rows.join(records.drop(salt), key, "left")
+    heavy = measured(
+        records.where(F.isnotnull(key))
+        .groupBy(key)
+        .agg(F.ceil(F.count("*") / block_rows).alias("_count"))
+        .where("_count > 1")
+    )
+    if heavy.isEmpty():
+        return rows.join(records.drop(salt), key, "left")
+    block = F.coalesce(F.pmod(F.xxhash64(salt), F.col("_count")), F.lit(0))
+    dealt = lookup_join(records, heavy, [key]).withColumn("_block", block)
+    blocks = measured(dealt.where("_count > 1").select(key, "_block").distinct())
+    return (
+        lookup_join(rows, blocks, [key])
+        .fillna({"_block": 0})
+        .join(dealt.drop(salt, "_count"), [key, "_block"], "left")
+        .drop("_block")
+    )

@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+
+class Finding(NamedTuple):
+    """Something to report about ``column`` where ``condition`` holds, with ``details`` by name.
+
+    The condition and the details are SQL.
+    """
+
+    column: str
+    condition: str
+    details: Mapping[str, str]
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -15,12 +26,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def explode_findings(
-    rows: DataFrame, keep: Iterable[Column | str], findings: Iterable[Column]
+    rows: DataFrame, keep: Iterable[str], findings: Iterable[Finding]
 ) -> DataFrame:
-    """Return one row per input row and finding: the ``keep`` columns and the finding's fields.
+    """Return one row per input row and finding that applies to it, in one scan and no shuffle.
 
-    Each finding is a struct expression that is null where there is nothing to report. Any number
-    of checks thus share one scan and need no shuffle.
+    The result has the SQL expressions in ``keep``, then ``column_name``, then the details.
     """
-    found = rows.select(*keep, F.explode(F.array(*findings)).alias("_finding"))
-    return found.where("_finding IS NOT NULL").select("*", "_finding.*").drop("_finding")
+
+    def report(column: str, condition: str, details: Mapping[str, str]) -> str:
+        fields = [f"'{column}' AS column_name", *(f"{sql} AS {to}" for to, sql in details.items())]
+        return f"CASE WHEN {condition} THEN struct({', '.join(fields)}) END"
+
+    reports = ", ".join(report(*finding) for finding in findings)
+    return rows.selectExpr(*keep, f"inline(array({reports}))").where("column_name IS NOT NULL")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.audit.entries import audit_changes
-from claimloom.operators.joins import measured
+from claimloom.operators.joins import lookup_join, measured
 from claimloom.operators.merge import ACTION, BEFORE, apply_defaults, touch_updated_at, upsert
 from claimloom.schema import AUDIT_LOG, CLAIMS, Table
 from claimloom.sources.scratch import materialize
@@ -81,7 +81,7 @@ def delete_claims(warehouse: Warehouse, requests: DataFrame, stamp: Stamp) -> Da
     requested = measured(requests.select("claim_id").dropna().distinct())
 
     def count_requested(rows: DataFrame, name: str) -> DataFrame:
-        matches = rows.join(requested, "claim_id", "left_semi")
+        matches = lookup_join(rows, requested, ["claim_id"], "left_semi")
         return matches.groupBy("claim_id").agg(F.count("*").alias(name))
 
     outcome = (

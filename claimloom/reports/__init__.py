@@ -4,6 +4,6 @@ Each takes a :class:`~claimloom.sources.tables.Tables` bundle of stored tables.
 counts unless a report says otherwise, and claims without a match in a joined table are left out.
 Means and percentages are exact, then rounded to two places, halves away from zero.
 
-Facts are aggregated before they meet a dimension, so a busy drug, payer, prescriber or patient
-reaches each join as a single row.
+Facts are aggregated before they meet another large table, so a busy prescriber, patient or claim
+reaches such a join as a single row.
 """

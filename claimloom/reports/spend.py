@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.measures import TOTAL, mean, percentage, ratio, total
 from claimloom.functions.terms import if_approved, is_approved, is_denied, is_pending
+from claimloom.operators.joins import lookup_join
 from claimloom.sources.tables import Tables
 
 
@@ -69,14 +70,21 @@ def top_drugs(tables: Tables, k: int = 10) -> DataFrame:
 
 
 def denial_breakdown(tables: Tables) -> DataFrame:
-    """How each brand's denials divide among the reasons. A null reason is a reason of its own."""
-    brand_denials = F.sum("denial_count").over(Window.partitionBy("brand_name"))
-    return (
+    """How each brand's denials divide among the reasons. A null reason is a reason of its own.
+
+    Reasons are free text, so a brand's total is joined back and not taken by a window over them.
+    """
+    per_reason = (
         tables.claims.where(is_denied())
         .join(tables.drugs.select("drug_id", "brand_name"), "drug_id")
         .groupBy("brand_name", "denial_reason")
         .agg(F.count("*").alias("denial_count"))
-        .withColumn("pct_of_drug_denials", percentage("denial_count", brand_denials))
+    )
+    per_brand = per_reason.groupBy("brand_name").agg(F.sum("denial_count").alias("denials"))
+    return (
+        lookup_join(per_reason, per_brand, ["brand_name"])
+        .withColumn("pct_of_drug_denials", percentage("denial_count", "denials"))
+        .drop("denials")
         .orderBy("brand_name", F.desc("denial_count"), F.asc_nulls_last("denial_reason"))
     )
 

@@ -49,6 +49,9 @@ def run_concurrently(
     For independent Spark actions, such as writing several tables, that would each leave most of
     the cluster idle.
     """
+    items = list(items)
+    if len(items) == 1:
+        return [job(items[0])]
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]

@@ -85,7 +85,7 @@ class TableStore:
     """The tables under ``root``, as of the newest commit at the time of opening.
 
     Attributes:
-        version: The number of commits so far.
+        version: The number of the newest commit, or 0.
         last_batch_id: The newest streaming batch that was committed, or -1.
     """
 
@@ -93,7 +93,8 @@ class TableStore:
         self.spark = spark
         self._commits = Folder(spark, f"{root}/{COMMITS}")
         self.root = self._commits.location.removesuffix(f"/{COMMITS}")
-        self.version = self._newest_version()
+        numbers = (name.removesuffix(".json") for name in self._commits.names())
+        self.version = max((int(number) for number in numbers if number.isdigit()), default=0)
         self.last_batch_id = -1
         self.snapshots: dict[str, Snapshot] = {}
         if self.version:
@@ -127,6 +128,8 @@ class TableStore:
         """
         files = {_path_of(uri) for uri in self.read(table).inputFiles()}
         touched = self._files_holding(table, keys) if len(files) > 1 else files
+        if not touched <= files:
+            raise RuntimeError(f"{min(touched - files)} is not listed among the files of {table}")
         rows = self.scan(self.snapshots[table].with_paths(sorted(touched)))
         other_files = sorted(files - touched)
         if is_small(rows) or not is_small(keys):
@@ -198,16 +201,6 @@ class TableStore:
         hits = lookup_join(stored, keys.distinct(), keys.columns, "left_semi")
         return {_path_of(row.file_path) for row in hits.select("file_path").distinct().collect()}
 
-    def _newest_version(self) -> int:
-        """Find the last manifest by doubling and halving, as a long history is slow to list."""
-        newest, step = 0, 1
-        while step:
-            if self._commits.holds(_manifest_name(newest + step)):
-                newest, step = newest + step, step * 2
-            else:
-                step //= 2
-        return newest
-
     def _relative(self, path: str) -> str:
         """Paths inside the store are recorded without the root, so that the store can be moved."""
         return f".{path.removeprefix(self.root)}" if path.startswith(f"{self.root}/") else path

@@ -7,13 +7,18 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from claimloom.sources.filesystem import Folder
 from claimloom.sources.store import Change, Snapshot, TableStore
 
 BatchHandler = Callable[[DataFrame, TableStore], Mapping[str, Snapshot]]
 
+FILES_PER_BATCH = 1000
+
+_CHECKPOINT = "_checkpoint"
+
 
 def read_feed(
-    spark: SparkSession, feed_dir: str, ddl: str, files_per_batch: int = 1000
+    spark: SparkSession, feed_dir: str, ddl: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Stream the Parquet files that appear in ``feed_dir``, with a fixed schema."""
     reader = spark.readStream.schema(ddl).option("maxFilesPerTrigger", files_per_batch)
@@ -48,11 +53,12 @@ def start_stream(
         store.commit(initial)
     elif store.snapshots.keys() != initial.keys():
         raise ValueError(f"{root} belongs to another job: it holds {sorted(store.snapshots)}")
+    elif store.last_batch_id >= 0 and not Folder(store.spark, root).holds(_CHECKPOINT):
+        raise ValueError(f"{root} has lost its checkpoint, so new batches would be taken for old")
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        current = TableStore(stream.sparkSession, root)
-        if batch_id > current.last_batch_id:
-            current.commit(handle(batch, current), batch_id)
+        if batch_id > store.last_batch_id:
+            store.commit(handle(batch, store), batch_id)
         else:
             # Spark saves an aggregation's state only when the batch is read to its end.
             batch.write.format("noop").mode("append").save()
@@ -60,7 +66,7 @@ def start_stream(
     return (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(commit_batch)
-        .option("checkpointLocation", f"{store.root}/_checkpoint")
+        .option("checkpointLocation", f"{store.root}/{_CHECKPOINT}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
     )

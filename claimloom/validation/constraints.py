@@ -9,43 +9,40 @@ from __future__ import annotations
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.cleaning.cleaners import RAW
-from claimloom.functions.values import is_number, present
+from claimloom.functions.values import is_number_sql, is_sent_sql
 from claimloom.operators.joins import lookup_join
+from claimloom.operators.reshape import Finding
 from claimloom.schema import DATE, TABLES, Field, Table
 from claimloom.sources.tables import Tables
 
 
 class Check(NamedTuple):
-    """One constraint on one column. ``failed`` is true for the rows that break it."""
+    """One constraint on one column. The SQL condition ``failed`` is true where it is broken."""
 
     column: str
     problem: str
-    failed: Column
+    failed: str
 
-    def finding(self, *details: Column) -> Column:
-        """A struct of ``column_name``, ``problem`` and the details, null where the check passes."""
-        name, problem = F.lit(self.column), F.lit(self.problem)
-        return F.when(
-            self.failed, F.struct(name.alias("column_name"), problem.alias("problem"), *details)
-        )
+    def finding(self, **details: str) -> Finding:
+        return Finding(self.column, self.failed, {"problem": f"'{self.problem}'", **details})
 
 
 def required_checks(fields: Iterable[Field]) -> list[Check]:
-    return [Check(f.name, "missing", F.isnull(f.name)) for f in fields if f.required]
+    return [Check(f.name, "missing", f"{f.name} IS NULL") for f in fields if f.required]
 
 
 def rule_checks(fields: Iterable[Field]) -> list[Check]:
-    return [Check(f.name, "breaks_rule", F.expr(f"NOT ({f.rule})")) for f in fields if f.rule]
+    return [Check(f.name, "breaks_rule", f"NOT ({f.rule})") for f in fields if f.rule]
 
 
 def length_checks(fields: Iterable[Field]) -> list[Check]:
     """Lengths are in code points. As in SQL, trailing spaces do not count."""
     return [
-        Check(f.name, "too_long", F.expr(f"length(rtrim({f.name})) > {f.max_length}"))
+        Check(f.name, "too_long", f"length(rtrim({f.name})) > {f.max_length}")
         for f in fields
         if f.max_length
     ]
@@ -54,7 +51,7 @@ def length_checks(fields: Iterable[Field]) -> list[Check]:
 def oversize_checks(fields: Iterable[Field]) -> list[Check]:
     """A delivered number that reads as null did not fit its type."""
     return [
-        Check(f.name, "oversized", F.when(F.isnull(f.name), is_number(f"{RAW}.{f.name}")))
+        _explains_null(f, "oversized", is_number_sql(f"{RAW}.{f.name}"))
         for f in fields
         if f.is_number
     ]
@@ -63,13 +60,17 @@ def oversize_checks(fields: Iterable[Field]) -> list[Check]:
 def unreadable_checks(fields: Iterable[Field]) -> list[Check]:
     """Text was delivered in a number or date column, but is no number or date."""
 
-    def failed(field: Field) -> Column:
+    def cause(field: Field) -> str:
         text = f"{RAW}.{field.name}"
-        was_sent = present(text).isNotNull()
-        unreadable = was_sent & ~is_number(text) if field.is_number else was_sent
-        return F.when(F.isnull(field.name), unreadable)
+        return is_sent_sql(text) + (f" AND NOT {is_number_sql(text)}" if field.is_number else "")
 
-    return [Check(f.name, "unreadable", failed(f)) for f in fields if f.is_number or f.type == DATE]
+    parsed = (f for f in fields if f.is_number or f.type == DATE)
+    return [_explains_null(f, "unreadable", cause(f)) for f in parsed]
+
+
+def _explains_null(field: Field, problem: str, cause: str) -> Check:
+    """Unlike ``AND``, ``CASE`` keeps Spark from examining the text of values that were read."""
+    return Check(field.name, problem, f"CASE WHEN {field.name} IS NULL THEN {cause} END")
 
 
 def parent_checks(rows: DataFrame, table: Table, parents: Tables) -> tuple[DataFrame, list[Check]]:
@@ -83,7 +84,7 @@ def parent_checks(rows: DataFrame, table: Table, parents: Tables) -> tuple[DataF
             parent, found = TABLES[field.parent], f"_found_{field.name}"
             ids = parents[parent].selectExpr(f"{parent.key} AS {field.name}", f"true AS {found}")
             rows = lookup_join(rows, ids, [field.name])
-            unknown = F.expr(f"{field.name} IS NOT NULL AND {found} IS NULL")
+            unknown = f"{field.name} IS NOT NULL AND {found} IS NULL"
             checks.append(Check(field.name, "unknown_parent", unknown))
     return rows, checks
 

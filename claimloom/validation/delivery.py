@@ -6,16 +6,15 @@ They tell the sender what to correct before a load is tried. A finding names the
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.cleaning.cleaners import with_raw_text
+from claimloom.cleaning.diagnostics import report_on_records
 from claimloom.functions.values import present
 from claimloom.operators.cleaning import normalize_nulls, pad_identifier
-from claimloom.operators.reshape import explode_findings, union_all
-from claimloom.schema import CLAIMS, DELIVERED_TABLES, DISPENSING_EVENTS, PRESCRIBERS, ROW_NO, Table
+from claimloom.operators.reshape import union_all
+from claimloom.schema import CLAIMS, DELIVERED_TABLES, DISPENSING_EVENTS, PRESCRIBERS, Table
 from claimloom.sources.tables import Tables, with_stored_types
 from claimloom.validation import constraints
 
@@ -37,7 +36,7 @@ def check_not_null(raw: Tables) -> DataFrame:
     def missing(table: Table) -> DataFrame:
         checks = constraints.required_checks(table.file_fields)
         records = normalize_nulls(raw[table], (check.column for check in checks))
-        return _report(records, table, (check.finding() for check in checks))
+        return report_on_records(records, table, (check.finding() for check in checks))
 
     return union_all(map(missing, DELIVERED_TABLES)).drop("problem")
 
@@ -47,7 +46,7 @@ def check_rules(raw: Tables) -> DataFrame:
 
     def broken(table: Table) -> DataFrame:
         findings = (check.finding() for check in constraints.rule_checks(table.file_fields))
-        return _report(with_stored_types(raw[table], table), table, findings)
+        return report_on_records(with_stored_types(raw[table], table), table, findings)
 
     with_rules = (t for t in DELIVERED_TABLES if any(field.rule for field in t.file_fields))
     return union_all(map(broken, with_rules)).drop("problem")
@@ -63,7 +62,7 @@ def check_type_bounds(raw: Tables) -> DataFrame:
             + constraints.unreadable_checks(table.file_fields)
         )
         records = with_stored_types(with_raw_text(raw[table], table), table)
-        return _report(records, table, (check.finding() for check in checks))
+        return report_on_records(records, table, (check.finding() for check in checks))
 
     return union_all(map(misfits, DELIVERED_TABLES))
 
@@ -80,8 +79,8 @@ def check_foreign_keys(raw: Tables, stored: Tables) -> DataFrame:
         records, checks = constraints.parent_checks(
             normalize_nulls(raw[table], keys), table, Tables(known_ids)
         )
-        findings = (check.finding(F.col(check.column).alias("parent_id")) for check in checks)
-        return _report(records, table, findings)
+        findings = (check.finding(parent_id=check.column) for check in checks)
+        return report_on_records(records, table, findings)
 
     return union_all(map(orphans, (CLAIMS, DISPENSING_EVENTS))).drop("problem")
 
@@ -115,9 +114,3 @@ def check_unique(raw: Tables, stored: Tables) -> DataFrame:
     ]
     shared_numbers = repeats(sent.distinct().unionByName(staying), PRESCRIBERS, "npi")
     return union_all([*repeated_ids, shared_numbers])
-
-
-def _report(records: DataFrame, table: Table, findings: Iterable[Column]) -> DataFrame:
-    file_name, record_id = F.lit(table.raw_name), F.col(table.key)
-    record = [file_name.alias("table_name"), ROW_NO, record_id.alias("record_id")]
-    return explode_findings(records, record, findings)

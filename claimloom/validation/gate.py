@@ -35,7 +35,7 @@ def judge(
     for field in table.fields:
         if field.unique:
             rows = lookup_join(rows, _shared_values(screened, table, field, stored), [field.name])
-            checks.append(Check(field.name, "not_unique", F.col(f"_shared_{field.name}")))
+            checks.append(Check(field.name, "not_unique", f"_shared_{field.name}"))
     checks += constraints.required_checks(table.file_fields)
     checks += constraints.length_checks(table.file_fields)
     checks += constraints.oversize_checks(table.file_fields)
@@ -63,5 +63,5 @@ def _shared_values(screened: DataFrame, table: Table, field: Field, stored: Tabl
 
 
 def _describe(checks: Iterable[Check]) -> Column:
-    failed = (F.when(check.failed, f"{check.column}: {check.problem}") for check in checks)
-    return F.concat_ws("; ", *failed)
+    labels = [f"CASE WHEN {c.failed} THEN '{c.column}: {c.problem}' END" for c in checks]
+    return F.expr(f"concat_ws('; ', array({', '.join(labels)}))")

@@ -6,17 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.cleaning.cleaners import RAW, with_raw_text
-from claimloom.functions.measures import TOTAL, total
-from claimloom.functions.values import present
+from claimloom.functions.measures import TOTAL
+from claimloom.functions.values import is_sent_sql
 from claimloom.operators.reshape import union_all
 from claimloom.schema import DATE, DELIVERED_TABLES, Field, Table
 from claimloom.sources.tables import Tables, with_stored_types
 
-_PROFILE = f"""
-    table_name string, column_name string, row_count bigint, missing_count bigint,
-    bad_count bigint, value_sum {TOTAL}, first_date date, last_date date
-"""
-
 
 def profile_delivery(raw: Tables) -> DataFrame:
     """One row per file and column, from a single pass over each file.
@@ -24,25 +19,28 @@ def profile_delivery(raw: Tables) -> DataFrame:
     ``bad_count`` counts unreadable and oversized values. Number columns also get the sum, and date
     columns the range, of the values that could be read.
     """
-    rows, nothing = F.count("*"), F.lit(None)
-
-    def describe(table: Table, field: Field) -> Column:
-        sent = F.count(present(f"{RAW}.{field.name}"))
-        is_date = field.type == DATE
-        return F.struct(
-            F.lit(table.raw_name),
-            F.lit(field.name),
-            rows,
-            rows - sent,
-            sent - F.count(field.name),
-            total(field.name) if field.is_number else nothing,
-            F.min(field.name) if is_date else nothing,
-            F.max(field.name) if is_date else nothing,
-        ).cast(f"struct<{_PROFILE}>")
 
     def profile(table: Table) -> DataFrame:
         typed = with_stored_types(with_raw_text(raw[table], table), table)
-        columns = F.array(*(describe(table, field) for field in table.file_fields))
-        return typed.agg(columns.alias("columns")).select(F.inline("columns"))
+        summaries = F.array(*map(_summary, table.file_fields)).alias("summaries")
+        file_name = f"'{table.raw_name}' AS table_name"
+        return typed.agg(summaries).selectExpr(file_name, "inline(summaries)")
 
     return union_all(map(profile, DELIVERED_TABLES))
+
+
+def _summary(field: Field) -> Column:
+    sent = f"count_if({is_sent_sql(f'{RAW}.{field.name}')})"
+    number = field.name if field.is_number else "NULL"
+    day = field.name if field.type == DATE else "date(NULL)"
+    return F.expr(
+        f"""struct(
+            '{field.name}' AS column_name,
+            count(*) AS row_count,
+            count(*) - {sent} AS missing_count,
+            {sent} - count({field.name}) AS bad_count,
+            CAST(sum({number}) AS {TOTAL}) AS value_sum,
+            min({day}) AS first_date,
+            max({day}) AS last_date
+        )"""
+    )

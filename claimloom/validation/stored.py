@@ -25,14 +25,14 @@ def check_warehouse(tables: Tables) -> DataFrame:
 
 
 def _violations(tables: Tables, table: Table) -> DataFrame:
-    record_id = F.col(table.key).cast("string").alias("record_id")
+    record_id = f"string({table.key}) AS record_id"
 
     def not_unique(column: str) -> DataFrame:
         holders = constraints.repeated_values(tables[table], column)
         if column != table.key:
             holders = lookup_join(tables[table], holders, [column], "left_semi")
-        return holders.select(
-            record_id, F.lit(column).alias("column_name"), F.lit("not_unique").alias("problem")
+        return holders.selectExpr(
+            record_id, f"'{column}' AS column_name", "'not_unique' AS problem"
         )
 
     parents = Tables(lambda parent: tables[parent].select(parent.key).dropna().distinct())

@@ -9,7 +9,8 @@ def test_a_generated_delivery_is_checked_loaded_queried_and_maintained(spark, tm
     assert main(["generate", files, "--claims", "300"]) == 0
     assert main(["init", warehouse]) == 0
     assert main(["check", files, warehouse, out]) == 0
-    assert main(["load", files, warehouse, "--by", "me", "--cold-chain-brands", "Kelvorra"]) == 0
+    options = ["--at", "2025-01-01", "--by", "me", "--cold-chain-brands", "Kelvorra"]
+    assert main(["load", files, warehouse, *options]) == 0
 
     tables = Warehouse(spark, warehouse).tables()
     assert tables.audit_log.groupBy("changed_by").count().collect() == [("me", 300)]
@@ -26,6 +27,15 @@ def test_a_generated_delivery_is_checked_loaded_queried_and_maintained(spark, tm
     assert main(["compact", warehouse, "claims"]) == 0
     assert Warehouse(spark, warehouse).count("claims") == summary.approved_claims
 
+    assert main(["as-of", warehouse, out, "2025-01-02"]) == 0
+    assert read_table(spark, out, "claims_as_of").count() == 300
+
+    feed, alerts = str(tmp_path / "feed"), str(tmp_path / "alerts")
+    tables.dispensing_events.write.parquet(feed)
+    assert main(["stream", feed, warehouse, alerts, "--job", "late_deliveries"]) == 0
+    late = tables.dispensing_events.where("days_to_deliver > 7").count()
+    assert read_table(spark, alerts, "late_deliveries").count() == late > 0
+
     capsys.readouterr()
     assert main(["show", warehouse, "load_runs"]) == 0
     assert capsys.readouterr().out.count("|loaded|") == 6

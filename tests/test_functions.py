@@ -57,7 +57,7 @@ def test_absurd_exponents_neither_fail_nor_hang(spark):
 def test_text_that_is_no_number_takes_the_default(spark, number_type):
     texts = [None, "", " ", "NaN", "inf", "12d", "1,5", "$3", "1e", ".", "--1", "1 2", "٣", "1_0"]
     assert set(evaluate(spark, texts, values.read_number("text", number_type, 7))) == {7}
-    assert not any(evaluate(spark, texts, values.is_number("text")))
+    assert not any(evaluate(spark, texts, F.expr(values.is_number_sql("text"))))
 
 
 def test_dates_must_be_complete_iso_dates_of_real_days(spark):

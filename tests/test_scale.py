@@ -11,7 +11,7 @@ from claimloom.audit import history
 from claimloom.catalog import QUERIES
 from claimloom.insights.networks import prescriber_networks
 from claimloom.operators.graph import connected_components
-from claimloom.operators.joins import lookup_join, measured
+from claimloom.operators.joins import left_join_copies, lookup_join, measured
 from claimloom.operators.ranking import rank_rows, running_total
 from claimloom.sources.folders import stored_tables
 from claimloom.specs import load_spec
@@ -48,6 +48,18 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, skewed):
     assert len({row.task for row in hot}) > 1
 
 
+@pytest.mark.parametrize("block_rows", [1, 50, 1000])
+def test_the_copies_of_a_hot_record_are_spread_and_each_still_matches_once(spark, block_rows):
+    rows = spark.range(6).selectExpr("id AS claim", "nullif(id % 4, 3) AS key")
+    records = spark.range(301).selectExpr("id AS salt", "id AS copy", "id DIV 300 AS key")
+    with settings(spark, AS_IF_LARGE):
+        joined = left_join_copies(rows, records, "key", "salt", block_rows)
+        result = joined.withColumn("task", F.spark_partition_id()).collect()
+    plain = rows.join(records.drop("salt"), "key", "left").collect()
+    assert Counter(row[:-1] for row in result) == Counter(plain)
+    assert (len({row.task for row in result if row.key == 0}) > 1) == (block_rows < 300)
+
+
 def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, skewed, plan_of):
     counts = skewed.groupBy("key").count()
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):

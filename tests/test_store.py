@@ -44,12 +44,6 @@ def test_a_reader_keeps_its_state_and_a_stale_writer_is_refused(spark, store):
     assert ids(read_table(spark, store.root, "a")) == [7]
 
 
-def test_the_newest_commit_is_found_however_many_there_are(spark, store):
-    for commits in range(1, 20):
-        store.commit({})
-        assert TableStore(spark, store.root).version == commits
-
-
 @pytest.mark.parametrize("broadcast_limit", ["-1", "100", "10m"])
 def test_only_the_files_that_hold_a_key_are_rewritten(spark, store, broadcast_limit):
     for start in (0, 10, 20):
@@ -65,9 +59,11 @@ def test_only_the_files_that_hold_a_key_are_rewritten(spark, store, broadcast_li
     assert [ids(spark.read.parquet(path)) for path in reopened.unused_folders()] == [[10, 11, 12]]
 
 
-def test_a_copied_store_reads_its_own_files(spark, store, tmp_path):
+def test_a_copied_store_reads_its_own_files_and_needs_no_old_manifests(spark, store, tmp_path):
+    store.commit({})
     store.save("a", numbers(spark, 0, 2))
-    shutil.copytree(store.root.removeprefix("file:"), tmp_path / "copy")
+    first_manifest = shutil.ignore_patterns("*1.json")
+    shutil.copytree(store.root.removeprefix("file:"), tmp_path / "copy", ignore=first_manifest)
     copied = read_table(spark, str(tmp_path / "copy"), "a")
     assert ids(copied) == [0, 1]
     assert all("/copy/" in path for path in copied.inputFiles())

@@ -160,5 +160,10 @@ def test_a_stream_without_input_leaves_an_empty_table_and_needs_its_own_store(sp
     feed, root = read_feed(spark, str(tmp_path / "feed"), AUDIT_LOG.ddl), str(tmp_path / "store")
     claims.start_paid_ledger(feed, root).awaitTermination()
     assert TableStore(spark, root).read(claims.PAID_LEDGER).isEmpty()
+
+    restored = TableStore(spark, str(tmp_path / "restored without its checkpoint"))
+    restored.commit(TableStore(spark, root).snapshots, batch_id=0)
+    with pytest.raises(ValueError, match="lost its checkpoint"):
+        claims.start_paid_ledger(feed, restored.root)
     with pytest.raises(ValueError, match="another job"):
         claims.start_paid_ledger(feed, init_warehouse(spark, str(tmp_path / "warehouse")).root)
