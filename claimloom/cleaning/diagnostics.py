@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimloom.cleaning import cleaners
 from claimloom.cleaning.cleaners import RAW, first_records, screen
 from claimloom.functions.terms import is_denied
-from claimloom.functions.values import is_number_sql, present, read_number
+from claimloom.functions.values import is_number_sql, present, read_date, read_number
 from claimloom.operators import cleaning as steps
 from claimloom.operators.joins import lookup_join, measured
 from claimloom.operators.reshape import Finding, explode_findings, union_all
@@ -40,20 +40,20 @@ def unreadable_dates(raw: DataFrame, table: Table) -> DataFrame:
     """The dates that would stop a regular load of the claims or the patient file.
 
     These are unreadable service and enrollment dates on an id's first record, whether or not
-    cleaning rejects that record for something else.
+    cleaning rejects that record for something else. Such dates are rare, so only the ids that have
+    one on some record are searched for their first.
     """
-    dates = [field.name for field in table.fields if field.strict]
-    records = (
-        first_records(raw, table)
-        .transform(steps.normalize_nulls, [table.key, *dates])
-        .transform(cleaners.with_raw_text, table)
-        .transform(steps.parse_dates, dates)
+    (day,) = (field.name for field in table.fields if field.strict)
+    records = raw.transform(steps.normalize_headers).transform(
+        steps.normalize_nulls, [table.key, day]
     )
-    findings = (
-        Finding(day, f"{day} IS NULL AND {RAW}.{day} IS NOT NULL", {"raw_value": f"{RAW}.{day}"})
-        for day in dates
+    is_unreadable = F.isnotnull(day) & read_date(day).isNull()
+    suspects = measured(records.where(is_unreadable).select(table.key).distinct())
+    firsts = lookup_join(records, suspects, [table.key], "left_semi").transform(
+        steps.dedup_first, [table.key], ROW_NO
     )
-    return report_on_records(records, table, findings)
+    finding = Finding(day, "true", {"raw_value": day})
+    return report_on_records(firsts.where(is_unreadable), table, [finding])
 
 
 def report_on_records(records: DataFrame, table: Table, findings: Iterable[Finding]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.measures import TOTAL, percentage, total
 from claimloom.operators.joins import lookup_join
 from claimloom.operators.ranking import rank_rows, running_total
-from claimloom.reports.spend import monthly_therapy_totals
+from claimloom.reports.spend import monthly_drug_totals
 from claimloom.sources.scratch import materialize
 from claimloom.sources.tables import Tables
 
@@ -22,13 +22,9 @@ def yoy_therapy_spend(tables: Tables) -> DataFrame:
     a_year_earlier = Window.partitionBy("therapy_area").orderBy(quarter_no).rangeBetween(-4, -4)
     year_to_date = Window.partitionBy("therapy_area", "year").orderBy("quarter")
     return (
-        tables.claims.join(tables.drugs.select("drug_id", "therapy_area"), "drug_id")
-        .groupBy(
-            "therapy_area",
-            F.year("service_date").alias("year"),
-            F.quarter("service_date").alias("quarter"),
-        )
-        .agg(total("paid_amount_usd").alias("total_paid"))
+        _monthly_spend(tables)
+        .groupBy("therapy_area", F.year("month").alias("year"), F.quarter("month").alias("quarter"))
+        .agg(total("total_paid").alias("total_paid"))
         .withColumn("prior_year_paid", F.max("total_paid").over(a_year_earlier))
         .withColumn("yoy_change", (F.col("total_paid") - F.col("prior_year_paid")).cast(TOTAL))
         .withColumn("yoy_change_pct", percentage("yoy_change", "prior_year_paid"))
@@ -68,7 +64,7 @@ def therapy_spend_forecast(tables: Tables, months_ahead: int = 3) -> DataFrame:
     """
     month_no = F.year("month") * 12 + F.month("month")
     sums = (
-        monthly_therapy_totals(tables.claims, tables.drugs)
+        _monthly_spend(tables)
         .groupBy("therapy_area")
         .agg(
             F.min(month_no).alias("first_no"),
@@ -92,3 +88,8 @@ def therapy_spend_forecast(tables: Tables, months_ahead: int = 3) -> DataFrame:
         slope.alias("monthly_slope"),
         "history_months",
     )
+
+
+def _monthly_spend(tables: Tables) -> DataFrame:
+    areas = tables.drugs.select("drug_id", "therapy_area")
+    return monthly_drug_totals(tables.claims).join(areas, "drug_id")

@@ -28,26 +28,33 @@ def executive_summary(tables: Tables) -> DataFrame:
     )
 
 
-def monthly_therapy_totals(claims: DataFrame, drugs: DataFrame) -> DataFrame:
-    """Volume and spend per month and therapy area, unsorted. ``claims`` may be a stream.
+def monthly_drug_totals(claims: DataFrame) -> DataFrame:
+    """Volume and spend per month and drug. ``claims`` may be a stream."""
+    return claims.groupBy(F.trunc("service_date", "month").alias("month"), "drug_id").agg(
+        F.count("*").alias("claim_count"),
+        total("billed_amount_usd").alias("total_billed"),
+        total("paid_amount_usd").alias("total_paid"),
+    )
 
-    ``avg_claim_value`` is the mean billed amount.
-    """
+
+def by_therapy_area(drug_totals: DataFrame, drugs: DataFrame) -> DataFrame:
+    """Sum :func:`monthly_drug_totals` per therapy area. ``avg_claim_value`` is the mean billed."""
     return (
-        claims.join(drugs.select("drug_id", "therapy_area"), "drug_id")
-        .groupBy(F.trunc("service_date", "month").alias("month"), "therapy_area")
+        drug_totals.join(drugs.select("drug_id", "therapy_area"), "drug_id")
+        .groupBy("month", "therapy_area")
         .agg(
-            F.count("*").alias("claim_count"),
-            total("billed_amount_usd").alias("total_billed"),
-            total("paid_amount_usd").alias("total_paid"),
+            F.sum("claim_count").alias("claim_count"),
+            total("total_billed").alias("total_billed"),
+            total("total_paid").alias("total_paid"),
         )
         .withColumn("avg_claim_value", ratio("total_billed", "claim_count"))
+        .orderBy("month", "therapy_area")
     )
 
 
 def therapy_monthly_trend(tables: Tables) -> DataFrame:
     """Volume and spend for each month and therapy area that has claims, in time order."""
-    return monthly_therapy_totals(tables.claims, tables.drugs).orderBy("month", "therapy_area")
+    return by_therapy_area(monthly_drug_totals(tables.claims), tables.drugs)
 
 
 def top_drugs(tables: Tables, k: int = 10) -> DataFrame:

@@ -6,7 +6,7 @@ Each function starts a query that writes to the store at ``root``; see
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +18,10 @@ from claimloom.functions.images import read_image
 from claimloom.functions.measures import total_or_zero
 from claimloom.functions.terms import is_approved
 from claimloom.operators.cleaning import REJECTION, dedup_first
-from claimloom.reports.spend import monthly_therapy_totals
+from claimloom.reports.spend import by_therapy_area, monthly_drug_totals
 from claimloom.schema import CLAIMS, ROW_NO
 from claimloom.sources.store import Snapshot, TableStore
+from claimloom.sources.tables import Tables
 from claimloom.sources.warehouse import lay_out
 from claimloom.streaming.runner import keep_aggregate, start_stream
 
@@ -69,10 +70,18 @@ def start_claim_upserts(
 
 
 def start_therapy_monthly_trend(
-    claims: DataFrame, drugs: DataFrame, root: str, every: str | None = None
+    claims: DataFrame, lookups: Callable[[], Tables], root: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``therapy_monthly_trend`` current. A late claim still counts in its service month."""
-    return keep_aggregate(monthly_therapy_totals(claims, drugs), root, THERAPY_MONTHLY_TREND, every)
+    """Keep ``therapy_monthly_trend`` current. A late claim still counts in its service month.
+
+    The state is kept per drug, and therapy areas are taken from ``lookups`` for every batch. So a
+    claim is not lost by arriving before its drug, and a reclassified drug takes its history along.
+    """
+
+    def report(drug_totals: DataFrame) -> DataFrame:
+        return by_therapy_area(drug_totals, lookups().drugs)
+
+    return keep_aggregate(monthly_drug_totals(claims), root, THERAPY_MONTHLY_TREND, every, report)
 
 
 def start_paid_ledger(audit_log: DataFrame, root: str, every: str | None = None) -> StreamingQuery:

@@ -41,7 +41,7 @@ def start_job(
             stored = Warehouse(spark, warehouse_dir).snapshots[CLAIMS.name]
             return claims.start_claim_upserts(feed, out_dir, stored.paths, every)
         case claims.THERAPY_MONTHLY_TREND:
-            return claims.start_therapy_monthly_trend(feed, lookups().drugs, out_dir, every)
+            return claims.start_therapy_monthly_trend(feed, lookups, out_dir, every)
         case claims.PAID_LEDGER:
             return claims.start_paid_ledger(feed, out_dir, every)
         case dispensing.LATE_DELIVERIES:

@@ -73,12 +73,22 @@ def start_stream(
 
 
 def keep_aggregate(
-    aggregated: DataFrame, root: str, table: str, every: str | None = None
+    aggregated: DataFrame,
+    root: str,
+    table: str,
+    every: str | None = None,
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamingQuery:
-    """Store a small streaming aggregate whole after every batch."""
+    """Store a small streaming aggregate whole after every batch, as ``finish`` presents it."""
 
     def replace_table(batch: DataFrame, store: TableStore) -> dict[str, Snapshot]:
-        return store.write(Change(table, batch))
-
-    initial = {table: Snapshot.like(aggregated)}
+        # The state is saved as the batch is read. ``finish`` might read it twice, or not at all.
+        totals = batch.persist()
+        try:
+            totals.count()
+            return store.write(Change(table, finish(totals)))
+        finally:
+            totals.unpersist()
+
+    initial = {table: Snapshot.like(finish(aggregated))}
     return start_stream(aggregated, root, initial, replace_table, every, "complete")

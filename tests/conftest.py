@@ -22,7 +22,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             # Thousands of tiny jobs never repay the optimizing compiler's effort.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC"
-            " -XX:ReservedCodeCacheSize=256m -Xms2g",
+            " -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m -Xms2g",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -122,10 +122,10 @@ def run_sql(data_dir, sql):
         return result.columns, result.fetchall()
 
 
-def assert_matches_sql(columns, rows, data_dir, sql):
+def assert_matches_sql(frame, data_dir, sql):
     expected_columns, expected_rows = run_sql(data_dir, sql)
-    actual, expected = bag(rows), bag(expected_rows)
-    assert columns == expected_columns
+    actual, expected = bag(frame.collect()), bag(expected_rows)
+    assert frame.columns == expected_columns
     assert not actual - expected, "rows that the SQL does not return"
     assert not expected - actual, "rows that only the SQL returns"
 

@@ -109,7 +109,7 @@ def test_audit_history_does_not_depend_on_the_chunk_size(spark, awkward_dir, chu
         "claim_status_history": history.status_history(tables.audit_log, chunk_ids),
         "audit_reconciliation": history.reconcile(tables, chunk_ids),
     }.items():
-        assert_matches_sql(frame.columns, frame.collect(), awkward_dir, load_spec(name))
+        assert_matches_sql(frame, awkward_dir, load_spec(name))
 
 
 def test_a_long_chain_in_random_order_is_one_component(spark):

@@ -91,12 +91,15 @@ def test_the_highest_accepted_record_wins_in_any_arrival_order(spark, tmp_path,
     assert sorted(Path(seed).iterdir()) == seed_files
 
 
-def test_the_streamed_trend_equals_the_report(tables, run_roughly):
-    store = run_roughly(
-        tables.claims,
-        CLAIMS.ddl,
-        lambda stream, root: claims.start_therapy_monthly_trend(stream, tables.drugs, root),
-    )
+def test_the_streamed_trend_equals_the_report_even_if_the_drugs_come_last(tables, run_roughly):
+    # One state of the lookups for each of the four starts.
+    known = [tables.replace(drugs=tables.drugs.limit(0))] * 3 + [tables]
+
+    def start(stream, root):
+        lookups = known.pop(0)
+        return claims.start_therapy_monthly_trend(stream, lambda: lookups, root)
+
+    store = run_roughly(tables.claims, CLAIMS.ddl, start)
     streamed = store.read(claims.THERAPY_MONTHLY_TREND)
     assert bag(streamed.collect()) == bag(therapy_monthly_trend(tables).collect())
 
@@ -137,7 +140,7 @@ def test_each_late_delivery_raises_exactly_one_alert(tables, awkward_dir, run_ro
             days_to_deliver - 7 AS days_late, patient_id, brand_name, is_cold_chain
         FROM dispensing_events LEFT JOIN claims USING (claim_id) LEFT JOIN drugs USING (drug_id)
         WHERE days_to_deliver > 7"""
-    assert_matches_sql(alerts.columns, alerts.collect(), awkward_dir, expected)
+    assert_matches_sql(alerts, awkward_dir, expected)
 
 
 def test_adherence_dates_from_the_third_fill_even_a_late_one(tables, awkward_dir, run_roughly):
