@@ -20,6 +20,8 @@ FEED_SCHEMAS = {
     dispensing.PATIENT_ADHERENCE: DISPENSING_EVENTS.ddl,
 }
 
+_STATE_PARTITIONS = 4
+
 
 def start_job(
     spark: SparkSession,
@@ -31,7 +33,9 @@ def start_job(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Start or resume a job. It looks things up in the warehouse and writes only to ``out_dir``."""
-    feed = read_feed(spark, feed_dir, FEED_SCHEMAS[job], files_per_batch)
+    keeps_state = job in (claims.THERAPY_MONTHLY_TREND, claims.PAID_LEDGER)
+    session = _small_state_session(spark) if keeps_state else spark
+    feed = read_feed(session, feed_dir, FEED_SCHEMAS[job], files_per_batch)
 
     def lookups() -> Tables:
         return Warehouse(spark, warehouse_dir).tables()
@@ -48,3 +52,16 @@ def start_job(
             return dispensing.start_late_deliveries(feed, lookups, out_dir, every=every)
         case _:
             return dispensing.start_patient_adherence(feed, lookups, out_dir, every=every)
+
+
+def _small_state_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session for an aggregation with few groups.
+
+    Every shuffle partition writes a state file in every batch, and a cluster has thousands. The
+    feed is still read and summed by as many tasks as it needs.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", _STATE_PARTITIONS)
+    return session
