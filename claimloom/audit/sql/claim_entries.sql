@@ -3,7 +3,8 @@ WITH images AS (
     SELECT log_id, side, CASE WHEN json_valid(image) THEN image END AS image
     FROM audit_log UNPIVOT INCLUDE NULLS (image FOR side IN (old_values, new_values))
 ), members AS (
-    SELECT log_id, side, image, CASE WHEN json_type(image) = 'OBJECT' THEN json_keys(image) END AS keys
+    SELECT log_id, side, image,
+        CASE WHEN json_type(image) = 'OBJECT' THEN json_keys(image) END AS keys
     FROM images
 ), by_type AS (
     SELECT log_id, side,

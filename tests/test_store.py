@@ -2,12 +2,13 @@
 
 import shutil
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from claimloom.schema import TABLES
-from claimloom.sources.scratch import materialize
+from claimloom.sources.scratch import materialize, scratch_folder
 from claimloom.sources.store import Change, StaleStoreError, TableStore
 from claimloom.sources.warehouse import Warehouse, init_warehouse, read_table
 from tests.support import settings
@@ -82,3 +83,9 @@ def test_a_new_warehouse_has_seven_empty_tables_with_their_schemas(spark, tmp_pa
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     (path,) = materialize(numbers(spark, 0, 3), "test").inputFiles()
     assert Path(path.removeprefix("file://")).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
