@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.operators.joins import lookup_join
-from claimloom.sources.scratch import materialize
+from claimloom.sources.scratch import Workspace, materialize
 
 
 def connected_components(links: DataFrame, first: str, second: str) -> DataFrame:
@@ -19,12 +19,13 @@ def connected_components(links: DataFrame, first: str, second: str) -> DataFrame
     edges = links.where(F.col(first) != F.col(second)).select(
         F.greatest(first, second).alias("high"), F.least(first, second).alias("low")
     )
-    while True:
-        edges = materialize(_small_star(_large_star(edges)), "components")
-        if _only_stars(edges):
-            break
-    members = edges.selectExpr("high AS node", "low AS component")
-    return members.unionByName(edges.selectExpr("low AS node", "low AS component").distinct())
+    with Workspace(links.sparkSession, "component-passes") as passes:
+        edges = passes.keep(edges.distinct())
+        while not _only_stars(edges):
+            edges = passes.keep(_small_star(_large_star(edges)))
+        members = edges.selectExpr("high AS node", "low AS component")
+        centres = edges.selectExpr("low AS node", "low AS component").distinct()
+        return materialize(members.unionByName(centres), "components")
 
 
 def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:

@@ -48,9 +48,16 @@ class Folder:
             self._fs.delete(draft, False)
             raise FileExistsError(f"{self.location}/{name}")
 
-    def create_temporary(self, prefix: str) -> str:
-        """Make a new, uniquely named subfolder that is removed when the application ends."""
-        path = self._child(f"{prefix}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(path)
-        self._fs.deleteOnExit(path)
-        return path.toString()
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder inside ``parent``. It goes when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Free the space now."""
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.sources.filesystem import Folder
+from claimloom.sources.filesystem import TemporaryFolder
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -23,7 +24,12 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Return a new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return Folder(spark, _shared_folder(spark)).create_temporary(purpose)
+    return TemporaryFolder(spark, _shared_folder(spark), purpose).location
+
+
+def _stored(rows: DataFrame, location: str) -> DataFrame:
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -32,7 +38,22 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This computes them once, cuts their lineage, fixes any non-deterministic column, and gives
     later steps column pruning and a true size for choosing joins.
     """
-    spark = rows.sparkSession
-    location = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return _stored(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
+
+
+class Workspace:
+    """Scratch space for the inner steps of one job, freed when its ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._folder = TemporaryFolder(spark, _shared_folder(spark), purpose)
+        self._steps = itertools.count()
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._folder.remove()
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, for rows that nothing reads after the block."""
+        return _stored(rows, f"{self._folder.location}/{next(self._steps)}")
