@@ -16,7 +16,6 @@ from claimloom.insights import queries as insights
 from claimloom.models import queries as models
 from claimloom.plans import queries as plans
 from claimloom.reports import queries as reports
-from claimloom.synthetic import queries as synthetic
 from claimloom.validation import queries as validation
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -33,5 +32,5 @@ def queries_of(*modules: ModuleType) -> dict[str, Query]:
 
 
 QUERIES = queries_of(
-    reports, dashboard, cleaning, previews, validation, plans, audit, insights, models, synthetic
+    reports, dashboard, cleaning, previews, validation, plans, audit, insights, models
 )

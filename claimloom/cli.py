@@ -25,7 +25,6 @@ from claimloom.sources.folders import raw_tables
 from claimloom.sources.store import Change, TableStore
 from claimloom.sources.warehouse import Warehouse, init_warehouse, read_table
 from claimloom.streaming.jobs import FEED_SCHEMAS, start_job
-from claimloom.synthetic.generate import Sizes, write_delivery
 from claimloom.validation.delivery import check_delivery
 
 Command = Callable[[SparkSession, Namespace], bool | None]
@@ -39,12 +38,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 1 if failed else 0
 
 
-def _generate(spark: SparkSession, args: Namespace) -> None:
-    """Write a made-up delivery of six CSV files."""
-    sizes = Sizes(args.patients, args.prescribers, args.claims)
-    write_delivery(spark, args.files, sizes, args.seed)
-
-
 def _init(spark: SparkSession, args: Namespace) -> None:
     """Create an empty warehouse, or reset one."""
     init_warehouse(spark, args.warehouse)
@@ -146,10 +139,6 @@ def _parser() -> ArgumentParser:
     )
     stamped.add_argument("--by", default=Stamp.by, help="user named in the audit log")
 
-    generate = add(_generate, "files")
-    for name, default in {**vars(Sizes()), "seed": 42}.items():
-        generate.add_argument(f"--{name}", type=int, default=default)
-
     add(_init, "warehouse")
     add(_check, "files", "warehouse", "out")
 

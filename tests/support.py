@@ -1,5 +1,6 @@
 """Builders and assertions that the tests share. All rows built here are made up."""
 
+import csv
 from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -10,7 +11,7 @@ import duckdb
 import pyarrow as pa
 
 from claimloom import schema
-from claimloom.schema import ROW_NO, TABLES
+from claimloom.schema import DELIVERED_TABLES, ROW_NO, TABLES
 from claimloom.sources.tables import Tables
 from tests.awkward import ARROW_TYPES
 
@@ -88,6 +89,18 @@ def raw(spark, table, rows):
     return spark.createDataFrame(pa.Table.from_pylist(numbered, layout))
 
 
+def deliver(folder, **rows):
+    """Write six CSV files with the given records, or one sound record. ``None`` omits a file."""
+    folder.mkdir()
+    for table in DELIVERED_TABLES:
+        if (content := rows.get(table.name, [{}])) is not None:
+            with open(folder / f"{table.name}.csv", "w", newline="") as file:
+                writer = csv.DictWriter(file, sorted(table.file_columns))
+                writer.writeheader()
+                writer.writerows(records(table, content))
+    return str(folder)
+
+
 def bundle(spark, build=stored, **rows):
     """All tables: the given rows for those that are named, and one sound row for the others."""
     return Tables(lambda table: build(spark, table, rows.get(table.name, [{}])))

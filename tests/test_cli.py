@@ -1,15 +1,26 @@
-"""The command line, from generating a delivery to querying the warehouse."""
+"""The command line, from checking a delivery to querying the warehouse."""
 
 from claimloom.cli import main
 from claimloom.sources.warehouse import Warehouse, read_table
-
-
-def test_a_generated_delivery_is_checked_loaded_queried_and_maintained(spark, tmp_path, capsys):
-    files, warehouse, out = (str(tmp_path / name) for name in ("files", "warehouse", "out"))
-    assert main(["generate", files, "--claims", "300"]) == 0
+from tests.support import deliver
+
+CLAIMS = [
+    {"claim_id": f"CLM{number:06d}", "claim_status": "Approved" if number % 3 else "Pending"}
+    for number in range(1, 301)
+]
+EVENTS = [
+    {"dispense_id": f"E{number}", "claim_id": claim["claim_id"], "days_to_deliver": number % 10}
+    for number, claim in enumerate(CLAIMS)
+    if claim["claim_status"] == "Approved"
+]
+
+
+def test_a_delivery_is_checked_loaded_queried_and_maintained(spark, tmp_path, capsys):
+    warehouse, out = str(tmp_path / "warehouse"), str(tmp_path / "out")
+    files = deliver(tmp_path / "files", claims=CLAIMS, dispensing_events=EVENTS)
     assert main(["init", warehouse]) == 0
     assert main(["check", files, warehouse, out]) == 0
-    options = ["--at", "2025-01-01", "--by", "me", "--cold-chain-brands", "Kelvorra"]
+    options = ["--at", "2025-01-01", "--by", "me", "--cold-chain-brands", "Alpha"]
     assert main(["load", files, warehouse, *options]) == 0
 
     tables = Warehouse(spark, warehouse).tables()

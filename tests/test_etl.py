@@ -1,6 +1,5 @@
 """Whole loads from CSV files, and publication. The faulty records are made up for the tests."""
 
-import csv
 from datetime import datetime
 
 import pytest
@@ -9,30 +8,18 @@ from claimloom.dashboard.selection import Selection
 from claimloom.plans import etl, publish
 from claimloom.plans.changes import Stamp
 from claimloom.plans.load import LoadPolicy, load_table
-from claimloom.schema import CLAIMS, DELIVERED_TABLES, PATIENTS, PRESCRIBERS
+from claimloom.schema import CLAIMS, PATIENTS, PRESCRIBERS
 from claimloom.sources.folders import adopt_tables, raw_tables
 from claimloom.sources.store import TableStore
 from claimloom.sources.warehouse import Warehouse, init_warehouse, read_table
 from claimloom.validation.stored import check_warehouse
-from tests.support import listing, raw, records, shown
+from tests.support import deliver, listing, raw, shown
 from tests.test_reports import EXAMPLE
 
 FIRST, SECOND = Stamp(datetime(2025, 7, 1)), Stamp(datetime(2025, 7, 2))
 LENIENT = LoadPolicy(quarantine=True)
 
 
-def deliver(folder, **rows):
-    """Write six CSV files with the given records, or one sound record. ``None`` omits a file."""
-    folder.mkdir()
-    for table in DELIVERED_TABLES:
-        if (content := rows.get(table.name, [{}])) is not None:
-            with open(folder / f"{table.name}.csv", "w", newline="") as file:
-                writer = csv.DictWriter(file, sorted(table.file_columns))
-                writer.writeheader()
-                writer.writerows(records(table, content))
-    return str(folder)
-
-
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return init_warehouse(spark, str(tmp_path / "warehouse"))
