@@ -11,6 +11,18 @@ import pyarrow as pa
 # 2 ** 64 divided by the golden ratio, the usual multiplier for hashing.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
+_CACHE_SIZED = 1 << 14
+
+
+def recycle_buffers() -> None:
+    """Have this process reuse the buffers of one portion for the next.
+
+    By default large buffers go back to the system, and every portion pays for fresh pages. The C
+    allocator keeps them once it has seen a larger one freed, so it is shown one, and Arrow uses it.
+    """
+    pa.set_memory_pool(pa.system_memory_pool())
+    np.empty(31 << 20, np.uint8)
+
 
 def scrambled(values: np.ndarray) -> np.ndarray:
     """Mix 64-bit values so that high and low bits are equally usable."""
@@ -26,10 +38,13 @@ def odd_multipliers(seed: int | tuple[int, ...], *shape: int) -> np.ndarray:
 def window_hashes(symbols: np.ndarray, width: int) -> np.ndarray:
     """One hash for each run of ``width`` consecutive 64-bit symbols."""
     hashes = np.zeros(max(len(symbols) - width + 1, 0), np.uint64)
-    for shift in range(width):
-        hashes *= GOLDEN
-        hashes += symbols[shift : shift + len(hashes)]
-    return scrambled(hashes)
+    for start in range(0, len(hashes), _CACHE_SIZED):
+        some = hashes[start : start + _CACHE_SIZED]
+        for shift in range(start, start + width):
+            some *= GOLDEN
+            some += symbols[shift : shift + len(some)]
+        some[:] = scrambled(some)
+    return hashes
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:

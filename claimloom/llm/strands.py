@@ -118,8 +118,7 @@ def _read_strands(
 ) -> tuple[list[bytes], list[bytes | None]]:
     """Each strand's digest, and its words if it has several edges and is new in this block."""
     spelled = words.vocabulary.take(words.codes)
-    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(spelled)], spelled), " ")
-    text = joined.cast(pa.binary())[0].as_py()
+    text = Words.joined(spelled, " ")
     offsets = bounds_of(pc.binary_length(spelled).to_numpy() + 1)
     lows, highs = offsets[starts].tolist(), (offsets[starts + edges + window - 1] - 1).tolist()
     digests, passages, seen = [], [], set()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-from claimloom.llm.arrays import runs
+from claimloom.llm.arrays import recycle_buffers, runs
 from claimloom.llm.documents import text_or_empty
 
 PORTION_BYTES = 4 << 20
@@ -39,6 +39,7 @@ class Layout:
 
 def portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
     """Divide a batch into runs of whole texts of about ``limit`` bytes."""
+    recycle_buffers()
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
     return runs((np.cumsum(sizes) - sizes) // limit)
 

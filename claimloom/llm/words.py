@@ -7,9 +7,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
-from claimloom.llm.arrays import bounds_of
+from claimloom.llm.arrays import GOLDEN, bounds_of, ranges, scrambled
 
 
 class Words(NamedTuple):
@@ -43,10 +42,21 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts())
 
     def hashes(self) -> np.ndarray:
-        """For each word, a 64-bit hash of its spelling."""
-        spellings = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-        return distinct[self.codes]
+        """For each word, a 64-bit hash of its spelling, which is read eight bytes at a time."""
+        offsets = bounds_of(pc.binary_length(self.vocabulary).to_numpy())
+        data = self.joined(self.vocabulary, "") + bytes(8)
+        at_any_byte = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+        chunks = (np.diff(offsets) + 7) // 8
+        places = np.repeat(offsets[:-1], chunks) + 8 * ranges(np.zeros_like(chunks), chunks)
+        left = (np.repeat(offsets[1:], chunks) - places).astype(np.uint64)
+        own_bytes = at_any_byte[places] << 8 * (8 - np.minimum(left, 8))
+        sums = np.cumsum(scrambled(scrambled(own_bytes) + left * GOLDEN))
+        return np.diff(np.append(np.uint64(0), sums)[bounds_of(chunks)]).take(self.codes)
+
+    @staticmethod
+    def joined(words: pa.Array, separator: str) -> bytes:
+        whole = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), separator)
+        return whole.cast(pa.binary())[0].as_py()
 
     def spelled(self, start: int, stop: int) -> list[str]:
         """The words at these positions, counted over the whole batch."""
