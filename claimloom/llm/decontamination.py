@@ -32,7 +32,7 @@ from claimloom.operators.joins import lookup_join
 from claimloom.sources.scratch import materialize
 
 _MATCHES = "array<struct<item_id: long, edits: int, end_word: long>>"
-_CELLS_AT_ONCE = 1 << 15
+_WORDS_AT_ONCE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,7 @@ class Matching:
 
     max_edit_share: float = 0.2
     target_recall: float = 0.99
-    index_bytes: int = 4 << 20
+    index_bytes: int = 2 << 20
 
     def __post_init__(self):
         if not (0 <= self.max_edit_share < 0.5 and 0 < self.target_recall < 1):
@@ -139,13 +139,15 @@ class _Shelf(NamedTuple):
         choices = known_pairs[: len(earliest)] - earliest + 1
         return np.unique(ranges(earliest[choices > 0], choices[choices > 0]))
 
-    def collisions(self, windows: np.ndarray) -> set[tuple[int, int]]:
+    def collisions(self, windows: np.ndarray) -> list[tuple[int, int]]:
         """The pairs of window and item that share the key of a walk."""
-        keys = walk_keys(windows, self.walks).ravel()
+        keys = walk_keys(windows, self.walks)
+        is_filed = np.asarray(pc.is_in(keys.ravel(), pa.array(self.keys)))
+        windows, keys = np.flatnonzero(is_filed) // keys.shape[1], keys.ravel()[is_filed]
         first = np.searchsorted(self.keys, keys)
         sizes = np.searchsorted(self.keys, keys, "right") - first
-        window = np.repeat(np.arange(len(keys)) // len(self.walks), sizes)
-        return set(zip(window.tolist(), self.items[ranges(first, sizes)].tolist()))
+        pairs = np.unique(np.repeat(windows, sizes) << 32 | self.items[ranges(first, sizes)])
+        return [divmod(pair, 1 << 32) for pair in pairs.tolist()]
 
 
 class _Index:
@@ -163,9 +165,10 @@ class _Index:
         for length in np.unique(lengths[lengths > 0]).tolist():
             members, walks = np.flatnonzero(lengths == length), matching.walks(length)
             rows = hashes[self._words.bounds[members, None] + np.arange(length)]
-            keys = walk_keys(rows, walks).ravel()
+            parts = np.array_split(rows, min(len(rows), 1 + rows.size * len(walks) // _WORDS_AT_ONCE))
+            keys = np.concatenate([walk_keys(part, walks).ravel() for part in parts])
             order = np.argsort(keys)
-            filed = keys[order], members[order // len(walks)]
+            filed = keys[order], members[order // (len(keys) // len(members))]
             self._shelves.append(_Shelf(length, matching.max_edits(length), walks, *filed))
 
     def search(self, texts: pa.Array) -> list[list[tuple]]:
@@ -192,7 +195,7 @@ class _Index:
         for shelf in self._shelves:
             known_pairs = marked[marks & np.uint64(1 << shelf.length % 64) > 0]
             all_starts = shelf.window_starts(known_pairs, len(hashes))
-            step = 1 + _CELLS_AT_ONCE // len(shelf.walks)
+            step = 1 + _WORDS_AT_ONCE // (len(shelf.walks) * shelf.length)
             for starts in (all_starts[at : at + step] for at in range(0, len(all_starts), step)):
                 texts = np.searchsorted(words.bounds, starts, "right") - 1
                 places = starts[:, None] + np.arange(shelf.length)

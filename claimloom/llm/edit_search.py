@@ -3,8 +3,8 @@
 The random walk of Chakraborty, Goldenberg and Koucký (CGK, 2016) writes out the word under a
 pointer, then moves the pointer on or not, by a coin that depends on the step and the word. Two
 walks that an edit has put out of step soon fall back in, so few edits become few differing
-positions. Sampling a handful of positions then gives a key that near sequences tend to share, and
-the walk is repeated until they almost surely do.
+positions. Sampling a handful of positions then gives a key that near sequences tend to share. Walk
+and sampling are repeated until they almost surely share one.
 """
 
 from __future__ import annotations
@@ -16,31 +16,28 @@ import numpy as np
 
 from claimloom.llm.arrays import odd_multipliers
 
-_SAMPLED_STEPS = 4
-_TRIALS = 500
-_WALKS_PER_TRY = 16
+KEYS_PER_WALK = 4
+
+_STEPS_PER_KEY = 4
+_TRIALS = 1000
+_WALKS_PER_TRY = 4
 
 
 def walk_keys(sequences: np.ndarray, walks: range) -> np.ndarray:
-    """One key per sequence and walk. Rows are 64-bit words, with 0 for padding."""
+    """A row of keys for each row of hashed words. 0 stands for the padding after a short text."""
     count, length = sequences.shape
-    coins, weights = _walk_tables(length, walks)
-    padded = np.pad(sequences, ((0, 0), (0, 1))).ravel()
-    pointers = np.repeat(np.arange(count) * (length + 1), len(walks)).reshape(count, len(walks))
-    keys = np.tile(np.array(walks, np.uint64), (count, 1))
-    for coin, weight in zip(coins, weights):
-        written = padded[pointers]
-        keys += written * weight
-        # The coin of the padding is always 0, so a pointer never leaves its row.
-        pointers += (written * coin).view(np.int64) < 0
-    return keys
-
-
-def _walk_tables(length: int, walks: range) -> tuple[np.ndarray, np.ndarray]:
-    """Per step and walk: the coin's hash function, and a weight that is 0 unless it is sampled."""
     steps = 2 * length  # A walk takes two steps per word on average.
-    coins, weights, draws = odd_multipliers((length, walks.start), 3, steps, len(walks))
-    return coins, weights * (draws <= np.sort(draws, axis=0)[min(_SAMPLED_STEPS, steps) - 1])
+    coins = odd_multipliers((length, walks.start), steps, len(walks), 1).astype(np.uint32)
+    padded = np.pad(sequences.astype(np.uint32), ((0, 0), (0, 1))).ravel()
+    pointers = np.tile(np.arange(count) * (length + 1), (len(walks), 1))
+    embedded = np.empty((steps, len(walks), count), np.uint32)
+    for coin, written in zip(coins, embedded):
+        padded.take(pointers, out=written, mode="clip")
+        # The coin of the padding is always 0, so a pointer never leaves its row.
+        pointers += written * coin >> 31
+    weights = odd_multipliers((length, walks.start, 1), _STEPS_PER_KEY, KEYS_PER_WALK, len(walks))
+    sampled = embedded[(weights >> 32) % np.uint64(steps), np.arange(len(walks))]
+    return np.einsum("skwc,skw->ckw", sampled, weights).reshape(count, -1)
 
 
 @cache
