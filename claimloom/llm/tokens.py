@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from collections.abc import Iterator, Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,7 +17,8 @@ from claimloom.llm.tasks import Layout, portions, share
 from claimloom.llm.words import Words
 
 _PORTION_BYTES = 8 << 20
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 1024
+_PLAIN_WORD = r"^\pL+[.,]?$"
 _SPACING_PROBE = " It's  a\ttest,\n\n12 3 . é\r\n's "
 
 
@@ -31,8 +35,12 @@ class Encoder:
         self._tokenizer.no_truncation()
         word_ids = [token for word in _SPACING_PROBE.split() for token in self._ids(word)]
         self._by_word = word_ids == self._ids(_SPACING_PROBE)
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        tokens = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(tokens.values()) + 1, bool)
+        self._ends_word[[n for token, n in tokens.items() if suffix and token.endswith(suffix)]] = True
         self._max_known = max_known
-        self._known: list[pa.RecordBatch] = []
+        self._known: list[pa.Table] = [_table(pa.array([], pa.string()), [], [0])]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts in one array, and the bounds of each text in it."""
@@ -47,26 +55,42 @@ class Encoder:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _look_up(self, vocabulary: pa.Array) -> pa.ListArray:
-        known = pa.Table.from_batches(self._known or [self._learn(vocabulary[:0])])
+        known = pa.concat_tables(self._known)
         known = known.filter(pc.is_in(known["word"], vocabulary))
-        learned = self._learn(vocabulary.filter(pc.invert(pc.is_in(vocabulary, known["word"]))))
-        self._known.append(learned)
+        new = vocabulary.filter(pc.invert(pc.is_in(vocabulary, known["word"])))
+        self._known.append(pa.concat_tables([known[:0], *self._learn(new)]).combine_chunks())
+        known = pa.concat_tables([known, self._known[-1]])
         if sum(map(len, self._known)) > self._max_known:
             # Frequent words are met early, so the later half is the one to forget.
             del self._known[len(self._known) // 2 :]
-        both = pa.Table.from_batches([*known.to_batches(), learned])
-        return both["ids"].combine_chunks().take(pc.index_in(vocabulary, both["word"]))
+        return known["ids"].combine_chunks().take(pc.index_in(vocabulary, known["word"]))
+
+    def _learn(self, words: pa.Array) -> Iterator[pa.Table]:
+        is_plain = np.asarray(pc.match_substring_regex(words, _PLAIN_WORD)) & self._ends_word.any()
+        for chosen, encode in ((is_plain, self._as_one_text), (~is_plain, self._word_by_word)):
+            some = words.filter(chosen)
+            for start in range(0, len(some), _WORDS_PER_CALL):
+                yield encode(some[start : start + _WORDS_PER_CALL])
+
+    def _as_one_text(self, words: pa.Array) -> pa.Table:
+        """Twice as fast. The letters of a plain word end in one marked token, and so does its stop."""
+        text = Words.joined(words, " ").decode()
+        ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+        ends = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)
+        expected = bounds_of(2 - np.asarray(pc.utf8_is_alpha(words)))
+        if expected[-1] != len(ends) - 1:
+            return self._word_by_word(words)
+        return _table(words, ids, ends[expected])
+
+    def _word_by_word(self, words: pa.Array) -> pa.Table:
+        spelled = words.to_pylist()
+        coded = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
+        return _table(words, coded.ids, np.searchsorted(coded.word_ids, np.arange(len(words) + 1)))
+
 
-    def _learn(self, words: pa.Array) -> pa.RecordBatch:
-        ids, sizes = [], np.zeros(len(words), np.int64)
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            coded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += coded.ids
-            owners = np.array(coded.word_ids, np.int64)
-            sizes[start : start + len(some)] = np.bincount(owners, minlength=len(some))
-        lists = pa.ListArray.from_arrays(bounds_of(sizes), pa.array(ids, pa.uint32()))
-        return pa.record_batch({"word": words, "ids": lists})
+def _table(words: pa.Array, ids: Sequence[int], bounds: Sequence[int]) -> pa.Table:
+    lists = pa.ListArray.from_arrays(bounds, pa.array(ids, pa.uint32()))
+    return pa.table({"word": words, "ids": lists})
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -83,6 +107,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     encoder = share(docs.sparkSession, Encoder(tokenizer_file))
 
     def cut(batches):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # A task has one core.
         for batch in batches:
             for portion in portions(batch["text"], _PORTION_BYTES):
                 ids, bounds = encoder.value.encode(batch["text"][portion])
