@@ -4,10 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _DRAWS = 1 << 52
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark pass 3 MB to Python at a time, unless the session asks for another size.
+
+    Batches of the default 64 MB are too large for Arrow's buffer pool, and cost fresh pages each.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 3 << 20)
 
 
 def text_or_empty() -> Column:
@@ -16,7 +26,8 @@ def text_or_empty() -> Column:
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and a ``text`` that is never null."""
+    """Only ``doc_id`` and a ``text`` that is never null, for array code to work on."""
+    use_small_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
 
 

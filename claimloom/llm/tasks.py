@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from claimloom.llm.arrays import recycle_buffers, runs
-from claimloom.llm.documents import text_or_empty
+from claimloom.llm.documents import text_or_empty, use_small_batches
 
 PORTION_BYTES = 4 << 20
 
@@ -46,6 +46,7 @@ def portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
 
 def per_text(work: Callable[[pa.Array], Sequence], ddl: str) -> Column:
     """A column that ``work`` computes from portions of the ``text`` column, one value per text."""
+    use_small_batches(SparkSession.active())
     result_type = DataType.fromDDL(ddl)
     arrow_type = to_arrow_type(result_type)
 

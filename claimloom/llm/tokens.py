@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +11,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from claimloom.llm.arrays import bounds_of, ranges, to_blobs
+from claimloom.llm.arrays import bounds_of, ranges, recycle_buffers, to_blobs
 from claimloom.llm.documents import one_per_id, texts_of
-from claimloom.llm.tasks import Layout, portions, share
+from claimloom.llm.tasks import Layout, share
 from claimloom.llm.words import Words
 
-_PORTION_BYTES = 8 << 20
+_PORTION_BYTES = 6 << 20
+_TOKENS_PER_BATCH = 1 << 20
 _WORDS_PER_CALL = 1024
 _PLAIN_WORD = r"^\pL+[.,]?$"
 _SPACING_PROBE = " It's  a\ttest,\n\n12 3 . é\r\n's "
@@ -108,16 +109,29 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
 
     def cut(batches):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # A task has one core.
-        for batch in batches:
-            for portion in portions(batch["text"], _PORTION_BYTES):
-                ids, bounds = encoder.value.encode(batch["text"][portion])
-                ids = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
-                sizes = np.diff(bounds).astype(np.int64) + 1
-                pieces = -(-sizes // capacity)
-                piece = ranges(np.zeros_like(pieces), pieces)
-                start = piece * capacity
-                length = np.minimum(np.repeat(sizes, pieces) - start, capacity)
-                doc_id = np.repeat(batch["doc_id"][portion].to_numpy(), pieces)
-                yield layout.batch(doc_id, piece, start, length, to_blobs(ids, bounds_of(length)))
+        recycle_buffers()
+        for texts in _gathered(batches):
+            ids, bounds = encoder.value.encode(texts["text"])
+            ids = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
+            sizes = np.diff(bounds).astype(np.int64) + 1
+            pieces = -(-sizes // capacity)
+            piece = ranges(np.zeros_like(pieces), pieces)
+            start = piece * capacity
+            length = np.minimum(np.repeat(sizes, pieces) - start, capacity)
+            doc_id = np.repeat(texts["doc_id"].to_numpy(), pieces)
+            rows = layout.table(doc_id, piece, start, length, to_blobs(ids, bounds_of(length)))
+            yield from rows.to_batches(1 + _TOKENS_PER_BATCH // capacity)
 
     return texts_of(one_per_id(docs)).mapInArrow(cut, layout.schema)
+
+
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join small batches, since a larger one has fewer distinct words for its size."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(part.nbytes for part in waiting) >= _PORTION_BYTES:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)

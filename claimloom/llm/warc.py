@@ -19,12 +19,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.llm.tasks import PORTION_BYTES, Layout
+from claimloom.llm.arrays import recycle_buffers
+from claimloom.llm.documents import use_small_batches
+from claimloom.llm.tasks import Layout
 
 Fields = list[tuple[str, str]]
 
 RECORD = "headers array<struct<name: string, value: string>>, block binary"
 
+_BYTES_AT_ONCE = 2 << 20
 _FOLD = re.compile(r"\r?\n[ \t]+")
 
 
@@ -81,17 +84,19 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
                 for fields, block, offset, damage in _parse(stream):
                     yield fields, block, name, offset, damage
 
+    use_small_batches(spark)
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     return files.mapInArrow(lambda batches: in_batches(records_of(batches), layout), layout.schema)
 
 
 def in_batches(records: Iterable[tuple], layout: Layout) -> Iterator[pa.RecordBatch]:
     """Gather rows that start with headers and a block into batches of bounded size."""
+    recycle_buffers()
     rows, size = [], 0
     for record in records:
         rows.append(record)
         size += len(record[1]) + 100 * (len(record[0]) + 1)
-        if size >= PORTION_BYTES:
+        if size >= _BYTES_AT_ONCE:
             yield layout.batch(*zip(*rows))
             rows, size = [], 0
     if rows:
@@ -123,7 +128,7 @@ def _record(stream: BinaryIO) -> tuple[Fields, bytes, str | None]:
     if not (length.isascii() and length.isdigit() and len(length) < 19):
         return fields, b"", "no content length"
     parts, missing = [], int(length)
-    while missing and (part := stream.read(min(missing, PORTION_BYTES))):
+    while missing and (part := stream.read(min(missing, _BYTES_AT_ONCE))):
         parts.append(part)
         missing -= len(part)
     return fields, b"".join(parts), "cut short" if missing else None
