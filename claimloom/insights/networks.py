@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from claimloom.operators.graph import connected_components
 from claimloom.operators.joins import lookup_join
-from claimloom.operators.overlap import shared_items
+from claimloom.operators.overlap import find_overlaps, set_profiles, shared_count
 from claimloom.operators.reshape import union_all
 from claimloom.sources.scratch import materialize
 from claimloom.sources.tables import Tables
@@ -81,31 +81,28 @@ def _listed(pairs: DataFrame) -> _Links:
 def _links_with_hubs(visits: DataFrame, hubs: DataFrame, min_shared: int) -> _Links:
     hub_visits = visits.join(hubs, "patient_id", "left_semi")
     circles = materialize(_circles(hub_visits), "circles")
-    pairs = materialize(
-        _pair_up(lookup_join(visits, hubs, ["patient_id"], "left_anti"))
-        .join(circles.toDF("one", "one_circle"), "one", "left")
-        .join(circles.toDF("other", "other_circle"), "other", "left")
-        .withColumn("circles", F.sort_array(F.array("one_circle", "other_circle")))
-        .selectExpr("one", "other", "patients", "circles[0] AS first", "circles[1] AS second"),
-        "pairs",
-    )
     circle_hubs = hub_visits.join(
         circles.where("prescriber_id = circle"), "prescriber_id", "left_semi"
     ).selectExpr("prescriber_id AS owner", "patient_id AS item")
-    shared_hubs = materialize(
-        shared_items(materialize(circle_hubs, "circle-hubs"), min_shared, pairs.dropna()),
-        "shared-hubs",
-    )
+    profiles = set_profiles(materialize(circle_hubs, "circle-hubs"))
+    members = circles.withColumnRenamed("circle", "owner")
+    hubs_of = members.join(profiles, "owner").select("prescriber_id", "profile")
 
     # Pairs that hubs alone already link are counted with their circles, and not again here.
+    shared = f"coalesce({shared_count('one_hubs', 'other_hubs')}, 0)"
     listed = _listed(
-        pairs.join(shared_hubs, ["first", "second"], "left")
-        .fillna({"shared": 0})
-        .where(f"shared < {min_shared} AND shared + patients >= {min_shared}")
+        _pair_up(lookup_join(visits, hubs, ["patient_id"], "left_anti"))
+        .join(hubs_of.toDF("one", "one_hubs"), "one", "left")
+        .join(hubs_of.toDF("other", "other_hubs"), "other", "left")
+        .where(f"{shared} < {min_shared} AND {shared} + patients >= {min_shared}")
     )
-    implied = _between_circles(circles, shared_hubs.where(F.col("shared") >= min_shared))
-    edges = materialize(listed.edges.union(implied.edges), "links")
-    return _Links(edges, listed.counts.union(implied.counts))
+
+    sizes = members.groupBy("owner").agg(F.count("*").alias("weight"))
+    overlaps = find_overlaps(profiles.join(sizes, "owner"), min_shared)
+    linked = members.join(overlaps.partners, "owner")
+    within_circles = linked.selectExpr("owner AS one", "prescriber_id AS other")
+    edges = union_all([listed.edges, within_circles, overlaps.edges])
+    return _Links(edges, listed.counts.union(linked.selectExpr("prescriber_id", "weight - 1")))
 
 
 def _circles(hub_visits: DataFrame) -> DataFrame:
@@ -119,22 +116,3 @@ def _circles(hub_visits: DataFrame) -> DataFrame:
     )
     names = fingerprints.groupBy(*halves).agg(F.min("prescriber_id").alias("circle"))
     return lookup_join(fingerprints, names, halves).select("prescriber_id", "circle")
-
-
-def _between_circles(circles: DataFrame, linked: DataFrame) -> _Links:
-    """The links that follow from ``linked`` circles. A circle may be linked with itself."""
-    sizes = circles.groupBy(F.col("circle").alias("partner")).agg(F.count("*").alias("members"))
-    both_ways = linked.selectExpr("stack(2, first, second, second, first) AS (circle, partner)")
-    partners = (
-        lookup_join(both_ways.distinct(), sizes, ["partner"])
-        .groupBy("circle")
-        .agg(F.expr("sum(members - int(partner = circle))").alias("links"))
-    )
-    members = lookup_join(circles, partners, ["circle"], "inner")
-    edges = union_all(
-        [
-            members.selectExpr("circle AS one", "prescriber_id AS other"),
-            linked.selectExpr("first AS one", "second AS other"),
-        ]
-    )
-    return _Links(edges, members.select("prescriber_id", "links"))

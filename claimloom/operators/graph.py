@@ -9,23 +9,26 @@ from claimloom.operators.joins import lookup_join
 from claimloom.sources.scratch import Workspace, materialize
 
 
-def connected_components(links: DataFrame, first: str, second: str) -> DataFrame:
+def connected_components(
+    links: DataFrame, first: str, second: str, max_files: int = 2**31 - 1
+) -> DataFrame:
     """Return ``node`` and ``component`` (its lowest node) for every node linked to a different one.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). Even a long chain takes only a logarithmic number of passes, and
-    the edges never multiply. Each pass is written out, so a lost executor repeats one at most.
+    the edges never multiply. Each pass is written out, in ``max_files`` files at most, so a lost
+    executor repeats no more than one.
     """
     edges = links.where(F.col(first) != F.col(second)).select(
         F.greatest(first, second).alias("high"), F.least(first, second).alias("low")
     )
     with Workspace(links.sparkSession, "component-passes") as passes:
-        edges = passes.keep(edges.distinct())
+        edges = passes.keep(edges.distinct().coalesce(max_files))
         while not _only_stars(edges):
-            edges = passes.keep(_small_star(_large_star(edges)))
+            edges = passes.keep(_small_star(_large_star(edges)).coalesce(max_files))
         members = edges.selectExpr("high AS node", "low AS component")
         centres = edges.selectExpr("low AS node", "low AS component").distinct()
-        return materialize(members.unionByName(centres), "components")
+        return materialize(members.unionByName(centres).coalesce(max_files), "components")
 
 
 def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:

@@ -1,80 +1,120 @@
-"""Finding the sets that share several items, without pairing all holders of a common item."""
+"""Counting and connecting the sets that share several items, without ever shuffling a pair.
+
+Each set becomes a *profile*: a bitmap of the 64 commonest items, and a list of its others. Profiles
+meet in blocks under the items that they hold. A pair counts only under the rarest item that it
+shares, where two bitmaps settle it, and is added up within the task. Thanks to prefix filtering
+(Chaudhuri, Ganti and Kaushik, 2006), a set's ``min_shared - 1`` commonest items need no meeting.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.operators.graph import connected_components
 from claimloom.operators.joins import lookup_join
+from claimloom.operators.ranking import rank_rows
 from claimloom.sources.scratch import materialize
 
-_PAIR = ["first", "second"]
-_HOLDERS_PER_BLOCK = 256
+_BITS = 64
+_HOLDERS_PER_BLOCK = 2048
 
 
-def shared_items(members: DataFrame, min_shared: int, also: DataFrame) -> DataFrame:
-    """Count, exactly, the items that pairs of sets have in common.
+class Overlaps(NamedTuple):
+    """What is known of the sets that overlap enough. A large enough set overlaps with itself.
 
-    This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Each set puts aside its
-    ``min_shared - 1`` commonest items. Two sets that share ``min_shared`` items must then share one
-    of the rest, so the items that nearly every set holds never produce a pair. They are looked up
-    afterwards, for the pairs that were found.
+    Attributes:
+        partners: Per ``owner`` that has any, the total ``weight`` of the sets that it overlaps.
+        edges: Pairs ``one`` and ``other``, just enough of them to connect all that overlap.
+    """
 
-    Args:
-        members: Distinct ``owner`` and ``item`` rows. Read several times.
-        min_shared: Every pair that shares this many items is in the result.
-        also: More pairs, as ``first`` <= ``second``, to count however little they share.
+    partners: DataFrame
+    edges: DataFrame
 
-    Returns:
-        ``first`` <= ``second`` and ``shared``. Pairs that share nothing are absent, and a set with
-        ``min_shared`` items is paired with itself.
-    """
-    holders = members.groupBy("item").agg(F.count("*").alias("holders"))
-    counted = lookup_join(members, holders, ["item"], "inner")
-    commonest_first = Window.partitionBy("owner").orderBy(F.desc("holders"), "item")
-    aside = materialize(
-        counted.withColumn("place", F.row_number().over(commonest_first))
-        .where(F.col("place") < min_shared)
-        .select("owner", "item"),
-        "common-items",
+
+def set_profiles(members: DataFrame) -> DataFrame:
+    """From distinct ``owner`` and ``item`` rows, each owner's ``profile`` and ranked ``items``."""
+    holders = materialize(members.groupBy("item").count(), "holders")
+    ranks = rank_rows(holders, [], [F.desc("count"), "item"]).selectExpr(
+        "item", "position - 1 AS rank", f"ceil(count / {_HOLDERS_PER_BLOCK}) AS blocks"
     )
-    rest = counted.join(aside, ["owner", "item"], "left_anti")
-    pairs = materialize(
-        _matches(rest)
-        .unionByName(also.select(*_PAIR, F.lit(0).alias("shared")))
-        .groupBy(*_PAIR)
-        .agg(F.sum("shared").alias("shared")),
-        "candidate-pairs",
+    profile = f"""struct(
+        bit_or(IF(rank < {_BITS}, shiftleft(1L, int(rank)), 0L)) AS bits,
+        collect_list(IF(rank >= {_BITS}, rank, NULL)) AS rare
+    ) AS profile"""
+    profiles = (
+        lookup_join(members, ranks, ["item"], "inner")
+        .groupBy("owner")
+        .agg(F.expr(profile), F.expr("sort_array(collect_list((rank, blocks))) AS items"))
     )
+    return materialize(profiles, "profiles")
 
-    def put_aside_by(side: str) -> DataFrame:
-        return pairs.join(aside.withColumnRenamed("owner", side), side).select(*_PAIR, "item")
-
-    confirmed = put_aside_by("first").union(put_aside_by("second")).distinct()
-    for side in _PAIR:
-        held = members.withColumnRenamed("owner", side)
-        confirmed = lookup_join(confirmed, held, [side, "item"], "left_semi")
-    return (
-        pairs.unionByName(confirmed.select(*_PAIR, F.lit(1).alias("shared")))
-        .groupBy(*_PAIR)
-        .agg(F.sum("shared").alias("shared"))
-        .where("shared > 0")
-    )
 
+def shared_count(one: str, other: str) -> str:
+    """SQL for the number of items that two profiles have in common."""
+    rare = f"coalesce(size({_shared_rare(one, other)}), 0)"
+    return f"(bit_count({one}.bits & {other}.bits) + greatest({rare}, 0))"
 
-def _matches(members: DataFrame) -> DataFrame:
-    """One row per pair of owners and item that both hold, with an item's work cut into blocks."""
-    blocks = F.ceil(F.col("holders") / _HOLDERS_PER_BLOCK)
-    in_every_block = members.select(
-        "item",
-        F.col("owner").alias("first"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
+
+def find_overlaps(profiles: DataFrame, min_shared: int) -> Overlaps:
+    """Find the sets that share ``min_shared`` items. Each profile also has a ``weight``."""
+    # Numbers stand in for the owners, because the least of a text would need the pairs sorted.
+    numbered = materialize(profiles.withColumn("number", F.monotonically_increasing_id()), "sets")
+    postings = numbered.selectExpr(
+        "number", "weight", "profile.*", f"inline(slice(items, {min_shared}, size(items)))"
     )
-    in_one_block = members.select(
-        "item", F.col("owner").alias("second"), F.pmod(F.xxhash64("owner"), blocks).alias("block")
+    partners = materialize(
+        _meetings(postings, postings, min_shared)
+        .groupBy("one.number")
+        .agg(F.sum("other.weight").alias("weight"), F.min("other.number").alias("lowest")),
+        "partners",
     )
-    return (
-        in_every_block.join(in_one_block, ["item", "block"])
-        .where(F.col("first") <= F.col("second"))
-        .select(*_PAIR, F.lit(1).alias("shared"))
+    overlapping = postings.join(partners, "number", "left_semi")
+    components = _components(overlapping, partners, min_shared)
+    owners = numbered.select("number", "owner")
+    edges = components.join(owners.toDF("node", "one"), "node").join(
+        owners.toDF("component", "other"), "component"
     )
+    weights = partners.join(owners, "number").select("owner", "weight")
+    return Overlaps(weights, edges.select("one", "other"))
+
+
+def _components(postings: DataFrame, partners: DataFrame, min_shared: int) -> DataFrame:
+    """Borůvka's method: each component joins its lowest neighbour, until none has one.
+
+    Only the holders of an item that are outside its lowest component have to look again.
+    """
+    edges = partners.select("number", "lowest")
+    while True:
+        components = connected_components(edges, "number", "lowest")
+        labelled = postings.join(components.toDF("number", "component"), "number", "left")
+        labelled = labelled.withColumn("component", F.coalesce("component", "number"))
+        leading = labelled.groupBy("rank").agg(F.min("component").alias("leading"))
+        outsiders = lookup_join(labelled, leading, ["rank"]).where("component != leading")
+        bridges = materialize(
+            _meetings(outsiders, labelled, min_shared)
+            .where("one.component != other.component")
+            .groupBy("one.component")
+            .agg(F.min("other.component").alias("lowest")),
+            "bridges",
+        )
+        if bridges.isEmpty():
+            return components
+        edges = components.toDF("number", "lowest").union(bridges)
+
+
+def _shared_rare(one: str, other: str) -> str:
+    both_have = f"size({one}.rare) > 0 AND size({other}.rare) > 0"
+    return f"IF({both_have}, array_intersect({one}.rare, {other}.rare), NULL)"
+
+
+def _meetings(visitors: DataFrame, hosts: DataFrame, min_shared: int) -> DataFrame:
+    """Each overlapping pair once, as ``one`` and ``other``, for the caller to aggregate."""
+    one = visitors.withColumn("block", F.expr("explode(sequence(0L, blocks - 1))")).alias("one")
+    other = hosts.withColumn("block", F.expr("pmod(xxhash64(number), blocks)")).alias("other")
+    is_rarest_shared = f"""coalesce(array_max({_shared_rare("one", "other")}) = one.rank,
+        shiftrightunsigned(one.bits & other.bits, int(least(one.rank, {_BITS}))) = 1)"""
+    meet = f"one.rank = other.rank AND one.block = other.block AND {is_rarest_shared}"
+    return one.join(other, F.expr(f"{meet} AND {shared_count('one', 'other')} >= {min_shared}"))

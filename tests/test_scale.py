@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import accumulate, combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -140,7 +141,7 @@ def networks_of(spark, visits, *options):
 @pytest.mark.parametrize(("min_shared", "hub_above"), [(3, 0), (3, 6), (2, 4), (1, 5)])
 def test_networks_are_exact_whichever_patients_count_as_hubs(spark, min_shared, hub_above):
     luck = random.Random(hub_above)
-    reach = [50, 30, 22, 15, 9, 8, *luck.choices(range(1, 7), k=40)]
+    reach = [50, 30, 22, 15, 9, 8, *luck.choices(range(1, 7), k=40 if hub_above else 120)]
     visits = [
         (f"P{patient}", f"R{prescriber}")
         for patient, count in enumerate(reach)
@@ -154,3 +155,19 @@ def test_fifty_million_links_through_hubs_are_counted_without_being_listed(spark
     prescribers = [f"R{number:05d}" for number in range(10_000)]
     visits = [(patient, prescriber) for patient in "ABC" for prescriber in prescribers]
     assert networks_of(spark, visits) == [(p, "R00000", 10_000, 9_999) for p in prescribers]
+
+
+def test_twenty_hubs_that_overlap_at_random_give_exact_links(spark):
+    hubs = np.random.default_rng(5).integers(1, 1 << 20, 10_000)
+    hubs[:4] = [0b1, 0b11, 0b111 << 20, 0b111 << 20]
+    names = [f"R{number:05d}" for number in range(len(hubs))]
+    visits = [(f"P{hub}", names[n]) for hub in range(23) for n in np.flatnonzero(hubs >> hub & 1)]
+    network, links = np.arange(len(hubs)), []
+    for number, own in enumerate(hubs):
+        linked = np.bitwise_count(hubs & own) >= 3
+        linked[number] = True
+        links.append(int(linked.sum()) - 1)
+        network[np.isin(network, network[linked])] = network[linked].min()
+    sizes = np.bincount(network)
+    expected = [(names[n], names[low], sizes[low], links[n]) for n, low in enumerate(network)]
+    assert networks_of(spark, visits) == expected
