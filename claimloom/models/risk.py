@@ -28,6 +28,9 @@ _HASHED_FEATURES = 2**15
 # holds rare categories near the average and lets frequent ones speak for themselves.
 _PRIOR_PRECISION = 8.0
 
+# The fit stops when it has converged. One that has not after this many steps is an error.
+MAX_ITERATIONS = 1000
+
 # Scores are compared at this resolution when ranking quality is measured.
 _SCORE_STEPS = 10_000
 
@@ -49,7 +52,7 @@ def train(examples: DataFrame, features: Sequence[str], store: TableStore) -> No
         sum_or_zero("weight"), sum_or_zero(F.col("weight") * F.col("label"))
     ).first()
 
-    pipeline_path = None
+    pipeline_path, iterations = None, 0
     if 0 < positives < rows:
         hasher = FeatureHasher(
             numFeatures=_HASHED_FEATURES,
@@ -61,14 +64,18 @@ def train(examples: DataFrame, features: Sequence[str], store: TableStore) -> No
             weightCol="weight",
             regParam=_PRIOR_PRECISION / rows,
             standardization=False,
-            maxIter=25,
+            maxIter=MAX_ITERATIONS,
             tol=1e-4,
             probabilityCol="probabilities",
         )
+        fitted = Pipeline(stages=[hasher, regression]).fit(folded)
+        iterations = fitted.stages[-1].summary.totalIterations
+        if iterations >= MAX_ITERATIONS:
+            raise ArithmeticError(f"The model has not converged after {iterations} iterations.")
         pipeline_path = f"pipelines/{uuid.uuid4().hex}"
-        Pipeline(stages=[hasher, regression]).fit(folded).save(f"{store.root}/{pipeline_path}")
-    summary = [(rows, positives / rows if rows else 0.0, pipeline_path)]
-    ddl = "examples bigint, share double, pipeline string"
+        fitted.save(f"{store.root}/{pipeline_path}")
+    summary = [(rows, positives / rows if rows else 0.0, pipeline_path, iterations)]
+    ddl = "examples bigint, share double, pipeline string, iterations int"
     store.save("model", literal_rows(store.spark, summary, ddl))
 
 
