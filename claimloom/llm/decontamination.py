@@ -165,10 +165,10 @@ class _Index:
         for length in np.unique(lengths[lengths > 0]).tolist():
             members, walks = np.flatnonzero(lengths == length), matching.walks(length)
             rows = hashes[self._words.bounds[members, None] + np.arange(length)]
-            parts = np.array_split(rows, min(len(rows), 1 + rows.size * len(walks) // _WORDS_AT_ONCE))
-            keys = np.concatenate([walk_keys(part, walks).ravel() for part in parts])
-            order = np.argsort(keys)
-            filed = keys[order], members[order // (len(keys) // len(members))]
+            parts = min(len(rows), 1 + rows.size * len(walks) // _WORDS_AT_ONCE)
+            keys = np.vstack([walk_keys(some, walks) for some in np.array_split(rows, parts)])
+            order = np.argsort(keys, axis=None)
+            filed = keys.ravel()[order], members[order // keys.shape[1]]
             self._shelves.append(_Shelf(length, matching.max_edits(length), walks, *filed))
 
     def search(self, texts: pa.Array) -> list[list[tuple]]:

@@ -85,7 +85,8 @@ def fit_language_model(
     if not languages:
         return LanguageModel((), spectrum, np.zeros((1 << spectrum.bits, 0), np.float32))
     quota = max(landmarks // len(languages), 16)
-    packed = _packed_rows(usable.where(in_sample("lang", sizes, quota)), spectrum, 2 * quota * len(sizes))
+    chosen = usable.where(in_sample("lang", sizes, quota))
+    packed = _packed_rows(chosen, spectrum, most=2 * quota * len(languages))
     shared, count = share(docs.sparkSession, packed), len(packed)
 
     def add_normal_equations(batch, total):

@@ -94,7 +94,7 @@ def preference_pairs(grades: DataFrame, opponents: int) -> DataFrame:
 
 
 def fit_bradley_terry(features: DataFrame, pairs: DataFrame, ridge: float = 1e-4) -> list[float]:
-    """The feature weights that best explain all ``winner`` and ``loser`` pairs, if there are any."""
+    """The weights that best explain all ``winner`` and ``loser`` pairs, if there are any."""
     games = (
         pairs.select("winner", "loser")
         .join(features.toDF("winner", "won"), "winner")
@@ -118,7 +118,7 @@ def grade_by_quantile(
     poor_share: float | None,
     grades: DataFrame | None = None,
 ) -> DataFrame:
-    """Score against the ``poor_share`` quantile, or else the one that best reproduces ``grades``."""
+    """Score against the ``poor_share`` quantile, or else the one that best fits ``grades``."""
     ranked = features.select("doc_id", _strength(weights).alias("strength"))
     if poor_share is None:
         line = _best_line(lookup_join(ranked, grades, ["doc_id"]))

@@ -144,7 +144,7 @@ class _Rotation(NamedTuple):
 
 
 def _with_reach(queries: DataFrame, ranked: DataFrame, count: int, k: int) -> DataFrame:
-    """Add ``floor``, a score that ``k`` others attain, and ``reach``, the last position that can."""
+    """Add ``floor``, a score that ``k`` others attain, and the last position within ``reach``."""
     longest = ranked.where(F.col("position") <= _VECTORS_AT_ONCE + k).toArrow()["vector"]
     seeds = _matrix(longest, pc.max(pc.list_value_length(longest)).as_py() or 1)
     spacing = max(1, math.ceil(count / _MILESTONES))

@@ -2,7 +2,8 @@ WITH worded AS (
     SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM documents
 ), windows AS (
     SELECT doc_id, unnest(range(1, len(words) - 11)) AS start,
-        unnest([array_to_string(words[i:i + 12], ' ') FOR i IN range(1, len(words) - 11)]) AS passage
+        unnest([array_to_string(words[i:i + 12], ' ') FOR i IN range(1, len(words) - 11)])
+            AS passage
     FROM worded
 ), repeats AS (
     SELECT doc_id, start FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY passage)

@@ -39,7 +39,8 @@ class Encoder:
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         tokens = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(tokens.values()) + 1, bool)
-        self._ends_word[[n for token, n in tokens.items() if suffix and token.endswith(suffix)]] = True
+        if suffix:
+            self._ends_word[[n for token, n in tokens.items() if token.endswith(suffix)]] = True
         self._max_known = max_known
         self._known: list[pa.Table] = [_table(pa.array([], pa.string()), [], [0])]
 
@@ -74,7 +75,7 @@ class Encoder:
                 yield encode(some[start : start + _WORDS_PER_CALL])
 
     def _as_one_text(self, words: pa.Array) -> pa.Table:
-        """Twice as fast. The letters of a plain word end in one marked token, and so does its stop."""
+        """Twice as fast. A plain word's letters end in one marked token, and so does its stop."""
         text = Words.joined(words, " ").decode()
         ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
         ends = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)

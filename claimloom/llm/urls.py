@@ -117,6 +117,5 @@ def _expressions(entries: DataFrame) -> Column:
     )
     domains = f"array_distinct(transform({labels}, n -> substring_index(host, '.', -n)))"
     sections = f"transform(filter({lengths}, n -> n <= length(path)), n -> domain || left(path, n))"
-    return F.expr(
-        f"array_append(flatten(transform({domains}, domain -> {sections})), host || path || '{EXACT}')"
-    )
+    prefixes = F.expr(f"flatten(transform({domains}, domain -> {sections}))")
+    return F.array_append(prefixes, F.concat("host", "path", F.lit(EXACT)))

@@ -52,9 +52,11 @@ def test_odd_rows_and_a_benchmark_in_several_parts(spark, matching):
     items = [(1, question), (1, question), (2, question), (None, "zebra"), (3, None), (4, "?!")]
     leaks = ["filler " * 30_000 + "WHICH planet, is third\nfrom the Sun", "A zebra."]
     halves = ["so which planet is", "third from the sun"]
-    docs, benchmark = documents(spark, enumerate(leaks + halves + ODD_TEXTS)), table(spark, items, ITEMS)
+    docs = documents(spark, enumerate(leaks + halves + ODD_TEXTS))
+    benchmark = table(spark, items, ITEMS)
     report = sorted(contamination_report(docs, benchmark, matching).collect())
-    assert report == [(0, True, 2, 0), (1, True, 1, 0), *((n, False, 0, None) for n in range(2, 12))]
+    assert report[:2] == [(0, True, 2, 0), (1, True, 1, 0)]
+    assert report[2:] == [(n, False, 0, None) for n in range(2, 12)]
     kept = drop_contaminated(docs, benchmark, matching)
     assert (kept.count(), kept.columns[2:]) == (10, list(CLASHING))
     assert find_items(docs, benchmark.limit(0)).isEmpty()

@@ -27,7 +27,7 @@ def test_unseen_and_odd_texts_each_get_an_answer(spark):
     known = documents(spark, [(n, text(n, 30)) for n in range(90)] + [(90, None), (91, "1 2")])
     lang = F.expr("CASE WHEN doc_id % 7 > 0 THEN IF(doc_id % 2 = 0, 'aa', 'bb') END")
     model = fit_language_model(known.withColumn("lang", lang), docs_per_language=30, landmarks=32)
-    unseen = [(100, text(100, 4)), (101, text(101, 4)), (None, text(2, 3) + " " + text(103, 20_000))]
+    unseen = [(100, text(100, 4)), (101, text(101, 4)), (None, text(2, 3) + text(103, 20_000))]
     rows = identify_languages(documents(spark, unseen * 2 + list(enumerate(ODD_TEXTS))), model)
     rows = rows.collect()
     assert [row[:2] for row in rows[:6]] == [(100, "aa"), (101, "bb"), (None, "bb")] * 2

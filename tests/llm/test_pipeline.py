@@ -36,7 +36,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 
     *filters, (_, pack) = corpus_pipeline.STAGES
     for (_, stage), gone in zip(filters, [TOXIC, [NEAR_COPY], [], [LEAK]], strict=True):
-        docs, expected = materialize(stage(spark, docs, str(tmp_path)), "test"), expected - set(gone)
+        docs = materialize(stage(spark, docs, str(tmp_path)), "test")
+        expected -= set(gone)
         assert docs.columns == ["doc_id", "text", *CLASHING, "n_chars"]
         assert sorted(row.doc_id for row in docs.collect()) == sorted(expected)
     shortened = " ".join(prose(303, 50))

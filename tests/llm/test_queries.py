@@ -15,7 +15,8 @@ def test_query_matches_its_specification(spark, sample_dir, name):
     with duckdb.connect() as connection:
         for table in ("documents", "embeddings", "pages"):
             connection.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
-        expected, result = connection.sql(load_spec(name)), getattr(queries, name)(spark, sample_dir)
+        expected = connection.sql(load_spec(name))
+        result = getattr(queries, name)(spark, sample_dir)
         assert result.columns == expected.columns
         assert bag(result.collect()) == bag(expected.fetchall())
 

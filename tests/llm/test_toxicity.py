@@ -21,7 +21,8 @@ def model(spark):
         return " ".join([*prose(number, 30), "a good book", *insults])
 
     docs = documents(spark, [(n, text(n)) for n in range(400)] + [(400, None), (401, "")])
-    labels = [(n, int(n % 4 == 0)) for n in range(1, 402)] + [(0, None), (None, 1), (4, 1), (999, 1)]
+    labels = [(n, int(n % 4 == 0)) for n in range(1, 402)]
+    labels += [(0, None), (None, 1), (4, 1), (999, 1)]
     return fit_toxicity_model(docs, table(spark, labels, "doc_id long, toxic int"))
 
 

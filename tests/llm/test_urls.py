@@ -17,8 +17,8 @@ JUDGED = {
     "http://myexample.net/en/": ("myexample.net", "/en/", "net/", "block"),
     "http://example.net?/en/": ("example.net", "", None, "allow"),
     "x://É.com/?to=http://example.com/de/": ("É.com", "/", None, "allow"),
-    "https://spam.example.org/fr/7?x": ("spam.example.org", "/fr/7", "spam.example.org/fr/7#", "block"),
-    "https://spam.example.org/fr/7a": ("spam.example.org", "/fr/7a", "org/fr/", "allow"),
+    "https://ad.example.org/fr/7?x": ("ad.example.org", "/fr/7", "ad.example.org/fr/7#", "block"),
+    "https://ad.example.org/fr/7a": ("ad.example.org", "/fr/7a", "org/fr/", "allow"),
     "http://a.io/" + "b/" * 9_000: ("a.io", "/" + "b/" * 9_000, None, "allow"),
     "example.net/en/": ("", "", None, "allow"),
     "": ("", "", None, "allow"),
@@ -28,7 +28,7 @@ JUDGED = {
 
 @pytest.mark.parametrize("filter_bytes", [1 << 20, 64], ids=["roomy", "saturated"])
 def test_the_longest_entry_decides_and_false_hits_are_removed(spark, filter_bytes):
-    spam = spark.range(3000).selectExpr("'http://spam.example.org/fr/' || id AS url")
+    spam = spark.range(3000).selectExpr("'http://ad.example.org/fr/' || id AS url")
     rules = [*URL_RULES, ("NET", "/", "allow"), (None, "/", "block"), ("io", "/", None)]
     entries = site_rules(table(spark, rules, RULES)).union(listed_urls(spam))
     rows = [*enumerate(JUDGED), *((None, url) for url in JUDGED)] * 2

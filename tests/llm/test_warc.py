@@ -13,7 +13,8 @@ from claimloom.llm.web_pages import Page, Response, parse_html, read_page
 from tests.support import bag
 
 HTML = b'<title>A &amp; B</title><script>"</p>"</script><p>One <a href="/x?a&amp;b">two</a><p>3'
-BLOCK = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nSet-Cookie: a\r\nSet-Cookie: b\r\n\r\n" + HTML
+HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nSet-Cookie: a\r\nSet-Cookie: b\r\n\r\n"
+BLOCK = HEAD + HTML
 HEADERS = [
     ("WARC-Type", "response"),
     ("warc-record-id", "<urn:test:1>"),
@@ -35,7 +36,8 @@ def test_any_bytes_survive_a_round_trip(spark, tmp_path, compress):
     rows = read_warc(spark, f"{tmp_path}/out").collect()
     assert sorted(bytes(row.block) for row in rows) == sorted(block or b"" for block in blocks)
     for row in rows:
-        assert (row.headers, row.damage) == ([*HEADERS, ("Content-Length", str(len(row.block)))], None)
+        assert row.headers == [*HEADERS, ("Content-Length", str(len(row.block)))]
+        assert row.damage is None
 
 
 def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
@@ -48,7 +50,8 @@ def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
 
 
 def test_derived_records_are_linked_and_keep_the_sources_headers_and_digests(spark, tmp_path):
-    records = spark.createDataFrame([(HEADERS, BLOCK), ([("WARC-Type", "request")], b"GET")], RECORD)
+    request = ([("WARC-Type", "request")], b"GET")
+    records = spark.createDataFrame([(HEADERS, BLOCK), request], RECORD)
     write_derivatives(records.selectExpr("*", "1 AS kind"), str(tmp_path))
     text, about = (
         describe_records(read_warc(spark, f"{tmp_path}/{kind}")).collect()[0]
@@ -72,7 +75,7 @@ def test_derived_records_are_linked_and_keep_the_sources_headers_and_digests(spa
 def test_odd_records_have_defined_derivatives(spark):
     bare = [("WARC-Type", "response"), ("WARC-Date", None), (None, "x")]
     image = b"HTTP/1.1 200 OK\r\nContent-Type: image/png\r\n\r\n\x89PNG"
-    records = spark.createDataFrame([(None, BLOCK), (bare, None), (bare, image), (bare, image)], RECORD)
+    records = spark.createDataFrame([(None, BLOCK), (bare, None), *[(bare, image)] * 2], RECORD)
     derived = describe_records(derive_records(records)).selectExpr("warc_type", "content = ''")
     assert bag(derived.collect()) == {("conversion", True): 1, ("metadata", False): 3}
     assert derive_records(records.limit(0)).isEmpty()
