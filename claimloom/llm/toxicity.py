@@ -52,7 +52,7 @@ def fit_toxicity_model(
     labels: DataFrame,
     docs_per_class: int = 5_000,
     max_cues: int = 512,
-    ridge: float = 0.01,
+    ridge: float = 0.001,
 ) -> ToxicityModel:
     """Learn spelling from all of ``docs``, and toxicity from ``labels`` (``doc_id``, ``toxic``).
 
@@ -74,7 +74,7 @@ def fit_toxicity_model(
             parts = (texts[at : at + _TEXTS_AT_ONCE] for at in range(0, len(texts), _TEXTS_AT_ONCE))
             return [row for part in parts for row in _cue_matrix(Words.of(part), cues)]
 
-        measured = examples.select("doc_id", "toxic", per_text(measure, "array<float>").alias("uses"))
+        measured = examples.withColumn("uses", per_text(measure, "array<float>")).drop("text")
         table = measured.limit(bound).toArrow().sort_by("doc_id")
     uses = table["uses"].combine_chunks().flatten().to_numpy().reshape(len(table), len(cues))
     bias, *weights = _logistic_regression(uses, table["toxic"].to_numpy(), ridge)
@@ -132,7 +132,8 @@ def _significant_cues(examples: DataFrame, most: int) -> list[str]:
     cues = f"array_append(transform({lengths}, n -> concat(left(word, n), '{WILDCARD}')), word)"
     toxic, clean = F.col("toxic"), F.col("clean")
     seen = toxic / (toxic + clean)
-    evidence = toxic * F.log(seen / expected) + F.zeroifnull(clean * F.log((1 - seen) / (1 - expected)))
+    evidence = toxic * F.log(seen / expected)
+    evidence += F.zeroifnull(clean * F.log((1 - seen) / (1 - expected)))
     best = (
         by_word.selectExpr(f"explode({cues}) AS cue", "toxic", "clean")
         .groupBy("cue")
@@ -183,16 +184,22 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def _logistic_regression(uses: np.ndarray, toxic: np.ndarray, ridge: float) -> np.ndarray:
-    """The bias and the weights, by Newton's method."""
+    """The bias and the weights, by Newton's method with step halving."""
     # The empty text is added as a clean example, so that without evidence nothing is toxic.
-    inputs = np.pad(np.pad(uses, ((0, 1), (0, 0))), ((0, 0), (1, 0)), constant_values=1)
+    inputs = np.column_stack([np.ones(len(uses) + 1), np.pad(uses, ((0, 1), (0, 0)))])
     targets, weights = np.append(toxic, 0), np.zeros(inputs.shape[1])
-    for _ in range(100):
+
+    def loss(weights: np.ndarray) -> float:
+        margins = inputs @ weights * (1 - 2 * targets)
+        return np.logaddexp(0, margins).sum() + ridge / 2 * weights @ weights
+
+    while True:
         chance = _sigmoid(inputs @ weights)
         gradient = inputs.T @ (chance - targets) + ridge * weights
         curvature = (inputs.T * (chance * (1 - chance))) @ inputs + ridge * np.eye(len(weights))
         step = np.linalg.solve(curvature, gradient)
+        while loss(weights - step) >= loss(weights):
+            step /= 2
+            if gradient @ step < 1e-9:
+                return weights
         weights -= step
-        if np.abs(step).max() < 1e-6:
-            return weights
-    raise ArithmeticError("The toxicity classifier did not converge; raise its ridge.")
