@@ -7,25 +7,22 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.images import write_image
+from claimloom.functions.images import read_image, write_image
 from claimloom.functions.terms import wall_time
 from claimloom.operators.merge import ACTION, BEFORE
-from claimloom.schema import Table
+from claimloom.schema import CLAIMS, Table
 
 
 def audit_changes(
-    changed: DataFrame, table: Table, audit_log: DataFrame, changed_by: str, changed_at: datetime
+    changed: DataFrame, table: Table, log_id: Column, changed_by: str, changed_at: datetime
 ) -> DataFrame:
-    """One new entry per row of ``changed`` that has an ``action``, even if no value differs.
+    """One new entry per row of ``changed``, even if no value differs.
 
-    ``changed`` holds the table's columns, ``action`` and ``before``, as a merge returns them. The
-    new ``log_id`` values are unique and above all of ``audit_log``'s. They have gaps, because tasks
-    number their rows independently.
+    ``changed`` holds the table's columns, ``action`` and ``before``, as a merge returns them.
     """
-    last_id = audit_log.agg(F.coalesce(F.max("log_id"), F.lit(0))).scalar()
     after = F.when(F.col(ACTION) != "DELETE", F.struct(*table.columns))
-    return changed.where(F.isnotnull(ACTION)).select(
-        (last_id + 1 + F.monotonically_increasing_id()).alias("log_id"),
+    return changed.select(
+        log_id.alias("log_id"),
         F.lit(table.name).alias("table_name"),
         F.col(table.key).alias("record_id"),
         ACTION,
@@ -34,3 +31,23 @@ def audit_changes(
         write_image(F.col(BEFORE)).alias("old_values"),
         write_image(after).alias("new_values"),
     )
+
+
+def with_key_fields(entries: DataFrame) -> DataFrame:
+    """Add the status, payment and timestamps of both images of claim entries as plain columns."""
+    names = ("claim_status", "paid_amount_usd", "created_at", "updated_at")
+    fields = [CLAIMS.field(name) for name in names]
+    return (
+        entries.transform(read_image, "old_values", "old", fields)
+        .transform(read_image, "new_values", "new", fields)
+        .selectExpr(
+            *entries.columns,
+            "old.claim_status AS old_status",
+            "new.claim_status AS new_status",
+            "old.paid_amount_usd AS old_paid_usd",
+            "new.paid_amount_usd AS new_paid_usd",
+            "new.created_at AS new_created_at",
+            "old.updated_at AS old_updated_at",
+            "new.updated_at AS new_updated_at",
+        )
+    )

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from claimloom import schema
 from claimloom.functions.terms import DEFAULT_SUPPLY_DAYS, is_denied
-from claimloom.functions.values import present, stripped
+from claimloom.functions.values import ISO_DATE, present, stripped
 from claimloom.operators import cleaning as steps
-from claimloom.schema import MONEY, ROW_NO, SMALLINT, TEXT, Table
+from claimloom.schema import DATE, MONEY, ROW_NO, SMALLINT, TEXT, Table
 
 # The struct column that keeps a record's text as it was delivered.
 RAW = "raw"
@@ -51,26 +51,29 @@ def clean_prescribers(raw: DataFrame) -> DataFrame:
     return clean(raw, schema.PRESCRIBERS)
 
 
-def clean_patients(raw: DataFrame) -> DataFrame:
+def clean_patients(raw: DataFrame, date_format: str = ISO_DATE) -> DataFrame:
     """Tidy and type the values; drop records with an unknown gender or insurance type."""
-    return clean(raw, schema.PATIENTS)
+    return clean(raw, schema.PATIENTS, date_format=date_format)
 
 
-def clean_claims(raw: DataFrame) -> DataFrame:
+def clean_claims(raw: DataFrame, date_format: str = ISO_DATE) -> DataFrame:
     """Type the values with defaults, give denials a reason, and drop unknown statuses."""
-    return clean(raw, schema.CLAIMS)
+    return clean(raw, schema.CLAIMS, date_format=date_format)
 
 
-def clean_dispensing(raw: DataFrame) -> DataFrame:
+def clean_dispensing(raw: DataFrame, date_format: str = ISO_DATE) -> DataFrame:
     """Read the dates leniently and default the counts to 0. Nothing is rejected."""
-    return clean(raw, schema.DISPENSING_EVENTS)
+    return clean(raw, schema.DISPENSING_EVENTS, date_format=date_format)
 
 
 def clean(
-    raw: DataFrame, table: Table, cold_chain_brands: Sequence[str] = STANDARD_COLD_CHAIN_BRANDS
+    raw: DataFrame,
+    table: Table,
+    cold_chain_brands: Sequence[str] = STANDARD_COLD_CHAIN_BRANDS,
+    date_format: str = ISO_DATE,
 ) -> DataFrame:
     """Clean any table's file. Returns ``row_no`` and the table's columns but its timestamps."""
-    screened = screen(first_records(raw, table), table, cold_chain_brands)
+    screened = screen(first_records(raw, table), table, cold_chain_brands, date_format)
     return steps.reject_rows(screened).select(ROW_NO, *table.data_columns)
 
 
@@ -90,7 +93,10 @@ def with_raw_text(records: DataFrame, table: Table) -> DataFrame:
 
 
 def screen(
-    records: DataFrame, table: Table, cold_chain_brands: Sequence[str] = STANDARD_COLD_CHAIN_BRANDS
+    records: DataFrame,
+    table: Table,
+    cold_chain_brands: Sequence[str] = STANDARD_COLD_CHAIN_BRANDS,
+    date_format: str = ISO_DATE,
 ) -> DataFrame:
     """Convert every record's values and add ``raw`` and ``rejection``, dropping nothing.
 
@@ -105,7 +111,13 @@ def screen(
         "dispensing_events": _screen_dispensing,
     }[table.name]
     text_columns = [field.name for field in table.file_fields if field.type == TEXT]
-    return convert(steps.normalize_nulls(with_raw_text(records, table), text_columns))
+    date_columns = [field.name for field in table.file_fields if field.type == DATE]
+    return (
+        with_raw_text(records, table)
+        .transform(steps.normalize_nulls, text_columns)
+        .transform(steps.parse_dates, date_columns, date_format=date_format)
+        .transform(convert)
+    )
 
 
 def has_invalid_status() -> Column:
@@ -162,7 +174,6 @@ def _screen_patients(records: DataFrame) -> DataFrame:
     return (
         records.transform(steps.normalize_text, strip=["gender", "insurance_type"], upper=["state"])
         .transform(steps.coerce_numeric, SMALLINT, {"age": None})
-        .transform(steps.parse_dates, ["enrollment_date"])
         .transform(steps.derive_attributes, _column_defaults(schema.PATIENTS, "is_active"))
         .transform(steps.label_rejects, rules)
     )
@@ -172,7 +183,6 @@ def _screen_claims(records: DataFrame) -> DataFrame:
     return (
         records.transform(steps.label_rejects, {"claims: invalid status": has_invalid_status()})
         .transform(steps.normalize_text, strip=["claim_status"])
-        .transform(steps.parse_dates, ["service_date"])
         .transform(steps.coerce_numeric, MONEY, CLAIM_AMOUNT_DEFAULTS)
         .transform(steps.coerce_numeric, SMALLINT, CLAIM_COUNT_DEFAULTS)
         .transform(steps.default_invalid, "days_supply", schema.SUPPLY_DAYS, DEFAULT_SUPPLY_DAYS)
@@ -182,8 +192,4 @@ def _screen_claims(records: DataFrame) -> DataFrame:
 
 def _screen_dispensing(records: DataFrame) -> DataFrame:
     counts = {"refill_number": 0, "days_to_ship": 0, "days_to_deliver": 0}
-    return (
-        records.transform(steps.parse_dates, ["dispense_date", "ship_date", "delivery_date"])
-        .transform(steps.coerce_numeric, SMALLINT, counts)
-        .transform(steps.label_rejects, {})
-    )
+    return steps.label_rejects(steps.coerce_numeric(records, SMALLINT, counts), {})

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +10,22 @@ from pyspark.sql import functions as F
 from claimloom.cleaning import cleaners
 from claimloom.cleaning.cleaners import RAW, first_records, screen
 from claimloom.functions.terms import is_denied
-from claimloom.functions.values import is_number_sql, present, read_date, read_number
+from claimloom.functions.values import ISO_DATE, is_number_sql, present, read_date, read_number
 from claimloom.operators import cleaning as steps
 from claimloom.operators.joins import lookup_join, measured
 from claimloom.operators.reshape import Finding, explode_findings, union_all
-from claimloom.schema import CLAIMS, DRUGS, PATIENTS, PAYERS, ROW_NO, SMALLINT, SUPPLY_DAYS, Table
+from claimloom.schema import (
+    CLAIMS,
+    DATE,
+    DISPENSING_EVENTS,
+    DRUGS,
+    PATIENTS,
+    PAYERS,
+    ROW_NO,
+    SMALLINT,
+    SUPPLY_DAYS,
+    Table,
+)
 from claimloom.sources.tables import Tables
 
 
@@ -36,7 +47,7 @@ def claim_status_profile(claims: DataFrame) -> DataFrame:
     )
 
 
-def unreadable_dates(raw: DataFrame, table: Table) -> DataFrame:
+def unreadable_dates(raw: DataFrame, table: Table, date_format: str = ISO_DATE) -> DataFrame:
     """The dates that would stop a regular load of the claims or the patient file.
 
     These are unreadable service and enrollment dates on an id's first record, whether or not
@@ -47,8 +58,10 @@ def unreadable_dates(raw: DataFrame, table: Table) -> DataFrame:
     records = raw.transform(steps.normalize_headers).transform(
         steps.normalize_nulls, [table.key, day]
     )
-    is_unreadable = F.isnotnull(day) & read_date(day).isNull()
+    is_unreadable = F.isnotnull(day) & read_date(day, date_format).isNull()
     suspects = measured(records.where(is_unreadable).select(table.key).distinct())
+    if suspects.isEmpty():
+        records = records.limit(0)
     firsts = lookup_join(records, suspects, [table.key], "left_semi").transform(
         steps.dedup_first, [table.key], ROW_NO
     )
@@ -56,6 +69,32 @@ def unreadable_dates(raw: DataFrame, table: Table) -> DataFrame:
     return report_on_records(firsts.where(is_unreadable), table, [finding])
 
 
+def read_sender_dates(raw: Tables, date_formats: Mapping[str, str]) -> DataFrame:
+    """Every date of a delivery, as sent and as read in its file's format, which defaults to ISO.
+
+    ``outcome`` is ``read``, ``missing`` or ``unreadable``. No other format is tried, since that
+    could silently swap day and month.
+    """
+
+    def dates_of(table: Table) -> DataFrame:
+        columns = [field.name for field in table.file_fields if field.type == DATE]
+        return (
+            raw[table]
+            .unpivot(ROW_NO, columns, "column_name", "sent")
+            .select(
+                F.lit(table.raw_name).alias("table_name"),
+                ROW_NO,
+                "column_name",
+                present("sent").alias("date_text"),
+                read_date("sent", date_formats.get(table.name, ISO_DATE)).alias("date_value"),
+            )
+        )
+
+    outcome = F.when(F.isnull("date_text"), "missing").when(F.isnull("date_value"), "unreadable")
+    dates = union_all(map(dates_of, (PATIENTS, CLAIMS, DISPENSING_EVENTS)))
+    return dates.withColumn("outcome", outcome.otherwise("read"))
+
+
 def report_on_records(records: DataFrame, table: Table, findings: Iterable[Finding]) -> DataFrame:
     """One row per finding, naming the file, the record's place in it and the record's own id."""
     record = [f"'{table.raw_name}' AS table_name", ROW_NO, f"{table.key} AS record_id"]

@@ -1,30 +1,31 @@
 """Single cleaning steps, each applied by itself to a whole file of a data folder.
 
-The cleaners chain these steps. Running one alone shows what it is responsible for, which helps to
-explain a surprising value to a sender or to judge a change to a rule. Steps that change values
-return only the changes, as ``row_no``, ``column_name``, ``delivered`` and ``cleaned``.
+The cleaners chain these steps. Seeing one alone shows what it is responsible for, which helps to
+explain a surprising value to a sender. The values come from the cleaners themselves, applied to
+every record. Steps that change values return only the changes, as ``row_no``, ``column_name``,
+``delivered`` and ``cleaned``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.cleaning import cleaners
 from claimloom.cleaning.cleaners import RAW
-from claimloom.functions.terms import DEFAULT_SUPPLY_DAYS, is_denied
+from claimloom.defaults import COLD_CHAIN_BRANDS
+from claimloom.functions.values import read_number
 from claimloom.operators import cleaning as steps
 from claimloom.operators.reshape import Finding, explode_findings
 from claimloom.schema import (
     CLAIMS,
     DISPENSING_EVENTS,
-    GENDERS,
-    MONEY,
+    DRUGS,
     PATIENTS,
     PRESCRIBERS,
     ROW_NO,
-    SUPPLY_DAYS,
+    SMALLINT,
     Table,
 )
 from claimloom.sources.folders import raw_tables
@@ -41,66 +42,64 @@ def dedup_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The patient records whose gender is valid as delivered, without any stripping."""
-    rules = {"invalid gender": ~steps.is_in("gender", GENDERS)}
-    return steps.reject_rows(steps.label_rejects(_records(spark, data_dir, PATIENTS), rules))
+    """The patient records, as delivered, that pass the cleaner's gender and insurance rules."""
+    return steps.reject_rows(_screened(spark, data_dir, PATIENTS)).select(ROW_NO, f"{RAW}.*")
 
 
 def derive_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The patient records marked as active, with a flag for public insurance."""
-    flags = {"is_publicly_insured": ("insurance_type", ("Medicare", "Medicaid"))}
-    return steps.derive_attributes(_records(spark, data_dir, PATIENTS), {"is_active": True}, flags)
+    """The tier, prior-approval and cold-chain attributes that each drug record is given."""
+    derived = [name for name in DRUGS.data_columns if name not in DRUGS.file_columns]
+    return _screened(spark, data_dir, DRUGS).select(ROW_NO, "drug_id", "brand_name", *derived)
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patient values that stripping and upper-casing change."""
-    strip = ["gender", "insurance_type"]
-    return _changes(spark, data_dir, PATIENTS, steps.normalize_text, strip, ["state"])
+    return _changes(_screened(spark, data_dir, PATIENTS), ["gender", "state", "insurance_type"])
 
 
 def pad_identifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider numbers that padding changes."""
-    return _changes(spark, data_dir, PRESCRIBERS, steps.pad_identifier, "npi")
+    return _changes(_screened(spark, data_dir, PRESCRIBERS), ["npi"])
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claim amounts that are rewritten, rounded, defaulted or too large."""
-    defaults = cleaners.CLAIM_AMOUNT_DEFAULTS
-    return _changes(spark, data_dir, CLAIMS, steps.coerce_numeric, MONEY, defaults)
+    return _changes(_screened(spark, data_dir, CLAIMS), cleaners.CLAIM_AMOUNT_DEFAULTS)
 
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dispensing dates that are stripped or cannot be read."""
     dates = ["dispense_date", "ship_date", "delivery_date"]
-    return _changes(spark, data_dir, DISPENSING_EVENTS, steps.parse_dates, dates)
+    return _changes(_screened(spark, data_dir, DISPENSING_EVENTS), dates)
 
 
 def default_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The supplies that are not written exactly as one of the allowed values."""
-    allowed, default = [str(days) for days in SUPPLY_DAYS], str(DEFAULT_SUPPLY_DAYS)
-    return _changes(spark, data_dir, CLAIMS, steps.default_invalid, "days_supply", allowed, default)
+    """The supplies that take the default, because the number that they read as is not allowed."""
+    claims = _screened(spark, data_dir, CLAIMS)
+    is_as_read = read_number(f"{RAW}.days_supply", SMALLINT).eqNullSafe(claims.days_supply)
+    return _changes(claims.where(~is_as_read), ["days_supply"])
 
 
 def impute_when(spark: SparkSession, data_dir: str) -> DataFrame:
     """The denials that are given a reason."""
-    rule = ("denial_reason", is_denied(), cleaners.UNSPECIFIED_REASON)
-    return _changes(spark, data_dir, CLAIMS, steps.impute_when, *rule)
+    return _changes(_screened(spark, data_dir, CLAIMS), ["denial_reason"])
 
 
 def _records(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return steps.normalize_nulls(raw_tables(spark, data_dir)[table], table.file_columns)
 
 
-def _changes(
-    spark: SparkSession, data_dir: str, table: Table, step: Callable[..., DataFrame], *arguments
-) -> DataFrame:
-    after = step(cleaners.with_raw_text(_records(spark, data_dir, table), table), *arguments)
+def _screened(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    return cleaners.screen(_records(spark, data_dir, table), table, COLD_CHAIN_BRANDS)
+
+
+def _changes(screened: DataFrame, columns: Iterable[str]) -> DataFrame:
     differences = (
         Finding(
             name,
             f"NOT string({name}) <=> {RAW}.{name}",
             {"delivered": f"{RAW}.{name}", "cleaned": f"string({name})"},
         )
-        for name in table.file_columns
+        for name in columns
     )
-    return explode_findings(after, [ROW_NO], differences)
+    return explode_findings(screened, [ROW_NO], differences)

@@ -1,4 +1,4 @@
--- uses: patient_texts
-SELECT *, true AS is_active,
-    coalesce(insurance_type, '') IN ('Medicare', 'Medicaid') AS is_publicly_insured
-FROM patient_texts
+-- uses: typed_drugs
+SELECT row_no, drug_id, brand_name, 4::SMALLINT AS formulary_tier, true AS requires_prior_auth,
+    coalesce(brand_name IN ('Kelvorra', 'Nivaquel', 'Brumexta'), false) AS is_cold_chain
+FROM typed_drugs

@@ -1,3 +1,4 @@
--- uses: typed_claims
-SELECT row_no, 'denial_reason' AS column_name, denial_reason AS delivered, 'Unspecified' AS cleaned
-FROM typed_claims WHERE claim_status = 'Denied' AND denial_reason IS NULL
+-- uses: raw_records
+SELECT row_no, 'denial_reason' AS column_name, cell['denial_reason'].txt AS delivered,
+    'Unspecified' AS cleaned
+FROM raw_records WHERE cell['claim_status'].stripped = 'Denied' AND delivered IS NULL

@@ -8,6 +8,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ from claimloom.audit.history import claims_as_of
 from claimloom.catalog import QUERIES
 from claimloom.cleaning.cleaners import STANDARD_COLD_CHAIN_BRANDS
 from claimloom.dashboard.selection import Selection
-from claimloom.plans import changes, etl, publish
+from claimloom.plans import changes, etl, feeds, publish
 from claimloom.plans.changes import Stamp
 from claimloom.plans.load import FAILED, LoadPolicy
 from claimloom.schema import TABLES
@@ -24,7 +25,7 @@ from claimloom.sources.csv_files import read_raw_csv
 from claimloom.sources.folders import raw_tables
 from claimloom.sources.store import Change, TableStore
 from claimloom.sources.warehouse import Warehouse, init_warehouse, read_table
-from claimloom.streaming.jobs import FEED_SCHEMAS, start_job
+from claimloom.streaming.jobs import JOBS, Pace, start_job
 from claimloom.validation.delivery import check_delivery
 
 Command = Callable[[SparkSession, Namespace], bool | None]
@@ -58,7 +59,7 @@ def _check(spark: SparkSession, args: Namespace) -> bool:
 def _load(spark: SparkSession, args: Namespace) -> bool:
     """Clean, validate and upsert a delivery."""
     job = etl.rebuild_warehouse if args.rebuild else etl.run_etl
-    policy = LoadPolicy(args.quarantine, args.cold_chain_brands)
+    policy = LoadPolicy(args.quarantine, args.cold_chain_brands, dict(args.date_format))
     report = job(spark, args.files, args.warehouse, Stamp(args.at, args.by), policy)
     _print(report.drop("loaded_at"))
     return not report.where(report.status == FAILED).isEmpty()
@@ -84,6 +85,13 @@ def _reports(spark: SparkSession, args: Namespace) -> None:
     _print(publish.publish_reports(spark, args.warehouse, args.out))
 
 
+def _feeds(spark: SparkSession, args: Namespace) -> None:
+    """Write each manufacturer's feed, with tokens made from the secret in a file."""
+    secret = Path(args.secret_file).read_text().strip()
+    written = feeds.export_manufacturer_feeds(spark, args.warehouse, secret, args.out)
+    _print(written.groupBy("manufacturer").count())
+
+
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Write the dashboard's datasets from a delivery."""
     selection = Selection(args.years, args.therapy_areas, args.payer_types, args.statuses)
@@ -106,7 +114,8 @@ def _as_of(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from the Parquet files that appear in a feed folder."""
-    start_job(spark, args.job, args.feed, args.warehouse, args.out, args.every).awaitTermination()
+    pace = Pace(args.every, state_partitions=args.state_partitions)
+    start_job(spark, args.job, args.feed, args.warehouse, args.out, pace).awaitTermination()
 
 
 def _show(spark: SparkSession, args: Namespace) -> None:
@@ -146,10 +155,19 @@ def _parser() -> ArgumentParser:
     load.add_argument("--rebuild", action="store_true", help="create or reset the warehouse first")
     load.add_argument("--quarantine", action="store_true", help="set faulty rows aside and go on")
     load.add_argument("--cold-chain-brands", nargs="*", default=STANDARD_COLD_CHAIN_BRANDS)
+    load.add_argument(
+        "--date-format",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("TABLE", "FORMAT"),
+        help="such as: claims MM/DD/YYYY",
+    )
 
     add(_delete, "requests", "warehouse", parents=[stamped])
     add(_compact, "warehouse").add_argument("table", choices=TABLES)
     add(_reports, "warehouse", "out")
+    add(_feeds, "warehouse", "secret_file", "out")
 
     dashboard = add(_dashboard, "files", "out")
     dashboard.add_argument("--years", nargs="*", type=int)
@@ -168,8 +186,10 @@ def _parser() -> ArgumentParser:
 
     add(_as_of, "warehouse", "out").add_argument("moment", type=datetime.fromisoformat)
 
-    stream = add(_stream, "feed", "warehouse", "out")
-    stream.add_argument("--job", choices=FEED_SCHEMAS, required=True)
+    stream = add(_stream, "feed", "warehouse")
+    stream.add_argument("out", nargs="?", help="not for audited_claims, which fills the warehouse")
+    stream.add_argument("--state-partitions", type=int, help="for the trend and the ledger")
+    stream.add_argument("--job", choices=JOBS, required=True)
     stream.add_argument("--every", help='such as "5 minutes" (default: stop when caught up)')
 
     add(_show, "folder", "table")

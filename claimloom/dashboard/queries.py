@@ -30,7 +30,8 @@ def filter_claims(
     spark: SparkSession, data_dir: str, selection: Selection = RECENT_DECIDED
 ) -> DataFrame:
     """The wide claim rows in the chosen years, therapy areas, payer types and statuses."""
-    return views.filter_claims(enrich_claims(spark, data_dir), selection)
+    wide = views.enrich_claims(_files(spark, data_dir), to_filter=True)
+    return views.filter_claims(wide, selection)
 
 
 def enrich_dispensing(spark: SparkSession, data_dir: str) -> DataFrame:

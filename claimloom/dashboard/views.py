@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from claimloom.dashboard.selection import Selection
 from claimloom.functions.measures import TOTAL, total
-from claimloom.operators.joins import left_join_copies, lookup_join, measured
+from claimloom.operators.joins import is_small, left_join_copies, lookup_join, measured
+from claimloom.operators.reshape import union_all
 from claimloom.schema import CLAIMS, DISPENSING_EVENTS, DRUGS, PATIENTS, PAYERS, PRESCRIBERS, ROW_NO
 from claimloom.sources.tables import Tables
 from claimloom.validation.constraints import repeated_values
@@ -32,11 +33,12 @@ _CLAIM_FACT_KEYS = (
 )
 
 
-def enrich_claims(files: Tables) -> DataFrame:
+def enrich_claims(files: Tables, to_filter: bool = False) -> DataFrame:
     """Every claim record with its drug, patient, payer, prescriber and calendar periods.
 
     A claim without a match stays, with nulls. ``state`` is the patient's and ``state_pr`` the
-    prescriber's.
+    prescriber's. The drug and payer text is added last, so that it is not shuffled. If the view is
+    ``to_filter``, it is added first, so that filters on it thin the claims before any shuffle.
     """
     dimensions = {
         table.key: files[table].select(ROW_NO, *table.file_columns)
@@ -44,8 +46,8 @@ def enrich_claims(files: Tables) -> DataFrame:
     }
     dimensions["prescriber_id"] = dimensions["prescriber_id"].withColumnRenamed("state", "state_pr")
     wide = files.claims.select(ROW_NO, *CLAIMS.file_columns)
-    # The small catalogues go first, so that filters on them thin the claims before any shuffle.
-    for key in ("drug_id", "payer_id", "prescriber_id", "patient_id"):
+    catalogues, people = ["drug_id", "payer_id"], ["prescriber_id", "patient_id"]
+    for key in catalogues + people if to_filter else people + catalogues:
         wide = left_join_copies(wide, dimensions[key], key, ROW_NO)
     return wide.select(
         ROW_NO,
@@ -133,8 +135,9 @@ def dispensing_facts(files: Tables) -> DataFrame:
     def rows_with(name: str) -> Column:
         return F.sum(F.when(F.isnotnull(name), copies).otherwise(0))
 
+    products = _claim_products(files.replace(claims=_claims_that_may_multiply(files)))
     return (
-        with_copies(files.dispensing_events, _claim_products(files), "claim_id", "copies")
+        with_copies(files.dispensing_events, products, "claim_id", "copies")
         .groupBy("delivery_method", "refill_number")
         .agg(
             F.sum(copies).alias("row_count"),
@@ -147,12 +150,26 @@ def dispensing_facts(files: Tables) -> DataFrame:
     )
 
 
+def _products(files: Tables) -> DataFrame:
+    return files.drugs.select("drug_id", "therapy_area", "brand_name").distinct()
+
+
+def _claims_that_may_multiply(files: Tables) -> DataFrame:
+    """The claims whose id is repeated or whose drug has several products, if the rest are many."""
+    claims = files.claims.select("claim_id", "drug_id")
+    if is_small(claims):
+        return claims
+    return union_all(
+        lookup_join(claims, measured(repeated_values(file, key)), [key], "left_semi")
+        for key, file in (("claim_id", claims), ("drug_id", _products(files)))
+    )
+
+
 def _claim_products(files: Tables) -> DataFrame:
     """The distinct therapy area and brand pairs of each claim id."""
-    products = files.drugs.select("drug_id", "therapy_area", "brand_name").distinct()
     return (
         files.claims.where("claim_id IS NOT NULL")
-        .join(products, "drug_id", "left")
+        .join(_products(files), "drug_id", "left")
         .select("claim_id", "therapy_area", "brand_name")
         .distinct()
     )

@@ -13,3 +13,6 @@ AS_OF = datetime(2024, 11, 15)
 
 # Models learn from what happened before this day and score the rest.
 SCORE_FROM = date(2024, 7, 1)
+
+# For trial exports only. Anyone who knows a feed's secret can test ids against its tokens.
+TRIAL_SECRET = "trial-run"

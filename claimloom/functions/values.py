@@ -10,6 +10,8 @@ is far cheaper to send to the JVM than dozens of chained ``Column`` calls.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,6 +47,7 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+ISO_DATE = "YYYY-MM-DD"
 DATE_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 _NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 _PLAIN_PATTERNS = {MONEY: r"^\d++\.?\d*\z", SMALLINT: r"^\d+\z"}
@@ -109,9 +112,16 @@ def read_number(name: str, number_type: str, default: int | None = None) -> Colu
     )
 
 
-def read_date(name: str) -> Column:
-    """Read ``YYYY-MM-DD`` naming a real day of the years 1 to 9999; anything else is null."""
+def read_date(name: str, date_format: str = ISO_DATE) -> Column:
+    """Read a real day of the years 1 to 9999, in exactly this format; anything else is null.
+
+    A format has ``YYYY``, ``MM`` and ``DD`` once each, such as ``DD.MM.YYYY``.
+    """
     text, bare = _quoted(name), _stripped(name)
+    if date_format != ISO_DATE:
+        pattern = _date_pattern(date_format)
+        as_iso = F.regexp_replace(F.expr(bare), pattern, "${YYYY}-${MM}-${DD}")
+        return F.when(F.expr(bare).rlike(pattern), as_iso).try_cast("date")
     return F.expr(
         f"""try_cast(CASE
             WHEN {text} RLIKE r'{DATE_PATTERN}' THEN {text}
@@ -120,6 +130,14 @@ def read_date(name: str) -> Column:
     )
 
 
+def _date_pattern(date_format: str) -> str:
+    parts = re.compile("YYYY|MM|DD")
+    if sorted(parts.findall(date_format)) != ["DD", "MM", "YYYY"]:
+        raise ValueError(f"The date format {date_format} needs YYYY, MM and DD once each.")
+    groups = parts.sub(lambda part: rf"(?<{part[0]}>\d{{{len(part[0])}}})", re.escape(date_format))
+    return "^" + groups.replace("(?<YYYY>", "(?!0000)(?<YYYY>") + r"\z"
+
+
 def read_field(field: Field) -> Column:
     """Read a delivered column as its stored type, with no defaults and no tidying."""
     if field.is_number:

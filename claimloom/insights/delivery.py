@@ -25,10 +25,10 @@ def cold_chain_delivery_sla(tables: Tables, late_after: int = LATE_AFTER_DAYS) -
     # Both windows run over distinct day counts. A claim's value rides on its slowest parcel.
     slowest = F.max(days).over(Window.partitionBy("claim_id", *group))
     histogram = (
-        tables.dispensing_events.withColumn("month", F.trunc("dispense_date", "month"))
-        .groupBy("claim_id", *group, days)
+        tables.dispensing_events.join(chilled_claims, "claim_id")
+        .withColumn("month", F.trunc("dispense_date", "month"))
+        .groupBy("claim_id", "paid_amount_usd", *group, days)
         .agg(F.count("*").alias("events"), F.count("delivery_date").alias("delivered"))
-        .join(chilled_claims, "claim_id")
         .withColumn("paid", F.when(days == slowest, F.col("paid_amount_usd")))
         .groupBy(*group, days)
         .agg(

@@ -28,6 +28,16 @@ def high_cost_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     return spend.high_cost_patients(stored_tables(spark, data_dir))
 
 
+def member_month_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend per enrolled patient per month, for each insurance type."""
+    return spend.member_month_spend(stored_tables(spark, data_dir))
+
+
+def spend_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each therapy area's yearly change in spend, as effects of volume, price and drug mix."""
+    return spend.spend_change_drivers(stored_tables(spark, data_dir))
+
+
 def therapy_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A straight-line forecast of each therapy area's spend for three months."""
     return spend.therapy_spend_forecast(stored_tables(spark, data_dir))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.functions.measures import TOTAL, percentage, total
-from claimloom.operators.joins import lookup_join
+from claimloom.functions.measures import TOTAL, percentage, ratio, total, total_or_zero
+from claimloom.functions.terms import is_approved, supply_days
 from claimloom.operators.ranking import rank_rows, running_total
 from claimloom.reports.spend import monthly_drug_totals
 from claimloom.sources.scratch import materialize
@@ -35,18 +35,29 @@ def yoy_therapy_spend(tables: Tables) -> DataFrame:
 def high_cost_patients(tables: Tables, top_percent: int = 1) -> DataFrame:
     """The costliest ``top_percent`` of each year's patients, rounded up, and their share of spend.
 
-    ``cumulative_share_pct`` covers the patient and everyone ranked above them.
+    ``cumulative_share_pct`` covers the patient and everyone ranked above them. A histogram of spend
+    shows where the top begins, so only the patients from that bin upward are sorted.
     """
     per_patient = tables.claims.groupBy(F.year("service_date").alias("year"), "patient_id").agg(
         F.count("*").alias("total_claims"), total("paid_amount_usd").alias("total_paid_usd")
     )
-    ranked = rank_rows(per_patient, ["year"], [F.desc("total_paid_usd"), "patient_id"])
-    per_year = ranked.groupBy("year").agg(total("total_paid_usd").alias("year_paid"))
-    in_top = (F.col("position") - 1) * 100 < F.col("group_size") * top_percent
-    costliest = running_total(
-        materialize(ranked.where(in_top), "costliest"), ["year"], "total_paid_usd", "paid_so_far"
+    spend_bin = F.expr("floor(100 * ln(greatest(double(total_paid_usd), 0.001)))")
+    binned = materialize(per_patient.withColumn("bin", spend_bin), "patient-years")
+    year = Window.partitionBy("year")
+    from_the_top = year.orderBy(F.desc("bin"))
+    per_year = materialize(
+        binned.groupBy("year", "bin")
+        .agg(F.count("*").alias("patients"), F.sum("total_paid_usd").alias("paid"))
+        .withColumn("above", F.sum("patients").over(from_the_top) - F.col("patients"))
+        .withColumn("places", F.ceil(F.sum("patients").over(year) * top_percent / 100))
+        .groupBy("year", "places")
+        .agg(total("paid").alias("year_paid"), F.expr("min(IF(above < places, bin, NULL)) AS cut")),
+        "cut-offs",
     )
-    return lookup_join(costliest, per_year, ["year"]).select(
+    contenders = binned.join(per_year, "year").where("bin >= cut")
+    ranked = rank_rows(contenders, ["year"], [F.desc("total_paid_usd"), "patient_id"])
+    costliest = ranked.where("position <= places")
+    return running_total(costliest, ["year"], "total_paid_usd", "paid_so_far").select(
         "year",
         "patient_id",
         F.col("position").alias("spend_rank"),
@@ -90,6 +101,87 @@ def therapy_spend_forecast(tables: Tables, months_ahead: int = 3) -> DataFrame:
     )
 
 
+def member_month_spend(tables: Tables) -> DataFrame:
+    """Spend per enrolled patient for each month and insurance type.
+
+    This tells rising cost from growing membership. A patient is a member from the month of their
+    enrollment on, and a claim counts only if its patient is a member in its month. The months are
+    those from the first claim to the last.
+    """
+    group = ["month", "insurance_type"]
+    claims = tables.claims.withColumn("month", F.trunc("service_date", "month"))
+    patients = tables.patients.withColumn("since", F.trunc("enrollment_date", "month"))
+    span = claims.agg(F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH")))
+    members = (
+        patients.groupBy("insurance_type", "since")
+        .count()
+        .withColumn("months", span.scalar())
+        .withColumn("month", F.explode("months"))
+        .where("month >= since")
+        .groupBy(*group)
+        .agg(F.sum("count").alias("members"))
+    )
+    use = (
+        claims.groupBy("patient_id", "month")
+        .agg(F.count("*").alias("claims"), F.sum("paid_amount_usd").alias("paid"))
+        .join(patients, "patient_id")
+        .where("month >= since")
+        .groupBy(*group)
+        .agg(
+            F.count("*").alias("patients_served"),
+            F.sum("claims").alias("claim_count"),
+            total("paid").alias("total_paid"),
+        )
+    )
+    both = members.join(use, group, "left").fillna(0)
+    return both.withColumn("paid_per_member", ratio("total_paid", "members"))
+
+
+def spend_change_drivers(tables: Tables) -> DataFrame:
+    """Each therapy area's yearly change in approved spend, as effects of volume, price and mix.
+
+    Volume is days of supply. ``volume_effect`` prices the area's change in volume at last year's
+    mean price. ``price_effect`` is what the drugs of both years cost beyond their own last year's
+    price. ``mix_effect`` is the rest: shifts between drugs, including new and dropped ones.
+    """
+
+    def with_year_before(totals: DataFrame, key: str) -> DataFrame:
+        year_before = Window.partitionBy(key).orderBy("year").rangeBetween(-1, -1)
+        earlier = {f"prior_{n}": F.max(n).over(year_before) for n in ("paid", "volume")}
+        at_old_price = F.col("prior_paid") * F.col("volume").cast("decimal(17,0)")
+        expected = ratio(at_old_price, "prior_volume")
+        return totals.withColumns(earlier).withColumn("expected", expected)
+
+    per_drug = (
+        tables.claims.where(is_approved())
+        .groupBy("drug_id", F.year("service_date").alias("year"))
+        .agg(total("paid_amount_usd").alias("paid"), F.sum(supply_days()).alias("volume"))
+    )
+    per_area = (
+        with_year_before(per_drug, "drug_id")
+        .join(tables.drugs.select("drug_id", "therapy_area"), "drug_id")
+        .groupBy("therapy_area", "year")
+        .agg(
+            total("paid").alias("paid"),
+            F.sum("volume").alias("volume"),
+            total_or_zero(F.expr("paid - expected")).alias("price_effect"),
+        )
+    )
+    return (
+        with_year_before(per_area, "therapy_area")
+        .where("expected IS NOT NULL")
+        .selectExpr(
+            "therapy_area",
+            "year",
+            "paid AS total_paid",
+            "prior_paid AS prior_year_paid",
+            f"CAST(expected - prior_paid AS {TOTAL}) AS volume_effect",
+            "price_effect",
+            f"CAST(paid - expected - price_effect AS {TOTAL}) AS mix_effect",
+        )
+    )
+
+
 def _monthly_spend(tables: Tables) -> DataFrame:
     areas = tables.drugs.select("drug_id", "therapy_area")
     return monthly_drug_totals(tables.claims).join(areas, "drug_id")

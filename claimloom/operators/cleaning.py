@@ -73,11 +73,13 @@ def coerce_numeric(
     )
 
 
-def parse_dates(df: DataFrame, columns: Iterable[str], strict: bool = False) -> DataFrame:
-    """Read ISO dates. Other text becomes null or, if ``strict``, fails the job that reads it."""
+def parse_dates(
+    df: DataFrame, columns: Iterable[str], strict: bool = False, date_format: str = values.ISO_DATE
+) -> DataFrame:
+    """Read dates. Other text becomes null or, if ``strict``, fails the job that reads it."""
 
     def parse(name: str) -> Column:
-        day = values.read_date(name)
+        day = values.read_date(name, date_format)
         if not strict:
             return day
         complaint = F.raise_error(F.concat(F.lit(f"unreadable {name}: "), F.col(name)))

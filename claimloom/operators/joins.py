@@ -1,6 +1,6 @@
 """Joining large tables, with hot keys, to lookups that are themselves computed.
 
-No join in this library carries a broadcast hint. Spark broadcasts a side only if its size is under
+These joins carry no broadcast hint. Spark broadcasts a side only if its size is under
 ``spark.sql.autoBroadcastJoinThreshold``, and these helpers see to it that Spark knows the size.
 """
 
@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 from claimloom.sources.scratch import materialize
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of ``rows``, made from file sizes."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's estimate for ``rows``, made from file sizes, allows broadcasting them."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether Spark's estimate for ``rows`` allows broadcasting them."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def measured(lookup: DataFrame) -> DataFrame:

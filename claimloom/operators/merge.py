@@ -26,13 +26,17 @@ def apply_defaults(batch: DataFrame, table: Table, as_of: datetime) -> DataFrame
     return batch.withColumns({field.name: default(field).cast(field.type) for field in omitted})
 
 
-def upsert(target: DataFrame, batch: DataFrame, key: str, columns: Collection[str]) -> DataFrame:
+def upsert(
+    target: DataFrame, batch: DataFrame, key: str, columns: Collection[str], only_sent: bool = False
+) -> DataFrame:
     """Insert the batch's new keys, overwrite ``columns`` of its known keys, and keep the rest.
 
     Both sides have the target's columns and unique, non-null keys. A null in the batch overwrites
-    a stored value. The result adds ``action`` and ``before``.
+    a stored value. The result adds ``action`` and ``before`` to the rows that were sent, and with
+    ``only_sent`` it holds no others.
     """
     is_stored, is_sent = f"stored.{key} IS NOT NULL", f"sent.{key} IS NOT NULL"
+    same_key = F.expr(f"stored.{key} = sent.{key}")
 
     def merged(name: str) -> str:
         takes_sent = is_sent if name in columns else f"NOT ({is_stored})"
@@ -40,11 +44,11 @@ def upsert(target: DataFrame, batch: DataFrame, key: str, columns: Collection[st
 
     return (
         target.alias("stored")
-        .join(batch.alias("sent"), F.expr(f"stored.{key} = sent.{key}"), "full")
+        .join(batch.alias("sent"), same_key, "right" if only_sent else "full")
         .selectExpr(
             *map(merged, target.columns),
             f"CASE WHEN {is_sent} THEN IF({is_stored}, 'UPDATE', 'INSERT') END AS {ACTION}",
-            f"CASE WHEN {is_stored} THEN struct(stored.*) END AS {BEFORE}",
+            f"CASE WHEN {is_sent} AND {is_stored} THEN struct(stored.*) END AS {BEFORE}",
         )
     )
 

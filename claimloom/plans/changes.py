@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.audit.entries import audit_changes
+from claimloom.functions.terms import wall_time
+from claimloom.operators.cleaning import dedup_first
 from claimloom.operators.joins import lookup_join, measured
 from claimloom.operators.merge import ACTION, BEFORE, apply_defaults, touch_updated_at, upsert
-from claimloom.schema import AUDIT_LOG, CLAIMS, Table
+from claimloom.operators.ranking import rank_rows
+from claimloom.schema import AUDIT_LOG, CLAIMS, ROW_NO, Table
 from claimloom.sources.scratch import materialize
-from claimloom.sources.store import Change, Snapshot
-from claimloom.sources.warehouse import Warehouse, lay_out
+from claimloom.sources.store import Change, Located, Snapshot
+from claimloom.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -24,13 +27,17 @@ class Stamp:
     at: datetime
     by: str = "svc_loader"
 
+    @classmethod
+    def now(cls) -> Stamp:
+        return cls(datetime.now(UTC))
+
 
 @dataclass(frozen=True)
 class Merge:
     """An upsert that is written but not yet visible.
 
     Attributes:
-        changed: The batch's rows as merged, with ``action`` and, in an audited table, ``before``.
+        changed: The batch's rows as merged, with ``action`` and ``before``.
         snapshots: What to commit.
     """
 
@@ -47,28 +54,48 @@ def upsert_table(warehouse: Warehouse, table: Table, batch: DataFrame, stamp: St
     warehouse.commit(prepare_upsert(warehouse, table, materialize(batch, "batch"), stamp).snapshots)
 
 
-def prepare_upsert(warehouse: Warehouse, table: Table, batch: DataFrame, stamp: Stamp) -> Merge:
-    """Do all of :func:`upsert_table` but the commit. The batch is read more than once.
+def prepare_upsert(
+    warehouse: Warehouse, table: Table, batch: DataFrame, stamp: Stamp, *others: Change
+) -> Merge:
+    """Do all of :func:`upsert_table` but the commit, and write ``others`` alongside.
 
-    The new files carry ``action`` and ``before`` beside the table's own columns, where readers do
-    not see them. Audit entries are made from those, so the join runs once and the log records
-    exactly what was stored.
+    The batch is read more than once. The table's files hold only its own columns.
     """
-    sent_columns = [name for name in table.data_columns if name in batch.columns]
-    sent = batch.where(F.isnotnull(table.key)).select(*sent_columns)
+    sent = batch.where(F.isnotnull(table.key))
     found = warehouse.locate(table.name, sent.select(table.key))
-    merged = upsert(found.rows, apply_defaults(sent, table, stamp.at), table.key, sent_columns)
-    if "updated_at" in table.columns:
-        merged = touch_updated_at(merged, stamp.at)
-    if not table.audited:
-        merged = merged.drop(BEFORE)
+    changed = _merged(found, table, sent, stamp, only_sent=True)
+    logged = [_log(warehouse, table, changed, stamp)] if table.audited else []
+    return Merge(changed, warehouse.write(_rewrite(found, table, sent, stamp), *logged, *others))
+
+
+def prepare_replay(warehouse: Warehouse, table: Table, records: DataFrame, stamp: Stamp) -> Merge:
+    """Prepare the upsert of whole rows of an audited table, as if one by one in ``row_no`` order.
 
-    written = warehouse.write(found.replaced_by(lay_out(merged, table)))[table.name]
-    changed = warehouse.scan(written.last_write()).where(F.isnotnull(ACTION))
-    snapshots = {table.name: Snapshot(table.ddl, written.paths)}
-    if table.audited:
-        snapshots |= warehouse.write(_log(warehouse, table, changed, stamp))
-    return Merge(changed, snapshots)
+    Every record gets an audit entry, and those of a repeated key chain: each one's old image is the
+    new image of the one before. ``changed`` also has their ``log_id``. The records are put in line
+    by a distributed sort, so a key may repeat any number of times.
+    """
+    in_line = rank_rows(records.select(ROW_NO, *table.data_columns), [], [table.key, ROW_NO])
+    in_line = in_line.withColumn("updated_at", wall_time(stamp.at))
+    found = warehouse.locate(table.name, records.select(table.key))
+    stored = found.rows.select(table.key, F.struct(*table.columns).alias("stored"))
+    previous = in_line.selectExpr(table.key, "position + 1 AS position", "struct(*) AS previous")
+    fields = (name if name == "created_at" else f"previous.{name}" for name in table.columns)
+    just_merged = F.when(F.isnotnull("previous"), F.struct(*fields))
+    changed = materialize(
+        in_line.join(previous, [table.key, "position"], "left")
+        .join(stored, table.key, "left")
+        .withColumn("created_at", F.expr("IF(stored IS NULL, updated_at, stored.created_at)"))
+        .withColumn(BEFORE, F.coalesce(just_merged, "stored"))
+        .withColumn(ACTION, F.expr(f"IF({BEFORE} IS NULL, 'INSERT', 'UPDATE')"))
+        .withColumn("log_id", _last_log_id(warehouse) + F.col("position"))
+        .select(ROW_NO, "log_id", *table.columns, ACTION, BEFORE),
+        "replayed",
+    )
+    latest = dedup_first(changed, [table.key], F.desc(ROW_NO))
+    entries = audit_changes(changed, table, F.col("log_id"), stamp.by, stamp.at)
+    logged = warehouse.appending(AUDIT_LOG.name, entries)
+    return Merge(changed, warehouse.write(_rewrite(found, table, latest, stamp), logged))
 
 
 def delete_claims(warehouse: Warehouse, requests: DataFrame, stamp: Stamp) -> DataFrame:
@@ -104,11 +131,36 @@ def delete_claims(warehouse: Warehouse, requests: DataFrame, stamp: Stamp) -> Da
         {ACTION: F.lit("DELETE"), BEFORE: F.struct(*CLAIMS.columns)}
     )
     warehouse.apply(
-        found.replaced_by(lay_out(remaining, CLAIMS)), _log(warehouse, CLAIMS, removed, stamp)
+        found.replaced_by(remaining, CLAIMS.sort_by), _log(warehouse, CLAIMS, removed, stamp)
     )
     return outcomes
 
 
+def _merged(
+    found: Located, table: Table, sent: DataFrame, stamp: Stamp, only_sent: bool
+) -> DataFrame:
+    columns = [name for name in table.data_columns if name in sent.columns]
+    batch = apply_defaults(sent.select(*columns), table, stamp.at)
+    merged = upsert(found.rows, batch, table.key, columns, only_sent)
+    return touch_updated_at(merged, stamp.at) if "updated_at" in table.columns else merged
+
+
+def _rewrite(found: Located, table: Table, sent: DataFrame, stamp: Stamp) -> Change:
+    merged = _merged(found, table, sent, stamp, only_sent=False)
+    return found.replaced_by(merged.select(*table.columns), table.sort_by)
+
+
+def _last_log_id(warehouse: Warehouse) -> Column:
+    """The highest id so far, or 0. Appended ids rise, so the newest entries hold it."""
+    log = warehouse.snapshots[AUDIT_LOG.name]
+    entries = warehouse.scan(Snapshot(log.ddl, [log.paths[-1:]]))
+    if not log.appends or entries.isEmpty():
+        entries = warehouse.scan(log)
+    return entries.agg(F.coalesce(F.max("log_id"), F.lit(0))).scalar()
+
+
 def _log(warehouse: Warehouse, table: Table, changed: DataFrame, stamp: Stamp) -> Change:
-    entries = audit_changes(changed, table, warehouse.read(AUDIT_LOG.name), stamp.by, stamp.at)
+    """The new ids are unique and above all others. They have gaps, as tasks number on their own."""
+    log_id = _last_log_id(warehouse) + 1 + F.monotonically_increasing_id()
+    entries = audit_changes(changed, table, log_id, stamp.by, stamp.at)
     return warehouse.appending(AUDIT_LOG.name, entries)

@@ -2,44 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.cleaning.cleaners import RAW, STANDARD_COLD_CHAIN_BRANDS, first_records
 from claimloom.functions.terms import wall_time
+from claimloom.functions.values import ISO_DATE
 from claimloom.operators.cleaning import REJECTION
-from claimloom.operators.merge import ACTION
 from claimloom.plans.changes import Stamp, prepare_upsert
 from claimloom.schema import ROW_NO, Table
-from claimloom.sources.scratch import materialize
-from claimloom.sources.store import Snapshot
+from claimloom.sources import csv_files
+from claimloom.sources.csv_files import MALFORMED, malformed_records
+from claimloom.sources.scratch import materialize, short_lived_scratch
+from claimloom.sources.store import Snapshot, TableStore
 from claimloom.sources.tables import Tables
 from claimloom.sources.warehouse import Warehouse
-from claimloom.validation.gate import BAD_DATES, FAULTS, judge
+from claimloom.validation.gate import BAD_DATES, FAULTS, fault_takers, is_unsound, judge
 
 LOADED, FAILED, SKIPPED = "loaded", "failed", "skipped"
 
+# The table that collects the CSV records which could not be cut into their columns.
+MALFORMED_RECORDS = "malformed_records"
+
 
 @dataclass(frozen=True)
 class LoadPolicy:
     """How files are judged.
 
     Attributes:
-        quarantine: Set faulty rows aside and load the rest. Otherwise one faulty row, or one
-            unreadable service or enrollment date, fails the whole file.
+        quarantine: Set faulty rows aside and load the rest. Otherwise one faulty row, malformed
+            record, or unreadable service or enrollment date fails the whole file.
         cold_chain_brands: The brands that ship chilled.
+        date_formats: By table name, the format of a file's dates if it is not ``YYYY-MM-DD``.
     """
 
     quarantine: bool = False
     cold_chain_brands: Sequence[str] = STANDARD_COLD_CHAIN_BRANDS
+    date_formats: Mapping[str, str] = field(default_factory=dict)
 
 
 @dataclass
 class LoadResult:
-    """What became of one file. Every row read is repeated, rejected or cleaned."""
+    """What became of one file. Every row read is malformed, repeated, rejected or cleaned."""
 
     table_name: str
     status: str
@@ -52,6 +59,7 @@ class LoadResult:
     rows_updated: int = 0
     rows_stored: int = 0
     unreadable_dates: int = 0
+    rows_malformed: int = 0
     failure: str | None = None
     issues: dict[str, int] = field(default_factory=dict)
 
@@ -90,30 +98,71 @@ def prepare_load(
     parents: Tables,
 ) -> tuple[LoadResult, dict[str, Snapshot]]:
     """Do all of :func:`load_table` but the commit, and return the snapshots to commit."""
-    judged = judge(first_records(raw, table, "copies"), table, parents, policy.cold_chain_brands)
-    # The delivered text and position are staged only for the records that will be reported.
-    unsound = F.expr(f"{REJECTION} IS NOT NULL OR {FAULTS} IS NOT NULL")
-    reported = {RAW: F.when(unsound, F.col(RAW)), ROW_NO: F.when(unsound, F.col(ROW_NO))}
-    staged = materialize(judged.withColumns(reported), "staged")
-
-    result = _tally(staged, table, policy)
-    result.rows_stored = warehouse.count(table.name)
-    snapshots = {}
-    if result.rows_rejected or result.rows_faulty:
-        set_aside = _as_delivered(staged.where(unsound), stamp)
-        snapshots |= warehouse.write(warehouse.appending(quarantine_name(table), set_aside))
-
-    rows_sound = result.rows_cleaned - result.rows_faulty
-    if result.status == LOADED and rows_sound:
-        merge = prepare_upsert(warehouse, table, staged.where(~unsound), stamp)
-        snapshots |= merge.snapshots
-        result.rows_inserted = merge.changed.where(f"{ACTION} = 'INSERT'").count()
+    with short_lived_scratch(warehouse.spark):
+        set_aside, rows_malformed = [], 0
+        if MALFORMED in raw.columns:
+            refused = malformed_records(raw).withColumns(
+                {"table_name": F.lit(table.name), "loaded_at": wall_time(stamp.at)}
+            )
+            if not refused.isEmpty():
+                set_aside.append(warehouse.appending(MALFORMED_RECORDS, refused))
+                raw, rows_malformed = raw.where(F.isnull(MALFORMED)), refused.count()
+
+        staged = _stage(raw, table, policy, parents)
+        result = _tally(staged, table, policy, rows_malformed)
+        if result.rows_rejected or result.rows_faulty:
+            unsound = as_delivered(staged, stamp)
+            set_aside.append(warehouse.appending(quarantine_name(table), unsound))
+
+        rows_sound = result.rows_cleaned - result.rows_faulty
+        result.rows_stored = rows_before = warehouse.count(table.name)
+        if result.status == FAILED or not rows_sound:
+            return result, warehouse.write(*set_aside)
+        merge = prepare_upsert(warehouse, table, staged.where(~is_unsound()), stamp, *set_aside)
+        result.rows_stored = warehouse.scan(merge.snapshots[table.name]).count()
+        result.rows_inserted = result.rows_stored - rows_before
         result.rows_updated = rows_sound - result.rows_inserted
-        result.rows_stored += result.rows_inserted
-    return result, snapshots
+        return result, merge.snapshots
+
 
+def quarantine_malformed_csv(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Take in a damaged file: write its refused records to ``out_dir``, and account for them all.
+
+    Returns every record with its ``position``, its ``problem`` if it was refused, and its columns.
+    """
+    records = csv_files.without_markers(csv_files.parse_csv(spark, path))
+    TableStore(spark, out_dir).save(MALFORMED_RECORDS, malformed_records(records))
+    columns = records.drop(ROW_NO, MALFORMED).columns
+    return csv_files.number_records(records).select("position", f"{MALFORMED}.problem", *columns)
+
+
+def as_delivered(judged: DataFrame, stamp: Stamp) -> DataFrame:
+    """Unsound records with their reasons and their own text, ready to be corrected and resent."""
+    return judged.where(is_unsound()).select(
+        wall_time(stamp.at).alias("loaded_at"),
+        F.col(ROW_NO).cast("string"),
+        F.expr(f"IF({REJECTION} IS NULL, 'faulty', 'rejected')").alias("verdict"),
+        F.split(F.concat_ws("; ", REJECTION, FAULTS, BAD_DATES), "; ").alias("reasons"),
+        f"{RAW}.*",
+    )
 
-def _tally(staged: DataFrame, table: Table, policy: LoadPolicy) -> LoadResult:
+
+def _stage(raw: DataFrame, table: Table, policy: LoadPolicy, parents: Tables) -> DataFrame:
+    """Judge each id's first record, once."""
+    records = first_records(raw, table, "copies")
+    date_format = policy.date_formats.get(table.name, ISO_DATE)
+    judged = judge(records, table, parents, policy.cold_chain_brands, date_format)
+    unique = [column for column in table.fields if column.unique and policy.quarantine]
+    if not unique:
+        # The delivered text and position are staged only for the records that will be reported.
+        judged = judged.withColumns({n: F.when(is_unsound(), F.col(n)) for n in (RAW, ROW_NO)})
+    staged = materialize(judged, "staged")
+    for unique_field in unique:
+        staged = fault_takers(staged, table, unique_field, parents)
+    return staged
+
+
+def _tally(staged: DataFrame, table: Table, policy: LoadPolicy, malformed: int) -> LoadResult:
     """Count the judged records, one group per cleaning rule, and decide whether the file loads."""
     groups = (
         staged.groupBy(REJECTION)
@@ -129,29 +178,20 @@ def _tally(staged: DataFrame, table: Table, policy: LoadPolicy) -> LoadResult:
     result = LoadResult(
         table.name,
         LOADED,
-        rows_read=sum(group.records for group in groups),
+        rows_read=malformed + sum(group.records for group in groups),
         rows_repeated=sum(group.records - group.ids for group in groups),
         rows_rejected=sum(issues.values()),
         rows_cleaned=sum(group.ids for group in groups if not group[REJECTION]),
         rows_faulty=sum(group.faulty for group in groups),
         unreadable_dates=sum(group.bad_dates for group in groups),
+        rows_malformed=malformed,
         issues=issues,
     )
-    if not policy.quarantine and (result.rows_faulty or result.unreadable_dates):
+    if not policy.quarantine and (result.rows_faulty or result.unreadable_dates or malformed):
         result.status = FAILED
         result.failure = (
-            f"{result.rows_faulty} faulty rows and {result.unreadable_dates} unreadable dates; "
-            f"see {quarantine_name(table)}"
+            f"{result.rows_faulty} faulty rows and {result.unreadable_dates} unreadable dates "
+            f"(see {quarantine_name(table)}), "
+            f"and {malformed} malformed records (see {MALFORMED_RECORDS})"
         )
     return result
-
-
-def _as_delivered(unsound: DataFrame, stamp: Stamp) -> DataFrame:
-    """Unsound records with their reasons and their own text, ready to be corrected and resent."""
-    return unsound.select(
-        wall_time(stamp.at).alias("loaded_at"),
-        F.col(ROW_NO).cast("string"),
-        F.expr(f"IF({REJECTION} IS NULL, 'faulty', 'rejected')").alias("verdict"),
-        F.split(F.concat_ws("; ", REJECTION, FAULTS, BAD_DATES), "; ").alias("reasons"),
-        f"{RAW}.*",
-    )

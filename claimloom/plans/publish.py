@@ -1,7 +1,7 @@
 """Writing out the reports and the dashboard's datasets.
 
-Each goes to its own folder in a :class:`~claimloom.sources.store.TableStore`. One commit replaces
-the whole earlier set, so a reader never sees figures from two different runs side by side.
+Each goes to ``<out_dir>/current/<name>`` as plain Parquet. A run replaces the whole earlier set,
+so a reader never sees figures from two different runs side by side.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from claimloom.reports import dispensing, quality, spend
 from claimloom.schema import DELIVERED_TABLES, Table
 from claimloom.session import literal_rows, run_concurrently
 from claimloom.sources.csv_files import read_typed_csv
+from claimloom.sources.published import publish
 from claimloom.sources.scratch import materialize
-from claimloom.sources.store import Change, TableStore
 from claimloom.sources.tables import Tables
 from claimloom.sources.warehouse import Warehouse
 
@@ -45,12 +45,11 @@ def publish_reports(spark: SparkSession, warehouse_dir: str, out_dir: str) -> Da
     Returns each report's ``row_count`` and ``control_total``, read back from what was written.
     """
     tables = Warehouse(spark, warehouse_dir).tables()
-    store = TableStore(spark, out_dir)
-    store.apply(*(Change(name, report(tables)) for name, (report, _) in REPORTS.items()))
+    written = publish(spark, out_dir, {name: job(tables) for name, (job, _) in REPORTS.items()})
 
     names = literal_rows(spark, zip(REPORTS), "report_name string")
     counts = union_all(
-        store.read(name).selectExpr(f"'{name}' AS report_name", f"{column} AS counted")
+        written[name].selectExpr(f"'{name}' AS report_name", f"{column} AS counted")
         for name, (_, column) in REPORTS.items()
     )
     return (
@@ -74,16 +73,14 @@ def refresh_dashboard(
 
     files = Tables.of(**dict(run_concurrently(spark, parse_once, DELIVERED_TABLES)))
     filtered, unfiltered = dashboard_datasets(files, selection)
-    datasets = filtered | unfiltered
-    store = TableStore(spark, out_dir)
-    store.apply(*(Change(name, rows) for name, rows in datasets.items()))
+    datasets = publish(spark, out_dir, filtered | unfiltered)
 
     names = literal_rows(
         spark,
         ((name, name in filtered) for name in datasets),
         "dataset_name string, is_filtered boolean",
     )
-    written = union_all(store.read(n).select(F.lit(n).alias("dataset_name")) for n in datasets)
+    written = union_all(datasets[n].select(F.lit(n).alias("dataset_name")) for n in datasets)
     counts = written.groupBy("dataset_name").agg(F.count("*").alias("row_count"))
     return names.join(counts, "dataset_name", "left").fillna({"row_count": 0})
 
@@ -105,7 +102,7 @@ def dashboard_datasets(
         ],
     )
     filtered = {
-        "filter_claims": views.filter_claims(views.enrich_claims(files), selection),
+        "filter_claims": views.filter_claims(views.enrich_claims(files, True), selection),
         "kpi_cards": charts.kpi_cards(claims),
         "monthly_status_volume": charts.monthly_status_volume(claims),
         "monthly_therapy_spend": charts.monthly_therapy_spend(claims),

@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimloom.audit.entries import with_key_fields
 from claimloom.cleaning.cleaners import clean
-from claimloom.defaults import COLD_CHAIN_BRANDS, LOADED_AT
-from claimloom.functions.images import read_image
+from claimloom.defaults import COLD_CHAIN_BRANDS, LOADED_AT, TRIAL_SECRET
 from claimloom.operators import merge
-from claimloom.plans import changes, load, publish, restate
+from claimloom.plans import changes, feeds, load, publish, restate
 from claimloom.plans.changes import Stamp
 from claimloom.schema import (
     AUDIT_LOG,
@@ -24,7 +24,7 @@ from claimloom.schema import (
     PRESCRIBERS,
     Table,
 )
-from claimloom.sources.folders import adopt_tables, raw_tables
+from claimloom.sources.folders import adopt_tables, raw_tables, stored_tables
 from claimloom.sources.scratch import scratch_folder
 from claimloom.sources.tables import with_stored_types
 from claimloom.sources.warehouse import Warehouse
@@ -73,20 +73,8 @@ def apply_defaults(spark: SparkSession, data_dir: str, table: Table = PATIENTS)
 def audit_claim_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log entries that merging the claims file appends, with their key fields spelled out."""
     warehouse = _merge_cleaned_file(spark, data_dir, CLAIMS)
-    shown = [CLAIMS.field(name) for name in ("claim_status", "paid_amount_usd", "created_at")]
-    return (
-        _new_entries(warehouse)
-        .transform(read_image, "old_values", "old", shown)
-        .transform(read_image, "new_values", "new", shown)
-        .selectExpr(
-            *AUDIT_LOG.columns,
-            "old.claim_status AS old_status",
-            "new.claim_status AS new_status",
-            "old.paid_amount_usd AS old_paid_usd",
-            "new.paid_amount_usd AS new_paid_usd",
-            "new.created_at AS new_created_at",
-        )
-    )
+    entries = with_key_fields(_new_entries(warehouse, data_dir))
+    return entries.drop("old_updated_at", "new_updated_at")
 
 
 def delete_claims(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +85,7 @@ def delete_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
     remaining = warehouse.read(CLAIMS.name).selectExpr("claim_id", "true AS still_stored")
     logged = (
-        _new_entries(warehouse)
+        _new_entries(warehouse, data_dir)
         .groupBy(F.col("record_id").alias("claim_id"))
         .agg(F.count("*").alias("log_entries"))
     )
@@ -121,8 +109,18 @@ def publish_reports(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return publish.publish_reports(spark, warehouse.root, out_dir)
 
 
-def _new_entries(warehouse: Warehouse) -> DataFrame:
-    return warehouse.scan(warehouse.snapshots[AUDIT_LOG.name].last_write())
+def export_manufacturer_feeds(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Write every manufacturer's feed, with tokens made from a trial secret, and return them."""
+    warehouse_dir = adopt_tables(spark, data_dir).root
+    out_dir = out_dir or scratch_folder(spark, "feeds")
+    return feeds.export_manufacturer_feeds(spark, warehouse_dir, TRIAL_SECRET, out_dir)
+
+
+def _new_entries(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    last_id = stored_tables(warehouse.spark, data_dir).audit_log.agg(F.max("log_id")).first()[0]
+    return warehouse.read(AUDIT_LOG.name).where(F.col("log_id") > (last_id or 0))
 
 
 def _merge_cleaned_file(spark: SparkSession, data_dir: str, table: Table) -> Warehouse:

@@ -1,10 +1,3 @@
--- uses: clean_prescribers, sound_rows
-WITH all_merged AS (
-    SELECT npi FROM clean_prescribers
-    UNION ALL SELECT npi FROM prescribers ANTI JOIN clean_prescribers USING (prescriber_id)
-), sent AS (
-    SELECT * EXCLUDE (row_no) FROM clean_prescribers
-    WHERE row_no IN (SELECT row_no FROM sound_rows WHERE table_name = 'raw_prescribers')
-        AND npi IN (SELECT npi FROM all_merged GROUP BY npi HAVING count(*) = 1)
-)
-SELECT * FROM sent UNION ALL SELECT * FROM prescribers ANTI JOIN sent USING (prescriber_id)
+-- uses: loadable_prescribers
+SELECT * EXCLUDE (row_no) FROM loadable_prescribers
+UNION ALL SELECT * FROM prescribers ANTI JOIN loadable_prescribers USING (prescriber_id)

@@ -62,7 +62,7 @@ class Table:
     Attributes:
         raw_name: What the table's delivered, uncleaned form is called.
         file_columns: The columns that a delivered file must have.
-        cluster_by: Date column by whose month the rows are grouped into files.
+        sort_by: The order of the rows within a file, by which scans can skip parts of it.
         audited: Whether every change is recorded in the audit log.
     """
 
@@ -70,7 +70,7 @@ class Table:
     fields: tuple[Field, ...]
     raw_name: str | None = None
     file_columns: tuple[str, ...] = ()
-    cluster_by: str | None = None
+    sort_by: tuple[str, ...] = ()
     audited: bool = False
 
     @property
@@ -200,7 +200,7 @@ CLAIMS = Table(
     (*_CLAIM_FIELDS, Field("created_at", TIMESTAMP), Field("updated_at", TIMESTAMP)),
     raw_name="raw_claims",
     file_columns=tuple(field.name for field in _CLAIM_FIELDS),
-    cluster_by="service_date",
+    sort_by=("service_date",),
     audited=True,
 )
 
@@ -232,7 +232,7 @@ DISPENSING_EVENTS = Table(
         "days_to_ship",
         "days_to_deliver",
     ),
-    cluster_by="dispense_date",
+    sort_by=("dispense_date",),
 )
 
 AUDIT_LOG = Table(

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -54,11 +55,19 @@ def run_concurrently(
     items = list(items)
     if len(items) == 1:
         return [job(items[0])]
-    with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    with started(spark, job, items) as futures:
         return [future.result() for future in futures]
 
 
+@contextmanager
+def started(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> Iterator[list[Future[Result]]]:
+    """Start ``job`` for each item in the background. The block ends when all have finished."""
+    with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
+        yield [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """Return a handful of Python rows as a DataFrame.
 

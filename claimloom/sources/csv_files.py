@@ -1,83 +1,105 @@
-"""Deliveries as headed UTF-8 CSV.
+"""Deliveries as headed UTF-8 CSV; :mod:`~claimloom.sources.csv_records` describes the dialect.
 
 A delivery is a folder with ``payers.csv``, ``drugs.csv``, ``prescribers.csv``, ``patients.csv``,
 ``claims.csv`` and ``dispensing_events.csv``. Each is one file, or a folder of files with the same
-header whose names sort in record order.
+header whose names sort in record order. The size of the files never affects what is read.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimloom.operators.cleaning import normalize_headers, normalize_nulls
-from claimloom.operators.joins import is_small
+from claimloom.functions.values import WHITE_SPACE
+from claimloom.operators.cleaning import normalize_nulls
 from claimloom.operators.ranking import number_blocks
 from claimloom.schema import ROW_NO, Table
-from claimloom.sources.csv_records import file_position, has_quoted_line_breaks, whole_records
-from claimloom.sources.scratch import materialize
+from claimloom.sources import csv_records
+from claimloom.sources.csv_records import MAX_RECORD_BYTES, split_fields, unquoted
+from claimloom.sources.scratch import Workspace, materialize
 from claimloom.sources.tables import Tables, typed_tables
 
-logger = logging.getLogger(__name__)
-
-# A file up to this size is read by one task. Larger ones are split.
-ONE_TASK_BYTES = 256 * 2**20
+# A struct of the ``problem`` and the ``text`` of a record that cannot be cut into its columns.
+MALFORMED = "_malformed"
 
 # Quotes are doubled, backslashes mean nothing, and white space is part of the value.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-_ORDER = "_order"
-
 
 class DeliveryError(ValueError):
-    """A delivered file is absent, or its header does not fit its table."""
+    """A delivered file is absent, malformed, or has a header that does not fit its table."""
 
 
-def read_csv_text(spark: SparkSession, path: str, split: bool | None = None) -> DataFrame:
+def parse_csv(spark: SparkSession, path: str, max_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     """Read every field as the text that was sent, under its stripped, lower-cased header name.
 
-    Adds ``row_no``, a struct that sorts in file order and costs no extra pass;
-    :func:`number_records` turns it into 1, 2, 3. Quoted line breaks stay inside their field.
-
-    ``split`` says whether several tasks share a file. By default they do if any file is large.
+    Empty fields, and those that a short record lacks, are null. A record with surplus fields or an
+    unclosed quote is null in all columns, and is described in ``_malformed``. ``row_no`` is a
+    struct that sorts in file order; :func:`number_records` turns it into 1, 2, 3.
     """
     try:
-        records = _parse_files(spark, path, whole_files=True)
+        lines = csv_records.read_lines(spark, path)
     except AnalysisException as error:
         raise DeliveryError(f"cannot read {path}: {error.getCondition()}") from error
-    if split is None:
-        split = not is_small(records) and _largest_file_bytes(spark, path) > ONE_TASK_BYTES
-    if split:
-        records = _parse_in_splits(spark, path, records)
-    return normalize_headers(records).drop(ROW_NO).withColumnRenamed(_ORDER, ROW_NO)
+    filled = lines.where("text != ''").withColumn("fields", split_fields())
+    header = filled.where("position.split = 0").select("text", _names().alias("names")).first()
+    if header is None or not header.names:
+        raise DeliveryError(f"{path} has no header")
+    problem, is_header = csv_records.problem(len(header.names)), F.col("text") == header.text
+    if _lines_are_records(filled, is_header, problem):
+        return _columns(filled.where(~is_header), header.names, F.lit(None).cast("string"))
+
+    with Workspace(spark, "csv") as steps:
+        records = csv_records.whole_records(lines, steps, max_bytes)
+        records = materialize(records.withColumn("problem", problem), "records")
+    records = records.withColumn("fields", split_fields())
+    if other := records.where(F.col("is_header") & (_names() != F.lit(header.names))).first():
+        raise DeliveryError(f"{path} has a different header in {other.position.file}")
+    return _columns(records.where("NOT is_header"), header.names, F.col("problem"))
+
+
+def malformed_records(records: DataFrame) -> DataFrame:
+    """The ``file``, ``problem`` and raw ``text`` of the records that :func:`parse_csv` refused."""
+    return records.where(F.isnotnull(MALFORMED)).select(f"{ROW_NO}.file", f"{MALFORMED}.*")
 
 
-def read_raw_csv(spark: SparkSession, path: str, split: bool | None = None) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`parse_csv`, but a malformed record is an error."""
+    records = parse_csv(spark, path)
+    if refused := malformed_records(records).first():
+        raise DeliveryError(f"{path} has a record with {refused.problem} in {refused.file}")
+    return records.drop(MALFORMED)
+
+
+def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """Like :func:`read_csv_text`, with the missing markers turned into null."""
-    records = read_csv_text(spark, path, split)
-    return normalize_nulls(records, (name for name in records.columns if name != ROW_NO))
+    return without_markers(read_csv_text(spark, path))
+
+
+def without_markers(records: DataFrame) -> DataFrame:
+    return normalize_nulls(records, records.drop(ROW_NO, MALFORMED).columns)
 
 
 def number_records(records: DataFrame) -> DataFrame:
     """Replace the ``row_no`` of CSV records by ``position``, counting 1, 2, 3 in file order."""
-    parts = {f"_{part}": F.col(ROW_NO)[part] for part in ("file", "split", "record")}
-    fixed = materialize(records.withColumns(parts).drop(ROW_NO), "records")
-    return number_blocks(fixed, [], ["_file", "_split"], "_record").drop("group_size", *parts)
+    split = {"_file": F.col(f"{ROW_NO}.file"), "_split": F.col(f"{ROW_NO}.split")}
+    place = F.row_number().over(Window.partitionBy(*split).orderBy(f"{ROW_NO}.line"))
+    placed = records.withColumns(split).withColumn("_place", place).drop(ROW_NO)
+    numbered = number_blocks(materialize(placed, "records"), [], list(split), "_place")
+    return numbered.drop("group_size", "_place", *split)
 
 
-def read_delivery(spark: SparkSession, files_dir: str) -> Tables:
+def read_delivery(spark: SparkSession, files_dir: str, keep_malformed: bool = False) -> Tables:
     """The six files as text. Columns bind by header name, and extra ones are ignored."""
 
     def open_file(table: Table) -> DataFrame:
         path = f"{files_dir}/{table.name}.csv"
-        records = read_csv_text(spark, path)
+        records = parse_csv(spark, path) if keep_malformed else read_csv_text(spark, path)
         unusable = [name for name in table.file_columns if records.columns.count(name) != 1]
         if unusable:
             raise DeliveryError(f"{path} needs exactly one column named {', '.join(unusable)}")
-        return records.select(ROW_NO, *table.file_columns)
+        return records.select(ROW_NO, *table.file_columns, *([MALFORMED] if keep_malformed else []))
 
     return Tables(open_file)
 
@@ -92,37 +114,28 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT).csv(path, header=True)
 
 
-def _largest_file_bytes(spark: SparkSession, path: str) -> int:
-    return spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0] or 0
-
-
-def _parse_files(spark: SparkSession, path: str, whole_files: bool) -> DataFrame:
-    # Without enforceSchema=False, a part with another column order would be read by position.
-    reader = spark.read.options(**_DIALECT, header=True, multiLine=whole_files, enforceSchema=False)
-    return reader.csv(path).withColumn(_ORDER, file_position())
-
+def _names() -> Column:
+    return F.expr(f"transform(fields, name -> lower(btrim({unquoted('name')}, '{WHITE_SPACE}')))")
 
-def _parse_in_splits(spark: SparkSession, path: str, unsplit: DataFrame) -> DataFrame:
-    """The same rows as ``unsplit``, with several tasks per file wherever that is safe."""
-    if not has_quoted_line_breaks(spark, path):
-        return _parse_files(spark, path, whole_files=False)
-    records = whole_records(spark, path)
-    if records is None:
-        logger.warning("%s has unbalanced quotes, so each of its files is read by one task", path)
-        return unsplit
 
-    header = unsplit.columns[:-1]
-    ddl = ", ".join(f"c{index} string" for index in range(len(header)))
+def _lines_are_records(lines: DataFrame, is_header: Column, problem: Column) -> bool:
+    """Whether each file is the header and then sound records of one line, which need no shuffle."""
+    first_line = F.when(F.col("position.split") == 0, F.col("position.line"))
+    starts_with_header = F.min(first_line).eqNullSafe(F.min(F.when(is_header, first_line)))
+    is_plain = starts_with_header & (F.count_if(is_header) == 1) & (F.count(problem) == 0)
+    return lines.groupBy("position.file").agg(is_plain.alias("plain")).where("NOT plain").isEmpty()
 
-    def fields(text: str) -> Column:
-        return F.from_csv(F.expr(text), ddl, _DIALECT)
 
-    expected = F.struct(*(F.lit(name).alias(f"c{index}") for index, name in enumerate(header)))
-    other_header = fields("trim(LEADING '\N{BYTE ORDER MARK}' FROM text)") != expected
-    complaint = F.raise_error(F.concat(F.lit("different header in "), F.col("position.file")))
+def _columns(records: DataFrame, names: list[str], problem: Column) -> DataFrame:
+    kept = {at: name for at, name in enumerate(names) if name not in (ROW_NO, MALFORMED)}
+    malformed = F.when(problem.isNotNull(), F.struct(problem.alias("problem"), "text"))
+    fields = (f"get(fields, {at})" for at in kept)
     return (
-        records.where(F.when(~F.col("is_header"), True).when(other_header, complaint))
-        .select(fields("text").alias("fields"), "position")
-        .select("fields.*", "position")
-        .toDF(*header, _ORDER)
+        records.withColumns({"bad": malformed, "fields": F.when(problem.isNull(), F.col("fields"))})
+        .selectExpr(
+            *(f"""IF({field} IN ('', '""'), NULL, {unquoted(field)})""" for field in fields),
+            "position",
+            "bad",
+        )
+        .toDF(*kept.values(), ROW_NO, MALFORMED)
     )

@@ -1,95 +1,165 @@
-"""Finding record boundaries in CSV files that are too large for one task.
+"""Cutting CSV files of any size into records and fields, with every file shared among tasks.
 
-Spark splits a file only at line ends, and a line end inside quotes does not end a record. But in
-well-formed CSV a line end is inside quotes exactly if an odd number of quotes precedes it, and that
-is a running count, which can be taken in parallel.
+A line ends in LF or CRLF. A quote opens a field only as its first character; the field then runs to
+the closing quote, and quotes within it are doubled. Empty lines between records are skipped.
+
+Spark splits a file only at line ends, and a line end inside quotes does not end a record. But what
+a line does to the state "inside quotes" can be told from the line alone: it keeps it, flips it,
+sets it or clears it. These effects are composed within each split, and then across the splits.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from claimloom.operators.joins import lookup_join, measured
-from claimloom.sources.scratch import materialize
+from claimloom.operators.joins import lookup_join
+from claimloom.sources.scratch import Workspace
+
+# A quote that stays open for longer than this is taken to be a stray one.
+MAX_RECORD_BYTES = 16 << 20
 
-_QUOTED_TEXT = '(?:[^"]++|"")*+'
-_ENDS_IN_OPEN_FIELD = rf'^(?:(?:"{_QUOTED_TEXT}"|[^",]*+),)*+"{_QUOTED_TEXT}\z'
+SURPLUS_FIELDS, UNCLOSED_QUOTE = "surplus_fields", "unclosed_quote"
 
+_QUOTED = '(?:[^"]++|"")*+'
+_FIELD = f'(?:"{_QUOTED}"|(?!"))[^,]*+'
+_LEAVES_OPEN = rf'^(?:{_FIELD},)*+"{_QUOTED}\z'
+_CLOSES_MID_FIELD = rf'^{_QUOTED}"[^,]'
 
-def file_position() -> Column:
-    """Where a scanned row lies: file name, byte offset of its split, and a rising counter."""
-    return F.struct(
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line's ``value``, its ``text`` without a final CR, and its sortable ``position``."""
+    position = F.struct(
         F.col("_metadata.file_name").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("record"),
+        F.monotonically_increasing_id().alias("line"),
     )
+    lines = spark.read.text(path, lineSep="\n")
+    return lines.select("value", _without_cr("value").alias("text"), position.alias("position"))
+
 
+def split_fields() -> Column:
+    """The fields of the record in ``text``, still with their quotes."""
+    quoted = F.regexp_extract_all(F.concat("text", F.lit(",")), F.lit(rf"\G({_FIELD}),"))
+    return F.when(F.col("text").contains('"'), quoted).otherwise(F.split("text", ","))
 
-def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Whether any line leaves a quote open. Stops at the first that does."""
-    return not spark.read.text(path).where(_has_odd_quotes()).isEmpty()
 
+def unquoted(field: str) -> str:
+    """SQL for the text that a field stands for."""
+    inner = f"""replace(regexp_replace({field}, '^"({_QUOTED})"', '$1'), '""', '"')"""
+    return f"""IF(startswith({field}, '"'), {inner}, {field})"""
+
+
+def problem(width: int) -> Column:
+    """What is wrong with the record in ``text``, in a file of ``width`` columns, or null."""
+    text = F.col("text")
+    has_commas_enough = F.substring_index(text, ",", width) != text
+    return F.when(text.contains('"') & text.rlike(_LEAVES_OPEN), UNCLOSED_QUOTE).when(
+        has_commas_enough & (F.size(split_fields()) > width), SURPLUS_FIELDS
+    )
 
-def whole_records(spark: SparkSession, path: str) -> DataFrame | None:
+
+def whole_records(lines: DataFrame, steps: Workspace, max_bytes: int) -> DataFrame:
     """Each record's ``text``, its ``position`` and whether it ``is_header`` of its file.
 
-    Returns ``None`` if a stray or unclosed quote makes counting quotes unreliable.
+    Lines are not joined over a quote that never closes, that stays open for over ``max_bytes``, or
+    that is closed in the middle of a field. Each of them is then a record by itself, so that a
+    stray quote does not swallow its neighbours.
     """
-    lines = materialize(
-        spark.read.text(path, lineSep="\n")
-        .select("value", file_position().alias("position"), _has_odd_quotes().alias("is_odd"))
-        .select("value", "position.*", "is_odd"),
-        "lines",
-    )
-    odd_lines = _count_odd_lines(lines.where("is_odd"))
-    unclosed = F.col("odd_so_far") == F.col("odd_in_file")
-    stray = ~F.col("value").rlike(_ENDS_IN_OPEN_FIELD)
-    if not odd_lines.where((F.col("odd_so_far") % 2 == 1) & (unclosed | stray)).isEmpty():
-        return None
-    return _stitch(_count_odd_lines(lines))
-
-
-def _stitch(lines: DataFrame) -> DataFrame:
-    """Odd lines pair up: the first and second enclose one record, the third and fourth the next."""
-    ends_in_quotes = F.col("odd_so_far") % 2 == 1
-    is_fragment = F.col("is_odd") | ends_in_quotes
-    in_split = Window.partitionBy("file", "split").orderBy("record")
-    record_no = F.count_if(F.col("is_odd") == ends_in_quotes).over(in_split)
-    placed = (
-        lines.where(is_fragment | ~F.col("value").isin("", "\r"))
-        .withColumn("position", F.struct("file", "split", record_no.alias("record")))
-        .withColumn("line", F.struct("split", "record", "value"))
+    placed = _placed(lines, steps)
+    fragments, record = placed.where("continues OR stays_open"), ["file", "number"]
+    stray = (
+        fragments.groupBy(*record)
+        .agg(
+            F.expr(
+                f"""bool_and(stays_open) OR sum(octet_length(value) + 1) > {max_bytes}
+                OR bool_or(continues AND text RLIKE r'{_CLOSES_MID_FIELD}')"""
+            ).alias("is_stray")
+        )
+        .where("is_stray")
     )
-    stitched = (
-        placed.where(is_fragment)
-        .groupBy("file", F.ceil(F.col("odd_so_far") / 2))
+    joined = (
+        lookup_join(fragments, stray, record)
+        .groupBy(*record, F.expr("IF(is_stray, position, NULL)"))
         .agg(
-            F.array_join(F.sort_array(F.collect_list("line"))["value"], "\n").alias("value"),
+            F.expr(r"array_join(sort_array(collect_list((position, value))).value, '\n') AS value"),
             F.min("position").alias("position"),
+            F.bool_or("is_header").alias("is_header"),
+        )
+        .select(_without_cr("value").alias("text"), "position", "is_header")
+    )
+    single = placed.where("NOT (continues OR stays_open)").select(*joined.columns)
+    return single.union(joined).where("text != ''")
+
+
+def _without_cr(name: str) -> Column:
+    return F.expr(rf"IF(endswith({name}, '\r'), left({name}, length({name}) - 1), {name})")
+
+
+def _placed(lines: DataFrame, steps: Workspace) -> DataFrame:
+    """Add whether a line ``continues`` a field or ``stays_open``, and its record's ``number``."""
+    has_quote, text = F.col("text").contains('"'), F.col("text")
+    in_split = Window.partitionBy("file", "split").orderBy("line")
+    effects = lines.select(
+        "value",
+        "position.*",
+        (has_quote & text.rlike(_LEAVES_OPEN)).alias("if_outside"),
+        (~has_quote | F.concat(F.lit('"'), text).rlike(_LEAVES_OPEN)).alias("if_inside"),
+    )
+    is_filled = ~F.col("value").isin("", "\r")
+    local = steps.keep(
+        _composed(effects, in_split).withColumns(
+            {
+                "count_outside": F.count_if(is_filled & ~F.col("before_outside")).over(in_split),
+                "count_inside": F.count_if(is_filled & ~F.col("before_inside")).over(in_split),
+                "ends_split": F.lead("line").over(in_split).isNull(),
+            }
         )
     )
-    columns = [
-        F.regexp_replace("value", r"\r\z", "").alias("text"),
-        "position",
-        F.expr("position.split = 0 AND position.record = 1").alias("is_header"),
-    ]
-    return placed.where(~is_fragment).select(*columns).union(stitched.select(*columns))
-
-
-def _has_odd_quotes() -> Column:
-    return F.expr("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""")
-
-
-def _count_odd_lines(lines: DataFrame) -> DataFrame:
-    """Add how many lines with an odd number of quotes the file has up to here, and in all."""
-    file, split = Window.partitionBy("file"), Window.partitionBy("file", "split").orderBy("record")
-    per_split = (
-        lines.groupBy("file", "split")
-        .agg(F.count_if("is_odd").alias("odd"))
-        .withColumn("odd_before", F.sum("odd").over(file.orderBy("split")) - F.col("odd"))
-        .withColumn("odd_in_file", F.sum("odd").over(file))
+    in_file = Window.partitionBy("file").orderBy("split")
+    count = F.expr("IF(inside, count_inside, count_outside)")
+    splits = steps.keep(
+        _composed(local.where("ends_split"), in_file)
+        .withColumnRenamed("before_outside", "inside")
+        .select("file", "split", "inside", (F.sum(count).over(in_file) - count).alias("earlier"))
+    )
+    return (
+        local.join(splits, ["file", "split"])
+        .select(
+            "file",
+            "value",
+            _without_cr("value").alias("text"),
+            F.struct("file", "split", "line").alias("position"),
+            (F.col("earlier") + count).alias("number"),
+            F.expr("IF(inside, before_inside, before_outside) AS continues"),
+            F.expr("IF(inside, if_inside, if_outside) AS stays_open"),
+        )
+        .withColumn("is_header", F.expr("number = 1 AND NOT continues"))
     )
-    return lookup_join(lines, measured(per_split), ["file", "split"]).withColumn(
-        "odd_so_far", F.col("odd_before") + F.count_if("is_odd").over(split)
+
+
+def _composed(effects: DataFrame, order: WindowSpec) -> DataFrame:
+    """Chain the rows' effects, for a start outside quotes and for a start inside.
+
+    ``if_outside`` and ``if_inside`` say whether a row ends inside quotes. They are replaced by the
+    same for all rows so far, and ``before_outside`` and ``before_inside`` stop one row earlier.
+    """
+    flipped = F.count_if(F.expr("if_outside AND NOT if_inside")).over(order) % 2 == 1
+    settled = F.expr("IF(if_outside = if_inside, if_outside != flipped, NULL)")
+    return (
+        effects.withColumn("flipped", flipped)
+        .withColumn("settled", F.last(settled, ignorenulls=True).over(order))
+        .withColumns(
+            {
+                "if_outside": F.expr("coalesce(settled, false) != flipped"),
+                "if_inside": F.expr("coalesce(settled, true) != flipped"),
+            }
+        )
+        .withColumns(
+            {
+                "before_outside": F.lag("if_outside", 1, False).over(order),
+                "before_inside": F.lag("if_inside", 1, True).over(order),
+            }
+        )
+        .drop("flipped", "settled")
     )

@@ -48,6 +48,11 @@ class Folder:
             self._fs.delete(draft, False)
             raise FileExistsError(f"{self.location}/{name}")
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Rename a file or folder. Raises ``FileExistsError`` if the new name is taken."""
+        if self.holds(new_name) or not self._fs.rename(self._child(name), self._child(new_name)):
+            raise FileExistsError(f"{self.location}/{new_name}")
+
 
 class TemporaryFolder(Folder):
     """A new, uniquely named folder inside ``parent``. It goes when the application ends."""

@@ -51,6 +51,25 @@ def raw_tables(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(open_file)
 
 
+def exported_tables(spark: SparkSession, data_dir: str) -> Tables:
+    """The unchecked tables of a warehouse that was taken over from another system.
+
+    They are ``adopted_claims.parquet`` and so on. The payers, drugs, prescribers and patients share
+    ``adopted_master.parquet``, in which ``table_name`` tells them apart.
+    """
+    folder = Folder(spark, data_dir)
+
+    def open_table(table: Table) -> DataFrame:
+        if folder.holds(f"adopted_{table.name}.parquet"):
+            rows = spark.read.parquet(f"{data_dir}/adopted_{table.name}.parquet")
+        else:
+            master = spark.read.parquet(f"{data_dir}/adopted_master.parquet")
+            rows = master.where(master.table_name == table.name)
+        return rows.select(*table.columns)
+
+    return Tables(open_table)
+
+
 def adopt_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> Warehouse:
     """Start a new warehouse from the stored tables of a data folder, without copying them.
 
@@ -61,7 +80,7 @@ def adopt_tables(spark: SparkSession, data_dir: str, root: str | None = None) ->
 
     def snapshot(table: Table) -> Snapshot:
         name = f"{table.name}.parquet"
-        return Snapshot(table.ddl, (f"{folder.location}/{name}",) if folder.holds(name) else ())
+        return Snapshot(table.ddl, [[f"{folder.location}/{name}"] if folder.holds(name) else []])
 
     store = TableStore(spark, root or scratch_folder(spark, "warehouse"))
     if store.version:

@@ -5,11 +5,17 @@ from __future__ import annotations
 import itertools
 import re
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.sources.filesystem import TemporaryFolder
 
+_SHORT_LIVED: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -24,6 +30,8 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Return a new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    if folder := _SHORT_LIVED.get():
+        return f"{folder}/{purpose}-{uuid.uuid4().hex}"
     return TemporaryFolder(spark, _shared_folder(spark), purpose).location
 
 
@@ -41,6 +49,18 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return _stored(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free all scratch space that is taken within the block, which must return no DataFrame."""
+    folder = TemporaryFolder(spark, _shared_folder(spark), "short-lived")
+    outer = _SHORT_LIVED.set(folder.location)
+    try:
+        yield
+    finally:
+        _SHORT_LIVED.reset(outer)
+        folder.remove()
+
+
 class Workspace:
     """Scratch space for the inner steps of one job, freed when its ``with`` block ends."""
 

@@ -2,8 +2,12 @@
 
 Spark cannot overwrite a path that it is reading, nor publish two paths at once. So rows always go
 to a new folder, ``<root>/<table>/<id>``, and count only once a small numbered manifest in
-``<root>/_commits`` lists them. Whatever a stopped job left behind is listed nowhere and never
-read. Nothing is overwritten or deleted, so readers keep the state that they opened.
+``<root>/_commits`` points to it. Whatever a stopped job left behind is never read. Nothing is
+overwritten or deleted, so readers keep the state that they opened.
+
+A large table is divided by a hash of its key into a bounded number of partitions. Which of them a
+batch touches follows from the batch alone, and only those are read and rewritten. The manifest
+names folders, never files.
 
 A store has one writer at a time. A writer that missed another's commit is refused.
 """
@@ -11,20 +15,32 @@ A store has one writer at a time. A writer that missed another's commit is refus
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from claimloom.operators.joins import is_small, lookup_join
+from claimloom.operators.joins import estimated_bytes, is_small
 from claimloom.session import run_concurrently
 from claimloom.sources.filesystem import Folder
 from claimloom.sources.scratch import scratch_folder
 
 COMMITS = "_commits"
 
+# The session setting for the size that a table's partitions should have.
+PARTITION_BYTES = "spark.claimloom.partitionBytes"
+MAX_PARTITIONS = 4096
+
+_DEFAULT_PARTITION_BYTES = 256 << 20
+# A table is divided anew once its partitions have grown to this many times that size.
+_OUTGROWN = 4
+# This many appended folders of one generation are folded into one of the next.
+_FOLD = 16
+_PARTITION = "key_hash"
+
 
 class StaleStoreError(RuntimeError):
     """Another writer committed after this one opened the store."""
@@ -32,10 +48,18 @@ class StaleStoreError(RuntimeError):
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One state of a table: its schema, its Parquet files or folders, and its commit's number."""
+    """One state of a table.
+
+    Attributes:
+        partitions: The folders of each partition. A row lies in the one that its ``keys`` hash to.
+        appends: How many times rows were appended.
+        version: The number of the commit that made this state.
+    """
 
     ddl: str
-    paths: tuple[str, ...] = ()
+    partitions: Sequence[Sequence[str]] = ((),)
+    keys: Sequence[str] = ()
+    appends: int = 0
     version: int = 0
 
     @classmethod
@@ -43,21 +67,34 @@ class Snapshot:
         """An empty table with the columns of ``rows``."""
         return cls(", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes))
 
-    def with_paths(self, paths: Iterable[str]) -> Snapshot:
-        return replace(self, paths=tuple(paths))
+    @property
+    def paths(self) -> list[str]:
+        return [path for folders in self.partitions for path in folders]
+
+    def partition(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(len(self.partitions))).alias(_PARTITION)
+
+    def only(self, numbers: Iterable[int]) -> Snapshot:
+        """The same table with all other partitions empty."""
+        numbers = set(numbers)
+        kept = [folders if n in numbers else () for n, folders in enumerate(self.partitions)]
+        return replace(self, partitions=kept)
+
+    def moved(self, old_root: str, new_root: str) -> Snapshot:
+        def move(path: str) -> str:
+            return new_root + path[len(old_root) :] if path.startswith(f"{old_root}/") else path
 
-    def last_write(self) -> Snapshot:
-        """Only the rows that the latest change wrote, such as the last append."""
-        return self.with_paths(self.paths[-1:])
+        return replace(self, partitions=[list(map(move, folders)) for folders in self.partitions])
 
 
 @dataclass(frozen=True)
 class Change:
-    """A table's next state: ``rows`` plus the already stored paths in ``keep``."""
+    """A table's next state: ``rows``, sorted by ``order`` within files, added to ``keep``."""
 
     table: str
     rows: DataFrame
-    keep: Sequence[str] = ()
+    keep: Snapshot | None = None
+    order: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -65,20 +102,19 @@ class Located:
     """A table, split around some keys.
 
     Attributes:
-        rows: Every row with one of the keys, and possibly others from the same files.
-        bystanders: The rest of those files' rows.
-        other_files: The files that hold none of the keys.
+        rows: Every row with one of the keys, and possibly others from the same partitions.
+        bystanders: The rest of those partitions' rows.
+        untouched: The other partitions.
     """
 
     table: str
     rows: DataFrame
     bystanders: DataFrame
-    other_files: Sequence[str]
+    untouched: Snapshot
 
-    def replaced_by(self, rows: DataFrame) -> Change:
+    def replaced_by(self, rows: DataFrame, order: Sequence[str] = ()) -> Change:
         """The change that swaps the located rows for ``rows`` and keeps everything else."""
-        rewritten = rows.unionByName(self.bystanders, allowMissingColumns=True)
-        return Change(self.table, rewritten, self.other_files)
+        return Change(self.table, rows.unionByName(self.bystanders), self.untouched, order)
 
 
 class TableStore:
@@ -101,7 +137,7 @@ class TableStore:
             manifest = json.loads(self._commits.read_text(_manifest_name(self.version)))
             self.last_batch_id = manifest["last_batch_id"]
             self.snapshots = {
-                name: Snapshot(**entry).with_paths(map(self._absolute, entry["paths"]))
+                name: Snapshot(**entry).moved(".", self.root)
                 for name, entry in manifest["tables"].items()
             }
 
@@ -115,41 +151,51 @@ class TableStore:
         """Return the number of a table's committed rows, from the Parquet footers."""
         return self.read(table).count() if self.snapshots[table].paths else 0
 
-    def scan(self, snapshot: Snapshot) -> DataFrame:
-        """Return the rows of a snapshot, committed or not."""
+    def scan(self, snapshot: Snapshot, keys: DataFrame | None = None) -> DataFrame:
+        """Return a snapshot's rows, or only those of the partitions in which ``keys`` can lie."""
+        if keys is not None:
+            snapshot = snapshot.only(_touched(snapshot, keys))
         return self.spark.read.schema(snapshot.ddl).parquet(*snapshot.paths)
 
     def locate(self, table: str, keys: DataFrame) -> Located:
-        """Find the part of a table that a change to ``keys`` has to rewrite.
+        """Find the part of a table that a change to ``keys``, which should be stored, must rewrite.
 
-        Files without any of the keys stay as they are, so the cost follows the change and not the
-        table. If the keys are few enough to broadcast, the other rows of the touched files are
-        copied through without a shuffle.
+        If the keys are few enough to broadcast, the other rows of the touched partitions pass by
+        the merge. A table that has outgrown its partitions is rewritten whole, into more of them.
         """
-        files = {_path_of(uri) for uri in self.read(table).inputFiles()}
-        touched = self._files_holding(table, keys) if len(files) > 1 else files
-        if not touched <= files:
-            raise RuntimeError(f"{min(touched - files)} is not listed among the files of {table}")
-        rows = self.scan(self.snapshots[table].with_paths(sorted(touched)))
-        other_files = sorted(files - touched)
+        snapshot = self.snapshots[table]
+        touched, count = _touched(snapshot, keys), len(snapshot.partitions)
+        rows = self.scan(snapshot.only(touched))
+        size = estimated_bytes(rows) * count / max(len(touched), 1) + estimated_bytes(keys)
+        target = int(self.spark.conf.get(PARTITION_BYTES, str(_DEFAULT_PARTITION_BYTES)))
+        wanted = min(max(math.ceil(size / target), 1), MAX_PARTITIONS)
+        untouched = snapshot.only(set(range(count)) - touched)
+        has_outgrown = count < wanted and wanted >= min(_OUTGROWN * count, MAX_PARTITIONS)
+        if has_outgrown or list(snapshot.keys) != keys.columns:
+            rows, untouched = self.read(table), Snapshot(snapshot.ddl, [()] * wanted, keys.columns)
         if is_small(rows) or not is_small(keys):
-            return Located(table, rows, rows.limit(0), other_files)
+            return Located(table, rows, rows.limit(0), untouched)
         matches, bystanders = (rows.join(keys, keys.columns, how) for how in ("semi", "anti"))
-        return Located(table, matches, bystanders, other_files)
+        return Located(table, matches, bystanders, untouched)
 
     def appending(self, table: str, rows: DataFrame) -> Change:
-        """The change that adds ``rows`` to a table, creating the table if need be."""
-        return Change(table, rows, self.snapshots[table].paths if table in self.snapshots else ())
+        """The change that adds ``rows`` to a log, creating it if need be.
+
+        Now and then the latest folders are rewritten along with the new rows, as a counter carries.
+        So the number of folders grows only with the logarithm of the number of appends.
+        """
+        log = self.snapshots.get(table) or Snapshot.like(rows)
+        kept, carry = len(log.paths), log.appends + 1
+        while carry % _FOLD == 0:
+            kept, carry = kept - (_FOLD - 1), carry // _FOLD
+        if folded := log.paths[kept:]:
+            rows = self.scan(Snapshot(log.ddl, [folded])).unionByName(rows)
+        return Change(table, rows, Snapshot(log.ddl, [log.paths[:kept]], appends=log.appends + 1))
 
     def write(self, *changes: Change) -> dict[str, Snapshot]:
         """Write the rows of several changes side by side. Readers see none until the commit."""
-
-        def write_one(change: Change) -> tuple[str, Snapshot]:
-            folder = f"{self.root}/{change.table}/{uuid.uuid4().hex}"
-            change.rows.write.parquet(folder)
-            return change.table, Snapshot.like(change.rows).with_paths([*change.keep, folder])
-
-        return dict(run_concurrently(self.spark, write_one, changes))
+        snapshots = run_concurrently(self.spark, self._write_one, changes)
+        return {change.table: snapshot for change, snapshot in zip(changes, snapshots, strict=True)}
 
     def commit(self, snapshots: Mapping[str, Snapshot], batch_id: int | None = None) -> None:
         """Make the snapshots current in one step. Other tables stay as they are."""
@@ -158,15 +204,11 @@ class TableStore:
             name: replace(snapshot, version=version) for name, snapshot in snapshots.items()
         }
         last_batch_id = self.last_batch_id if batch_id is None else batch_id
-        manifest = {
-            "last_batch_id": last_batch_id,
-            "tables": {
-                name: asdict(snapshot.with_paths(map(self._relative, snapshot.paths)))
-                for name, snapshot in current.items()
-            },
-        }
+        # Folders inside the store are recorded without the root, so that the store can be moved.
+        tables = {name: asdict(state.moved(self.root, ".")) for name, state in current.items()}
+        manifest = {"last_batch_id": last_batch_id, "tables": tables}
         try:
-            self._commits.create_text(_manifest_name(version), json.dumps(manifest, indent=1))
+            self._commits.create_text(_manifest_name(version), json.dumps(manifest))
         except FileExistsError as error:
             raise StaleStoreError(f"{self.root} changed after it was opened") from error
         self.version, self.snapshots, self.last_batch_id = version, current, last_batch_id
@@ -182,31 +224,33 @@ class TableStore:
 
     def unused_folders(self) -> list[str]:
         """List the folders that the current state does not read, for a retention job to remove."""
-        in_use = {
-            folder
-            for snapshot in self.snapshots.values()
-            for path in snapshot.paths
-            for folder in (path, path.rpartition("/")[0])
-        }
-        written = (
-            f"{self.root}/{table}/{name}"
-            for table in sorted(self.snapshots)
-            for name in Folder(self.spark, f"{self.root}/{table}").names()
-        )
-        return [folder for folder in written if folder not in in_use]
-
-    def _files_holding(self, table: str, keys: DataFrame) -> set[str]:
-        """Only the key columns are scanned, and only file names leave the cluster."""
-        stored = self.read(table).select(*keys.columns, "_metadata.file_path")
-        hits = lookup_join(stored, keys.distinct(), keys.columns, "left_semi")
-        return {_path_of(row.file_path) for row in hits.select("file_path").distinct().collect()}
-
-    def _relative(self, path: str) -> str:
-        """Paths inside the store are recorded without the root, so that the store can be moved."""
-        return f".{path.removeprefix(self.root)}" if path.startswith(f"{self.root}/") else path
-
-    def _absolute(self, path: str) -> str:
-        return self.root + path[1:] if path.startswith("./") else path
+        in_use = {path for snapshot in self.snapshots.values() for path in snapshot.paths}
+        partly_used = {path.rpartition("/")[0] for path in in_use}
+
+        def unused(parent: str) -> Iterable[str]:
+            for folder in (f"{parent}/{name}" for name in Folder(self.spark, parent).names()):
+                if folder in partly_used:
+                    yield from unused(folder)
+                elif folder not in in_use and not folder.endswith("/_SUCCESS"):
+                    yield folder
+
+        return [path for name in sorted(self.snapshots) for path in unused(f"{self.root}/{name}")]
+
+    def _write_one(self, change: Change) -> Snapshot:
+        folder, rows = f"{self.root}/{change.table}/{uuid.uuid4().hex}", change.rows
+        keep = change.keep or Snapshot.like(rows)
+        if len(keep.partitions) == 1:
+            in_order = rows.sortWithinPartitions(*change.order) if change.order else rows
+            in_order.write.parquet(folder)
+            return replace(keep, partitions=[[*keep.paths, folder]])
+        dealt = rows.select("*", keep.partition()).hint("rebalance", _PARTITION)
+        in_order = dealt.sortWithinPartitions(_PARTITION, *change.order)
+        in_order.write.partitionBy(_PARTITION).parquet(folder)
+        partitions = [list(folders) for folders in keep.partitions]
+        for name in Folder(self.spark, folder).names():
+            if name.startswith(f"{_PARTITION}="):
+                partitions[int(name.partition("=")[2])].append(f"{folder}/{name}")
+        return replace(keep, partitions=partitions)
 
 
 def output_store(spark: SparkSession, out_dir: str | None) -> TableStore:
@@ -214,9 +258,11 @@ def output_store(spark: SparkSession, out_dir: str | None) -> TableStore:
     return TableStore(spark, out_dir or scratch_folder(spark, "output"))
 
 
-def _path_of(uri: str) -> str:
-    """A file's URI, in either of the ways that Spark spells them, as a plain path."""
-    return unquote(uri).replace(":///", ":/", 1)
+def _touched(snapshot: Snapshot, keys: DataFrame) -> set[int]:
+    """The numbers of the partitions in which the keys can lie."""
+    if len(snapshot.partitions) == 1 or list(snapshot.keys) != keys.columns:
+        return set(range(len(snapshot.partitions)))
+    return {row[0] for row in keys.select(snapshot.partition()).distinct().collect()}
 
 
 def _manifest_name(version: int) -> str:

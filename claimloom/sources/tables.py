@@ -29,6 +29,14 @@ class Tables:
     def __getitem__(self, table: Table) -> DataFrame:
         return self._open_table(table)
 
+    def around(self, table: Table, keys: DataFrame) -> DataFrame:
+        """At least the table's rows that have one of the keys. A warehouse reads little more."""
+        return self[table]
+
+    def version(self, *tables: Table) -> int | None:
+        """A number that changes whenever one of the tables does, if the source keeps one."""
+        return None
+
     def replace(self, **frames: DataFrame) -> Tables:
         """The same bundle with the named tables swapped."""
         return Tables(lambda table: frames[table.name] if table.name in frames else self[table])

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimloom.schema import TABLES, Table
-from claimloom.sources.store import Snapshot, TableStore
+from claimloom.sources.filesystem import Folder
+from claimloom.sources.published import CURRENT
+from claimloom.sources.store import Change, Snapshot, TableStore
 from claimloom.sources.tables import Tables
 
 
@@ -20,12 +21,25 @@ class Warehouse(TableStore):
 
     def tables(self) -> Tables:
         """All tables in one consistent state, which later commits do not disturb."""
-        snapshots = self.snapshots
-        return Tables(lambda table: self.scan(snapshots[table.name]))
+        return _StoredTables(self)
 
     def compact(self, table: Table) -> None:
         """Rewrite a table that many small loads have fragmented into well-sized files."""
-        self.save(table.name, lay_out(self.read(table.name), table))
+        stored, rows = self.snapshots[table.name], self.read(table.name).hint("rebalance")
+        emptied = Snapshot(stored.ddl, [()] * len(stored.partitions), stored.keys)
+        self.apply(Change(table.name, rows, emptied, table.sort_by))
+
+
+class _StoredTables(Tables):
+    def __init__(self, warehouse: Warehouse):
+        self._scan, self._snapshots = warehouse.scan, warehouse.snapshots
+        super().__init__(lambda table: self._scan(self._snapshots[table.name]))
+
+    def around(self, table: Table, keys: DataFrame) -> DataFrame:
+        return self._scan(self._snapshots[table.name], keys)
+
+    def version(self, *tables: Table) -> int:
+        return max(self._snapshots[table.name].version for table in tables)
 
 
 def init_warehouse(spark: SparkSession, root: str) -> Warehouse:
@@ -36,20 +50,6 @@ def init_warehouse(spark: SparkSession, root: str) -> Warehouse:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table of a warehouse, or of any other folder that these jobs have written."""
+    if Folder(spark, root).holds(f"{CURRENT}/{name}"):
+        return spark.read.parquet(f"{root}/{CURRENT}/{name}")
     return TableStore(spark, root).read(name)
-
-
-def lay_out(rows: DataFrame, table: Table) -> DataFrame:
-    """Arrange a table's rows into evenly sized files, by month where it has a clustering date.
-
-    This does the work of a date index: scans skip files by their Parquet statistics, and a load of
-    recent claims leaves the files of older months alone. A heavy month is split over many files.
-    """
-    if table.cluster_by is None:
-        return rows.hint("rebalance", table.key)
-    return (
-        rows.withColumn("_month", F.trunc(table.cluster_by, "month"))
-        .hint("rebalance", "_month")
-        .drop("_month")
-        .sortWithinPartitions(table.cluster_by)
-    )

@@ -6,7 +6,8 @@ Each function starts a query that writes to the store at ``root``; see
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +21,9 @@ from claimloom.functions.terms import is_approved
 from claimloom.operators.cleaning import REJECTION, dedup_first
 from claimloom.reports.spend import by_therapy_area, monthly_drug_totals
 from claimloom.schema import CLAIMS, ROW_NO
+from claimloom.sources.scratch import materialize
 from claimloom.sources.store import Snapshot, TableStore
 from claimloom.sources.tables import Tables
-from claimloom.sources.warehouse import lay_out
 from claimloom.streaming.runner import keep_aggregate, start_stream
 
 CURRENT_CLAIMS = "current_claims"
@@ -32,7 +33,7 @@ PAID_LEDGER = "paid_ledger"
 
 
 def start_claim_upserts(
-    records: DataFrame, root: str, start_from: Sequence[str] = (), every: str | None = None
+    records: DataFrame, root: str, start_from: Snapshot | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``current_claims`` up to date from raw claim records; log ``rejected_records``.
 
@@ -40,8 +41,8 @@ def start_claim_upserts(
     whatever order they come. A claim remembers that number as ``source_row_no``. Values are
     converted as in a file load, but no constraints are checked.
 
-    ``start_from`` lists the Parquet paths of the claims with which a new table starts. They are
-    neither copied nor changed, and a batch rewrites only the files that hold its claims.
+    ``start_from`` holds the claims with which a new table starts. They are not changed, and a batch
+    reads and rewrites only the partitions that its claims belong to.
     """
 
     def judge(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -56,16 +57,18 @@ def start_claim_upserts(
 
     def merge(batch: DataFrame, store: TableStore) -> dict[str, Snapshot]:
         accepted, rejected = judge(batch)
+        accepted = materialize(accepted, "accepted")
         found = store.locate(CURRENT_CLAIMS, accepted.select("claim_id"))
         newest = dedup_first(
             found.rows.unionByName(accepted), ["claim_id"], F.desc_nulls_last("source_row_no")
         )
         return store.write(
-            found.replaced_by(lay_out(newest, CLAIMS)), store.appending(REJECTED_RECORDS, rejected)
+            found.replaced_by(newest, CLAIMS.sort_by), store.appending(REJECTED_RECORDS, rejected)
         )
 
     claims, rejects = map(Snapshot.like, judge(records))
-    initial = {CURRENT_CLAIMS: claims.with_paths(start_from), REJECTED_RECORDS: rejects}
+    claims = replace(start_from or claims, ddl=claims.ddl)
+    initial = {CURRENT_CLAIMS: claims, REJECTED_RECORDS: rejects}
     return start_stream(records, root, initial, merge, every)
 
 

@@ -2,7 +2,8 @@
 
 Each function starts a query that writes to the store at ``root``; see
 :func:`~claimloom.streaming.runner.start_stream` for ``root`` and ``every``. ``lookups`` is called
-for every batch, so a long-running stream can see claims that were loaded after it started.
+for every batch, so a long-running stream can see claims that were loaded after it started. A
+batch reads only the partitions of the claims that it names.
 """
 
 from __future__ import annotations
@@ -13,15 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimloom.functions.terms import ADHERENT_FILLS, LATE_AFTER_DAYS
+from claimloom.functions.terms import ADHERENT_FILLS, LATE_AFTER_DAYS, is_approved
 from claimloom.operators.joins import lookup_join
-from claimloom.reports.dispensing import filled_claims
-from claimloom.sources.store import Snapshot, TableStore
+from claimloom.schema import CLAIMS, DRUGS
+from claimloom.sources.scratch import materialize
+from claimloom.sources.store import Change, Snapshot, TableStore
 from claimloom.sources.tables import Tables
 from claimloom.streaming.runner import start_stream
 
 LATE_DELIVERIES = "late_deliveries"
 PATIENT_ADHERENCE = "patient_adherence"
+WAITING_EVENTS = "waiting_events"
 
 _PATIENT_AREA = ["patient_id", "therapy_area"]
 
@@ -29,12 +32,11 @@ _PATIENT_AREA = ["patient_id", "therapy_area"]
 def late_deliveries(events: DataFrame, tables: Tables, late_after: int) -> DataFrame:
     """One alert per late event. An unknown claim or drug leaves nulls but keeps the alert."""
     late = events.where(F.col("days_to_deliver") > late_after)
+    named = late.select("claim_id").distinct()
     # An outer join cannot broadcast its small side. Narrowing the claims spares their shuffle.
-    claims = tables.claims.select("claim_id", "patient_id", "drug_id").join(
-        late.select("claim_id").distinct(), "claim_id", "left_semi"
-    )
+    claims = tables.around(CLAIMS, named).join(named, "claim_id", "left_semi")
     return (
-        lookup_join(late, claims, ["claim_id"])
+        lookup_join(late, claims.select("claim_id", "patient_id", "drug_id"), ["claim_id"])
         .join(tables.drugs.select("drug_id", "brand_name", "is_cold_chain"), "drug_id", "left")
         .selectExpr(
             "dispense_id",
@@ -62,7 +64,7 @@ def start_late_deliveries(
         alerts = late_deliveries(batch, lookups(), late_after)
         return store.write(store.appending(LATE_DELIVERIES, alerts))
 
-    no_alerts = Snapshot.like(late_deliveries(events, lookups(), late_after))
+    no_alerts = Snapshot.like(late_deliveries(_no_rows(events), lookups(), late_after))
     return start_stream(events, root, {LATE_DELIVERIES: no_alerts}, alert, every)
 
 
@@ -78,11 +80,15 @@ def start_patient_adherence(
     ``adherent_since`` is the date of the fill that reached ``min_fills``, and a late event can move
     it earlier. So a row also keeps its ``earliest_dates``, no more than ``min_fills`` of them. Rows
     of this shape can be added up, which makes the stored table the only state.
+
+    An event whose claim is not loaded yet, not approved yet, or of an unknown drug is kept in
+    ``waiting_events``. Those are tried again, with the next batch or at the next start, whenever
+    the claims or drugs have changed.
     """
 
-    def daily_fills(batch: DataFrame) -> DataFrame:
+    def daily_fills(matched: DataFrame) -> DataFrame:
         return (
-            filled_claims(lookups().replace(dispensing_events=batch))
+            matched.where("is_fill")
             .groupBy(*_PATIENT_AREA, F.col("service_date").alias("last_fill_date"))
             .agg(F.sum("fills").alias("total_fills"))
             .withColumn(
@@ -105,13 +111,51 @@ def start_patient_adherence(
         )
 
     def merge(batch: DataFrame, store: TableStore) -> dict[str, Snapshot]:
-        fills = daily_fills(batch).persist()
-        try:
-            found = store.locate(PATIENT_ADHERENCE, fills.select(*_PATIENT_AREA))
-            merged = add_up(found.rows.select(*fills.columns).unionByName(fills))
-            return store.write(found.replaced_by(merged))
-        finally:
-            fills.unpersist()
-
-    nobody = Snapshot.like(add_up(daily_fills(events)))
-    return start_stream(events, root, {PATIENT_ADHERENCE: nobody}, merge, every)
+        tables, waiting = lookups(), store.read(WAITING_EVENTS)
+        version = tables.version(CLAIMS, DRUGS)
+        retry = version is None or _lookups_changed(waiting, tables)
+        counts = batch.selectExpr("claim_id", "1L AS fills")
+        counts = counts.union(waiting.drop("tried_at")) if retry else counts
+        matched = materialize(_match_claims(counts, tables), "fills")
+        unmatched = matched.where("is_fill IS NULL").select(
+            "claim_id", "fills", F.lit(version).cast("bigint").alias("tried_at")
+        )
+        fills = daily_fills(matched)
+        found = store.locate(PATIENT_ADHERENCE, matched.where("is_fill").select(*_PATIENT_AREA))
+        return store.write(
+            found.replaced_by(add_up(found.rows.select(*fills.columns).unionByName(fills))),
+            (Change if retry else store.appending)(WAITING_EVENTS, unmatched),
+        )
+
+    no_events, store = _no_rows(events), TableStore(events.sparkSession, root)
+    is_resumed = WAITING_EVENTS in store.snapshots
+    if is_resumed and _lookups_changed(store.read(WAITING_EVENTS), lookups()):
+        store.commit(merge(no_events, store))
+    no_fills = daily_fills(_match_claims(no_events.withColumn("fills", F.lit(1)), lookups()))
+    initial = {
+        PATIENT_ADHERENCE: Snapshot.like(add_up(no_fills)),
+        WAITING_EVENTS: Snapshot("claim_id string, fills bigint, tried_at bigint"),
+    }
+    return start_stream(events, root, initial, merge, every)
+
+
+def _match_claims(counts: DataFrame, tables: Tables) -> DataFrame:
+    """Each claim id's ``fills`` and, where they count (``is_fill``), its patient, area and date."""
+    per_claim = counts.groupBy("claim_id").agg(F.sum("fills").alias("fills"))
+    claims = (
+        tables.around(CLAIMS, counts.select("claim_id"))
+        .where(is_approved())
+        .join(tables.drugs.select("drug_id", "therapy_area"), "drug_id")
+        .select("claim_id", *_PATIENT_AREA, "service_date", F.lit(True).alias("is_fill"))
+    )
+    return per_claim.join(claims, "claim_id", "left")
+
+
+def _lookups_changed(waiting: DataFrame, tables: Tables) -> bool:
+    """All waiting events were last tried against the same version, so any one of them tells."""
+    event = waiting.first()
+    return event is not None and event.tried_at != tables.version(CLAIMS, DRUGS)
+
+
+def _no_rows(stream: DataFrame) -> DataFrame:
+    return stream.sparkSession.read.schema(stream.schema).parquet()

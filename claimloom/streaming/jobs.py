@@ -2,25 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from claimloom.plans.changes import Stamp
 from claimloom.schema import AUDIT_LOG, CLAIMS, DISPENSING_EVENTS
 from claimloom.sources.tables import Tables
 from claimloom.sources.warehouse import Warehouse
-from claimloom.streaming import claims, dispensing
+from claimloom.streaming import audited, claims, dispensing, orders
 from claimloom.streaming.runner import FILES_PER_BATCH, read_feed
 
-# Each job is named after the table that it keeps current. These are the schemas of their feeds.
-FEED_SCHEMAS = {
-    claims.CURRENT_CLAIMS: CLAIMS.raw_ddl,
-    claims.THERAPY_MONTHLY_TREND: CLAIMS.ddl,
-    claims.PAID_LEDGER: AUDIT_LOG.ddl,
-    dispensing.LATE_DELIVERIES: DISPENSING_EVENTS.ddl,
-    dispensing.PATIENT_ADHERENCE: DISPENSING_EVENTS.ddl,
-}
+# All but the first are named after the table that they keep current.
+JOBS = (
+    audited.AUDITED_CLAIMS,
+    claims.CURRENT_CLAIMS,
+    claims.THERAPY_MONTHLY_TREND,
+    claims.PAID_LEDGER,
+    dispensing.LATE_DELIVERIES,
+    dispensing.PATIENT_ADHERENCE,
+    orders.ORDER_TRACKING,
+)
+
+
+@dataclass(frozen=True)
+class Pace:
+    """How a job works through its feed.
 
-_STATE_PARTITIONS = 4
+    Attributes:
+        every: A trigger interval such as ``"5 minutes"``. Without one, it stops when caught up.
+        state_partitions: Over how many partitions the two aggregating jobs spread their state. Each
+            writes a file in every batch, and the state is small, so this can be far below the
+            default, which is the session's number of shuffle partitions. Spark fixes it at the
+            first start.
+    """
+
+    every: str | None = None
+    files_per_batch: int = FILES_PER_BATCH
+    state_partitions: int | None = None
 
 
 def start_job(
@@ -28,40 +49,57 @@ def start_job(
     job: str,
     feed_dir: str,
     warehouse_dir: str,
-    out_dir: str,
-    every: str | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    out_dir: str | None,
+    pace: Pace = Pace(),
+    stamp: Callable[[], Stamp] = Stamp.now,
 ) -> StreamingQuery:
-    """Start or resume a job. It looks things up in the warehouse and writes only to ``out_dir``."""
-    keeps_state = job in (claims.THERAPY_MONTHLY_TREND, claims.PAID_LEDGER)
-    session = _small_state_session(spark) if keeps_state else spark
-    feed = read_feed(session, feed_dir, FEED_SCHEMAS[job], files_per_batch)
+    """Start or resume a job.
+
+    ``audited_claims`` writes to the warehouse. The others only look things up there, and write to
+    ``out_dir``. ``order_tracking`` reads the subfolders ``claims`` and ``dispensing_events``.
+    """
+    if job not in JOBS or (out_dir is None) != (job == audited.AUDITED_CLAIMS):
+        raise ValueError(f"Choose one of {JOBS}, with an output folder for all but the first.")
+
+    def feed(ddl: str, session: SparkSession = spark, folder: str = feed_dir) -> DataFrame:
+        return read_feed(session, folder, ddl, pace.files_per_batch)
+
+    def stateful_feed(ddl: str) -> DataFrame:
+        return feed(ddl, _with_state_partitions(spark, pace.state_partitions))
 
     def lookups() -> Tables:
         return Warehouse(spark, warehouse_dir).tables()
 
+    every, events = pace.every, DISPENSING_EVENTS.ddl
     match job:
+        case audited.AUDITED_CLAIMS:
+            # Files that arrive together have no order, so a batch takes all that are there.
+            records = spark.readStream.schema(CLAIMS.raw_ddl).parquet(feed_dir)
+            return audited.start_audited_claims(records, warehouse_dir, stamp, every)
         case claims.CURRENT_CLAIMS:
             stored = Warehouse(spark, warehouse_dir).snapshots[CLAIMS.name]
-            return claims.start_claim_upserts(feed, out_dir, stored.paths, every)
+            return claims.start_claim_upserts(feed(CLAIMS.raw_ddl), out_dir, stored, every)
         case claims.THERAPY_MONTHLY_TREND:
-            return claims.start_therapy_monthly_trend(feed, lookups, out_dir, every)
+            stream = stateful_feed(CLAIMS.ddl)
+            return claims.start_therapy_monthly_trend(stream, lookups, out_dir, every)
         case claims.PAID_LEDGER:
-            return claims.start_paid_ledger(feed, out_dir, every)
+            return claims.start_paid_ledger(stateful_feed(AUDIT_LOG.ddl), out_dir, every)
         case dispensing.LATE_DELIVERIES:
-            return dispensing.start_late_deliveries(feed, lookups, out_dir, every=every)
+            return dispensing.start_late_deliveries(feed(events), lookups, out_dir, every=every)
+        case dispensing.PATIENT_ADHERENCE:
+            return dispensing.start_patient_adherence(feed(events), lookups, out_dir, every=every)
         case _:
-            return dispensing.start_patient_adherence(feed, lookups, out_dir, every=every)
+            both = (feed(t.ddl, folder=f"{feed_dir}/{t.name}") for t in (CLAIMS, DISPENSING_EVENTS))
+            return orders.start_order_tracking(*both, out_dir, every)
 
 
-def _small_state_session(spark: SparkSession) -> SparkSession:
-    """A copy of the session for an aggregation with few groups.
-
-    Every shuffle partition writes a state file in every batch, and a cluster has thousands. The
-    feed is still read and summed by as many tasks as it needs.
-    """
+def _with_state_partitions(spark: SparkSession, partitions: int | None) -> SparkSession:
+    """A copy of the session with so many shuffle partitions. The caller's stays as it is."""
+    if partitions is None:
+        return spark
     session = spark.newSession()
     for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
-    session.conf.set("spark.sql.shuffle.partitions", _STATE_PARTITIONS)
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
     return session

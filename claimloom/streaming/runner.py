@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from claimloom.sources.filesystem import Folder
+from claimloom.sources.scratch import short_lived_scratch
 from claimloom.sources.store import Change, Snapshot, TableStore
 
 BatchHandler = Callable[[DataFrame, TableStore], Mapping[str, Snapshot]]
@@ -37,7 +38,7 @@ def start_stream(
 
     The commit records the batch's id. If the job stops after a commit but before Spark has noted
     it, the batch comes again and is recognized. The checkpoint lies inside the store, so the two
-    cannot be paired wrongly. Each stream needs a store of its own.
+    cannot be paired wrongly. A store takes one stream, and other jobs only between its batches.
 
     Args:
         stream: The streaming rows.
@@ -51,14 +52,16 @@ def start_stream(
     store = TableStore(stream.sparkSession, root)
     if not store.version:
         store.commit(initial)
-    elif store.snapshots.keys() != initial.keys():
+    elif not initial.keys() <= store.snapshots.keys():
         raise ValueError(f"{root} belongs to another job: it holds {sorted(store.snapshots)}")
     elif store.last_batch_id >= 0 and not Folder(store.spark, root).holds(_CHECKPOINT):
         raise ValueError(f"{root} has lost its checkpoint, so new batches would be taken for old")
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > store.last_batch_id:
-            store.commit(handle(batch, store), batch_id)
+        current = TableStore(store.spark, root)
+        if batch_id > current.last_batch_id:
+            with short_lived_scratch(store.spark):
+                current.commit(handle(batch, current), batch_id)
         else:
             # Spark saves an aggregation's state only when the batch is read to its end.
             batch.write.format("noop").mode("append").save()

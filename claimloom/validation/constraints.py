@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from claimloom.cleaning.cleaners import RAW
 from claimloom.functions.values import is_number_sql, is_sent_sql
-from claimloom.operators.joins import lookup_join
+from claimloom.operators.joins import is_small, lookup_join, measured
 from claimloom.operators.reshape import Finding
 from claimloom.schema import DATE, TABLES, Field, Table
 from claimloom.sources.tables import Tables
@@ -77,16 +77,27 @@ def parent_checks(rows: DataFrame, table: Table, parents: Tables) -> tuple[DataF
     """Look up every foreign key in ``parents``, whose keys must be unique and not null.
 
     Returns the rows with the marker columns that the returned checks read. A null key passes.
+
+    A large parent meets only the distinct keys, which costs a read of that column of ``rows``. The
+    unknown keys are normally few enough to broadcast, so the wide rows are not shuffled.
     """
-    checks = []
-    for field in table.fields:
-        if field.parent:
-            parent, found = TABLES[field.parent], f"_found_{field.name}"
-            ids = parents[parent].selectExpr(f"{parent.key} AS {field.name}", f"true AS {found}")
-            rows = lookup_join(rows, ids, [field.name])
-            unknown = f"{field.name} IS NOT NULL AND {found} IS NULL"
-            checks.append(Check(field.name, "unknown_parent", unknown))
-    return rows, checks
+    marked, checks = rows, []
+    for field in foreign_keys(table):
+        parent, mark = TABLES[field.parent], f"_mark_{field.name}"
+        if is_small(ids := parents[parent].select(parent.key)):
+            unknown = f"{field.name} IS NOT NULL AND {mark} IS NULL"
+        else:
+            named = rows.select(F.col(field.name).alias(parent.key)).dropna().distinct()
+            ids = measured(named.join(parents.around(parent, named), parent.key, "left_anti"))
+            unknown = mark
+        lookup = ids.selectExpr(f"{parent.key} AS {field.name}", f"true AS {mark}")
+        marked = lookup_join(marked, lookup, [field.name])
+        checks.append(Check(field.name, "unknown_parent", unknown))
+    return marked, checks
+
+
+def foreign_keys(table: Table) -> list[Field]:
+    return [field for field in table.fields if field.parent]
 
 
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:

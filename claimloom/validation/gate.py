@@ -7,10 +7,12 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.cleaning.cleaners import screen
+from claimloom.cleaning.cleaners import STANDARD_COLD_CHAIN_BRANDS, screen
+from claimloom.functions.values import ISO_DATE
 from claimloom.operators.cleaning import REJECTION, reject_rows
-from claimloom.operators.joins import lookup_join
-from claimloom.schema import Field, Table
+from claimloom.operators.joins import is_small, lookup_join
+from claimloom.schema import TABLES, Field, Table
+from claimloom.sources.scratch import materialize
 from claimloom.sources.tables import Tables
 from claimloom.validation import constraints
 from claimloom.validation.constraints import Check
@@ -20,7 +22,11 @@ BAD_DATES = "bad_dates"
 
 
 def judge(
-    records: DataFrame, table: Table, stored: Tables, cold_chain_brands: Sequence[str]
+    records: DataFrame,
+    table: Table,
+    stored: Tables,
+    cold_chain_brands: Sequence[str] = STANDARD_COLD_CHAIN_BRANDS,
+    date_format: str = ISO_DATE,
 ) -> DataFrame:
     """Clean each id's first record and say everything that is wrong with it, dropping nothing.
 
@@ -29,9 +35,12 @@ def judge(
     row would break among the ``stored`` tables; a rejected record has none. ``bad_dates`` names the
     unreadable dates that stop a regular load, even on a rejected record.
     """
+    parents = (TABLES[field.parent] for field in constraints.foreign_keys(table))
+    if not all(is_small(stored[parent].select(parent.key)) for parent in parents):
+        records = materialize(records, "records")
     # Cleaning leaves foreign keys as they are, so they are looked up first, on narrower rows.
     records, checks = constraints.parent_checks(records, table, stored)
-    rows = screened = screen(records, table, cold_chain_brands)
+    rows = screened = screen(records, table, cold_chain_brands, date_format)
     for field in table.fields:
         if field.unique:
             rows = lookup_join(rows, _shared_values(screened, table, field, stored), [field.name])
@@ -51,6 +60,34 @@ def judge(
     ).drop(*(name for name in rows.columns if name.startswith("_")))
 
 
+def is_unsound() -> Column:
+    """Whether a judged record is rejected or faulty."""
+    return F.expr(f"{REJECTION} IS NOT NULL OR {FAULTS} IS NOT NULL")
+
+
+def fault_takers(judged: DataFrame, table: Table, field: Field, stored: Tables) -> DataFrame:
+    """Also fault the rows that take a unique value which a row that is set aside will keep.
+
+    Such a row then keeps its own stored value, which may stop another, and so on. The chains are
+    followed by doubling the step, so even a long one takes few passes.
+    """
+    sound = judged.where(~is_unsound())
+    holders = stored[table].selectExpr(f"{table.key} AS holder", field.name)
+    takers = sound.selectExpr(f"{table.key} AS taker", field.name)
+    needs = materialize(takers.join(holders, field.name).where("taker != holder"), "needs")
+    needs = needs.drop(field.name)
+    stopped = needs.select("taker").limit(0)
+    newly = needs.join(sound.selectExpr(f"{table.key} AS holder"), "holder", "left_anti")
+    while not newly.isEmpty():
+        stopped = materialize(stopped.union(newly.select("taker")).distinct(), "stopped")
+        newly = needs.join(stopped.toDF("holder"), "holder").join(stopped, "taker", "left_anti")
+        further = needs.toDF("taker", "via").join(needs.toDF("via", "holder"), "via")
+        needs = materialize(further.select("taker", "holder").distinct(), "needs")
+    marks = stopped.selectExpr(f"taker AS {table.key}", f"'{field.name}: not_unique' AS _fault")
+    marked = lookup_join(judged, marks, [table.key])
+    return marked.withColumn(FAULTS, F.coalesce(FAULTS, "_fault")).drop("_fault")
+
+
 def _shared_values(screened: DataFrame, table: Table, field: Field, stored: Tables) -> DataFrame:
     """The values that several rows would hold if the whole cleaned file were merged.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.sources.folders import raw_tables, stored_tables
+from claimloom.sources.folders import exported_tables, raw_tables, stored_tables
 from claimloom.validation import delivery, stored
 
 
@@ -36,3 +36,8 @@ def check_type_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows that break a constraint. A sound warehouse gives none."""
     return stored.check_warehouse(stored_tables(spark, data_dir))
+
+
+def check_adopted_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that break a constraint in a warehouse taken over from a system that enforced none."""
+    return stored.check_warehouse(exported_tables(spark, data_dir))

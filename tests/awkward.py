@@ -60,7 +60,7 @@ def awkward_rows(seed):
         make, count = getattr(maker, table.name), _Maker.SIZES[table.name]
         rows[table.name] = [make(number) for number in range(count)]
         # Repeats in the four dimension files multiply in the wide view, so only facts get a hot id.
-        pick = maker.hot if table.cluster_by else maker.randrange
+        pick = maker.hot if table.sort_by else maker.randrange
         sent = [make(0), *(make(pick(count * 3 // 2)) for _ in range(count * 2))]
         rows[table.raw_name] = maker.as_file(sent + sent[:3], table)
     rows[AUDIT_LOG.name] = maker.audit_log(rows["claims"])

@@ -22,7 +22,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             # Thousands of tiny jobs never repay the optimizing compiler's effort.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC"
-            " -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m -Xms2g",
+            " -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m -Xms1g -Xmn400m",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -33,6 +33,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic tables, large enough for the models to learn from."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -135,10 +135,16 @@ def run_sql(data_dir, sql):
         return result.columns, result.fetchall()
 
 
+def _kinds(rows):
+    """The Python types in each column. Equality alone takes 1, 1.0 and True for the same."""
+    return [set(map(type, column)) for column in zip(*rows, strict=True)]
+
+
 def assert_matches_sql(frame, data_dir, sql):
     expected_columns, expected_rows = run_sql(data_dir, sql)
     actual, expected = bag(frame.collect()), bag(expected_rows)
     assert frame.columns == expected_columns
+    assert _kinds(actual) == _kinds(expected), "columns of different types"
     assert not actual - expected, "rows that the SQL does not return"
     assert not expected - actual, "rows that only the SQL returns"
 
@@ -146,7 +152,7 @@ def assert_matches_sql(frame, data_dir, sql):
 @contextmanager
 def settings(spark, changed):
     """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in changed}
+    before = {name: spark.conf.get(name, None) for name in changed}
     try:
         for name, value in changed.items():
             spark.conf.set(name, value)

@@ -28,21 +28,21 @@ def write_file(path, header, rows, line_end="\n", encoding="utf-8"):
         csv.writer(file, lineterminator=line_end).writerows([header, *rows])
 
 
-def read_in_order(spark, path, split=None):
-    numbered = csv_files.number_records(csv_files.read_raw_csv(spark, str(path), split))
+def read_in_order(spark, path):
+    numbered = csv_files.number_records(csv_files.read_raw_csv(spark, str(path)))
     rows = sorted(shown(numbered, "position", "x", "y", "z"))
     assert [row[0] for row in rows] == list(range(1, len(rows) + 1))
     return [row[1:] for row in rows]
 
 
-@pytest.mark.parametrize("split", [False, True])
+@pytest.mark.parametrize("splits", [{}, TINY_SPLITS], ids=["whole", "split"])
 @pytest.mark.parametrize(
     ("pieces", "line_end"),
-    [(PLAIN, "\r\n"), ([*PLAIN, "\n", "\r\n", "\r"], "\n"), ([*PLAIN, "\n"], "\r\n")],
+    [(PLAIN, "\r\n"), ([*PLAIN, "\n", "\r\n", "\r"], "\n"), ([*PLAIN, "\n", "\r\n", "\r"], "\r\n")],
     ids=["no line breaks", "unix", "windows"],
 )
 def test_fields_and_their_order_survive_across_files_and_splits(
-    spark, tmp_path, pieces, line_end, split
+    spark, tmp_path, pieces, line_end, splits
 ):
     rows = random_rows(pieces)
     rows[7], rows[250] = (None, None, None), ("longer than a split", "".join(pieces) * 150, None)
@@ -50,33 +50,56 @@ def test_fields_and_their_order_survive_across_files_and_splits(
     write_file(tmp_path / "1.csv", header, rows[:30], line_end, "utf-8-sig")
     write_file(tmp_path / "2.csv", header, [], line_end)
     write_file(tmp_path / "3.csv", header, rows[30:], line_end, "utf-8-sig")
-    with settings(spark, TINY_SPLITS):
-        assert read_in_order(spark, tmp_path, split) == rows
-
+    with settings(spark, splits):
+        assert read_in_order(spark, tmp_path) == rows
 
-def test_a_large_file_is_shared_among_tasks_without_being_asked(spark, tmp_path, monkeypatch):
-    write_file(tmp_path / "one.csv", ["x", "y", "z"], random_rows(PLAIN))
-    monkeypatch.setattr(csv_files, "ONE_TASK_BYTES", 1000)
-    with settings(spark, TINY_SPLITS | {"spark.sql.autoBroadcastJoinThreshold": "100"}):
-        records = csv_files.read_raw_csv(spark, str(tmp_path / "one.csv"))
-        assert len({row.row_no.split for row in records.collect()}) > 5
 
-
-def test_a_stray_quote_does_not_swallow_the_following_records(spark, tmp_path):
-    (tmp_path / "one.csv").write_text('x,y,z\n1,5" tube,a\n\n2,"two\nlines",b\n3,6" tube,c\n')
-    assert read_in_order(spark, tmp_path, split=True) == [
-        ("1", '5" tube', "a"),
-        ("2", "two\nlines", "b"),
-        ("3", '6" tube', "c"),
-    ]
-
-
-@pytest.mark.parametrize(("split", "value"), [(False, "a"), (True, "a"), (True, "a\nb")])
-def test_parts_with_different_column_orders_are_refused(spark, tmp_path, split, value):
+def test_a_file_with_a_stray_quote_is_still_shared_among_tasks(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("x,y,z\n" + '1,5" tube,"two\nlines"\n' * 301)
+    with settings(spark, TINY_SPLITS):
+        records = csv_files.read_raw_csv(spark, str(tmp_path)).collect()
+    assert [row[:3] for row in records] == [("1", '5" tube', "two\nlines")] * 301
+    assert len({row.row_no.split for row in records}) > 5
+
+
+# Files, and their records. A refused record is shown as its problem and its text.
+IRREGULAR = {
+    'x,y,z\r\n1,"a\r\nb",c\r\n': [("1", "a\r\nb", "c")],
+    "x,y,z\r\n1,2,3\n4,5,6\n7,8,9\n": [("1", "2", "3"), ("4", "5", "6"), ("7", "8", "9")],
+    "x,y,z\n1,2,3\r\n4,5,6\r\n": [("1", "2", "3"), ("4", "5", "6")],
+    'x,y,z\n5" tube,"two\nlines",6" box\n': [('5" tube', "two\nlines", '6" box')],
+    "x,y,z\n   \n\nx,y,z\n#\0,": [("   ", None, None), ("x", "y", "z"), ("#\0", None, None)],
+    'x,y,z\n1,1,234.50,c\n2,",,",\n': [("surplus_fields", "1,1,234.50,c"), ("2", ",,", None)],
+    'x,y,z\n1,"cut\n2,b,c\n': [("unclosed_quote", '1,"cut'), ("2", "b", "c")],
+    'x,y,z\n"c\n2\n3,"a,b"\n': [("unclosed_quote", '"c'), ("2", None, None), ("3", "a,b", None)],
+    f'x,y,z\n"{"long" * 30}\nend"\n': [("unclosed_quote", '"' + "long" * 30), ('end"', None, None)],
+}
+
+
+@pytest.mark.parametrize("split_bytes", ["7", "128m"])
+def test_irregular_files_read_alike_however_they_are_split(spark, tmp_path, split_bytes):
+    for number, content in enumerate(IRREGULAR):
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+
+    def read(path):
+        records = csv_files.parse_csv(spark, str(path), max_bytes=100).collect()
+        in_order = sorted(records, key=lambda row: row.row_no)
+        return [tuple(row[csv_files.MALFORMED] or row[:3]) for row in in_order]
+
+    expected = list(IRREGULAR.values())
+    with settings(spark, TINY_SPLITS | {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        assert read(tmp_path) == sum(expected, [])
+        assert [read(tmp_path / f"{number}.csv") for number in (1, 2)] == expected[1:3]
+        with pytest.raises(DeliveryError, match="surplus_fields in 5.csv"):
+            csv_files.read_raw_csv(spark, str(tmp_path / "5.csv"))
+
+
+@pytest.mark.parametrize("value", ["a", "a\nb"])
+def test_parts_with_different_column_orders_are_refused(spark, tmp_path, value):
     write_file(tmp_path / "1.csv", ["x", "y", "z"], [(value, "b", "c")])
     write_file(tmp_path / "2.csv", ["z", "y", "x"], [("c", "b", value)])
-    with pytest.raises(Exception, match=r"different header|FAILED_READ_FILE"):
-        read_in_order(spark, tmp_path, split)
+    with pytest.raises(DeliveryError, match="different header"):
+        read_in_order(spark, tmp_path)
 
 
 def test_what_is_written_reads_back_unchanged(spark, tmp_path):

@@ -1,19 +1,20 @@
 """Whole loads from CSV files, and publication. The faulty records are made up for the tests."""
 
 from datetime import datetime
+from hashlib import sha256
 
 import pytest
 
 from claimloom.dashboard.selection import Selection
-from claimloom.plans import etl, publish
+from claimloom.plans import etl, feeds, publish
 from claimloom.plans.changes import Stamp
 from claimloom.plans.load import LoadPolicy, load_table
-from claimloom.schema import CLAIMS, PATIENTS, PRESCRIBERS
+from claimloom.schema import CLAIMS, DRUGS, PATIENTS, PRESCRIBERS
 from claimloom.sources.folders import adopt_tables, raw_tables
 from claimloom.sources.store import TableStore
 from claimloom.sources.warehouse import Warehouse, init_warehouse, read_table
 from claimloom.validation.stored import check_warehouse
-from tests.support import deliver, listing, raw, shown
+from tests.support import deliver, listing, raw, shown, stored
 from tests.test_reports import EXAMPLE
 
 FIRST, SECOND = Stamp(datetime(2025, 7, 1)), Stamp(datetime(2025, 7, 2))
@@ -113,6 +114,58 @@ def test_prescribers_may_swap_numbers_but_not_take_one_that_stays_in_use(spark,
     assert load(("C", "0000000001")) == "failed"
 
 
+def test_a_prescriber_who_is_set_aside_keeps_their_number(spark, warehouse):
+    def load(*rows):
+        prescribers = raw(spark, PRESCRIBERS, listing("prescriber_id npi state", *rows))
+        return load_table(warehouse, PRESCRIBERS, prescribers, FIRST, LENIENT).rows_faulty
+
+    load(*((name, str(number), "OH") for number, name in enumerate("ABCDEFG", 1)))
+    chain = [("A", "9", "Ohio"), *((name, str(n), "OH") for n, name in enumerate("BCDE", 1))]
+    assert load(*chain, ("F", "7", "OH"), ("G", "6", "OH")) == 5
+    numbers = sorted(shown(warehouse.read("prescribers"), "prescriber_id", "npi"))
+    assert [int(npi) for _, npi in numbers] == [1, 2, 3, 4, 5, 7, 6]
+
+
+def test_a_malformed_record_fails_its_file_and_dates_follow_the_sender(spark, warehouse, tmp_path):
+    files = deliver(tmp_path / "files", claims=[{"service_date": "01/10/2024"}])
+    with open(f"{files}/payers.csv", "a") as file:
+        file.write("Y2,South, Inc.,Commercial\n")
+    failed = etl.run_etl(spark, files, warehouse.root, FIRST).first()
+    assert (failed.status, failed.rows_read, failed.rows_malformed) == ("failed", 2, 1)
+    assert read_table(spark, warehouse.root, "payers").isEmpty()
+    refused = read_table(spark, warehouse.root, "malformed_records")
+    assert shown(refused, "file", "problem", "text") == [
+        ("payers.csv", "surplus_fields", "Y2,South, Inc.,Commercial")
+    ]
+
+    policy = LoadPolicy(quarantine=True, date_formats={"claims": "MM/DD/YYYY"})
+    report = etl.run_etl(spark, files, warehouse.root, SECOND, policy)
+    assert set(shown(report, "status", "rows_stored")) == {("loaded", 1)}
+    claims = read_table(spark, warehouse.root, "claims")
+    assert shown(claims, "service_date") == [("2024-01-10",)]
+    assert spark.read.parquet(*claims.inputFiles()).columns == CLAIMS.columns
+
+
+def test_feeds_hold_tokens_and_only_the_profiles_that_are_shared(spark, warehouse, tmp_path):
+    drugs = listing("drug_id manufacturer", ("D1", "One"), ("D2", "Two"))
+    patients = listing("patient_id age", ("P1", "91"), ("P2", "104"), ("P3", "89"))
+    fills = [("P1", "D1"), ("P2", "D1"), ("P3", "D1"), ("P3", "D1"), ("P1", "D2"), ("P1", "D9")]
+    claims = listing("claim_id patient_id drug_id", *((f"C{n}", *f) for n, f in enumerate(fills)))
+    for table, rows in ((DRUGS, drugs), (PATIENTS, patients), (CLAIMS, claims)):
+        warehouse.save(table.name, stored(spark, table, rows))
+    out = tmp_path / "feeds"
+    # The secrets are made up for the test.
+    for secret in ("earlier", "s"):
+        written = feeds.export_manufacturer_feeds(spark, warehouse.root, secret, str(out), 2)
+
+    profiles = {row.claim_token: (row.state, row.age_band) for row in written.collect()}
+    shared, hidden = ("OH", 90), (None, None)
+    expected = {"One|C0": shared, "One|C1": shared, "One|C2": hidden, "One|C3": hidden}
+    expected["Two|C4"] = hidden
+    assert profiles == {sha256(f"s|{key}".encode()).hexdigest(): v for key, v in expected.items()}
+    assert spark.read.parquet(f"{out}/current/{feeds.FEEDS}/feed=Two").count() == 1
+
+
 def test_a_lenient_load_accounts_for_every_row_and_meets_every_constraint(
     spark, warehouse, awkward_dir
 ):
@@ -137,7 +190,7 @@ def test_publishing_keeps_each_reports_order_and_a_rerun_replaces_them(
     summary = publish.publish_reports(spark, warehouse.root, out)
     always_there = {"executive_summary": 1, "warehouse_quality": 5}
     assert sorted(shown(summary)) == sorted((n, always_there.get(n, 0), 0) for n in publish.REPORTS)
-    assert read_table(spark, out, "top_drugs").isEmpty()
+    assert spark.read.parquet(f"{out}/current/top_drugs").isEmpty()
 
 
 def test_a_refresh_filters_only_the_datasets_that_follow_the_filters(spark, tmp_path):

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimloom.schema import TABLES
-from claimloom.sources.scratch import materialize, scratch_folder
-from claimloom.sources.store import Change, StaleStoreError, TableStore
+from claimloom.sources.scratch import Workspace, materialize, scratch_folder, short_lived_scratch
+from claimloom.sources.store import PARTITION_BYTES, Change, StaleStoreError, TableStore
 from claimloom.sources.warehouse import Warehouse, init_warehouse, read_table
 from tests.support import settings
 
@@ -46,18 +46,40 @@ def test_a_reader_keeps_its_state_and_a_stale_writer_is_refused(spark, store):
 
 
 @pytest.mark.parametrize("broadcast_limit", ["-1", "100", "10m"])
-def test_only_the_files_that_hold_a_key_are_rewritten(spark, store, broadcast_limit):
-    for start in (0, 10, 20):
-        store.apply(store.appending("a", numbers(spark, start, start + 3)))
-    files_before = set(store.read("a").inputFiles())
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
-        found = store.locate("a", numbers(spark, 11, 12))
-        store.apply(found.replaced_by(found.rows.where("id <> 11")))
+def test_a_small_change_reads_and_rewrites_only_its_partition(spark, store, broadcast_limit):
+    def delete(number):
+        found = store.locate("a", numbers(spark, number, number + 1))
+        store.apply(found.replaced_by(found.rows.where(F.col("id") != number)))
+        return found
+
+    store.save("a", numbers(spark, 0, 5000))
+    limits = {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit, PARTITION_BYTES: "3000"}
+    with settings(spark, limits):
+        delete(7)
+        before = store.snapshots["a"].paths
+        found = delete(11)
     reopened = TableStore(spark, store.root)
-    assert ids(found.rows) == ([11] if broadcast_limit == "100" else [10, 11, 12])
-    assert ids(reopened.read("a")) == [0, 1, 2, 10, 12, 20, 21, 22]
-    assert len(files_before & set(reopened.read("a").inputFiles())) == 2
-    assert [ids(spark.read.parquet(path)) for path in reopened.unused_folders()] == [[10, 11, 12]]
+    (rewritten,) = set(before) - set(reopened.snapshots["a"].paths)
+    assert len(before) > 4
+    assert len(found.rows.inputFiles()) == 1
+    assert (ids(found.rows) == [11]) == (broadcast_limit == "100")
+    assert ids(reopened.read("a")) == sorted(set(range(5000)) - {7, 11})
+    assert rewritten in reopened.unused_folders() and len(reopened.unused_folders()) == 2
+
+
+def test_the_manifest_grows_neither_with_files_nor_with_every_append(spark, store):
+    for start in range(0, 18 * 4, 4):
+        store.apply(store.appending("log", spark.range(start, start + 4, numPartitions=4)))
+    assert len(TableStore(spark, store.root).snapshots["log"].paths) == 3
+    assert ids(store.read("log")) == list(range(18 * 4))
+
+
+def test_scratch_space_is_freed_when_its_job_is_done(spark):
+    with Workspace(spark, "test") as steps, short_lived_scratch(spark):
+        stored = [steps.keep(numbers(spark, 0, 3)), materialize(numbers(spark, 0, 3), "test")]
+        files = [Path(rows.inputFiles()[0].removeprefix("file://")) for rows in stored]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
 
 
 def test_a_copied_store_reads_its_own_files_and_needs_no_old_manifests(spark, store, tmp_path):

@@ -1,21 +1,38 @@
 """Every stream ends with the batch answer, although it is stopped and made to crash on the way."""
 
 from collections import defaultdict
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from claimloom.audit.history import reconcile
+from claimloom.plans.changes import Stamp, upsert_table
 from claimloom.reports.spend import therapy_monthly_trend
-from claimloom.schema import AUDIT_LOG, CLAIMS, DISPENSING_EVENTS
+from claimloom.schema import AUDIT_LOG, CLAIMS, DELIVERED_TABLES, DISPENSING_EVENTS
+from claimloom.session import build_session
 from claimloom.sources.folders import stored_tables
-from claimloom.sources.store import TableStore
-from claimloom.sources.warehouse import init_warehouse
+from claimloom.sources.store import PARTITION_BYTES, Snapshot, TableStore
+from claimloom.sources.warehouse import Warehouse, init_warehouse, read_table
 from claimloom.specs import load_spec
-from claimloom.streaming import claims, dispensing
+from claimloom.streaming import audited, claims, dispensing, orders
+from claimloom.streaming.jobs import Pace, start_job
 from claimloom.streaming.runner import read_feed
-from tests.support import assert_matches_sql, bag, listing, raw, run_sql, shown, stored
+from tests.support import assert_matches_sql, bag, listing, raw, run_sql, settings, shown, stored
+
+EARLIER, NOW = Stamp(datetime(2025, 1, 1)), Stamp(datetime(2025, 7, 1))
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    """A warehouse with one sound row in each table, where ``run_roughly`` has its store."""
+    new = init_warehouse(spark, str(tmp_path / "store"))
+    for table in DELIVERED_TABLES:
+        upsert_table(new, table, stored(spark, table, [{}]), EARLIER)
+    return new
 
 
 @pytest.fixture
@@ -75,7 +92,7 @@ def test_the_highest_accepted_record_wins_in_any_arrival_order(spark, tmp_path,
     store = run_roughly(
         raw(spark, CLAIMS, records),
         CLAIMS.raw_ddl,
-        lambda stream, root: claims.start_claim_upserts(stream, root, [seed]),
+        lambda stream, root: claims.start_claim_upserts(stream, root, Snapshot("", [[seed]])),
     )
     columns = "claim_id claim_status diagnosis_code days_supply denial_reason source_row_no".split()
     assert sorted(shown(store.read(claims.CURRENT_CLAIMS), *columns)) == [
@@ -170,3 +187,91 @@ def test_a_stream_without_input_leaves_an_empty_table_and_needs_its_own_store(sp
         claims.start_paid_ledger(feed, restored.root)
     with pytest.raises(ValueError, match="another job"):
         claims.start_paid_ledger(feed, init_warehouse(spark, str(tmp_path / "warehouse")).root)
+
+
+def test_streamed_records_are_checked_stamped_and_logged_in_a_chain(spark, warehouse, run_roughly):
+    records = listing(
+        "claim_id paid_amount_usd drug_id",
+        *[("C1", "1", "D1"), ("C2", "3", "D1"), ("C2", "5", "D9")],
+        *[("C1", "2", "D1"), ("C1", "-4", "D1"), ("C2", "6", "D1")],
+    )
+    # Every third record goes to the same file, so this numbering makes the files arrive in order.
+    records = raw(spark, CLAIMS, records)
+    in_order = records.withColumn("row_no", F.abs(records.paid_amount_usd.cast("long")))
+    run_roughly(
+        in_order,
+        CLAIMS.raw_ddl,
+        lambda stream, root: audited.start_audited_claims(stream, root, lambda: NOW),
+    )
+    after, earlier, now = Warehouse(spark, warehouse.root), str(EARLIER.at), str(NOW.at)
+    entries = audited.streamed_entries(after).orderBy("record_id", "log_id")
+    columns = "source_row_no action old_paid_usd new_paid_usd new_created_at old_updated_at"
+    assert shown(entries, *columns.split()) == [
+        (1, "UPDATE", "80.00", "1.00", earlier, earlier),
+        (2, "UPDATE", "1.00", "2.00", earlier, now),
+        (3, "INSERT", None, "3.00", now, None),
+        (6, "UPDATE", "3.00", "6.00", now, now),
+    ]
+    assert sorted(shown(after.read("quarantine_claims"), "row_no", "reasons")) == [
+        ("4", ["paid_amount_usd: breaks_rule"]),
+        ("5", ["drug_id: unknown_parent"]),
+    ]
+    assert reconcile(after.tables()).isEmpty()
+
+
+def test_an_event_before_its_claim_counts_once_the_claim_loads(spark, warehouse, tmp_path):
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+
+    def fills():
+        start_job(spark, dispensing.PATIENT_ADHERENCE, feed, warehouse.root, out).awaitTermination()
+        return shown(read_table(spark, out, dispensing.PATIENT_ADHERENCE), "total_fills")
+
+    stored(spark, DISPENSING_EVENTS, [{}, *[{"claim_id": "C2"}] * 2]).write.parquet(feed)
+    assert fills() == [(1,)]
+    upsert_table(warehouse, CLAIMS, stored(spark, CLAIMS, [{"claim_id": "C2"}]), NOW)
+    assert fills() == fills() == [(3,)]
+    assert read_table(spark, out, dispensing.WAITING_EVENTS).isEmpty()
+
+
+def test_a_batch_looks_up_only_the_partitions_of_its_claims(spark, warehouse):
+    many = stored(spark, CLAIMS, [{"claim_id": f"C{number}"} for number in range(200)])
+    with settings(spark, {PARTITION_BYTES: "500"}):
+        upsert_table(warehouse, CLAIMS, many, NOW)
+    late = stored(spark, DISPENSING_EVENTS, [{"days_to_deliver": "9"}])
+    alerts = dispensing.late_deliveries(late, warehouse.tables(), late_after=7)
+    claim_files = set(warehouse.read("claims").inputFiles())
+    assert len(claim_files) > 4 and len(claim_files & set(alerts.inputFiles())) == 1
+    assert shown(alerts, "patient_id", "days_late") == [("P1", 2)]
+
+
+def test_orders_move_through_their_stages_whichever_side_comes_first(spark, tmp_path):
+    def board(claim_ids, events):
+        events = listing("claim_id ship_date delivery_date", *events)
+        for table, rows in ((CLAIMS, listing("claim_id", *claim_ids)), (DISPENSING_EVENTS, events)):
+            stored(spark, table, rows).write.parquet(f"{tmp_path}/feed/{table.name}", "append")
+        job, out = orders.ORDER_TRACKING, f"{tmp_path}/out"
+        start_job(spark, job, f"{tmp_path}/feed", "unused", out).awaitTermination()
+        columns = "claim_id stage event_count open_events days_to_complete".split()
+        return sorted(shown(read_table(spark, out, job), *columns))
+
+    assert board("A", [("B", None, "2024-01-15")]) == [
+        ("A", "not_dispensed", 0, 0, None),
+        ("B", "awaiting_claim", 1, 0, None),
+    ]
+    under_way = [("A", "2024-01-11", None), ("C", "2024-01-11", None), ("C", None, None)]
+    assert board("BC", under_way) == [
+        ("A", "in_transit", 1, 1, None),
+        ("B", "delivered", 1, 0, 5),
+        ("C", "preparing", 2, 2, None),
+    ]
+
+
+def test_aggregating_streams_start_on_a_session_that_was_built_twice(spark, warehouse, tmp_path):
+    folder = spark.conf.get("spark.checkpoint.dir")
+    again = build_session(settings={"spark.checkpoint.dir": f"{folder}/again"})
+    for job, table in ((claims.PAID_LEDGER, AUDIT_LOG), (claims.THERAPY_MONTHLY_TREND, CLAIMS)):
+        feed, out = f"{tmp_path}/{job}-feed", f"{tmp_path}/{job}"
+        warehouse.read(table.name).write.parquet(feed)
+        query = start_job(again, job, feed, warehouse.root, out, Pace(state_partitions=2))
+        query.awaitTermination()
+        assert read_table(spark, out, job).count() == 1
