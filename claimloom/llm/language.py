@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -56,8 +58,7 @@ class Spectrum:
         return present
 
 
-@dataclass(frozen=True)
-class LanguageModel:
+class LanguageModel(NamedTuple):
     """``weights`` has a column per language: the landmarks' rows, weighted by the regression."""
 
     languages: tuple[str, ...]
@@ -87,18 +88,17 @@ def fit_language_model(
     quota = max(landmarks // len(languages), 16)
     chosen = usable.where(in_sample("lang", sizes, quota))
     packed = _packed_rows(chosen, spectrum, most=2 * quota * len(languages))
-    shared, count = share(docs.sparkSession, packed), len(packed)
+    shared, count = share(docs.sparkSession, _Landmarks(packed)), len(packed)
 
     def add_normal_equations(batch, total):
-        basis = _unpacked_rows(shared.value)
-        blocks = [rows @ basis.T for rows in spectrum.presence(batch["text"])]
+        blocks = [rows @ shared.value.rows.T for rows in spectrum.presence(batch["text"])]
         kernel = np.vstack(blocks, dtype=np.float64)
         targets = np.eye(len(languages))[pc.index_in(batch["lang"], pa.array(languages))]
         total += kernel.T @ np.hstack([kernel, targets])
 
     sample = usable.where(in_sample("lang", sizes, docs_per_language))
     sums = summed(sample, add_normal_equations, count, count + len(languages))
-    basis = _unpacked_rows(packed)
+    basis = _Landmarks(packed).rows
     # The small diagonal keeps the system solvable when two landmarks are nearly the same text.
     penalty = ridge * (basis @ basis.T + 1e-3 * np.eye(count))
     dual = np.linalg.solve(sums[:, :count] + penalty, sums[:, count:])
@@ -114,7 +114,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = share(docs.sparkSession, model)
 
     def predict(texts):
-        names, spectrum, weights = vars(shared.value).values()
+        names, spectrum, weights = shared.value
         if not names:
             return [(UNDETERMINED, 0.0)] * len(texts)
         outputs = np.vstack([rows @ weights for rows in spectrum.presence(texts)], dtype=np.float64)
@@ -138,7 +138,14 @@ def _packed_rows(docs: DataFrame, spectrum: Spectrum, most: int) -> np.ndarray:
     return from_blobs(chosen["bits"], np.uint8)[0].reshape(-1, 1 << spectrum.bits - 3)
 
 
-def _unpacked_rows(packed: np.ndarray) -> np.ndarray:
-    rows = np.unpackbits(packed, axis=1).astype(np.float32)
-    rows /= np.sqrt(rows.sum(axis=1, keepdims=True))
-    return rows
+@dataclass
+class _Landmarks:
+    """Travels as bits, and is unpacked once per worker."""
+
+    packed: np.ndarray
+
+    @cached_property
+    def rows(self) -> np.ndarray:
+        rows = np.unpackbits(self.packed, axis=1).astype(np.float32)
+        rows /= np.sqrt(rows.sum(axis=1, keepdims=True))
+        return rows
