@@ -11,7 +11,7 @@ import duckdb
 import pyarrow as pa
 
 from claimloom import schema
-from claimloom.schema import DELIVERED_TABLES, ROW_NO, TABLES
+from claimloom.schema import DELIVERED_TABLES, ROW_NO
 from claimloom.sources.tables import Tables
 from tests.awkward import ARROW_TYPES
 
@@ -127,10 +127,9 @@ def bag(rows):
 def run_sql(data_dir, sql):
     """The column names and rows of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for table in TABLES.values():
-            for name in filter(None, (table.name, table.raw_name)):
-                if Path(f"{data_dir}/{name}.parquet").exists():
-                    connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for file in Path(data_dir).glob("*.parquet"):
+            if file.stem in sql:
+                connection.read_parquet(str(file)).create_view(file.stem)
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 
