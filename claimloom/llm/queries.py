@@ -88,10 +88,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the crawl policy allows each page, and by which rule."""
+def url_verdicts(
+    spark: SparkSession, data_dir: str, blocklist: DataFrame | None = None
+) -> DataFrame:
+    """Whether the crawl policy allows each page. ``blocklist`` decides where no rule does."""
+    pages = read_table(spark, data_dir, "pages")
     rules = literal_rows(spark, URL_RULES, "host string, path string, verdict string")
-    return judge_urls(read_table(spark, data_dir, "pages"), site_rules(rules))
+    return judge_urls(pages, rules, pages.limit(0) if blocklist is None else blocklist)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

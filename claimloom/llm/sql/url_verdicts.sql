@@ -8,6 +8,7 @@ WITH rules(domain, section, decision) AS (
         regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
     FROM pages
 )
-SELECT page_id, host, path, domain || section AS rule, coalesce(decision, 'allow') AS verdict
+SELECT page_id, host, path, domain || section AS rule, coalesce(decision, 'allow') AS verdict,
+    false AS listed
 FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, section)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(domain || section) DESC) = 1

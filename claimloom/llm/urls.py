@@ -1,9 +1,10 @@
-"""Allowing and blocking web pages by a list of sites, sections and single addresses.
+"""Allowing and blocking web pages, by rules for sites and by a list of single addresses.
 
-A URL is expanded into the canonical expressions that a list entry could have: its host or a parent
-domain, followed by its path or the beginning of it. A blocked Bloom filter of the list discards
-nearly all of them on the spot. Only pages with a possible hit go on to an exact hash join with the
-list, which removes the false ones. So the list can be of any size, and most pages are not shuffled.
+A URL is expanded into the expressions under which it could be listed: its canonical form, and its
+host or a parent domain followed by a beginning of its path. A blocked Bloom filter of the list and
+the rules discards nearly all of them on the spot. Only pages with a possible hit go on to an exact
+hash join, which removes the false ones. So the list can be of any size, and most pages are not
+shuffled.
 
 The host is what follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case.
 The path runs on up to ``?`` or ``#``. Both are empty if the URL is null or has no ``://``.
@@ -25,45 +26,41 @@ from claimloom.llm.tasks import share
 from claimloom.operators.joins import lookup_join
 from claimloom.sources.scratch import materialize
 
-# Ends the expression of an entry that fits one address only. No host or path can hold it.
-EXACT = "#"
+# Ends the expression of a listed address. No host or path can hold it, and so no rule.
+_EXACT = "#"
 
-_PARTS = r"://([^/?#]*)([^?#]*)"
+_PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
+# What does not change the page that a URL names: user names, default ports, tracking parameters.
+_HOST_NOISE = r"^.*@|\.?(:80|:443)?\z"
+_PARAMETER_NOISE = r"^(utm_|(gclid|fbclid)=|\z)"
 
 
-def site_rules(rules: DataFrame) -> DataFrame:
-    """List entries from ``host``, ``path`` and ``verdict`` (``allow`` or ``block``).
-
-    Each fits its host and all subdomains, if the URL's path starts with the rule's. A null path
-    counts as empty, and a rule without a host fits nothing.
-    """
-    rule = F.concat(_lower(F.col("host")), F.coalesce("path", F.lit("")))
-    fits = (F.col("host") != "") & F.coalesce("path", F.lit("")).rlike(r"^(/|\z)")
-    return rules.where(fits).select(rule.alias("rule"), "verdict")
-
-
-def listed_urls(urls: DataFrame, verdict: str = "block") -> DataFrame:
-    """List entries that each fit one ``url``, whatever its scheme, query string or fragment."""
-    rule = F.concat("host", "path", F.lit(EXACT)).alias("rule")
-    return urls.select(*_parts()).where("host != ''").select(rule, F.lit(verdict).alias("verdict"))
+def canonical_url() -> Column:
+    """The ``url`` without scheme, fragment and noise, with sorted parameters. Null if hostless."""
+    host, path, query = _parts()
+    kept = F.filter(F.split(query, "&"), lambda parameter: ~parameter.rlike(_PARAMETER_NOISE))
+    return F.concat(
+        F.nullif(F.regexp_replace(host, _HOST_NOISE, ""), F.lit("")),
+        F.coalesce(F.nullif(path, F.lit("")), F.lit("/")),
+        F.lit("?"),
+        F.array_join(F.array_sort(kept), "&"),
+    )
 
 
 def judge_urls(
-    pages: DataFrame, entries: DataFrame, unlisted: str = "allow", filter_bytes: int = 32 << 20
+    pages: DataFrame, rules: DataFrame, blocklist: DataFrame, filter_bytes: int = 32 << 20
 ) -> DataFrame:
-    """Per row of ``pages``: ``page_id``, ``host``, ``path``, ``rule`` and ``verdict``.
+    """Per row of ``pages``: ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``listed``.
 
-    ``entries`` is any union of ``site_rules`` and ``listed_urls``. The longest entry that fits
-    decides, and among equally long ones ``block`` wins. Where none fits, ``rule`` is null and the
-    verdict is ``unlisted``. Entries with another verdict are ignored. Null and repeated ids are
-    passed through. The filter, of ``filter_bytes`` at most, is all that is broadcast by force.
+    ``rules`` have a ``host``, a ``path`` and a ``verdict``, ``allow`` or ``block``. One fits its
+    host and all subdomains, if the URL's path starts with its own. The longest that fits decides,
+    and among equally long ones ``block`` wins. Where none fits, ``rule`` is null, and the page is
+    blocked only if it is ``listed``: if a ``url`` in ``blocklist`` has the same canonical form.
+
+    Rules without a host or with another verdict are ignored, and a null path counts as empty. Null
+    and repeated ids are passed through. Only the filter, of ``filter_bytes`` at most, is broadcast.
     """
-    entries = materialize(
-        entries.where("rule IS NOT NULL AND verdict IN ('allow', 'block')")
-        .groupBy("rule")
-        .agg(F.max("verdict").alias("verdict")),
-        "url-list",
-    )
+    entries = materialize(_entries(rules, blocklist), "url-list")
     bloom = build_bloom_filter(entries.select(F.xxhash64("rule")), filter_bytes)
     shared = share(pages.sparkSession, bloom)
 
@@ -73,41 +70,55 @@ def judge_urls(
 
     keys = F.transform("expressions", lambda expression: F.xxhash64(expression))
     probed = materialize(
-        pages.select("page_id", *_parts())
+        pages.select("page_id", "url", *_parts()[:2])
         .withColumn("expressions", _expressions(entries))
         .withColumn("passed", F.arrow_udf(probe, "array<boolean>")(keys))
         .selectExpr("page_id", "host", "path", "filter(expressions, (_, i) -> passed[i]) AS hits"),
         "url-hits",
     )
-    suspects = probed.where("size(hits) > 0")
+    suspects, is_listed = probed.where("size(hits) > 0"), F.col("rule").endswith(_EXACT)
+    longest = F.max(F.when(~is_listed, F.struct(F.length("rule"), "verdict", "rule")))
     decided = (
         suspects.select("hits")
         .distinct()
         .withColumn("rule", F.explode("hits"))
         .join(entries.hint("shuffle_hash"), "rule")
         .groupBy("hits")
-        .agg(F.max(F.struct(F.length("rule"), "verdict", "rule")).alias("best"))
+        .agg(longest.alias("best"), F.bool_or(is_listed).alias("listed"))
     )
     return (
         lookup_join(suspects, decided, ["hits"])
         .unionByName(probed.where("size(hits) = 0"), allowMissingColumns=True)
-        .withColumn("verdict", F.coalesce("best.verdict", F.lit(unlisted)))
-        .select("page_id", "host", "path", "best.rule", "verdict")
+        .fillna({"listed": False})
+        .withColumn("verdict", F.expr("coalesce(best.verdict, IF(listed, 'block', 'allow'))"))
+        .select("page_id", "host", "path", "best.rule", "verdict", "listed")
+    )
+
+
+def _entries(rules: DataFrame, blocklist: DataFrame) -> DataFrame:
+    """Each distinct expression of the rules and the list, as ``rule``, with its ``verdict``."""
+    path = F.coalesce("path", F.lit(""))
+    usable = rules.where("host != '' AND verdict IN ('allow', 'block')")
+    sites = usable.where(path.rlike(r"^(/[^?#]*)?\z")).select(
+        F.concat(_lower(F.col("host")), path).alias("rule"), "verdict"
     )
+    addresses = blocklist.select(F.concat(canonical_url(), F.lit(_EXACT)), F.lit("block"))
+    return sites.union(addresses).dropna().groupBy("rule").agg(F.max("verdict").alias("verdict"))
 
 
 def _lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _parts() -> tuple[Column, Column]:
-    host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _PARTS, part) for part in (1, 2))
-    return _lower(host).alias("host"), path.alias("path")
+def _parts() -> tuple[Column, Column, Column]:
+    url = F.coalesce("url", F.lit(""))
+    host, path, query = (F.regexp_extract(url, _PARTS, part) for part in (1, 2, 3))
+    return _lower(host).alias("host"), path.alias("path"), query
 
 
 def _expressions(entries: DataFrame) -> Column:
     """A URL's expressions, only in the shapes that the list has: so many labels, so long a path."""
-    shapes = entries.where(~F.col("rule").endswith(EXACT)).selectExpr(
+    shapes = entries.where(~F.col("rule").endswith(_EXACT)).selectExpr(
         "size(split(substring_index(rule, '/', 1), '[.]')) AS labels",
         "length(rule) - length(substring_index(rule, '/', 1)) AS length",
     )
@@ -118,4 +129,4 @@ def _expressions(entries: DataFrame) -> Column:
     domains = f"array_distinct(transform({labels}, n -> substring_index(host, '.', -n)))"
     sections = f"transform(filter({lengths}, n -> n <= length(path)), n -> domain || left(path, n))"
     prefixes = F.expr(f"flatten(transform({domains}, domain -> {sections}))")
-    return F.array_append(prefixes, F.concat("host", "path", F.lit(EXACT)))
+    return F.array_append(prefixes, F.concat_ws("", canonical_url(), F.lit(_EXACT)))

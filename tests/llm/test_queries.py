@@ -1,24 +1,17 @@
 """The named queries on the sample tables, against their SQL or their held-out labels."""
 
-import duckdb
 import pytest
 
 from claimloom.llm import queries
 from claimloom.specs import load_spec
-from tests.support import bag
+from tests.support import assert_matches_sql
 
 
 @pytest.mark.parametrize(
     "name", ["near_duplicates", "nearest_vectors", "url_verdicts", "repeated_passages"]
 )
 def test_query_matches_its_specification(spark, sample_dir, name):
-    with duckdb.connect() as connection:
-        for table in ("documents", "embeddings", "pages"):
-            connection.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
-        expected = connection.sql(load_spec(name))
-        result = getattr(queries, name)(spark, sample_dir)
-        assert result.columns == expected.columns
-        assert bag(result.collect()) == bag(expected.fetchall())
+    assert_matches_sql(getattr(queries, name)(spark, sample_dir), sample_dir, load_spec(name))
 
 
 @pytest.mark.parametrize(

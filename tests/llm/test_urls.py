@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from claimloom.llm.bloom import build_bloom_filter
 from claimloom.llm.queries import URL_RULES
-from claimloom.llm.urls import judge_urls, listed_urls, site_rules
+from claimloom.llm.urls import judge_urls
 from tests.llm.support import table
 from tests.support import bag
 
@@ -17,8 +17,9 @@ JUDGED = {
     "http://myexample.net/en/": ("myexample.net", "/en/", "net/", "block"),
     "http://example.net?/en/": ("example.net", "", None, "allow"),
     "x://É.com/?to=http://example.com/de/": ("É.com", "/", None, "allow"),
-    "https://ad.example.org/fr/7?x": ("ad.example.org", "/fr/7", "ad.example.org/fr/7#", "block"),
-    "https://ad.example.org/fr/7a": ("ad.example.org", "/fr/7a", "org/fr/", "allow"),
+    "https://me@AD.org.:443/7?b&utm_source=x&a#top": ("me@ad.org.:443", "/7", None, "block"),
+    "https://ad.org/7?a": ("ad.org", "/7", None, "allow"),
+    "https://ad.org/fr/7?a&b": ("ad.org", "/fr/7", "org/fr/", "allow"),
     "http://a.io/" + "b/" * 9_000: ("a.io", "/" + "b/" * 9_000, None, "allow"),
     "example.net/en/": ("", "", None, "allow"),
     "": ("", "", None, "allow"),
@@ -27,21 +28,22 @@ JUDGED = {
 
 
 @pytest.mark.parametrize("filter_bytes", [1 << 20, 64], ids=["roomy", "saturated"])
-def test_the_longest_entry_decides_and_false_hits_are_removed(spark, filter_bytes):
-    spam = spark.range(3000).selectExpr("'http://ad.example.org/fr/' || id AS url")
+def test_the_longest_rule_decides_then_the_list_and_false_hits_are_removed(spark, filter_bytes):
+    address = "'http://ad.org/' || IF(id % 2 = 0, 'fr/', '') || (id DIV 2) || '?a&b' AS url"
     rules = [*URL_RULES, ("NET", "/", "allow"), (None, "/", "block"), ("io", "/", None)]
-    entries = site_rules(table(spark, rules, RULES)).union(listed_urls(spam))
     rows = [*enumerate(JUDGED), *((None, url) for url in JUDGED)] * 2
     pages = table(spark, rows, "page_id long, url string").selectExpr("*", "1 AS host", "2 AS rule")
-    judged = judge_urls(pages, entries, filter_bytes=filter_bytes)
-    assert bag(judged.collect()) == bag((page_id, *JUDGED[url]) for page_id, url in rows)
+    blocklist = spark.range(3000).selectExpr(address).union(spark.sql("VALUES (NULL), ('')"))
+    judged = judge_urls(pages, table(spark, rules, RULES), blocklist, filter_bytes)
+    expected = ((page_id, *JUDGED[url], "&" in (url or "")) for page_id, url in rows)
+    assert bag(judged.collect()) == bag(expected)
 
 
 def test_an_empty_list_or_table_is_no_special_case(spark):
     pages = table(spark, [(1, "http://a.b/c")], "page_id long, url string")
-    nothing = site_rules(table(spark, [], RULES))
-    assert judge_urls(pages, nothing, "block").collect() == [(1, "a.b", "/c", None, "block")]
-    assert judge_urls(pages.limit(0), nothing).isEmpty()
+    no_rules, nothing = table(spark, [], RULES), pages.limit(0)
+    assert judge_urls(pages, no_rules, nothing).first() == (1, "a.b", "/c", None, "allow", False)
+    assert judge_urls(nothing, no_rules, pages).isEmpty()
 
 
 def test_the_filter_holds_every_key_and_few_others(spark):
