@@ -3,7 +3,7 @@
 Every window is an edge of the corpus's De Bruijn graph, and nearly all of them occur once. To set
 those aside cheaply, documents are dealt into blocks, and each block reports its distinct edges as
 packed 32-bit fingerprints. Shards of the fingerprints add up the counts and answer each block with
-its repeated edges. A passage that is in every document costs one report per block.
+its edges that several documents have. A passage in every document costs one report per block.
 
 Fingerprints that collide make an edge look more frequent than it is, never less.
 """
@@ -20,7 +20,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.arrays import bounds_of, from_blobs, ranges, run_starts, to_blobs, window_hashes
+from claimloom.llm.arrays import (
+    bounds_of,
+    from_blobs,
+    ranges,
+    recycle_buffers,
+    run_starts,
+    to_blobs,
+    window_hashes,
+)
 from claimloom.llm.tasks import Layout
 from claimloom.llm.words import Words
 
@@ -55,6 +63,7 @@ def repeated_strands(texts: DataFrame, window: int, sieve: Sieve) -> DataFrame:
 
     def edges_of(docs: pa.Table) -> tuple[Words, np.ndarray, np.ndarray]:
         """The words, where each edge starts in them, and its shard and fingerprint in one key."""
+        recycle_buffers()
         words = Words.of(docs["text"].combine_chunks())
         starts = ranges(words.bounds[:-1], np.maximum(words.counts() - window + 1, 0))
         hashes = window_hashes(words.hashes(), window)[starts]
@@ -62,7 +71,8 @@ def repeated_strands(texts: DataFrame, window: int, sieve: Sieve) -> DataFrame:
         return words, starts, shards << 32 | hashes & np.uint64((1 << sieve.fingerprint_bits) - 1)
 
     def report(docs):
-        keys, seen = np.unique(edges_of(docs)[2], return_counts=True)
+        words, starts, keys = edges_of(docs)
+        keys, seen = _tally(keys, words.owners()[starts])
         first = run_starts(keys >> 32)
         bounds = np.append(first, len(keys))
         block = np.full(len(first), docs["block"][0].as_py())
@@ -71,15 +81,14 @@ def repeated_strands(texts: DataFrame, window: int, sieve: Sieve) -> DataFrame:
 
     def answer(reports):
         fingerprints, bounds = from_blobs(reports["fingerprints"], np.uint32)
-        edge = np.unique(fingerprints, return_inverse=True)[1]
-        totals = np.bincount(edge, from_blobs(reports["counts"], np.int64)[0]).astype(np.int64)
-        repeated = np.flatnonzero(totals[edge] > 1)
+        totals = _shared_totals(fingerprints, from_blobs(reports["counts"], np.int32)[0])
+        repeated = np.flatnonzero(totals)
         bounds = np.searchsorted(repeated, bounds)
         return counts.table(
             reports["block"].to_numpy(),
             reports["shard"].to_numpy(),
             to_blobs(fingerprints[repeated], bounds),
-            to_blobs(totals[edge[repeated]], bounds),
+            to_blobs(totals[repeated], bounds),
         ).filter(np.diff(bounds) > 0)
 
     def trace(docs, answers):
@@ -105,8 +114,30 @@ def repeated_strands(texts: DataFrame, window: int, sieve: Sieve) -> DataFrame:
     return answered.applyInArrow(trace, strands.schema)
 
 
+def _tally(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and their counts, negative where one document has them all."""
+    order = np.argsort(keys)
+    keys, owners = keys[order], owners[order]
+    first = run_starts(keys)
+    counts = np.diff(first, append=len(keys))
+    changes = np.cumsum(np.diff(owners, prepend=0) != 0)
+    is_shared = changes[first + counts - 1] > changes[first]
+    return keys[first], np.where(is_shared, counts, -counts).astype(np.int32)
+
+
+def _shared_totals(fingerprints: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each reported count, the total of its fingerprint, or 0 if one document has them all."""
+    recycle_buffers()
+    order = np.argsort(fingerprints)
+    first = run_starts(fingerprints[order])
+    sums = np.add.reduceat(np.abs(counts[order]), first, dtype=np.int64)
+    totals = np.empty(len(order), np.int64)
+    totals[order] = np.repeat(sums, np.diff(first, append=len(order)))
+    return np.where(totals == -counts, 0, totals)
+
+
 def _frequencies(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
-    """How often the corpus has each key, or 0 if only once."""
+    """How often the corpus has each key, or 0 if no other document has it."""
     fingerprints, bounds = from_blobs(answers["fingerprints"], np.uint32)
     shards = np.repeat(answers["shard"].to_numpy().astype(np.uint64), np.diff(bounds))
     found = pc.index_in(keys, pa.array(shards << 32 | fingerprints))

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from claimloom.llm.documents import one_per_id, texts_of
 from claimloom.llm.strands import DIGEST_BYTES, Sieve, repeated_strands
-from claimloom.llm.tasks import Layout, freeing_shuffles
+from claimloom.llm.tasks import Layout, files_for, freeing_shuffles
 from claimloom.operators.joins import lookup_join
 from claimloom.sources.scratch import Workspace, materialize
 
@@ -67,25 +67,36 @@ def _spans(texts: DataFrame, window: int, sieve: Sieve) -> DataFrame:
     spark = texts.sparkSession
     with Workspace(spark, "de-bruijn") as steps, freeing_shuffles(spark):
         strands = steps.keep(repeated_strands(texts, window, sieve))
-        visits = steps.keep(_split_branching(strands, window))
+        files = files_for(strands)
+        doubtful = steps.keep(_doubtful(strands).coalesce(files))
+        visits = steps.keep(_split_up(strands, doubtful, window).coalesce(files))
+        paths = _compact(steps.keep(_graph(visits).coalesce(files)))
         spans = (
-            lookup_join(visits.drop("edges"), _compact(_graph(visits)), ["strand"], "inner")
+            visits.drop("edges")
+            .join(paths, "strand")
             .where("doc_id > source_doc_id")
             .withColumn("n_words", F.col("edges") + window - 1)
             .select("doc_id", "start", "n_words", "source_doc_id", "source_start")
         )
-        return materialize(spans, "repeated-spans")
+        return materialize(spans.coalesce(files), "repeated-spans")
 
 
-def _split_branching(strands: DataFrame, window: int) -> DataFrame:
+def _doubtful(strands: DataFrame) -> DataFrame:
+    """The strands whose edges also occur elsewhere, or seem to."""
+    counted = strands.where("edges > 1").groupBy("strand", "frequency").count()
+    return counted.where("count != frequency").select("strand")
+
+
+def _split_up(strands: DataFrame, doubtful: DataFrame, window: int) -> DataFrame:
     """Return the occurrences of strands such that every edge belongs to exactly one strand."""
     words = f"array_join(slice(words, edge, {window}), ' ')"
     digest = f"unhex(left(sha2({words}, 256), {2 * DIGEST_BYTES}))"
     branching = (
-        strands.where("edges > 1")
-        .groupBy("strand", "edges", "frequency")
-        .agg(F.count("*").alias("visits"), F.split(F.max("words"), " ").alias("words"))
-        .where("visits != frequency")
+        strands.where("words IS NOT NULL")
+        .join(doubtful, "strand", "left_semi")
+        .select("strand", "edges", "words")
+        .distinct()
+        .selectExpr("strand", "edges", "explode(array(split(words, ' '))) AS words")
         .selectExpr("strand", f"transform(sequence(1, int(edges)), edge -> {digest}) AS parts")
     )
     return (
@@ -102,20 +113,22 @@ def _split_branching(strands: DataFrame, window: int) -> DataFrame:
 
 def _graph(visits: DataFrame) -> DataFrame:
     """The strands that documents share, with their source and the one that always precedes them."""
-    arrivals = visits.selectExpr("doc_id", "start + edges AS start", "strand AS previous")
+    arrivals = visits.selectExpr("doc_id", "start + edges AS start", "xxhash64(strand) AS previous")
     always = "count(previous) = count(*) AND min(previous) = max(previous)"
+    # Both coordinates in one number, because the least of a struct would need the rows sorted.
+    coordinates = F.expr(f"CAST(doc_id AS decimal(19, 0)) * {2**31} + start")
     return (
         visits.join(arrivals, ["doc_id", "start"], "left")
         .groupBy("strand", "edges")
         .agg(
             F.count("*").alias("visits"),
-            F.min(F.struct("doc_id", "start")).alias("source"),
+            F.min("doc_id").alias("source_doc_id"),
+            F.min_by("start", coordinates).alias("source_start"),
             F.max("doc_id").alias("last_doc_id"),
             F.expr(f"IF({always}, min(previous), NULL)").alias("previous"),
         )
-        .where("last_doc_id > source.doc_id")
-        .selectExpr("*", "source.doc_id AS source_doc_id", "source.start AS source_start")
-        .drop("source", "last_doc_id")
+        .where("last_doc_id > source_doc_id")
+        .drop("last_doc_id")
     )
 
 
@@ -128,7 +141,7 @@ def _compact(graph: DataFrame) -> DataFrame:
     sole_exits = graph.selectExpr(
         "source_doc_id",
         "source_start + edges AS source_start",
-        "strand AS previous",
+        "xxhash64(strand) AS previous",
         "visits",
         "true AS continues",
     )

@@ -96,6 +96,11 @@ def share(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(value))
 
 
+def files_for(stored: DataFrame) -> int:
+    """How many files suit a few numbers per row of a stored table. Tiny files are costly."""
+    return max(stored.sparkSession.sparkContext.defaultParallelism, stored.count() // 250_000)
+
+
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark delete each step's shuffle files as soon as the step's result is stored."""
