@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from claimloom.catalog import QUERIES
 from claimloom.defaults import SCORE_FROM
 from claimloom.insights import sketches
-from claimloom.models import outcomes, segments
+from claimloom.models import outcomes, risk, segments
 from claimloom.models.anomalies import claim_anomaly_scores
 from claimloom.sources.folders import stored_tables
 from claimloom.sources.store import TableStore
@@ -129,6 +129,15 @@ def test_without_both_outcomes_the_model_is_the_training_share(spark, store, sta
     assert shown(outcomes.denial_risk_model(tables, SCORE_FROM, store)) == [("new", None, share)]
 
 
+def test_a_fit_records_its_iterations_and_must_converge(spark, store, monkeypatch):
+    examples = spark.range(600).selectExpr("string(id % 6) AS kind", "id % 4 = 0 AS outcome")
+    risk.train(examples, ["kind"], store)
+    assert 1 < store.read("model").first().iterations < risk.MAX_ITERATIONS
+    monkeypatch.setattr(risk, "MAX_ITERATIONS", 1)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        risk.train(examples, ["kind"], store)
+
+
 def test_segments_are_tight_and_patients_are_nearest_to_their_own(spark, data_dir, store):
     frame = segments.patient_segments(stored_tables(spark, data_dir), store)
     rows = frame.collect()
