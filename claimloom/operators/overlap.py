@@ -54,8 +54,8 @@ def set_profiles(members: DataFrame) -> DataFrame:
 
 def shared_count(one: str, other: str) -> str:
     """SQL for the number of items that two profiles have in common."""
-    rare = f"coalesce(size({_shared_rare(one, other)}), 0)"
-    return f"(bit_count({one}.bits & {other}.bits) + greatest({rare}, 0))"
+    rare = f"IF({_both_have_rare(one, other)}, size(array_intersect({one}.rare, {other}.rare)), 0)"
+    return f"(bit_count({one}.bits & {other}.bits) + {rare})"
 
 
 def find_overlaps(profiles: DataFrame, min_shared: int) -> Overlaps:
@@ -84,14 +84,15 @@ def find_overlaps(profiles: DataFrame, min_shared: int) -> Overlaps:
 def _components(postings: DataFrame, partners: DataFrame, min_shared: int) -> DataFrame:
     """Borůvka's method: each component joins its lowest neighbour, until none has one.
 
-    Only the holders of an item that are outside its lowest component have to look again.
+    Only the holders of an item that are outside its largest component have to look again.
     """
     edges = partners.select("number", "lowest")
     while True:
         components = connected_components(edges, "number", "lowest")
         labelled = postings.join(components.toDF("number", "component"), "number", "left")
         labelled = labelled.withColumn("component", F.coalesce("component", "number"))
-        leading = labelled.groupBy("rank").agg(F.min("component").alias("leading"))
+        largest = F.expr("max((count, component)).component AS leading")
+        leading = labelled.groupBy("rank", "component").count().groupBy("rank").agg(largest)
         outsiders = lookup_join(labelled, leading, ["rank"]).where("component != leading")
         bridges = materialize(
             _meetings(outsiders, labelled, min_shared)
@@ -105,16 +106,23 @@ def _components(postings: DataFrame, partners: DataFrame, min_shared: int) -> Da
         edges = components.toDF("number", "lowest").union(bridges)
 
 
-def _shared_rare(one: str, other: str) -> str:
-    both_have = f"size({one}.rare) > 0 AND size({other}.rare) > 0"
-    return f"IF({both_have}, array_intersect({one}.rare, {other}.rare), NULL)"
+def _both_have_rare(one: str, other: str) -> str:
+    return f"size({one}.rare) > 0 AND size({other}.rare) > 0"
 
 
 def _meetings(visitors: DataFrame, hosts: DataFrame, min_shared: int) -> DataFrame:
     """Each overlapping pair once, as ``one`` and ``other``, for the caller to aggregate."""
-    one = visitors.withColumn("block", F.expr("explode(sequence(0L, blocks - 1))")).alias("one")
-    other = hosts.withColumn("block", F.expr("pmod(xxhash64(number), blocks)")).alias("other")
-    is_rarest_shared = f"""coalesce(array_max({_shared_rare("one", "other")}) = one.rank,
-        shiftrightunsigned(one.bits & other.bits, int(least(one.rank, {_BITS}))) = 1)"""
-    meet = f"one.rank = other.rank AND one.block = other.block AND {is_rarest_shared}"
-    return one.join(other, F.expr(f"{meet} AND {shared_count('one', 'other')} >= {min_shared}"))
+    # The rows are few for the work that they cause, so Spark must not merge their partitions.
+    tasks = int(visitors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(rows: DataFrame, block: str) -> DataFrame:
+        return rows.withColumn("block", F.expr(block)).repartition(tasks, "rank", "block")
+
+    one = dealt(visitors, "explode(sequence(0L, blocks - 1))").alias("one")
+    other = dealt(hosts, "pmod(xxhash64(number), blocks)").alias("other")
+    by_bits = "shiftrightunsigned(one.bits & other.bits, int(one.rank)) = 1"
+    by_rare = f"coalesce(array_max(array_intersect(one.rare, other.rare)) = one.rank, {by_bits})"
+    meet = f"""one.rank = other.rank AND one.block = other.block
+        AND IF({_both_have_rare("one", "other")}, {by_rare}, {by_bits})
+        AND {shared_count("one", "other")} >= {min_shared}"""
+    return one.join(other.hint("merge"), F.expr(meet))
