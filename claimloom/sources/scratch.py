@@ -35,18 +35,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return TemporaryFolder(spark, _shared_folder(spark), purpose).location
 
 
-def _stored(rows: DataFrame, location: str) -> DataFrame:
-    rows.write.parquet(location)
+def _stored(rows: DataFrame, location: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(location, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Write ``rows`` to scratch space as Parquet and return them as read back.
 
     This computes them once, cuts their lineage, fixes any non-deterministic column, and gives
     later steps column pruning and a true size for choosing joins.
     """
-    return _stored(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
+    return _stored(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows", compression)
 
 
 @contextmanager
