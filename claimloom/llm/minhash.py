@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
@@ -43,6 +44,10 @@ class Similarity:
         if not (0 < self.threshold <= 1 and self.shingle_words > 0 and self.banding):
             raise ValueError("These hashes cannot reach the miss probability at this threshold.")
 
+    @cached_property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10**6)
+
     @cached_property
     def banding(self) -> tuple[int, int] | None:
         """The number of bands and of hashes in each: the most selective that miss little enough."""
@@ -66,6 +71,18 @@ class Similarity:
         return bounds
 
 
+def hashed_sets(words: Words, width: int) -> Iterator[np.ndarray]:
+    """The 64-bit hashes of each text's distinct shingles."""
+    hashes = words.hashes()
+    shingles = window_hashes(hashes, width)
+    for start, stop in pairwise(words.bounds.tolist()):
+        if stop - start < width:
+            yield window_hashes(hashes[start:stop], max(stop - start, 1))
+        else:
+            own = np.sort(shingles[start : stop - width + 1])
+            yield own[np.append(True, own[1:] != own[:-1])]
+
+
 def sign(texts: pa.Array, similarity: Similarity) -> tuple:
     """Per text: its number of words and of shingles, its digest, its signature and its band keys.
 
@@ -73,19 +90,12 @@ def sign(texts: pa.Array, similarity: Similarity) -> tuple:
     """
     lower = pc.ascii_lower(texts)
     words = Words.of(lower)
-    hashes, width = words.hashes(), similarity.shingle_words
-    shingles = window_hashes(hashes, width)
     factors, shifts, mixers = odd_multipliers(0, 3, similarity.hashes)
     factors, shifts = factors.astype(np.uint32), shifts.astype(np.uint32)
     sizes = np.zeros(len(texts), np.int64)
     minima = np.full((len(texts), similarity.hashes), 0xFFFFFFFF, np.uint32)
-    for row in np.flatnonzero(words.counts()):
-        start, stop = words.bounds[row : row + 2]
-        if stop - start < width:
-            own = window_hashes(hashes[start:stop], stop - start)
-        else:
-            own = np.sort(shingles[start : stop - width + 1])
-        sizes[row] = 1 + np.count_nonzero(own[1:] != own[:-1])
+    for row, own in enumerate(hashed_sets(words, similarity.shingle_words)):
+        sizes[row] = len(own)
         for at in range(0, len(own), _SHINGLES_AT_ONCE):
             permuted = own[at : at + _SHINGLES_AT_ONCE, None].astype(np.uint32) * factors
             permuted += shifts
@@ -102,12 +112,14 @@ def connect(tile: pa.Table, similarity: Similarity) -> np.ndarray:
     """Return each member's ``component`` once all links among the members are followed.
 
     Two members are compared if they share a band, are not yet connected, and differ in ``met``,
-    which marks documents that are compared with each other in another tile.
+    which marks documents that are compared with each other in another tile. Merged components take
+    the name of the one that comes first in the tile.
     """
-    component, met = tile["component"].to_numpy().copy(), tile["met"].to_numpy()
+    named = tile["component"].combine_chunks().dictionary_encode()
+    component, met = named.indices.to_numpy().copy(), tile["met"].to_numpy()
     bands = tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
     signatures = from_blobs(tile["signature"], np.uint8)[0].reshape(len(tile), -1)
-    threshold, sets = Fraction(similarity.threshold).limit_denominator(10**6), None
+    threshold, sets = similarity.exact_threshold, None
     for row in range(len(tile) - 1):
         others = row + np.flatnonzero((component[row:] != component[row]) & (met[row:] != met[row]))
         others = others[(bands[others] == bands[row]).any(axis=1)]
@@ -116,7 +128,7 @@ def connect(tile: pa.Table, similarity: Similarity) -> np.ndarray:
             sets = sets or _ShingleSets(tile["text"].combine_chunks(), similarity.shingle_words)
             linked = component[np.append(sets.similar(row, others, threshold), row)]
             component[np.isin(component, linked)] = linked.min()
-    return component
+    return named.dictionary.to_numpy()[component]
 
 
 def plausible(

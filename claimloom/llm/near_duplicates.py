@@ -6,8 +6,10 @@ the links that connect something new.
 1. Exact copies are collapsed, and the remaining documents fall into one bucket per band.
 2. Each document that shares a bucket visits one home tile, with others that have the same lowest
    bucket mate. That connects most of any group of copies in linear time.
-3. Buckets that still hold several components, from several tiles, are finished exactly: the
-   documents outside the leading component meet all the others.
+3. Buckets that still hold several components, from several tiles, are pooled into families. A very
+   large family is first thinned in linear time: random chunks merge its large components, and
+   documents that are provably too far from all others, such as pages of one template, leave.
+4. The rest is finished exactly: documents outside a family's largest component meet all others.
 
 A document's set holds its distinct shingles of words, with A to Z in lower case and ASCII white
 space between words. With fewer words than a shingle, the whole sequence is the only member. A null
@@ -17,15 +19,17 @@ a repeated id counts once, with the text that sorts last. An empty table gives n
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.llm.arrays import recycle_buffers
 from claimloom.llm.documents import one_per_id, texts_of
-from claimloom.llm.minhash import Similarity, connect, sign
-from claimloom.llm.tasks import Layout, freeing_shuffles, portions
+from claimloom.llm.minhash import Similarity, connect, hashed_sets, sign
+from claimloom.llm.tasks import Layout, files_for, freeing_shuffles, portions
+from claimloom.llm.words import Words
 from claimloom.operators.graph import connected_components
 from claimloom.operators.joins import lookup_join
 from claimloom.sources.scratch import Workspace, materialize
@@ -34,8 +38,12 @@ CHUNK_WORDS = 500_000
 
 # A shorter document counts as this long, which bounds the pairs in a tile as well as its text.
 _LEAST_WEIGHT = 500
-# One document in this many also visits a neighbouring chunk, so that a family's chunks connect.
+# One in this many of a family's first chunk visits all its chunks, so that they connect.
 _ENVOY_SPACING = 32
+# A family of more chunks than this is worth a count of its shingles.
+_CROWD_CHUNKS = 16
+
+_CONTENT = ("signature", "bands", "text")
 
 
 def near_duplicate_groups(
@@ -61,28 +69,39 @@ def _groups(texts: DataFrame, similarity: Similarity, chunk_words: int) -> DataF
     spark = texts.sparkSession
     with Workspace(spark, "near-duplicates") as steps, freeing_shuffles(spark):
         signed = steps.keep(_signed(texts, similarity))
-        buckets = steps.keep(_shared_buckets(signed))
-        weighed = (
+        files = files_for(signed)
+        buckets = steps.keep(_shared_buckets(signed).coalesce(files))
+        contents = steps.keep(
             buckets.groupBy("doc_id")
             .agg(F.min("lowest").alias("family"))
-            .join(signed.select("doc_id", "weight"), "doc_id")
-        )
-        homes = steps.keep(_chunked(weighed, ["family"], chunk_words))
-        contents = steps.keep(
-            signed.select("doc_id", "signature", "bands")
-            .join(homes, "doc_id", "left_semi")
+            .join(signed.drop("digest"), "doc_id")
             .join(texts, "doc_id")
         )
-        links = steps.keep(_links(_home_tiles(homes), contents, similarity))
-        components = connected_components(links, "component", "joins")
-        unsettled = steps.keep(_unsettled(buckets, _with_component(homes, "doc_id", components)))
-        if not unsettled.isEmpty():
-            more = _links(_meeting_tiles(unsettled, chunk_words), contents, similarity)
-            components = connected_components(links.unionByName(more), "component", "joins")
-        groups = _with_component(_with_original(signed), "original", components).selectExpr(
-            "doc_id", "n_shingles", "component AS component_id", "doc_id = component AS kept"
+        visits = steps.keep(_at_home(contents, similarity, chunk_words))
+        homes = visits.where("is_home").drop("is_home")
+        unsettled = steps.keep(_unsettled(buckets, homes).coalesce(files))
+        # The links that the components' names leave out: between chunks, and to any lower id.
+        links = visits.where("is_envoy OR doc_id < component").select("doc_id", "component")
+        weights = unsettled.groupBy("family").agg(F.sum("weight").alias("total"))
+        crowds = weights.where(F.col("total") > _CROWD_CHUNKS * chunk_words)
+        if not crowds.isEmpty():
+            crowded = steps.keep(lookup_join(unsettled, crowds, ["family"], "inner"))
+            found = _links(_random_tiles(crowded, chunk_words), contents, similarity)
+            renamed = connected_components(found, "component", "joins", files)
+            loners = _loners(crowded, contents, similarity, steps)
+            unsettled = steps.keep(_thinned(unsettled, renamed, loners))
+            links = links.union(renamed)
+        links = _links(_meeting_tiles(unsettled, chunk_words), contents, similarity).union(links)
+        merged = connected_components(links, "component", "joins", files)
+        groups = (
+            _with_original(signed)
+            .join(homes.selectExpr("doc_id AS original", "component AS node"), "original", "left")
+            .withColumn("node", F.coalesce("node", "original"))
+            .join(merged, "node", "left")
+            .selectExpr("doc_id", "n_shingles", "coalesce(component, node) AS component_id")
+            .withColumn("kept", F.expr("doc_id = component_id"))
         )
-        return materialize(groups, "near-duplicate-groups")
+        return materialize(groups.coalesce(files), "near-duplicate-groups")
 
 
 def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -107,11 +126,6 @@ def _with_original(signed: DataFrame) -> DataFrame:
     return joined.withColumn("original", F.coalesce("first", "doc_id"))
 
 
-def _with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
-    joined = rows.join(components.withColumnRenamed("node", node), node, "left")
-    return joined.withColumn("component", F.coalesce("component", node))
-
-
 def _shared_buckets(signed: DataFrame) -> DataFrame:
     """``bucket``, ``doc_id`` and the ``lowest`` id, for buckets that different texts share."""
     members = (
@@ -129,22 +143,40 @@ def _shared_buckets(signed: DataFrame) -> DataFrame:
     return lookup_join(members, shared, ["bucket"], "inner")
 
 
-def _chunked(members: DataFrame, group: Sequence[str], chunk_words: int) -> DataFrame:
-    """Add ``chunk``, which spreads a group over as many chunks as its weight calls for."""
-    sizes = members.groupBy(*group).agg(F.ceil(F.sum("weight") / chunk_words).alias("chunks"))
-    chunk = F.pmod(F.xxhash64("doc_id"), F.col("chunks"))
-    return lookup_join(members, sizes, group, "inner").withColumn("chunk", chunk).drop("chunks")
+def _at_home(contents: DataFrame, similarity: Similarity, chunk_words: int) -> DataFrame:
+    """Connect each chunk of each family, and return every visitor's ``component`` there.
+
+    A component is named after an envoy if it has one, and so has the same name in all chunks.
+    """
+    layout = Layout(
+        "component long, doc_id long, weight long, home long, is_home boolean, is_envoy boolean"
+    )
 
+    def settle(tile):
+        tile = tile.sort_by([("is_envoy", "descending"), ("doc_id", "ascending")])
+        carried = (tile[name].combine_chunks() for name in layout.schema.names[1:])
+        return layout.table(_connected(tile, similarity), *carried)
 
-def _home_tiles(homes: DataFrame) -> DataFrame:
-    """Each document in the tile of its chunk. Envoys also visit the chunk's parent in a tree."""
-    is_envoy = f"chunk > 0 AND pmod(hash(doc_id), {_ENVOY_SPACING}) = 0"
-    chunks = f"IF({is_envoy}, array(chunk, chunk DIV {_ENVOY_SPACING}), array(chunk))"
-    return homes.selectExpr(
-        "doc_id",
-        "doc_id AS component",
-        "doc_id AS met",
-        f"transform({chunks}, place -> xxhash64(family, place)) AS tiles",
+    sizes = contents.groupBy("family").agg(F.ceil(F.sum("weight") / chunk_words).alias("chunks"))
+    is_envoy = f"chunks > 1 AND chunk = 0 AND pmod(hash(doc_id), {_ENVOY_SPACING}) = 0"
+    places = F.expr("IF(is_envoy, sequence(0L, chunks - 1), array(chunk))")
+    return (
+        lookup_join(contents, sizes, ["family"], "inner")
+        .withColumn("chunk", F.expr("pmod(xxhash64(doc_id), chunks)"))
+        .withColumn("is_envoy", F.expr(is_envoy))
+        .withColumn("place", F.explode(places))
+        .selectExpr(
+            "xxhash64(family, place) AS home",
+            "place = chunk AS is_home",
+            "is_envoy",
+            "doc_id",
+            "doc_id AS component",
+            "doc_id AS met",
+            "weight",
+            *_CONTENT,
+        )
+        .groupBy("home")
+        .applyInArrow(settle, layout.schema)
     )
 
 
@@ -154,7 +186,7 @@ def _unsettled(buckets: DataFrame, homes: DataFrame) -> DataFrame:
     Such buckets are pooled into families by their lowest component, so that documents which share
     many bands meet only once.
     """
-    placed = homes.select("doc_id", "component", "weight", F.xxhash64("family", "chunk").alias("home"))
+    placed = homes.select("doc_id", "component", "weight", "home")
     members = buckets.join(placed, "doc_id")
     open_buckets = (
         members.groupBy("bucket")
@@ -168,28 +200,90 @@ def _unsettled(buckets: DataFrame, homes: DataFrame) -> DataFrame:
     return joined.select("family", *placed.columns).distinct()
 
 
+def _random_tiles(members: DataFrame, chunk_words: int) -> DataFrame:
+    """One tile for each member, among as many as its family's ``total`` weight calls for."""
+    tile = f"xxhash64(family, pmod(xxhash64(family, doc_id), ceil(total / {chunk_words})))"
+    return members.selectExpr("doc_id", "component", "home AS met", f"array({tile}) AS tiles")
+
+
+def _thinned(members: DataFrame, renamed: DataFrame, loners: DataFrame) -> DataFrame:
+    return (
+        members.join(loners, loners.columns, "left_anti")
+        .join(renamed.toDF("component", "new_name"), "component", "left")
+        .withColumn("component", F.coalesce("new_name", "component"))
+        .drop("new_name")
+    )
+
+
+def _loners(
+    members: DataFrame, contents: DataFrame, similarity: Similarity, steps: Workspace
+) -> DataFrame:
+    """The ``family`` and ``doc_id`` of members that cannot be similar enough to any other.
+
+    A shingle that no other member has is in no intersection and in every union. So a member with
+    ``u`` of them among ``n`` reaches at most ``(n - u) / (n + v)``, for the family's lowest ``v``.
+    """
+    layout = Layout("family long, doc_id long, shingle long")
+
+    def list_shingles(batches):
+        for batch in batches:
+            words = Words.of(pc.ascii_lower(batch["text"]))
+            sets = list(hashed_sets(words, similarity.shingle_words))
+            owners = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+            ids = (batch[name].take(owners) for name in ("family", "doc_id"))
+            yield layout.batch(*ids, np.concatenate(sets).view(np.int64))
+
+    members = members.select("family", "doc_id")
+    private = steps.keep(
+        members.join(contents.select("doc_id", "text"), "doc_id")
+        .mapInArrow(list_shingles, layout.schema)
+        .groupBy("family", "shingle")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("family", "doc_id")
+        .agg(F.count("*").alias("private"))
+    )
+    counted = members.join(private, members.columns, "left").fillna({"private": 0})
+    fewest = counted.groupBy("family").agg(F.min("private").alias("fewest"))
+    numerator, denominator = similarity.exact_threshold.as_integer_ratio()
+    return (
+        lookup_join(counted, fewest, ["family"])
+        .join(contents.select("doc_id", "n_shingles"), "doc_id")
+        .where(f"{denominator} * (n_shingles - private) < {numerator} * (n_shingles + fewest)")
+        .select(*members.columns)
+    )
+
+
 def _meeting_tiles(members: DataFrame, chunk_words: int) -> DataFrame:
     """Tiles in which each chunk of a family's outsiders meets every chunk of the family.
 
-    Insiders belong to the family's own component, and never have to meet each other. A family that
-    is small enough is a single tile.
+    Insiders belong to the family's largest component, and never have to meet each other. A family
+    that is small enough is a single tile.
     """
-    outside = "sum(IF(component = family, 0, weight))"
-    small = f"sum(weight) <= {2 * chunk_words}"
-    sizes = members.groupBy("family").agg(
-        F.expr(f"IF({small}, 1, ceil({outside} / {chunk_words})) AS outer_chunks"),
-        F.expr(f"IF({small}, 0, ceil((sum(weight) - {outside}) / {chunk_words})) AS inner_chunks"),
+    small = f"total <= {2 * chunk_words}"
+    sizes = (
+        members.groupBy("family", "component")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("family")
+        .agg(F.sum("weight").alias("total"), F.expr("max((weight, component)) AS largest"))
+        .where("largest.weight < total")
+        .selectExpr(
+            "family",
+            "largest.component AS inside",
+            f"IF({small}, 1, ceil((total - largest.weight) / {chunk_words})) AS outer_chunks",
+            f"IF({small}, 0, ceil(largest.weight / {chunk_words})) AS inner_chunks",
+        )
     )
-    chunk = """IF(component = family AND inner_chunks > 0,
-        outer_chunks + pmod(xxhash64(doc_id), inner_chunks), pmod(xxhash64(doc_id), outer_chunks))"""
+    chunk = """IF(component = inside AND inner_chunks > 0,
+        outer_chunks + pmod(xxhash64(doc_id), inner_chunks),
+        pmod(xxhash64(doc_id), outer_chunks))"""
     partners = "sequence(0L, outer_chunks + IF(chunk < outer_chunks, inner_chunks, 0) - 1)"
     tile = "xxhash64(family, least(chunk, partner), greatest(chunk, partner))"
     return (
         lookup_join(members, sizes, ["family"], "inner")
         .withColumn("chunk", F.expr(chunk))
-        .selectExpr(
-            "doc_id", "component", "home AS met", f"transform({partners}, partner -> {tile}) AS tiles"
-        )
+        .withColumn("tiles", F.expr(f"transform({partners}, partner -> {tile})"))
+        .selectExpr("doc_id", "component", "home AS met", "tiles")
     )
 
 
@@ -198,12 +292,17 @@ def _links(visits: DataFrame, contents: DataFrame, similarity: Similarity) -> Da
     layout = Layout("component long, joins long")
 
     def link(tile):
-        before, after = tile["component"].to_numpy(), connect(tile, similarity)
+        before, after = tile["component"].to_numpy(), _connected(tile, similarity)
         return layout.table(*np.unique([before[before != after], after[before != after]], axis=1))
 
     return (
         visits.join(contents, "doc_id")
-        .select(F.explode("tiles").alias("tile"), "component", "met", "signature", "bands", "text")
+        .select(F.explode("tiles").alias("tile"), "component", "met", *_CONTENT)
         .groupBy("tile")
         .applyInArrow(link, layout.schema)
     )
+
+
+def _connected(tile: pa.Table, similarity: Similarity) -> np.ndarray:
+    recycle_buffers()
+    return connect(tile, similarity)

@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from claimloom.llm import near_duplicates
 from claimloom.llm.minhash import Similarity, plausible
 from claimloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import CLASHING, ODD_TEXTS, documents, edited, prose
@@ -44,6 +45,21 @@ def test_groups_are_exact_however_small_the_tiles(spark, width, percent, chunk_w
     assert sorted(groups.collect()) == groups_by_brute_force(corpus(), width, percent)
 
 
+def test_pages_of_one_template_are_not_compared_in_pairs(spark, monkeypatch):
+    texts = [" ".join(prose(0, 100) + [f"{n}-{word}" for word in range(26)]) for n in range(400)]
+    texts += [f"{text} again" for text in texts[:5]]
+    meeting_tiles, compared = near_duplicates._meeting_tiles, set()
+
+    def watched(members, chunk_words):
+        compared.update(row.doc_id for row in members.where("family = 0").collect())
+        return meeting_tiles(members, chunk_words)
+
+    monkeypatch.setattr(near_duplicates, "_meeting_tiles", watched)
+    groups = near_duplicate_groups(documents(spark, enumerate(texts)), chunk_words=5_000)
+    assert sorted(groups.collect()) == groups_by_brute_force(texts, 5, 80)
+    assert len(compared) <= 10
+
+
 def test_pruning_keeps_to_its_miss_probability_and_drops_dissimilar_pairs():
     def surviving_share(jaccard, similarity):
         differs = np.random.default_rng(1).random((20_000, similarity.hashes)) > jaccard
