@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,29 +37,33 @@ DIGEST_BYTES = 16
 
 # One edge in this many starts a new strand wherever it occurs, which keeps rows short.
 _ANCHOR_SPACING = 64
+# Periodic text may have no such edge, and is cut by length.
+_MOST_EDGES = 512
 
 
 @dataclass(frozen=True)
 class Sieve:
     """How much text a task takes at once, and how long fingerprints are. Neither alters results."""
 
-    block_bytes: int = 4 << 20
+    block_bytes: int = 3 << 20
     fingerprint_bits: int = 32
 
 
 def repeated_strands(texts: DataFrame, window: int, sieve: Sieve) -> DataFrame:
     """Cut the runs of repeated edges into strands whose edges are all equally frequent.
 
-    Returns one row per occurrence: ``doc_id``, ``start`` (in words), the number of ``edges``, their
-    ``frequency``, and ``strand``, a SHA-256 digest of the words. A strand of several edges also has
-    its ``words`` in at least one row.
+    Returns one row per ``block`` and ``strand``, which is a SHA-256 digest of the words. It has the
+    number of ``edges``, their ``frequency``, and the ``words`` if there are several edges. The
+    occurrences in the block are listed in ``doc_ids`` and ``starts``, in order. ``previous`` is the
+    word before them if that is always the same.
     """
     size = texts.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = max(math.ceil(size / sieve.block_bytes), min(partitions, 1 + (size >> 18)))
+    blocks = max(math.ceil(size / sieve.block_bytes), min(partitions, 1 + (size >> 20)))
     counts = Layout("block long, shard long, fingerprints binary, counts binary")
     strands = Layout(
-        "doc_id long, start long, edges long, frequency long, strand binary, words string"
+        "block long, strand binary, edges long, frequency long, words string, previous string,"
+        " doc_ids array<long>, starts array<long>"
     )
 
     def edges_of(docs: pa.Table) -> tuple[Words, np.ndarray, np.ndarray]:
@@ -98,13 +103,25 @@ def repeated_strands(texts: DataFrame, window: int, sieve: Sieve) -> DataFrame:
         owner = np.searchsorted(words.bounds, starts, "right") - 1
         anchors = np.cumsum(keys % _ANCHOR_SPACING == 0)
         first = run_starts(owner, starts - np.arange(len(starts)), frequency, anchors)
+        depth = ranges(np.zeros_like(first), np.diff(first, append=len(keys)))
+        first = np.flatnonzero(depth % _MOST_EDGES == 0)
         starts, owner, edges = starts[first], owner[first], np.diff(first, append=len(keys))
+        passage = _passages(words, starts, edges + window - 1)
+        digests = (hashlib.sha256(passage(n)).digest()[:DIGEST_BYTES] for n in range(len(starts)))
+        strand = pa.array(digests, pa.binary()).dictionary_encode()
+        doc_ids, offsets = docs["doc_id"].to_numpy()[owner], starts - words.bounds[owner]
+        order = np.lexsort((offsets, doc_ids, strand.indices.to_numpy()))
+        bounds = bounds_of(np.bincount(strand.indices.to_numpy()))
+        example = order[bounds[:-1]]
+        previous = _sole_values(np.where(offsets, words.codes[starts - 1], -1)[order], bounds)
         return strands.table(
-            docs["doc_id"].to_numpy()[owner],
-            starts - words.bounds[owner],
-            edges,
-            frequency[first],
-            *_read_strands(words, starts, edges, window),
+            docs["block"].to_numpy()[owner[example]],
+            strand.dictionary,
+            edges[example],
+            frequency[first[example]],
+            [passage(n) if edges[n] > 1 else None for n in example.tolist()],
+            words.vocabulary.take(pa.array(previous, mask=previous < 0)),
+            *(pa.ListArray.from_arrays(bounds, column[order]) for column in (doc_ids, offsets)),
         )
 
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
@@ -119,10 +136,15 @@ def _tally(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray
     order = np.argsort(keys)
     keys, owners = keys[order], owners[order]
     first = run_starts(keys)
-    counts = np.diff(first, append=len(keys))
-    changes = np.cumsum(np.diff(owners, prepend=0) != 0)
-    is_shared = changes[first + counts - 1] > changes[first]
-    return keys[first], np.where(is_shared, counts, -counts).astype(np.int32)
+    bounds = np.append(first, len(keys))
+    signs = np.where(_sole_values(owners, bounds) < 0, 1, -1)
+    return keys[first], (signs * np.diff(bounds)).astype(np.int32)
+
+
+def _sole_values(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each part, the value that it has throughout, or else -1."""
+    changes = np.cumsum(np.diff(values, prepend=0) != 0)
+    return np.where(changes[bounds[1:] - 1] == changes[bounds[:-1]], values[bounds[:-1]], -1)
 
 
 def _shared_totals(fingerprints: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -144,18 +166,9 @@ def _frequencies(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
     return np.append(from_blobs(answers["counts"], np.int64)[0], 0)[found.fill_null(-1).to_numpy()]
 
 
-def _read_strands(
-    words: Words, starts: np.ndarray, edges: np.ndarray, window: int
-) -> tuple[list[bytes], list[bytes | None]]:
-    """Each strand's digest, and its words if it has several edges and is new in this block."""
+def _passages(words: Words, starts: np.ndarray, sizes: np.ndarray) -> Callable[[int], bytes]:
+    """Spells out the n-th of these stretches on demand. They overlap, so all would be too much."""
     spelled = words.vocabulary.take(words.codes)
-    text = Words.joined(spelled, " ")
-    offsets = bounds_of(pc.binary_length(spelled).to_numpy() + 1)
-    lows, highs = offsets[starts].tolist(), (offsets[starts + edges + window - 1] - 1).tolist()
-    digests, passages, seen = [], [], set()
-    for low, high, several in zip(lows, highs, (edges > 1).tolist()):
-        digest = hashlib.sha256(text[low:high]).digest()[:DIGEST_BYTES]
-        digests.append(digest)
-        passages.append(text[low:high] if several and digest not in seen else None)
-        seen.add(digest)
-    return digests, passages
+    text, offsets = Words.joined(spelled, " "), bounds_of(pc.binary_length(spelled).to_numpy() + 1)
+    lows, highs = offsets[starts].tolist(), (offsets[starts + sizes] - 1).tolist()
+    return lambda number: text[lows[number] : highs[number]]

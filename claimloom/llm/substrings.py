@@ -5,12 +5,13 @@ Each window of ``window`` words is an edge, and a document is a walk along its e
 1. Runs of repeated edges are cut into short strands (``strands.py``).
 2. A strand that occurs exactly as often as its edges is proven not to branch: nothing enters or
    leaves it midway. Any other strand is taken apart into single edges.
-3. Joining the occurrences end to start gives the links between strands. Where all occurrences of
-   two strands are linked, the two are compacted into one path.
-4. Each occurrence of a path is traced to the path's source: its coordinates in the first document.
+3. The graph is joined with itself to link each strand to the one that ends where it starts. If the
+   node between them has no other way in or out, the two are compacted into one path.
+4. The occurrences are joined with their paths, and so traced to a source in the first document.
 
-Identity rests on SHA-256 digests of the words at those coordinates, and a link on coordinates that
-meet in every document. So a long span is a true repeat, not merely a possible walk in the graph.
+Strands are told apart by SHA-256 digests of the words at their coordinates, and are linked only if
+their source coordinates meet. So a long span is a true repeat, not merely a possible walk in the
+graph. A strand's occurrences in a block of documents travel as one row, however many they are.
 
 Words are separated by ASCII white space and compared as they are. Null and short texts have no
 windows, and repeats inside one document alone do not count. Rows without an id are left out, and a
@@ -19,21 +20,20 @@ repeated id counts once, with the text that sorts last. An empty table gives no
 
 from __future__ import annotations
 
-import re
-from itertools import compress
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimloom.llm.arrays import recycle_buffers, run_starts
 from claimloom.llm.documents import one_per_id, texts_of
 from claimloom.llm.strands import DIGEST_BYTES, Sieve, repeated_strands
 from claimloom.llm.tasks import Layout, files_for, freeing_shuffles
-from claimloom.operators.joins import lookup_join
 from claimloom.sources.scratch import Workspace, materialize
 
-_WORD_AND_SPACE = re.compile(rb"\S+\s*")
+# Translates ASCII white space to 0 and every other byte to 1.
+_IN_WORD = bytes(not bytes([byte]).isspace() for byte in range(256))
 
 
 def repeated_spans(docs: DataFrame, window: int = 50, sieve: Sieve = Sieve()) -> DataFrame:
@@ -42,7 +42,12 @@ def repeated_spans(docs: DataFrame, window: int = 50, sieve: Sieve = Sieve()) ->
     The columns are ``doc_id``, ``start``, ``n_words``, ``source_doc_id`` and ``source_start``, with
     positions in words from 0. Neighbouring spans overlap by up to ``window - 1`` words.
     """
-    return _spans(texts_of(one_per_id(docs)), window, sieve)
+    return (
+        _path_visits(texts_of(one_per_id(docs)), window, sieve)
+        .selectExpr("inline(arrays_zip(doc_ids, starts)) AS (doc_id, start)", "*")
+        .where("doc_id > source_doc_id")
+        .select("doc_id", "start", "n_words", "source_doc_id", "source_start")
+    )
 
 
 def remove_repeats(docs: DataFrame, window: int = 50, sieve: Sieve = Sieve()) -> DataFrame:
@@ -63,7 +68,8 @@ def without_repeats(docs: DataFrame, window: int = 50, sieve: Sieve = Sieve()) -
     )
 
 
-def _spans(texts: DataFrame, window: int, sieve: Sieve) -> DataFrame:
+def _path_visits(texts: DataFrame, window: int, sieve: Sieve) -> DataFrame:
+    """Per block and path: the ``doc_ids`` and ``starts`` where it occurs, its length and source."""
     spark = texts.sparkSession
     with Workspace(spark, "de-bruijn") as steps, freeing_shuffles(spark):
         strands = steps.keep(repeated_strands(texts, window, sieve))
@@ -71,61 +77,62 @@ def _spans(texts: DataFrame, window: int, sieve: Sieve) -> DataFrame:
         doubtful = steps.keep(_doubtful(strands).coalesce(files))
         visits = steps.keep(_split_up(strands, doubtful, window).coalesce(files))
         paths = _compact(steps.keep(_graph(visits).coalesce(files)))
-        spans = (
-            visits.drop("edges")
-            .join(paths, "strand")
-            .where("doc_id > source_doc_id")
-            .withColumn("n_words", F.col("edges") + window - 1)
-            .select("doc_id", "start", "n_words", "source_doc_id", "source_start")
-        )
-        return materialize(spans.coalesce(files), "repeated-spans")
+        traced = visits.select("block", "strand", "doc_ids", "starts").join(paths, "strand")
+        traced = traced.withColumn("n_words", F.col("edges") + window - 1).drop("strand", "edges")
+        return materialize(traced.coalesce(files), "repeated-paths")
 
 
 def _doubtful(strands: DataFrame) -> DataFrame:
     """The strands whose edges also occur elsewhere, or seem to."""
-    counted = strands.where("edges > 1").groupBy("strand", "frequency").count()
-    return counted.where("count != frequency").select("strand")
+    return (
+        strands.where("edges > 1")
+        .groupBy("strand", "frequency")
+        .agg(F.expr("sum(size(doc_ids)) != frequency AS is_doubtful"))
+        .where("is_doubtful")
+        .drop("frequency")
+    )
 
 
 def _split_up(strands: DataFrame, doubtful: DataFrame, window: int) -> DataFrame:
-    """Return the occurrences of strands such that every edge belongs to exactly one strand."""
+    """Take the doubtful strands apart, so that every edge belongs to exactly one strand."""
     words = f"array_join(slice(words, edge, {window}), ' ')"
     digest = f"unhex(left(sha2({words}, 256), {2 * DIGEST_BYTES}))"
-    branching = (
-        strands.where("words IS NOT NULL")
-        .join(doubtful, "strand", "left_semi")
-        .select("strand", "edges", "words")
-        .distinct()
-        .selectExpr("strand", "edges", "explode(array(split(words, ' '))) AS words")
-        .selectExpr("strand", f"transform(sequence(1, int(edges)), edge -> {digest}) AS parts")
-    )
+    part = f"struct({digest} AS strand, IF(edge = 1, previous, words[edge - 2]) AS previous)"
+    parts = f"transform(sequence(1, int(edges)), edge -> {part})"
     return (
-        lookup_join(strands.drop("words", "frequency"), branching, ["strand"])
+        strands.join(doubtful, "strand", "left")
+        .withColumn("words", F.expr("IF(is_doubtful, split(words, ' '), NULL)"))
         .selectExpr(
-            "doc_id",
-            "start",
-            "IF(parts IS NULL, edges, 1) AS edges",
-            "posexplode(coalesce(parts, array(strand))) AS (shift, strand)",
+            "block",
+            "IF(is_doubtful, 1, edges) AS edges",
+            f"posexplode(IF(is_doubtful, {parts}, array((strand, previous)))) AS (shift, part)",
+            "doc_ids",
+            "starts",
+        )
+        .selectExpr(
+            "block",
+            "edges",
+            "part.*",
+            "doc_ids",
+            "transform(starts, start -> start + shift) AS starts",
         )
-        .selectExpr("doc_id", "start + shift AS start", "edges", "strand")
     )
 
 
 def _graph(visits: DataFrame) -> DataFrame:
-    """The strands that documents share, with their source and the one that always precedes them."""
-    arrivals = visits.selectExpr("doc_id", "start + edges AS start", "xxhash64(strand) AS previous")
-    always = "count(previous) = count(*) AND min(previous) = max(previous)"
+    """The strands that documents share, with their source and whether they have ``one_way_in``."""
+    previous = "xxhash64(previous)"
+    one_way_in = f"count(previous) = count(*) AND min({previous}) = max({previous}) AS one_way_in"
     # Both coordinates in one number, because the least of a struct would need the rows sorted.
-    coordinates = F.expr(f"CAST(doc_id AS decimal(19, 0)) * {2**31} + start")
+    coordinates = f"CAST(doc_ids[0] AS decimal(19, 0)) * {2**31} + starts[0]"
     return (
-        visits.join(arrivals, ["doc_id", "start"], "left")
-        .groupBy("strand", "edges")
+        visits.groupBy("strand", "edges")
         .agg(
-            F.count("*").alias("visits"),
-            F.min("doc_id").alias("source_doc_id"),
-            F.min_by("start", coordinates).alias("source_start"),
-            F.max("doc_id").alias("last_doc_id"),
-            F.expr(f"IF({always}, min(previous), NULL)").alias("previous"),
+            F.expr("sum(size(doc_ids)) AS visits"),
+            F.expr("min(doc_ids[0]) AS source_doc_id"),
+            F.expr(f"min_by(starts[0], {coordinates}) AS source_start"),
+            F.expr("max(element_at(doc_ids, -1)) AS last_doc_id"),
+            F.expr(one_way_in),
         )
         .where("last_doc_id > source_doc_id")
         .drop("last_doc_id")
@@ -141,31 +148,47 @@ def _compact(graph: DataFrame) -> DataFrame:
     sole_exits = graph.selectExpr(
         "source_doc_id",
         "source_start + edges AS source_start",
-        "xxhash64(strand) AS previous",
+        "true AS one_way_in",
         "visits",
         "true AS continues",
     )
     along_source = Window.partitionBy("source_doc_id").orderBy("source_start")
     head = F.last(F.when(F.isnull("continues"), F.col("strand")), ignorenulls=True)
     return (
-        graph.join(sole_exits, ["source_doc_id", "source_start", "previous", "visits"], "left")
+        graph.join(sole_exits, ["source_doc_id", "source_start", "one_way_in", "visits"], "left")
         .withColumn("strand", head.over(along_source))
         .groupBy("source_doc_id", "strand")
         .agg(F.min("source_start").alias("source_start"), F.sum("edges").alias("edges"))
     )
 
 
+def _covered(path_visits: DataFrame) -> DataFrame:
+    """Per document that has repeats, ``spans``: where each stretch of them starts and stops."""
+    layout = Layout("doc_id long, spans array<long>")
+
+    def merge(block):
+        path = pc.list_parent_indices(block["doc_ids"].combine_chunks()).to_numpy()
+        doc, start = (pc.list_flatten(block[name]).to_numpy() for name in ("doc_ids", "starts"))
+        order = np.lexsort((start, doc))
+        order = order[(doc > block["source_doc_id"].to_numpy()[path])[order]]
+        doc, start = doc[order], start[order]
+        stop = start + block["n_words"].to_numpy()[path[order]]
+        bounds = np.append(run_starts(doc, np.cumsum(start > np.roll(stop, 1))), len(doc))
+        doc, spans = doc[bounds[:-1]], np.column_stack([start[bounds[:-1]], stop[bounds[1:] - 1]])
+        bounds = np.append(run_starts(doc), len(doc))
+        return layout.table(doc[bounds[:-1]], pa.ListArray.from_arrays(2 * bounds, spans.ravel()))
+
+    return path_visits.groupBy("block").applyInArrow(merge, layout.schema)
+
+
 def _with_cuts(docs: DataFrame, window: int, sieve: Sieve) -> DataFrame:
     """``doc_id``, the whole row as ``doc``, and what is left of its text as ``cut``."""
     docs = one_per_id(docs)
-    spans = (
-        _spans(texts_of(docs), window, sieve)
-        .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list(F.array("start", "n_words"))).alias("spans"))
-    )
+    spans = _covered(_path_visits(texts_of(docs), window, sieve))
     layout = Layout("text binary, n_words long, n_removed long")
 
     def cut_all(texts, all_spans):
+        recycle_buffers()
         rows = [_cut(text.as_py(), spans.values) for text, spans in zip(texts, all_spans)]
         return layout.batch(*zip(*rows)).to_struct_array()
 
@@ -178,10 +201,11 @@ def _with_cuts(docs: DataFrame, window: int, sieve: Sieve) -> DataFrame:
 
 
 def _cut(text: bytes | None, spans: pa.Array | None) -> tuple[bytes | None, int, int]:
+    in_word = np.frombuffer((b" " + (text or b"")).translate(_IN_WORD), bool)
+    starts = np.flatnonzero(in_word[1:] > in_word[:-1])
     if spans is None:
-        return text, len((text or b"").split()), 0
-    words = _WORD_AND_SPACE.findall(text)
-    kept = np.ones(len(words), bool)
-    for start, n_words in spans.to_numpy().reshape(-1, 2).tolist():
-        kept[start : start + n_words] = False
-    return b"".join(compress(words, kept.tolist())).rstrip(), len(words), int((~kept).sum())
+        return text, len(starts), 0
+    edges = spans.to_numpy()
+    cuts = [starts[0], *np.append(starts, len(text))[edges].tolist(), len(text)]
+    kept = b"".join(text[low:high] for low, high in zip(cuts[::2], cuts[1::2]))
+    return kept.rstrip(), len(starts), int((edges[1::2] - edges[::2]).sum())

@@ -49,3 +49,9 @@ def test_documents_keep_their_columns_and_the_layout_of_what_is_left(spark):
     assert kept.columns == ["doc_id", "text", *CLASHING]
     expected = [(1, " a b c "), (2, "p\n\nq r"), (4, None), (5, "")]
     assert sorted(row[:2] for row in kept.collect()) == expected
+
+
+@pytest.mark.parametrize("texts", [[], [None], ["a b c d", "e f g"]], ids=str)
+def test_a_corpus_without_repeats_stays_as_it_is(spark, texts):
+    rows = remove_repeats(documents(spark, enumerate(texts)), window=3).collect()
+    assert sorted(rows) == [(n, text, len(words_of(text)), 0) for n, text in enumerate(texts)]
