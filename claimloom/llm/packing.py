@@ -32,7 +32,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     new names. Pieces of equal length fill their slots in order of ``doc_id`` and ``piece``, so the
     result does not depend on partitioning. No pieces give no rows.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
+    pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces", compression="zstd")
     histogram = dict(pieces.groupBy("length").count().take(capacity + 1))
     if not all(length and 0 < length <= capacity for length in histogram):
         raise ValueError(f"Every piece must have a length from 1 to {capacity}.")
