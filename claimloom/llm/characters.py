@@ -35,7 +35,7 @@ WORD_START = np.uint64(sum(1 << _SYMBOL_BITS * place for place in range(_ORDER -
 
 def code_points(words: pa.Array) -> np.ndarray:
     """The characters of all the words, each word followed by a line feed."""
-    lines = "\n".join([*words.to_numpy(zero_copy_only=False), ""])
+    lines = Words.joined(words, "\n").decode() + "\n" * bool(len(words))
     return np.frombuffer(lines.encode("utf-32-le"), np.uint32)
 
 
@@ -43,7 +43,7 @@ def symbols_of(characters: np.ndarray) -> np.ndarray:
     """The model's symbol for each character. Letters of large scripts share symbols."""
     known = np.arange(characters.max(initial=0) + 1, dtype=np.uint32)
     table = np.where(np.strings.isalpha(known.view("<U1")), 2 + known % (_LAST_SYMBOL - 1), BREAK)
-    return table[characters]
+    return table.take(characters)
 
 
 def advanced(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:

@@ -91,7 +91,7 @@ def restored_words(texts: pa.Array, model: CharacterModel) -> Words:
         places = ranges(starts[some], sizes[some])
         restored[places] = best_paths(*lattice(characters, places), sizes[some], model)
     lines = restored[restored > 0].tobytes().decode("utf-32-le").replace(_GAP, " ")
-    return words.respelled(pa.array(lines.split("\n")[:-1], pa.string()))
+    return words.respelled(pc.split_pattern(pa.array([lines]), "\n").flatten()[:-1])
 
 
 def _with_gaps(texts: pa.Array) -> pa.Array:

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimloom.llm.arrays import bounds_of, ranges, run_starts, scrambled
+from claimloom.llm.arrays import bounds_of, ranges
 from claimloom.llm.characters import (
     BREAK,
     CharacterModel,
@@ -144,31 +144,40 @@ def _significant_cues(examples: DataFrame, most: int) -> list[str]:
     return [row.cue for row in best.take(most)]
 
 
-def _beginnings(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each letter: its word, and a hash of its run of letters so far that is odd at the end."""
+def _cue_matches(words: pa.Array, cues: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a word, in order, and a cue that one of its runs of letters fits.
+
+    All runs advance a letter at a time through the cues' beginnings, and most drop out at once.
+    """
+    steps, cue_of = {}, {}
+    for number, cue in enumerate(cues):
+        state = 0
+        for letter in cue.removesuffix(WILDCARD):
+            state = steps.setdefault(state << 32 | ord(letter), len(steps) + 1)
+        cue_of[2 * state + cue.endswith(WILDCARD)] = number
+    known = pa.array(list(steps), pa.int64())
+    outcomes = np.array([cue_of.get(outcome, -1) for outcome in range(2 * len(steps) + 2)])
     characters = code_points(words)
-    places = np.flatnonzero(symbols_of(characters) != BREAK)
-    first = run_starts(places - np.arange(len(places)))
-    sizes = np.diff(first, append=len(places))
-    depth = ranges(np.zeros_like(sizes), sizes).astype(np.uint64)
-    terms = scrambled(scrambled(depth << 32 | characters[places])) << 1
-    hashes = np.cumsum(terms)
-    hashes -= np.repeat(hashes[first] - terms[first], sizes)
-    hashes[first + sizes - 1] |= np.uint64(1)
-    return np.cumsum(characters == ord("\n"))[places], hashes
+    is_letter = symbols_of(characters) != BREAK
+    places = np.flatnonzero(is_letter > np.roll(is_letter, 1))
+    states, found = np.zeros(len(places), np.int64), [np.empty((2, 0), np.int64)]
+    while len(places):
+        step = pc.index_in(states << 32 | characters[places], known).fill_null(-1).to_numpy()
+        places, states = places[step >= 0] + 1, step[step >= 0].astype(np.int64) + 1
+        cue = outcomes[2 * states + is_letter[places]]
+        found.append([places[cue >= 0], cue[cue >= 0]])
+    places, cue = np.unique(np.hstack(found), axis=1)
+    return np.searchsorted(np.flatnonzero(characters == ord("\n")), places), cue
 
 
 def _cue_uses(words: Words, cues: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each use of a cue: the text, the cue, and how much it counts in a text of that length."""
-    hashes = _beginnings(pa.array(cues, pa.string()))[1]
-    keys = hashes[hashes % 2 == 1] - np.array([cue.endswith(WILDCARD) for cue in cues], np.uint64)
-    word, hashes = _beginnings(words.vocabulary)
-    found = pc.index_in(hashes, pa.array(keys))
-    per_word = np.bincount(word[np.asarray(found.is_valid())], minlength=len(words.vocabulary))
-    places = np.flatnonzero(per_word[words.codes])
+    word, cue = _cue_matches(words.vocabulary, cues)
+    per_word = np.bincount(word, minlength=len(words.vocabulary))
+    places = np.flatnonzero(per_word.take(words.codes))
     codes, text = words.codes[places], np.searchsorted(words.bounds, places, "right") - 1
-    cue = found.drop_null().to_numpy()[ranges(bounds_of(per_word)[codes], per_word[codes])]
     text = np.repeat(text, per_word[codes])
+    cue = cue[ranges(bounds_of(per_word)[codes], per_word[codes])]
     return text, cue, (words.counts()[text] + _EXTRA_WORDS) ** -0.5
 
 
