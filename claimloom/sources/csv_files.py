@@ -16,8 +16,8 @@ from claimloom.operators.cleaning import normalize_nulls
 from claimloom.operators.ranking import number_blocks
 from claimloom.schema import ROW_NO, Table
 from claimloom.sources import csv_records
-from claimloom.sources.csv_records import MAX_RECORD_BYTES, split_fields, unquoted
-from claimloom.sources.scratch import Workspace, materialize
+from claimloom.sources.csv_records import MAX_RECORD_BYTES, field_count, split_fields, unquoted
+from claimloom.sources.scratch import materialize
 from claimloom.sources.tables import Tables, typed_tables
 
 # A struct of the ``problem`` and the ``text`` of a record that cannot be cut into its columns.
@@ -44,19 +44,17 @@ def parse_csv(spark: SparkSession, path: str, max_bytes: int = MAX_RECORD_BYTES)
         raise DeliveryError(f"cannot read {path}: {error.getCondition()}") from error
     filled = lines.where("text != ''").withColumn("fields", split_fields())
     header = filled.where("position.split = 0").select("text", _names().alias("names")).first()
-    if header is None or not header.names:
+    if header is None:
         raise DeliveryError(f"{path} has no header")
-    problem, is_header = csv_records.problem(len(header.names)), F.col("text") == header.text
+    problem = csv_records.problem(field_count(), len(header.names))
+    is_header = F.col("text") == header.text
     if _lines_are_records(filled, is_header, problem):
         return _columns(filled.where(~is_header), header.names, F.lit(None).cast("string"))
 
-    with Workspace(spark, "csv") as steps:
-        records = csv_records.whole_records(lines, steps, max_bytes)
-        records = materialize(records.withColumn("problem", problem), "records")
-    records = records.withColumn("fields", split_fields())
-    if other := records.where(F.col("is_header") & (_names() != F.lit(header.names))).first():
-        raise DeliveryError(f"{path} has a different header in {other.position.file}")
-    return _columns(records.where("NOT is_header"), header.names, F.col("problem"))
+    records = csv_records.whole_records(lines, max_bytes).withColumn("fields", split_fields())
+    names = _common_header(records, path)
+    problem = csv_records.problem(F.col("n_fields"), len(names))
+    return _columns(records.where("NOT is_header"), names, problem)
 
 
 def malformed_records(records: DataFrame) -> DataFrame:
@@ -118,6 +116,18 @@ def _names() -> Column:
     return F.expr(f"transform(fields, name -> lower(btrim({unquoted('name')}, '{WHITE_SPACE}')))")
 
 
+def _common_header(records: DataFrame, path: str) -> list[str]:
+    """The column names on which the headers of all files agree."""
+    names = F.when(F.isnotnull("n_fields"), _names()).alias("names")
+    headers = records.where("is_header").groupBy(names).agg(F.min("position.file").alias("file"))
+    first, *others = headers.orderBy("file").take(2)
+    if first.names is None:
+        raise DeliveryError(f"{path} has a header with an unclosed quote in {first.file}")
+    if others:
+        raise DeliveryError(f"{path} has a different header in {others[0].file}")
+    return first.names
+
+
 def _lines_are_records(lines: DataFrame, is_header: Column, problem: Column) -> bool:
     """Whether each file is the header and then sound records of one line, which need no shuffle."""
     first_line = F.when(F.col("position.split") == 0, F.col("position.line"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from claimloom.operators.joins import lookup_join
-from claimloom.sources.scratch import Workspace
+from claimloom.sources.scratch import materialize
 
 # A quote that stays open for longer than this is taken to be a stray one.
 MAX_RECORD_BYTES = 16 << 20
@@ -50,24 +50,31 @@ def unquoted(field: str) -> str:
     return f"""IF(startswith({field}, '"'), {inner}, {field})"""
 
 
-def problem(width: int) -> Column:
-    """What is wrong with the record in ``text``, in a file of ``width`` columns, or null."""
+def field_count() -> Column:
+    """The number of fields of the record in ``text``, or null if it leaves a quote open."""
     text = F.col("text")
-    has_commas_enough = F.substring_index(text, ",", width) != text
-    return F.when(text.contains('"') & text.rlike(_LEAVES_OPEN), UNCLOSED_QUOTE).when(
-        has_commas_enough & (F.size(split_fields()) > width), SURPLUS_FIELDS
+    commas = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
+    return F.when(~text.contains('"'), commas + 1).when(
+        ~text.rlike(_LEAVES_OPEN), F.size(split_fields())
     )
 
 
-def whole_records(lines: DataFrame, steps: Workspace, max_bytes: int) -> DataFrame:
-    """Each record's ``text``, its ``position`` and whether it ``is_header`` of its file.
+def problem(n_fields: Column, width: int) -> Column:
+    """What is wrong with a record of this :func:`field_count` under ``width`` columns, or null."""
+    return F.when(n_fields.isNull(), UNCLOSED_QUOTE).when(n_fields > width, SURPLUS_FIELDS)
+
+
+def whole_records(lines: DataFrame, max_bytes: int) -> DataFrame:
+    """Each record's ``text``, ``position`` and ``n_fields``, and whether it ``is_header``.
+
+    The lines are stored once. Only headers and records of several lines are written again.
 
     Lines are not joined over a quote that never closes, that stays open for over ``max_bytes``, or
     that is closed in the middle of a field. Each of them is then a record by itself, so that a
     stray quote does not swallow its neighbours.
     """
-    placed = _placed(lines, steps)
-    fragments, record = placed.where("continues OR stays_open"), ["file", "number"]
+    placed, is_fragment = _placed(lines), F.expr("continues OR stays_open OR is_header")
+    fragments, record = placed.where(is_fragment), ["file", "number"]
     stray = (
         fragments.groupBy(*record)
         .agg(
@@ -87,68 +94,78 @@ def whole_records(lines: DataFrame, steps: Workspace, max_bytes: int) -> DataFra
             F.bool_or("is_header").alias("is_header"),
         )
         .select(_without_cr("value").alias("text"), "position", "is_header")
+        .withColumn("n_fields", field_count())
     )
-    single = placed.where("NOT (continues OR stays_open)").select(*joined.columns)
-    return single.union(joined).where("text != ''")
+    # The constant lets Spark skip these lines altogether when only the headers are asked for.
+    single = placed.where(~is_fragment).withColumn("is_header", F.lit(False))
+    return single.select(*joined.columns).union(materialize(joined, "records")).where("text != ''")
 
 
 def _without_cr(name: str) -> Column:
     return F.expr(rf"IF(endswith({name}, '\r'), left({name}, length({name}) - 1), {name})")
 
 
-def _placed(lines: DataFrame, steps: Workspace) -> DataFrame:
+def _placed(lines: DataFrame) -> DataFrame:
     """Add whether a line ``continues`` a field or ``stays_open``, and its record's ``number``."""
     has_quote, text = F.col("text").contains('"'), F.col("text")
     in_split = Window.partitionBy("file", "split").orderBy("line")
     effects = lines.select(
         "value",
         "position.*",
-        (has_quote & text.rlike(_LEAVES_OPEN)).alias("if_outside"),
+        field_count().alias("n_fields"),
         (~has_quote | F.concat(F.lit('"'), text).rlike(_LEAVES_OPEN)).alias("if_inside"),
-    )
+    ).withColumn("if_outside", F.isnull("n_fields"))
     is_filled = ~F.col("value").isin("", "\r")
-    local = steps.keep(
+    so_far = _so_far(in_split)
+    local = materialize(
         _composed(effects, in_split).withColumns(
             {
-                "count_outside": F.count_if(is_filled & ~F.col("before_outside")).over(in_split),
-                "count_inside": F.count_if(is_filled & ~F.col("before_inside")).over(in_split),
+                "count_outside": F.count_if(is_filled & ~F.col("before_outside")).over(so_far),
+                "count_inside": F.count_if(is_filled & ~F.col("before_inside")).over(so_far),
                 "ends_split": F.lead("line").over(in_split).isNull(),
             }
-        )
+        ),
+        "lines",
     )
     in_file = Window.partitionBy("file").orderBy("split")
     count = F.expr("IF(inside, count_inside, count_outside)")
-    splits = steps.keep(
+    splits = materialize(
         _composed(local.where("ends_split"), in_file)
         .withColumnRenamed("before_outside", "inside")
-        .select("file", "split", "inside", (F.sum(count).over(in_file) - count).alias("earlier"))
+        .select("file", "split", "inside", (F.sum(count).over(in_file) - count).alias("earlier")),
+        "splits",
     )
     return (
         local.join(splits, ["file", "split"])
         .select(
             "file",
             "value",
+            "n_fields",
             _without_cr("value").alias("text"),
             F.struct("file", "split", "line").alias("position"),
             (F.col("earlier") + count).alias("number"),
             F.expr("IF(inside, before_inside, before_outside) AS continues"),
             F.expr("IF(inside, if_inside, if_outside) AS stays_open"),
         )
-        .withColumn("is_header", F.expr("number = 1 AND NOT continues"))
+        .withColumn("is_header", F.expr("number = 1 AND NOT continues AND text != ''"))
     )
 
 
+def _so_far(order: WindowSpec) -> WindowSpec:
+    return order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def _composed(effects: DataFrame, order: WindowSpec) -> DataFrame:
     """Chain the rows' effects, for a start outside quotes and for a start inside.
 
     ``if_outside`` and ``if_inside`` say whether a row ends inside quotes. They are replaced by the
     same for all rows so far, and ``before_outside`` and ``before_inside`` stop one row earlier.
     """
-    flipped = F.count_if(F.expr("if_outside AND NOT if_inside")).over(order) % 2 == 1
+    flipped = F.count_if(F.expr("if_outside AND NOT if_inside")).over(_so_far(order)) % 2 == 1
     settled = F.expr("IF(if_outside = if_inside, if_outside != flipped, NULL)")
     return (
         effects.withColumn("flipped", flipped)
-        .withColumn("settled", F.last(settled, ignorenulls=True).over(order))
+        .withColumn("settled", F.last(settled, ignorenulls=True).over(_so_far(order)))
         .withColumns(
             {
                 "if_outside": F.expr("coalesce(settled, false) != flipped"),

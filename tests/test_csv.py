@@ -73,6 +73,7 @@ IRREGULAR = {
     'x,y,z\n1,"cut\n2,b,c\n': [("unclosed_quote", '1,"cut'), ("2", "b", "c")],
     'x,y,z\n"c\n2\n3,"a,b"\n': [("unclosed_quote", '"c'), ("2", None, None), ("3", "a,b", None)],
     f'x,y,z\n"{"long" * 30}\nend"\n': [("unclosed_quote", '"' + "long" * 30), ('end"', None, None)],
+    '\nx,y,z\n\n\r\n1,"a\n\nb"\n\n2\n': [("1", "a\n\nb", None), ("2", None, None)],
 }
 
 
@@ -94,6 +95,21 @@ def test_irregular_files_read_alike_however_they_are_split(spark, tmp_path, spli
             csv_files.read_raw_csv(spark, str(tmp_path / "5.csv"))
 
 
+def test_a_header_or_record_of_several_lines_is_judged_whole(spark, tmp_path):
+    (tmp_path / "one.csv").write_text('x,"y\n",z\n1,"a\n,,,,\nb",c\n2,"a\nb",c,d\n')
+    records = csv_files.parse_csv(spark, str(tmp_path)).orderBy("row_no").collect()
+    assert [tuple(row[csv_files.MALFORMED] or (row.x, row.y, row.z)) for row in records] == [
+        ("1", "a\n,,,,\nb", "c"),
+        ("surplus_fields", '2,"a\nb",c,d'),
+    ]
+
+
+def test_a_header_that_leaves_a_quote_open_is_refused(spark, tmp_path):
+    (tmp_path / "one.csv").write_text('"x,y,z\n1,2,3\n')
+    with pytest.raises(DeliveryError, match="header with an unclosed quote"):
+        csv_files.parse_csv(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("value", ["a", "a\nb"])
 def test_parts_with_different_column_orders_are_refused(spark, tmp_path, value):
     write_file(tmp_path / "1.csv", ["x", "y", "z"], [(value, "b", "c")])
