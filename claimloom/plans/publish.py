@@ -19,7 +19,7 @@ from claimloom.schema import DELIVERED_TABLES, Table
 from claimloom.session import literal_rows, run_concurrently
 from claimloom.sources.csv_files import read_typed_csv
 from claimloom.sources.published import publish
-from claimloom.sources.scratch import materialize
+from claimloom.sources.scratch import Workspace, materialize
 from claimloom.sources.tables import Tables
 from claimloom.sources.warehouse import Warehouse
 
@@ -37,6 +37,8 @@ REPORTS = {
     "quarterly_trend": (spend.quarterly_trend, "total_claims"),
     "warehouse_quality": (quality.warehouse_quality, "issue_count"),
 }
+# The reports that one scan of the claims serves together.
+_SHARING = ("executive_summary", "therapy_monthly_trend", "top_drugs", "quarterly_trend")
 
 
 def publish_reports(spark: SparkSession, warehouse_dir: str, out_dir: str) -> DataFrame:
@@ -45,7 +47,13 @@ def publish_reports(spark: SparkSession, warehouse_dir: str, out_dir: str) -> Da
     Returns each report's ``row_count`` and ``control_total``, read back from what was written.
     """
     tables = Warehouse(spark, warehouse_dir).tables()
-    written = publish(spark, out_dir, {name: job(tables) for name, (job, _) in REPORTS.items()})
+    with Workspace(spark, "reports") as steps:
+        shared = steps.keep(spend.shared_totals(tables.claims))
+        reports = {
+            name: job(tables, shared=shared) if name in _SHARING else job(tables)
+            for name, (job, _) in REPORTS.items()
+        }
+        written = publish(spark, out_dir, reports)
 
     names = literal_rows(spark, zip(REPORTS), "report_name string")
     counts = union_all(

@@ -1,4 +1,7 @@
-"""Reports on claim volume, spend and denials."""
+"""Reports on claim volume, spend and denials.
+
+Those that take ``shared`` read no claims when they are given the result of :func:`shared_totals`.
+"""
 
 from __future__ import annotations
 
@@ -11,20 +14,47 @@ from claimloom.operators.joins import lookup_join
 from claimloom.sources.tables import Tables
 
 
-def executive_summary(tables: Tables) -> DataFrame:
+def shared_totals(claims: DataFrame) -> DataFrame:
+    """Counts and sums per drug and month. ``service_date`` is the first day of the month."""
+    return _totals(claims, F.trunc("service_date", "month").alias("service_date"), "drug_id")
+
+
+def _totals(claims: DataFrame, *keys: Column | str) -> DataFrame:
+    """Only measures that add up. Spark leaves out those that a report does not use."""
+    return claims.groupBy(*keys).agg(
+        F.count("*").alias("claim_count"),
+        F.count_if(is_approved()).alias("approved"),
+        F.count_if(is_denied()).alias("denied"),
+        F.count_if(is_pending()).alias("pending"),
+        total("billed_amount_usd").alias("total_billed"),
+        total("paid_amount_usd").alias("total_paid"),
+        total(if_approved("paid_amount_usd")).alias("approved_paid"),
+        F.count(if_approved("paid_amount_usd")).alias("approved_payments"),
+        total(if_approved("patient_copay_usd")).alias("approved_copay"),
+        F.count(if_approved("patient_copay_usd")).alias("approved_copays"),
+    )
+
+
+def _totals_by(tables: Tables, shared: DataFrame | None, *keys: Column | str) -> DataFrame:
+    if shared is None:
+        return _totals(tables.claims, *keys)
+    measures = shared.drop("service_date", "drug_id").dtypes
+    sums = (F.sum(name).cast(data_type).alias(name) for name, data_type in measures)
+    return shared.groupBy(*keys).agg(*sums)
+
+
+def executive_summary(tables: Tables, *, shared: DataFrame | None = None) -> DataFrame:
     """One row of headline figures. With no claims the counts are 0 and the rest is null."""
-    claims, approved = F.count("*"), F.count_if(is_approved())
-    billed, paid = total("billed_amount_usd"), total("paid_amount_usd")
-    return tables.claims.agg(
-        claims.alias("total_claims"),
-        approved.alias("approved_claims"),
-        F.count_if(is_denied()).alias("denied_claims"),
-        F.count_if(is_pending()).alias("pending_claims"),
-        percentage(approved, claims).alias("approval_rate_pct"),
-        billed.alias("total_billed_usd"),
-        paid.alias("total_paid_usd"),
-        mean(if_approved("patient_copay_usd")).alias("avg_patient_copay_usd"),
-        percentage(paid, billed).alias("payment_ratio_pct"),
+    return _totals_by(tables, shared).select(
+        F.zeroifnull("claim_count").alias("total_claims"),
+        F.zeroifnull("approved").alias("approved_claims"),
+        F.zeroifnull("denied").alias("denied_claims"),
+        F.zeroifnull("pending").alias("pending_claims"),
+        percentage("approved", "claim_count").alias("approval_rate_pct"),
+        F.col("total_billed").alias("total_billed_usd"),
+        F.col("total_paid").alias("total_paid_usd"),
+        ratio("approved_copay", "approved_copays").alias("avg_patient_copay_usd"),
+        percentage("total_paid", "total_billed").alias("payment_ratio_pct"),
     )
 
 
@@ -52,18 +82,20 @@ def by_therapy_area(drug_totals: DataFrame, drugs: DataFrame) -> DataFrame:
     )
 
 
-def therapy_monthly_trend(tables: Tables) -> DataFrame:
+def therapy_monthly_trend(tables: Tables, *, shared: DataFrame | None = None) -> DataFrame:
     """Volume and spend for each month and therapy area that has claims, in time order."""
-    return by_therapy_area(monthly_drug_totals(tables.claims), tables.drugs)
+    month = F.trunc("service_date", "month").alias("month")
+    return by_therapy_area(_totals_by(tables, shared, month, "drug_id"), tables.drugs)
 
 
-def top_drugs(tables: Tables, k: int = 10) -> DataFrame:
+def top_drugs(tables: Tables, k: int = 10, *, shared: DataFrame | None = None) -> DataFrame:
     """The ``k`` drugs with the highest paid amount, and their share of all drugs' spend."""
-    per_drug = tables.claims.groupBy("drug_id").agg(
-        F.count("*").alias("total_claims"),
-        F.count_if(is_approved()).alias("approved_claims"),
-        total("paid_amount_usd").alias("total_paid_usd"),
-        mean(if_approved("paid_amount_usd")).alias("avg_paid_per_claim"),
+    per_drug = _totals_by(tables, shared, "drug_id").select(
+        "drug_id",
+        F.col("claim_count").alias("total_claims"),
+        F.col("approved").alias("approved_claims"),
+        F.col("total_paid").alias("total_paid_usd"),
+        ratio("approved_paid", "approved_payments").alias("avg_paid_per_claim"),
     )
     # This window sees one row per product in the catalogue, and saves a second scan of the claims.
     all_spend = F.sum("total_paid_usd").over(Window.partitionBy())
@@ -177,20 +209,15 @@ def claims_by_state(tables: Tables) -> DataFrame:
     )
 
 
-def quarterly_trend(tables: Tables) -> DataFrame:
+def quarterly_trend(tables: Tables, *, shared: DataFrame | None = None) -> DataFrame:
     """Volume and spend per quarter, with the change in spend since the last quarter with claims."""
     # This window sees one row per calendar quarter.
     previous_paid = F.lag("total_paid").over(Window.orderBy("year", "quarter"))
+    quarter = F.year("service_date").alias("year"), F.quarter("service_date").alias("quarter")
     return (
-        tables.claims.groupBy(
-            F.year("service_date").alias("year"), F.quarter("service_date").alias("quarter")
-        )
-        .agg(
-            F.count("*").alias("total_claims"),
-            F.count_if(is_approved()).alias("approved_claims"),
-            total("billed_amount_usd").alias("total_billed"),
-            total("paid_amount_usd").alias("total_paid"),
-        )
+        _totals_by(tables, shared, *quarter)
+        .withColumnsRenamed({"claim_count": "total_claims", "approved": "approved_claims"})
+        .select("year", "quarter", "total_claims", "approved_claims", "total_billed", "total_paid")
         .withColumn("qoq_spend_change", (F.col("total_paid") - previous_paid).cast(TOTAL))
         .orderBy("year", "quarter")
     )

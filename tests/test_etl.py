@@ -183,9 +183,9 @@ def test_publishing_keeps_each_reports_order_and_a_rerun_replaces_them(
 ):
     full, out = adopt_tables(spark, sample_dir), str(tmp_path / "reports")
     publish.publish_reports(spark, full.root, out)
-    for name in ("denial_breakdown", "top_prescribers", "warehouse_quality"):
-        report, _ = publish.REPORTS[name]
-        assert read_table(spark, out, name).collect() == report(full.tables()).collect()
+    for name, (report, _) in publish.REPORTS.items():
+        written, alone = read_table(spark, out, name), report(full.tables())
+        assert (written.dtypes, written.collect()) == (alone.dtypes, alone.collect())
 
     summary = publish.publish_reports(spark, warehouse.root, out)
     always_there = {"executive_summary": 1, "warehouse_quality": 5}
