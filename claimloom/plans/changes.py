@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from claimloom.audit.entries import audit_changes
 from claimloom.functions.terms import wall_time
-from claimloom.operators.cleaning import dedup_first
 from claimloom.operators.joins import lookup_join, measured
+from claimloom.operators.key_filter import split_on_repeats
 from claimloom.operators.merge import ACTION, BEFORE, apply_defaults, touch_updated_at, upsert
 from claimloom.operators.ranking import rank_rows
 from claimloom.schema import AUDIT_LOG, CLAIMS, ROW_NO, Table
@@ -79,26 +79,16 @@ def prepare_replay(warehouse: Warehouse, table: Table, records: DataFrame, stamp
     new image of the one before. ``changed`` also has their ``log_id``. The records are put in line
     by a distributed sort, so a key may repeat any number of times.
     """
-    in_line = rank_rows(records.select(ROW_NO, *table.data_columns), [], [table.key, ROW_NO])
-    in_line = in_line.withColumn("updated_at", wall_time(stamp.at))
     found = warehouse.locate(table.name, records.select(table.key))
-    stored = found.rows.select(table.key, F.struct(*table.columns).alias("stored"))
-    previous = in_line.selectExpr(table.key, "position + 1 AS position", "struct(*) AS previous")
-    fields = (name if name == "created_at" else f"previous.{name}" for name in table.columns)
-    just_merged = F.when(F.isnotnull("previous"), F.struct(*fields))
-    changed = materialize(
-        in_line.join(previous, [table.key, "position"], "left")
-        .join(stored, table.key, "left")
-        .withColumn("created_at", F.expr("IF(stored IS NULL, updated_at, stored.created_at)"))
-        .withColumn(BEFORE, F.coalesce(just_merged, "stored"))
-        .withColumn(ACTION, F.expr(f"IF({BEFORE} IS NULL, 'INSERT', 'UPDATE')"))
+    replayed = materialize(_replayed(found, table, records, stamp), "replayed", COMPACT)
+    changed = (
+        replayed.where(F.isnotnull(ACTION))
         .withColumn("log_id", _last_log_id(warehouse) + F.col("position"))
-        .select(ROW_NO, "log_id", *table.columns, ACTION, BEFORE),
-        "replayed",
+        .select(ROW_NO, "log_id", *table.columns, ACTION, BEFORE)
     )
-    latest = _merged(found, table, dedup_first(changed, [table.key], F.desc(ROW_NO)), stamp)
     entries = audit_changes(changed, table, F.col("log_id"), stamp.by, stamp.at)
     logged = warehouse.appending(AUDIT_LOG.name, entries)
+    latest = replayed.where("is_latest")
     return Merge(changed, warehouse.write(_rewrite(found, table, latest), logged))
 
 
@@ -148,6 +138,45 @@ def _merged(found: Located, table: Table, sent: DataFrame, stamp: Stamp) -> Data
     return touch_updated_at(merged, stamp.at) if "updated_at" in table.columns else merged
 
 
+def _replayed(found: Located, table: Table, records: DataFrame, stamp: Stamp) -> DataFrame:
+    """Every state that a record gives its row, and the located rows that no record names.
+
+    Only the records of repeated keys look for their neighbours in line. They meet the stored rows
+    in a left join, in which Spark can split a hot key.
+    """
+    key, place = table.key, [table.key, "position"]
+    in_line = rank_rows(records.select(ROW_NO, *table.data_columns), [], [key, ROW_NO])
+    in_line = in_line.select(*place, ROW_NO, F.struct(*table.data_columns).alias("sent"))
+    split = split_on_repeats(records, [key])
+    repeats, singles = split(in_line)
+    stored = found.rows.select(key, F.struct(*table.columns).alias("stored"))
+    stored_repeats, stored_singles = split(stored)
+    previous = repeats.selectExpr(key, "position + 1 AS position", "sent AS previous")
+    following = repeats.selectExpr(key, "position - 1 AS position", "true AS is_followed")
+    chained = repeats.join(previous, place, "left").join(following, place, "left")
+    matched = (
+        chained.join(stored_repeats, key, "left")
+        .unionByName(stored_repeats.join(repeats, key, "left_anti"), allowMissingColumns=True)
+        .unionByName(singles.join(stored_singles, key, "full"), allowMissingColumns=True)
+    )
+
+    def stamped(record: str) -> Column:
+        now = wall_time(stamp.at)
+        created = F.when(F.isnull("stored"), now).otherwise(F.col("stored.created_at"))
+        times = {"created_at": created, "updated_at": now}
+        fields = (times.get(name, F.col(f"{record}.{name}")).alias(name) for name in table.columns)
+        return F.when(F.isnotnull(record), F.struct(*fields)).otherwise(F.col("stored"))
+
+    is_sent = F.isnotnull("sent")
+    action = F.when(is_sent, F.expr(f"IF({BEFORE} IS NULL, 'INSERT', 'UPDATE')"))
+    return (
+        matched.withColumn("after", stamped("sent"))
+        .withColumn(BEFORE, F.when(is_sent, stamped("previous")))
+        .withColumns({ACTION: action, "is_latest": F.isnull("is_followed")})
+        .select(ROW_NO, "position", "after.*", ACTION, BEFORE, "is_latest")
+    )
+
+
 def _rewrite(found: Located, table: Table, merged: DataFrame) -> Change:
     return found.replaced_by(merged.select(*table.columns), table.sort_by)
 

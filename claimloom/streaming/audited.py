@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimloom.audit.entries import with_key_fields
+from claimloom.cleaning.cleaners import RAW
 from claimloom.plans.changes import Stamp, prepare_replay
 from claimloom.plans.load import as_delivered, quarantine_name
 from claimloom.schema import AUDIT_LOG, CLAIMS, ROW_NO
-from claimloom.sources.scratch import materialize
+from claimloom.sources.scratch import COMPACT, materialize
 from claimloom.sources.store import Snapshot, TableStore
 from claimloom.sources.warehouse import Warehouse
 from claimloom.streaming.runner import start_stream
@@ -37,7 +39,10 @@ def start_audited_claims(
 
     def load(batch: DataFrame, store: TableStore) -> dict[str, Snapshot]:
         warehouse, now = Warehouse(store.spark, store.root), stamp()
-        judged = materialize(judge(batch, CLAIMS, warehouse.tables()), "staged")
+        judged = judge(batch, CLAIMS, warehouse.tables())
+        # The delivered text is staged only for the records that will be set aside.
+        judged = judged.withColumn(RAW, F.when(is_unsound(), F.col(RAW)))
+        judged = materialize(judged, "staged", COMPACT)
         merge = prepare_replay(warehouse, CLAIMS, judged.where(~is_unsound()), now)
         sources = merge.changed.selectExpr(f"{ROW_NO} AS source_row_no", "log_id")
         return merge.snapshots | warehouse.write(
