@@ -21,7 +21,7 @@ from claimloom.functions.terms import is_approved
 from claimloom.operators.cleaning import REJECTION, dedup_first
 from claimloom.reports.spend import by_therapy_area, monthly_drug_totals
 from claimloom.schema import CLAIMS, ROW_NO
-from claimloom.sources.scratch import materialize
+from claimloom.sources.scratch import COMPACT, materialize
 from claimloom.sources.store import Snapshot, TableStore
 from claimloom.sources.tables import Tables
 from claimloom.streaming.runner import keep_aggregate, start_stream
@@ -57,7 +57,7 @@ def start_claim_upserts(
 
     def merge(batch: DataFrame, store: TableStore) -> dict[str, Snapshot]:
         accepted, rejected = judge(batch)
-        accepted = materialize(accepted, "accepted")
+        accepted = materialize(accepted, "accepted", COMPACT)
         found = store.locate(CURRENT_CLAIMS, accepted.select("claim_id"))
         newest = dedup_first(
             found.rows.unionByName(accepted), ["claim_id"], F.desc_nulls_last("source_row_no")
