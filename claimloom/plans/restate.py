@@ -10,7 +10,7 @@ from claimloom.functions.measures import TOTAL, total_or_zero
 from claimloom.operators.merge import BEFORE
 from claimloom.plans.changes import Stamp, prepare_upsert
 from claimloom.schema import CLAIMS
-from claimloom.sources.scratch import materialize
+from claimloom.sources.scratch import COMPACT, materialize
 from claimloom.sources.store import Change
 from claimloom.sources.warehouse import Warehouse
 
@@ -38,7 +38,8 @@ def load_and_restate_quarters(
         warehouse.save(QUARTERLY_TOTALS, quarterly_totals(warehouse.read(CLAIMS.name)))
     before = warehouse.read(QUARTERLY_TOTALS)
 
-    merge = prepare_upsert(warehouse, CLAIMS, materialize(clean_claims(raw_claims), "batch"), stamp)
+    batch = materialize(clean_claims(raw_claims), "batch", COMPACT)
+    merge = prepare_upsert(warehouse, CLAIMS, batch, stamp)
     movements = merge.changed.selectExpr(
         f"""stack(2,
             1, service_date, paid_amount_usd,
