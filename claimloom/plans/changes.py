@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from claimloom.audit.entries import audit_changes
 from claimloom.functions.terms import wall_time
 from claimloom.operators.joins import lookup_join, measured
-from claimloom.operators.key_filter import split_on_repeats
+from claimloom.operators.key_filter import (
+    is_worth_splitting,
+    no_split,
+    split_on_keys,
+    split_on_repeats,
+)
 from claimloom.operators.merge import ACTION, BEFORE, apply_defaults, touch_updated_at, upsert
 from claimloom.operators.ranking import rank_rows
 from claimloom.schema import AUDIT_LOG, CLAIMS, ROW_NO, Table
@@ -131,10 +136,14 @@ def delete_claims(warehouse: Warehouse, requests: DataFrame, stamp: Stamp) -> Da
 
 
 def _merged(found: Located, table: Table, sent: DataFrame, stamp: Stamp) -> DataFrame:
-    """The located rows with the batch merged in."""
+    """The located rows with the batch merged in. Rows that are certainly new pass by the join."""
     columns = [name for name in table.data_columns if name in sent.columns]
     batch = apply_defaults(sent.select(*columns), table, stamp.at)
-    merged = upsert(found.rows, batch, table.key, columns)
+    split = split_on_keys(found.rows.select(table.key)) if is_worth_splitting(batch) else no_split
+    maybe_stored, new = split(batch)
+    merged = upsert(found.rows, maybe_stored, table.key, columns).union(
+        upsert(found.rows.limit(0), new, table.key, columns, only_sent=True)
+    )
     return touch_updated_at(merged, stamp.at) if "updated_at" in table.columns else merged
 
 
