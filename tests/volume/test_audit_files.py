@@ -4,12 +4,14 @@ import pyarrow.parquet as pq
 
 from claimloom.plans.changes import upsert_table
 from claimloom.schema import CLAIMS
+from claimloom.sources.warehouse import init_warehouse
 from tests.support import stored
-from tests.volume.support import NOW, claims, warehouse_with
+from tests.volume.support import NOW, claims
 
 
 def test_claims_and_their_images_are_stored_with_zstd(spark, tmp_path):
-    warehouse = warehouse_with(spark, tmp_path, 5)
+    warehouse = init_warehouse(spark, str(tmp_path / "warehouse"))
+    upsert_table(warehouse, CLAIMS, stored(spark, CLAIMS, claims(range(5))), NOW)
     upsert_table(warehouse, CLAIMS, stored(spark, CLAIMS, claims(range(10))), NOW)
     for table in ("claims", "audit_log"):
         footers = map(pq.read_metadata, (tmp_path / "warehouse" / table).rglob("*.parquet"))
