@@ -16,11 +16,23 @@ from claimloom.plans.changes import Stamp, prepare_upsert
 from claimloom.schema import ROW_NO, Table
 from claimloom.sources import csv_files
 from claimloom.sources.csv_files import MALFORMED, malformed_records
-from claimloom.sources.scratch import COMPACT, materialize, short_lived_scratch
+from claimloom.sources.scratch import (
+    COMPACT,
+    materialize,
+    materialize_with_totals,
+    short_lived_scratch,
+)
 from claimloom.sources.store import Snapshot, TableStore
 from claimloom.sources.tables import Tables
 from claimloom.sources.warehouse import Warehouse
-from claimloom.validation.gate import BAD_DATES, FAULTS, fault_takers, is_unsound, judge
+from claimloom.validation.gate import (
+    BAD_DATES,
+    FAULTS,
+    fault_takers,
+    has_large_parent,
+    is_unsound,
+    judge,
+)
 
 LOADED, FAILED, SKIPPED = "loaded", "failed", "skipped"
 
@@ -101,12 +113,16 @@ def prepare_load(
     with short_lived_scratch(warehouse.spark):
         set_aside, rows_malformed = [], 0
         if MALFORMED in raw.columns:
+            # The steps below read the records several times, and each read would parse the text.
+            raw, (rows_malformed,) = materialize_with_totals(
+                raw, "parsed", F.count(MALFORMED).alias("malformed")
+            )
             refused = malformed_records(raw).withColumns(
                 {"table_name": F.lit(table.name), "loaded_at": wall_time(stamp.at)}
             )
-            if not refused.isEmpty():
+            if rows_malformed:
                 set_aside.append(warehouse.appending(MALFORMED_RECORDS, refused))
-                raw, rows_malformed = raw.where(F.isnull(MALFORMED)), refused.count()
+                raw = raw.where(F.isnull(MALFORMED))
 
         staged = _stage(raw, table, policy, parents)
         result = _tally(staged, table, policy, rows_malformed)
@@ -149,9 +165,10 @@ def as_delivered(judged: DataFrame, stamp: Stamp) -> DataFrame:
 
 def _stage(raw: DataFrame, table: Table, policy: LoadPolicy, parents: Tables) -> DataFrame:
     """Judge each id's first record, once."""
-    records = first_records(raw, table, "copies")
+    reusable = has_large_parent(table, parents)
+    records = first_records(raw, table, "copies", reusable)
     date_format = policy.date_formats.get(table.name, ISO_DATE)
-    judged = judge(records, table, parents, policy.cold_chain_brands, date_format)
+    judged = judge(records, table, parents, policy.cold_chain_brands, date_format, reusable)
     unique = [column for column in table.fields if column.unique and policy.quarantine]
     if not unique:
         # The delivered text and position are staged only for the records that will be reported.

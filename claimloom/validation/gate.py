@@ -27,6 +27,7 @@ def judge(
     stored: Tables,
     cold_chain_brands: Sequence[str] = STANDARD_COLD_CHAIN_BRANDS,
     date_format: str = ISO_DATE,
+    reusable: bool = False,
 ) -> DataFrame:
     """Clean each id's first record and say everything that is wrong with it, dropping nothing.
 
@@ -34,9 +35,11 @@ def judge(
     such as ``age: breaks_rule; state: missing``. ``faults`` names the constraints that the cleaned
     row would break among the ``stored`` tables; a rejected record has none. ``bad_dates`` names the
     unreadable dates that stop a regular load, even on a rejected record.
+
+    Each large parent costs another read of ``records``. They are stored for that, unless they are
+    ``reusable`` as they are.
     """
-    parents = (TABLES[field.parent] for field in constraints.foreign_keys(table))
-    if not all(is_small(stored[parent].select(parent.key)) for parent in parents):
+    if not reusable and has_large_parent(table, stored):
         records = materialize(records, "records", COMPACT)
     # Cleaning leaves foreign keys as they are, so they are looked up first, on narrower rows.
     records, checks = constraints.parent_checks(records, table, stored)
@@ -60,6 +63,12 @@ def judge(
     ).drop(*(name for name in rows.columns if name.startswith("_")))
 
 
+def has_large_parent(table: Table, stored: Tables) -> bool:
+    """Whether the table refers to one whose keys are too many to broadcast."""
+    parents = (TABLES[field.parent] for field in constraints.foreign_keys(table))
+    return not all(is_small(stored[parent].select(parent.key)) for parent in parents)
+
+
 def is_unsound() -> Column:
     """Whether a judged record is rejected or faulty."""
     return F.expr(f"{REJECTION} IS NOT NULL OR {FAULTS} IS NOT NULL")

@@ -2,6 +2,8 @@
 
 from datetime import datetime
 
+from pyspark.sql import DataFrameWriter
+
 from claimloom.plans.changes import Stamp
 from claimloom.schema import CLAIMS
 from claimloom.sources.warehouse import init_warehouse
@@ -34,3 +36,25 @@ def spy(monkeypatch, module, name):
 
     monkeypatch.setattr(module, name, noting)
     return calls
+
+
+def watch_scans(spark, monkeypatch):
+    """Return a function that tells how many scans from now on had some text in their path."""
+    paths, frame_type = [], type(spark.range(0))
+
+    def watch(owner, name, frame_of):
+        action = getattr(owner, name)
+
+        def noting(self, *args, **options):
+            leaves = frame_of(self)._jdf.queryExecution().optimizedPlan().collectLeaves()
+            for leaf in map(leaves.apply, range(leaves.size())):
+                if leaf.nodeName() == "LogicalRelation":
+                    paths.extend(list(leaf.relation().inputFiles())[:1])
+            return action(self, *args, **options)
+
+        monkeypatch.setattr(owner, name, noting)
+
+    for name in ("collect", "count", "isEmpty"):
+        watch(frame_type, name, lambda frame: frame)
+    watch(DataFrameWriter, "parquet", lambda writer: writer._df)
+    return lambda text: sum(text in path for path in paths)
