backfill_with_quarantine: write new claims straight from the batch

Symptom: A merge copied every claim to scratch space and read the copy back for the table and for the audit log, even new claims that had met no stored row; in a backfill that is the whole file.
Evidence: At 0.04 GB the copy took a scan of 957,314 staged claims and wrote 18 MB, although the table was empty and nothing was joined.
Fix: Only rows that went through the join are stored. New rows come from the staged batch, and the stored keys that tell them apart are kept, so reading them does not go back to a large table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2665 -> 2092 s, shuffle 2.90 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 9.15 -> 7.33 GB, longest task 36 -> 30 s, peak JVM execution memory of a task 422 -> 422 MB; at 6 GB of input CPU 12030 -> 9385 s, shuffle 18.57 -> 17.82 GB, spill 1.15 -> 0.80 GB, read 55.41 -> 43.77 GB, longest task 124 -> 123 s, peak JVM execution memory of a task 872 -> 1007 MB; with hot keys, at 1 GB of input CPU 2473 -> 2348 s, shuffle 2.90 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 9.14 -> 7.39 GB, longest task 36 -> 27 s, peak JVM execution memory of a task 388 -> 388 MB.

@@ -69,9 +69,11 @@ def prepare_upsert(
     """
     sent = batch.where(F.isnotnull(table.key))
     found = warehouse.locate(table.name, sent.select(table.key))
-    merged = _merged(found, table, sent, stamp)
+    joined, new = _merged(found, table, sent, stamp)
     if table.audited:
-        merged = materialize(merged, "merged", COMPACT)
+        # The table and the log share the join. They read new rows straight from the batch.
+        joined = materialize(joined, "merged", COMPACT)
+    merged = joined.union(new)
     changed = merged.where(F.isnotnull(ACTION))
     logged = [_log(warehouse, table, changed, stamp)] if table.audited else []
     return Merge(changed, warehouse.write(_rewrite(found, table, merged), *logged, *others))
@@ -135,16 +137,20 @@ def delete_claims(warehouse: Warehouse, requests: DataFrame, stamp: Stamp) -> Da
     return outcomes
 
 
-def _merged(found: Located, table: Table, sent: DataFrame, stamp: Stamp) -> DataFrame:
-    """The located rows with the batch merged in. Rows that are certainly new pass by the join."""
+def _merged(
+    found: Located, table: Table, sent: DataFrame, stamp: Stamp
+) -> tuple[DataFrame, DataFrame]:
+    """The located rows with the batch merged in, and the rows that are new without a join."""
     columns = [name for name in table.data_columns if name in sent.columns]
     batch = apply_defaults(sent.select(*columns), table, stamp.at)
-    split = split_on_keys(found.rows.select(table.key)) if is_worth_splitting(batch) else no_split
+    located_keys = found.rows.select(table.key)
+    split = split_on_keys(measured(located_keys)) if is_worth_splitting(batch) else no_split
     maybe_stored, new = split(batch)
-    merged = upsert(found.rows, maybe_stored, table.key, columns).union(
-        upsert(found.rows.limit(0), new, table.key, columns, only_sent=True)
-    )
-    return touch_updated_at(merged, stamp.at) if "updated_at" in table.columns else merged
+    joined = upsert(found.rows, maybe_stored, table.key, columns)
+    new = upsert(found.rows.limit(0), new, table.key, columns, only_sent=True)
+    if "updated_at" in table.columns:
+        return touch_updated_at(joined, stamp.at), touch_updated_at(new, stamp.at)
+    return joined, new
 
 
 def _replayed(found: Located, table: Table, records: DataFrame, stamp: Stamp) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from claimloom.plans import changes
 from claimloom.schema import CLAIMS
+from claimloom.sources.warehouse import init_warehouse
 from tests.support import bag, settings, shown, stored
 from tests.volume.support import EARLIER, NOW, TOO_MANY_KEYS, claims, spy, warehouse_with
 
@@ -18,3 +19,29 @@ def test_new_rows_pass_by_the_join_with_the_stored_ones(spark, tmp_path, monkeyp
     )
     assert bag(shown(warehouse.read("audit_log"), "action")) == {("UPDATE",): 100, ("INSERT",): 800}
     assert 100 <= sum(args[1].count() for args, _ in joins if not args[0].isEmpty()) < 200
+
+
+def test_new_rows_reach_the_table_and_the_log_without_a_copy(spark, tmp_path, monkeypatch):
+    warehouse = init_warehouse(spark, str(tmp_path / "warehouse"))
+    steps = spy(monkeypatch, changes, "materialize")
+    batch = stored(spark, CLAIMS, [*claims(range(300)), {"claim_id": None}])
+    with settings(spark, TOO_MANY_KEYS):
+        changes.upsert_table(warehouse, CLAIMS, batch, NOW)
+        changes.upsert_table(warehouse, CLAIMS, batch.limit(0), NOW)
+    assert not sum(rows.count() for (rows, purpose, _), _ in steps if purpose == "merged")
+    table = shown(warehouse.read("claims"), "claim_id", "created_at", "updated_at")
+    assert bag(table) == bag((f"C{n}", str(NOW.at), str(NOW.at)) for n in range(300))
+    logged = shown(warehouse.read("audit_log"), "record_id", "action", "old_values")
+    assert bag(logged) == bag((f"C{n}", "INSERT", None) for n in range(300))
+
+
+def test_stored_rows_with_a_repeated_or_missing_id_stay_beside_new_rows(spark, tmp_path):
+    warehouse = init_warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.save("claims", stored(spark, CLAIMS, [*claims([0, 0]), {"claim_id": None}]))
+    with settings(spark, TOO_MANY_KEYS):
+        changes.upsert_table(warehouse, CLAIMS, stored(spark, CLAIMS, claims(range(50))), NOW)
+    ids = [None, "C0", *(f"C{n}" for n in range(50))]
+    assert bag(shown(warehouse.read("claims"), "claim_id")) == bag(zip(ids))
+    log = warehouse.read("audit_log")
+    assert bag(shown(log, "action")) == {("UPDATE",): 2, ("INSERT",): 49}
+    assert len(set(shown(log, "log_id"))) == 51
