@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from claimloom.audit.entries import audit_changes
@@ -44,10 +44,12 @@ class Merge:
     Attributes:
         changed: The batch's rows as merged, with ``action`` and ``before``.
         snapshots: What to commit.
+        rows_inserted: How many rows are new, if writing their audit entries counted them.
     """
 
     changed: DataFrame
     snapshots: dict[str, Snapshot]
+    rows_inserted: int | None = None
 
 
 def upsert_table(warehouse: Warehouse, table: Table, batch: DataFrame, stamp: Stamp) -> None:
@@ -61,22 +63,34 @@ def upsert_table(warehouse: Warehouse, table: Table, batch: DataFrame, stamp: St
 
 
 def prepare_upsert(
-    warehouse: Warehouse, table: Table, batch: DataFrame, stamp: Stamp, *others: Change
+    warehouse: Warehouse,
+    table: Table,
+    batch: DataFrame,
+    stamp: Stamp,
+    *others: Change,
+    rows_sent: int | None = None,
 ) -> Merge:
     """Do all of :func:`upsert_table` but the commit, and write ``others`` alongside.
 
     The batch is read more than once, but merged once. The table's files hold only its own columns.
+    Giving the batch's size as ``rows_sent`` spares counting it.
     """
     sent = batch.where(F.isnotnull(table.key))
-    found = warehouse.locate(table.name, sent.select(table.key))
+    found = warehouse.locate(table.name, sent.select(table.key), rows_sent)
     joined, new = _merged(found, table, sent, stamp)
     if table.audited:
         # The table and the log share the join. They read new rows straight from the batch.
         joined = materialize(joined, "merged", COMPACT)
     merged = joined.union(new)
     changed = merged.where(F.isnotnull(ACTION))
-    logged = [_log(warehouse, table, changed, stamp)] if table.audited else []
-    return Merge(changed, warehouse.write(_rewrite(found, table, merged), *logged, *others))
+    rewrite = _rewrite(found, table, merged)
+    if not table.audited:
+        return Merge(changed, warehouse.write(rewrite, *others))
+    # No shuffle lies between this count and the log's files, so a repeated task is counted once.
+    inserts = Observation()
+    counted = changed.observe(inserts, F.count_if(F.col(ACTION) == "INSERT").alias("rows"))
+    snapshots = warehouse.write(rewrite, _log(warehouse, table, counted, stamp), *others)
+    return Merge(changed, snapshots, inserts.get["rows"])
 
 
 def prepare_replay(warehouse: Warehouse, table: Table, records: DataFrame, stamp: Stamp) -> Merge:
